@@ -168,14 +168,15 @@ def condition_breakdown(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = _totals_with_hospitals(
         kpis.where(F.col("condition_name").isNotNull()),
         [*by, "condition_name"],
-        rows=F.count("*"),
+        row_count=F.count("*"),
         ratios=exact.sum_units(RATIO),
         penalties=F.sum(exact.cents("penalty_cost")),
     )
+    mean = exact.Quotient(F.col("ratios"), F.col("row_count"), exact.UNIT)
     return totals.select(
         *by,
         "condition_name",
-        exact.Quotient(F.col("ratios"), F.col("rows"), exact.UNIT).half_even(4).alias("avg_ratio"),
+        mean.half_even(4).alias("avg_ratio"),
         (F.col("penalties") / 100).alias("total_penalty"),
         "hospital_count",
     )

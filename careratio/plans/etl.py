@@ -11,7 +11,7 @@ from careratio.operators.features import features
 from careratio.sources.csv_files import read_release, write_csv
 from careratio.sources.folder import spread
 from careratio.sources.scratch import stage
-from careratio.sources.warehouse import FACT_TABLE, LoadError, Warehouse
+from careratio.sources.warehouse import FACT_TABLE, LoadError, Warehouse, verify_row_count
 
 CLEAN_CSV, FEATURES_CSV, WAREHOUSE = "clean_readmissions", "readmission_features", "warehouse"
 
@@ -44,9 +44,12 @@ def load_rows(
     try:
         warehouse = open_warehouse(raw.sparkSession, target, database)
         load_dimensions(cleaned, warehouse)
-        _log.info("Loaded %d rows into %s", warehouse.replace(FACT_TABLE, featured), FACT_TABLE)
+        warehouse.replace(FACT_TABLE, featured)
+        stored = warehouse.read(FACT_TABLE).count()
+        verify_row_count(FACT_TABLE, cleaned.count(), stored)
     except Exception as error:
         raise LoadError(f"The load failed; the CSV files in {target} are complete") from error
+    _log.info("Loaded %d rows into %s", stored, FACT_TABLE)
     return warehouse
 
 

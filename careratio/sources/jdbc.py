@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from careratio.sources.scratch import checkpoint
 from careratio.sources.warehouse import verify_row_count
 
 
@@ -30,12 +30,12 @@ class Database:
     def replace(self, table: str, rows: DataFrame) -> int:
         """Replace a table's rows, check their number in the database, and return it.
 
-        An existing table is truncated where the database allows it, so views on it survive. Each
-        task inserts in one transaction. Should a task be rerun after its commit, the count fails.
+        The rows are computed before the table is touched. It is truncated where the database allows
+        it, so views on it survive. Each task inserts in one transaction; should a task be rerun
+        after its commit, the count fails.
         """
-        sent = Observation()
-        writer = rows.observe(sent, F.count("*").alias("rows")).write.format("jdbc")
-        writer.options(**self.options).mode("overwrite").save(
+        rows = checkpoint(rows)
+        rows.write.format("jdbc").options(**self.options).mode("overwrite").save(
             url=self.url,
             dbtable=table,
             truncate=True,
@@ -43,5 +43,5 @@ class Database:
             numPartitions=self.max_connections,
         )
         stored = self.row_count(rows.sparkSession, table)
-        verify_row_count(table, sent.get["rows"], stored)
+        verify_row_count(table, rows.count(), stored)
         return stored

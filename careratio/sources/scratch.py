@@ -5,8 +5,9 @@ import uuid
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -81,12 +82,19 @@ class Measured:
 
 
 def measure(frame: DataFrame) -> Measured:
-    """Checkpoint a frame of numbers and strings, taking its size in the same pass."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(frame.columns) + 1)).cast("bigint"))
-    size = Observation()
-    stored = checkpoint(
-        frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    )
-    observed = size.get
-    return Measured(stored, observed["rows"], observed["bytes"] or 0)
+    """Checkpoint a frame of numbers and strings, and take its size."""
+    stored = checkpoint(frame)
+    size = stored.selectExpr("count(*)", f"zeroifnull(sum({_row_bytes(frame.schema)}))")
+    return Measured(stored, *size.first())
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for a row's size in memory: a header, a word per field, and the text of its strings."""
+    terms = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StringType):
+            terms.append(f"zeroifnull(octet_length({name}))")
+        elif isinstance(field.dataType, StructType):
+            terms.append(_row_bytes(field.dataType, f"{name}."))
+    return " + ".join(terms)

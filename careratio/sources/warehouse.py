@@ -2,8 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from careratio import schemas
 from careratio.sources import files
@@ -80,21 +79,12 @@ class Warehouse:
         """A table's current rows."""
         return self.spark.table(self._name(table))
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Replace a table's rows, check that all were stored, and return their number."""
-        sent = Observation()
-        counted = rows.select(*TABLES[table]).observe(sent, F.count("*").alias("rows"))
-        counted.write.insertInto(self._name(table), overwrite=True)
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace a table's rows. Published views show a new fact table at once."""
+        rows.select(*TABLES[table]).write.insertInto(self._name(table), overwrite=True)
         if table == FACT_TABLE:
-            self._refresh_views()
-        stored = self.read(table).count()
-        verify_row_count(table, sent.get["rows"], stored)
-        return stored
-
-    def _refresh_views(self) -> None:
-        """Have published views list the table's files again, so that they show the new rows."""
-        for name in filter(self.spark.catalog.tableExists, PUBLISHED):
-            self.spark.catalog.refreshTable(name)
+            for name in filter(self.spark.catalog.tableExists, PUBLISHED):
+                self.spark.catalog.refreshTable(name)
 
     def _name(self, table: str) -> str:
         return f"{self.database}.{table}"
