@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType, StructType
 
 from careratio.commentary.calls import ChatClient, HostedClient, Lane
 from careratio.functions import cells
-from careratio.operators.joins import lookup
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import Measured, measure
 
 MODEL_URL = "spark.careratio.model.url"
 MODEL_NAME = "spark.careratio.model.name"
@@ -78,7 +79,11 @@ class RecordedModel:
 
     def answer(self, prompts: DataFrame) -> DataFrame:
         """A row that the log has no reply for gets neither a response nor an error."""
-        last = (
+        return join_lookup(prompts, self._last_replies, self.subject)
+
+    @cached_property
+    def _last_replies(self) -> Measured:
+        return measure(
             self.log.dropna(subset=self.subject)
             .groupBy(*self.subject)
             .agg(
@@ -86,4 +91,3 @@ class RecordedModel:
                 F.max_by("error_message", "reply_id").alias("error_message"),
             )
         )
-        return prompts.join(lookup(last), list(self.subject), "left")

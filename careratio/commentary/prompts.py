@@ -1,7 +1,6 @@
 """Which rows get commentary, and what the model is told about them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from careratio.config import HIGH
 from careratio.functions import display, exact

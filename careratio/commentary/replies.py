@@ -96,7 +96,8 @@ def run_summary(commented: DataFrame) -> DataFrame:
 
 def insight_cards(commented: DataFrame, limit: int = 3) -> DataFrame:
     """The riskiest commented rows, each also laid out as one text `card`."""
-    riskiest = first_rows(commented, [F.desc("risk_score"), *ascending(*CANDIDATE_TIE_BREAK)], limit)
+    order = [F.desc("risk_score"), *ascending(*CANDIDATE_TIE_BREAK)]
+    riskiest = first_rows(commented, order, limit)
     texts = {
         "score_text": display.score("risk_score"),
         "penalty_text": display.dollars("penalty_cost"),

@@ -1,7 +1,9 @@
 """What the text cells of a release mean: missing values, numbers, ids and dates.
 
 Each function takes the name of a string column. Spark's casts accept more than these rules do
-(`1.02d`, `NaN`, `0x1p3`, `2021-07`) and are slow to fail, so every cast stands behind a pattern.
+(`1.02d`, `NaN`, `0x1p3`, `2021-07`) and are slow to fail, so every cast stands behind a guard.
+Patterns define the rules, but cost several times as much as the cast, so byte comparisons settle
+the usual cells first.
 """
 
 from collections.abc import Iterable
@@ -33,10 +35,12 @@ MISSING_MARKERS = (
 )
 
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-_NUMBER = r"[ \t]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t]*+"
-_INTEGER = r"[ \t]*+[+-]?\d++[ \t]*+"
-_ZERO = r"[^1-9eE]*+(?:[eE].*)?"
-_US_DATE = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"[ \t]*{_MANTISSA}(?:[eE][+-]?\d+)?[ \t]*"
+_MODERATE_NUMBER = rf"[ \t]*{_MANTISSA}(?:[eE][+-]?0*\d\d?)?[ \t]*"
+_INTEGER = r"[ \t]*[+-]?\d+[ \t]*"
+_ZERO = r"[ \t]*[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d+)?[ \t]*"
+_US_DATE = r"\d\d?/\d\d?/(?!0000)\d{4}"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -44,8 +48,20 @@ def _spelt(name: str, pattern: str) -> str:
     return rf"`{name}` RLIKE r'\A{pattern}\z'"
 
 
-def _is_number(name: str) -> str:
-    return f"({_spelt(name, _NUMBER)} AND abs(try_cast(`{name}` AS DOUBLE)) < double('inf'))"
+def _may_be_number(name: str) -> str:
+    """Padding, signs, the point and digits all sort before the colon; letters sort after it."""
+    return f"`{name}` < ':'"
+
+
+def _double(name: str) -> str:
+    """The value of a cell that is spelt like a number. It is infinite if the number overflows."""
+    # Between a first and a last digit, hexadecimal is all that the cast wrongly accepts.
+    cast_decides = (
+        f"`{name}` >= '0' AND contains('0123456789', substr(`{name}`, -1)) "
+        f"AND NOT startswith(`{name}`, '0x') AND NOT startswith(`{name}`, '0X')"
+    )
+    guard = f"{_may_be_number(name)} AND ({cast_decides} OR {_spelt(name, _NUMBER)})"
+    return f"if({guard}, try_cast(`{name}` AS DOUBLE), NULL)"
 
 
 def is_missing(name: str) -> Column:
@@ -63,9 +79,14 @@ def is_among(name: str, codes: Iterable[str]) -> Column:
     return ~is_missing(name) & F.col(name).isin(list(codes))
 
 
+def may_be_number(name: str) -> Column:
+    """A cheap test that every number passes and words fail, which a scan can apply itself."""
+    return F.expr(_may_be_number(name))
+
+
 def is_number(name: str) -> Column:
     """True for digits with optional sign, point, exponent and padding that are a finite double."""
-    return F.expr(f"`{name}` IS NOT NULL AND {_is_number(name)}")
+    return F.expr(f"(abs({_double(name)}) < double('inf')) <=> true")
 
 
 def is_integer(name: str) -> Column:
@@ -75,23 +96,25 @@ def is_integer(name: str) -> Column:
 
 def number(name: str) -> Column:
     """The cell as a double, or null if it is no number."""
-    return F.expr(f"CASE WHEN {_is_number(name)} THEN try_cast(`{name}` AS DOUBLE) END")
+    # Infinity times zero is NaN. Unlike a CASE, this form lets Spark parse the cell just once, in a
+    # method of its own, which keeps wide projections small enough for the JIT compiler.
+    return F.expr(f"nanvl({_double(name)} * 0 + {_double(name)}, NULL) + 0")
 
 
 def identifier(name: str) -> Column:
     """The cell as a bigint if it is a whole number that fits one: `010001` and `10001.0` agree.
 
-    Unusual spellings go through a decimal, since a double would merge neighbouring long ids.
+    Points and exponents go through a decimal, since a double would merge neighbouring long ids.
+    The double only exposes fractions too small for the decimal to show.
     """
     decimal = f"try_cast(`{name}` AS DECIMAL(38, 18))"
+    is_whole = f"{decimal} % 1 = 0 AND {decimal} = try_cast(`{name}` AS DOUBLE)"
     return F.expr(
         f"""
         CASE
           WHEN {_spelt(name, _INTEGER)} THEN try_cast(`{name}` AS BIGINT)
-          WHEN NOT {_is_number(name)} THEN NULL
           WHEN {_spelt(name, _ZERO)} THEN 0L
-          WHEN abs(try_cast(`{name}` AS DOUBLE)) >= 1 AND {decimal} % 1 = 0
-            THEN try_cast({decimal} AS BIGINT)
+          WHEN {_spelt(name, _MODERATE_NUMBER)} AND {is_whole} THEN try_cast({decimal} AS BIGINT)
         END
         """
     )
@@ -99,11 +122,12 @@ def identifier(name: str) -> Column:
 
 def date(name: str) -> Column:
     """The real day that the cell names as month/day/year or YYYY-MM-DD, else null."""
+    month_and_day = f"replace(substring_index(`{name}`, '/', 2), '/', '-')"
     return F.expr(
         f"""
         try_cast(
           CASE
-            WHEN {_spelt(name, _US_DATE)} THEN regexp_replace(`{name}`, r'{_US_DATE}', '$3-$1-$2')
+            WHEN {_spelt(name, _US_DATE)} THEN concat(substr(`{name}`, -4), '-', {month_and_day})
             WHEN {_spelt(name, _ISO_DATE)} THEN `{name}`
           END AS DATE)
         """

@@ -48,7 +48,7 @@ def rank(name: str) -> Column:
 
 
 def fill(template: str, **fields: Column) -> Column:
-    """Fill each `{name}` from `fields`, or else from the column of that name. Nulls print as N/A."""
+    """Fill each `{name}` from `fields`, or else from the column so named. Nulls print as N/A."""
     pieces = []
     for literal, name, _, _ in Formatter().parse(template):
         pieces.append(F.lit(literal))

@@ -8,15 +8,19 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space of any kind; `trim` removes spaces only."""
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    plainly_bare = (F.least(first, last) >= "!") & (F.greatest(first, last) <= "~")
     # The look-behind tries each inner run of white space once instead of once per character.
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    stripped = F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.when(plainly_bare, text).otherwise(stripped)
 
 
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: `O'ELM-WEST 3RD` becomes `O'Elm-West 3Rd`."""
-    # `initcap` starts words only at spaces, so each run is given one and then loses it again.
-    spaced = F.regexp_replace(text, r"\p{L}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    # `initcap` starts words only at spaces, so "| " goes in after every other non-letter and comes
+    # out again. A bar of the text's own gets one too, which keeps the two apart.
+    spaced = F.regexp_replace(text, r"[^\p{L} ]++", "$0| ")
+    return F.replace(F.initcap(spaced), F.lit("| "))
 
 
 def tidy_name(name: Column) -> Column:

@@ -27,7 +27,8 @@ def penalty_forecast(
     else:
         scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(current)
         chance = vector_to_array(F.col("probability"))[1]
-    return scored.select(*KEY, F.col(RATIO).alias("last_ratio"), chance.alias("penalty_probability"))
+    last_ratio = F.col(RATIO).alias("last_ratio")
+    return scored.select(*KEY, last_ratio, chance.alias("penalty_probability"))
 
 
 def _examples(yearly: DataFrame, policy: RiskPolicy) -> DataFrame:

@@ -25,7 +25,7 @@ def peer_groups(
     A profile holds a facility's mean plausible ratio for each measure, and the benchmark where it
     has none. Facilities with fewer than `MIN_MEASURES` measures say too little and are left out.
     """
-    profiles = checkpoint(_profiles(clean, measures, policy))
+    profiles = checkpoint(_profiles(clean, sorted(measures), policy))
     if profiles.isEmpty():
         members = profiles.withColumn("prediction", F.lit(0))
     else:
@@ -47,15 +47,12 @@ def peer_groups(
 
 def _profiles(clean: DataFrame, measures: Sequence[str], policy: RiskPolicy) -> DataFrame:
     plausible = F.col(RATIO).between(policy.score_floor, policy.score_ceiling)
-    means = [F.avg(F.when(F.col("measure_name") == name, F.col(RATIO))) for name in sorted(measures)]
+    means = [F.avg(F.when(F.col("measure_name") == name, F.col(RATIO))) for name in measures]
+    profile = F.array(*(F.coalesce(mean, F.lit(policy.benchmark)) for mean in means))
+    measure_count = F.size(F.array_compact(F.array(*means))).cast("bigint")
     return (
         clean.where(plausible & F.col("facility_id").isNotNull())
         .groupBy("facility_id")
-        .agg(
-            sum((mean.isNotNull().cast("bigint") for mean in means), F.lit(0).cast("bigint")).alias(
-                "measure_count"
-            ),
-            F.array(*(F.coalesce(mean, F.lit(policy.benchmark)) for mean in means)).alias("profile"),
-        )
+        .agg(measure_count.alias("measure_count"), profile.alias("profile"))
         .where(F.col("measure_count") >= MIN_MEASURES)
     )

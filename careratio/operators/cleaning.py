@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careratio.config import MEASURE_CONDITIONS
 from careratio.functions import cells
+from careratio.functions.evaluation import once
 from careratio.functions.risk import translate
 from careratio.functions.text import tidy_name
 from careratio.schemas import DISCHARGES, EXPECTED, PREDICTED, RATIO, READMISSIONS
@@ -14,21 +15,19 @@ from careratio.schemas import DISCHARGES, EXPECTED, PREDICTED, RATIO, READMISSIO
 _NUMBERS = (DISCHARGES, RATIO, PREDICTED, EXPECTED, READMISSIONS)
 
 
-def drop_unscored(raw: DataFrame) -> DataFrame:
-    """Keep the rows whose ratio is a number. The rest had too few cases to be scored."""
-    return raw.where(cells.is_number(RATIO))
-
-
 def parse_cells(
     raw: DataFrame, conditions: Mapping[str, str] = MEASURE_CONDITIONS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The `carry` columns and the twelve clean ones. A cell that does not parse becomes null."""
+    numbers = {name: cells.number(name) for name in _NUMBERS}
+    numbers[RATIO] = once(numbers[RATIO])
+    tidied = F.when(~cells.is_missing("facility_name"), tidy_name(F.col("facility_name")))
     return raw.select(
         *carry,
-        tidy_name(cells.text("facility_name")).alias("facility_name"),
+        tidied.alias("facility_name"),
         cells.identifier("facility_id").alias("facility_id"),
         *(cells.text(name).alias(name) for name in ("state", "measure_name")),
-        *(cells.number(name).alias(name) for name in _NUMBERS),
+        *(number.alias(name) for name, number in numbers.items()),
         *(cells.date(name).alias(name) for name in ("start_date", "end_date")),
         translate(cells.text("measure_name"), conditions).alias("condition_name"),
     )
@@ -37,8 +36,12 @@ def parse_cells(
 def clean(
     raw: DataFrame, conditions: Mapping[str, str] = MEASURE_CONDITIONS, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The scored rows, typed. Repeats, odd states and wild ratios stay: checks report those."""
-    return parse_cells(drop_unscored(raw), conditions, carry)
+    """The rows whose ratio is a number, typed. The others had too few cases to be scored.
+
+    Repeats, odd states and wild ratios stay: the quality checks report those.
+    """
+    candidates = raw.where(cells.may_be_number(RATIO))
+    return parse_cells(candidates, conditions, carry).where(F.col(RATIO).isNotNull())
 
 
 def project(frame: DataFrame, keep: Iterable[str]) -> DataFrame:

@@ -10,7 +10,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careratio.sources.scratch import checkpoint, measure
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import Measured, measure
+from careratio.sources.scratch import checkpoint
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -24,9 +26,9 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     for step in cycle((_large_star, _small_star)):
         edges = checkpoint(edges.distinct())
         unsettled = measure(_unsettled(edges))
-        if unsettled.rows == 0:
+        if unsettled.size_bytes == 0:
             break
-        edges = step(edges, unsettled.join_side())
+        edges = step(edges, unsettled)
     return edges.toDF("node", "root")
 
 
@@ -41,15 +43,15 @@ def _unsettled(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, parents: Measured) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    joined = edges.join(parents.withColumnRenamed("node", "low"), "low", "left")
+    joined = join_lookup(edges.withColumn("node", F.col("low")), parents, ["node"])
     return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, parents: Measured) -> DataFrame:
     """Hand each node's other smaller neighbours over to its smallest one."""
-    joined = edges.join(parents.withColumnRenamed("node", "high"), "high", "left")
+    joined = join_lookup(edges.withColumn("node", F.col("high")), parents, ["node"])
     return joined.select(
         F.when(F.col("parent") < F.col("low"), F.col("low")).otherwise(F.col("high")).alias("high"),
         F.coalesce("parent", "low").alias("low"),

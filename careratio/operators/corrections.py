@@ -14,9 +14,10 @@ from careratio.config import DEFAULT_POLICY, MEASURE_CONDITIONS, RiskPolicy
 from careratio.functions import cells, exact
 from careratio.operators.cleaning import parse_cells
 from careratio.operators.features import with_penalty
+from careratio.operators.joins import join_lookup
 from careratio.operators.running import count_before, max_before, min_after, with_running
+from careratio.operators.sizing import measure
 from careratio.schemas import CLEAN, KEY, PENALTY, RATIO
-from careratio.sources.scratch import measure
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -67,8 +68,8 @@ def merge(table: DataFrame, corrections: DataFrame) -> DataFrame:
     untouched = F.isnull("correction_id")
     contenders = table.where(~untouched).unionByName(corrections.select(*table.columns))
     winners = measure(latest(contenders))
-    corrected_keys = winners.join_side(winners.frame.select(*KEY))
-    kept = table.where(untouched).join(corrected_keys, list(KEY), "left_anti")
+    corrected_keys = winners.bounding(winners.frame.select(*KEY))
+    kept = join_lookup(table.where(untouched), corrected_keys, KEY, "left_anti")
     return kept.unionByName(winners.frame).select(*table.columns)
 
 
@@ -117,10 +118,10 @@ def ratio_versions(corrections: DataFrame) -> DataFrame:
     steps = corrections.groupBy(*KEY, issued).agg(
         F.max("correction_id").alias("correction_id"), F.max_by(RATIO, "correction_id").alias(RATIO)
     )
-    compared = with_running(measure(steps), KEY, issued, prior=max_before(F.struct(issued, RATIO)))
+    compared = with_running(measure(steps, KEY), issued, prior=max_before(F.struct(issued, RATIO)))
     changed = F.isnull("prior") | ~F.col(RATIO).eqNullSafe(F.col(f"prior.{RATIO}"))
-    starts = measure(compared.where(changed).drop("prior"))
-    versions = with_running(starts, KEY, issued, earlier=count_before(), valid_to=min_after(issued))
+    starts = measure(compared.where(changed).drop("prior"), KEY)
+    versions = with_running(starts, issued, earlier=count_before(), valid_to=min_after(issued))
     return versions.select(
         *KEY,
         (F.col("earlier") + 1).alias("version_no"),

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from careratio.config import HIGH
 from careratio.functions import cells, display, exact
 from careratio.operators.cleaning import project
+from careratio.operators.facilities import totals_with_facilities
+from careratio.operators.joins import join_lookup, join_many
 from careratio.operators.running import count_before, with_running
+from careratio.operators.sizing import measure
 from careratio.operators.top import TIE_BREAK, ascending, first_per_group
 from careratio.schemas import RATIO, STATE_RANK
-from careratio.sources.scratch import measure
 
 
 class Filter(NamedTuple):
@@ -59,6 +61,11 @@ def apply_filters(
     return rows
 
 
+def facility_rows(rows: DataFrame, facility_id: int) -> DataFrame:
+    """One facility's rows, by measure."""
+    return rows.where(F.col("facility_id") == facility_id).orderBy(*ascending("measure_name"))
+
+
 def under_each_selection(rows: DataFrame) -> DataFrame:
     """Repeat each row under the at most eight selections that keep it.
 
@@ -98,7 +105,7 @@ def filter_options(clean: DataFrame) -> DataFrame:
     )
     options = clean.select(F.inline(offered)).dropna("all", subset=["text", "number"]).distinct()
     placed = with_running(
-        measure(options), ["list_name"], F.struct("text", "number"), before=count_before()
+        measure(options, ["list_name"]), F.struct("text", "number"), before=count_before()
     )
     return placed.select(
         "list_name",
@@ -107,24 +114,9 @@ def filter_options(clean: DataFrame) -> DataFrame:
     )
 
 
-def _totals_with_hospitals(rows: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
-    """Additive aggregates per group, and `hospital_count`: its different facility ids, exactly.
-
-    Ids are shuffled as bits of 64-bit words, so neighbouring ids share one row.
-    """
-    bit = F.expr("shiftleft(1L, int(facility_id & 63))")
-    words = rows.groupBy(*by, F.shiftright("facility_id", 6)).agg(
-        F.bit_or(bit).alias("ids"), *(total.alias(name) for name, total in sums.items())
-    )
-    return words.groupBy(*by).agg(
-        F.zeroifnull(F.sum(F.bit_count("ids"))).alias("hospital_count"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in sums),
-    )
-
-
 def kpi_cards(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows, facilities, total penalty, mean risk score and mean readmission rate."""
-    totals = _totals_with_hospitals(
+    totals = totals_with_facilities(
         kpis,
         by,
         row_count=F.count("*"),
@@ -136,7 +128,7 @@ def kpi_cards(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return totals.select(
         *by,
         "row_count",
-        "hospital_count",
+        F.col("facility_count").alias("hospital_count"),
         (F.col("penalties") / 100).alias("total_penalty"),
         F.try_divide("scores", F.col("row_count") * 100).alias("avg_risk_score"),
         F.try_divide("rates", F.col("rated") * 100).alias("avg_readmission_rate"),
@@ -150,22 +142,18 @@ def kpi_cube(kpis: DataFrame) -> DataFrame:
 
 def cards_per_request(cube: DataFrame, log: DataFrame) -> DataFrame:
     """Answer each request from the KPI cube. One that matches nothing gets zeros and no means."""
-    return (
-        parse_requests(log, "request_id")
-        .join(cube, CHOICES, "left")
-        .select(
-            "request_id",
-            F.zeroifnull("total_penalty").alias("total_penalty"),
-            "avg_risk_score",
-            "avg_readmission_rate",
-            F.zeroifnull("hospital_count").alias("hospital_count"),
-        )
+    return join_lookup(parse_requests(log, "request_id"), measure(cube), CHOICES).select(
+        "request_id",
+        F.zeroifnull("total_penalty").alias("total_penalty"),
+        "avg_risk_score",
+        "avg_readmission_rate",
+        F.zeroifnull("hospital_count").alias("hospital_count"),
     )
 
 
 def condition_breakdown(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean ratio, total penalty and facilities for each condition."""
-    totals = _totals_with_hospitals(
+    totals = totals_with_facilities(
         kpis.where(F.col("condition_name").isNotNull()),
         [*by, "condition_name"],
         row_count=F.count("*"),
@@ -178,7 +166,7 @@ def condition_breakdown(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "condition_name",
         mean.half_even(4).alias("avg_ratio"),
         (F.col("penalties") / 100).alias("total_penalty"),
-        "hospital_count",
+        F.col("facility_count").alias("hospital_count"),
     )
 
 
@@ -194,7 +182,9 @@ def _riskiest(recommendations: DataFrame, by: Sequence[str], limit: int) -> Data
     return first_per_group(recommendations.where(F.col("risk_tier") == HIGH), by, order, limit)
 
 
-def high_risk_table(recommendations: DataFrame, by: Sequence[str] = (), limit: int = 20) -> DataFrame:
+def high_risk_table(
+    recommendations: DataFrame, by: Sequence[str] = (), limit: int = 20
+) -> DataFrame:
     """The riskiest HIGH rows with their place and display columns."""
     return project(_riskiest(recommendations, by, limit), (*by, "place", *_TABLE_COLUMNS))
 
@@ -212,7 +202,8 @@ def high_risk_table_per_selection(recommendations: DataFrame, limit: int = 20) -
 def opened_rows(recommendations: DataFrame, requests: DataFrame) -> DataFrame:
     """Each of `parse_requests` with the rows of the facility it opened that pass its filters."""
     passes = (F.col(item.choice).isin(item.everything, F.col(item.column)) for item in FILTERS)
-    return requests.join(recommendations, "facility_id").where(reduce(and_, passes))
+    opening = measure(requests.where(F.col("facility_id").isNotNull()))
+    return join_many(recommendations, opening, ["facility_id"]).where(reduce(and_, passes))
 
 
 def facility_cards(recommendations: DataFrame, log: DataFrame) -> DataFrame:
@@ -231,5 +222,5 @@ def facility_cards(recommendations: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def searched_facilities(log: DataFrame) -> DataFrame:
-    """The different facility ids that users looked up."""
-    return log.select(cells.identifier("facility_id").alias("facility_id")).dropna().distinct()
+    """The facility ids that users looked up."""
+    return log.select(cells.identifier("facility_id").alias("facility_id")).dropna()

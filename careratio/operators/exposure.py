@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from careratio.config import HIGH, ActionRule
 from careratio.functions import exact, risk
-from careratio.operators.joins import literal_rows
+from careratio.operators.facilities import totals_with_facilities
+from careratio.operators.joins import join_lookup
 from careratio.operators.running import sum_before, with_running
+from careratio.operators.sizing import Measured, measure
 from careratio.schemas import DISCHARGES, INPUT_TABLES, PENALTY, RATIO
-from careratio.sources.scratch import Measured, checkpoint, measure
+from careratio.sources.literals import literal_rows
+from careratio.sources.scratch import checkpoint
 
 
 def _high_rows() -> Column:
@@ -36,14 +39,15 @@ def _facility_totals(fact: DataFrame) -> DataFrame:
 
 
 def _with_costlier(amounts: Measured) -> DataFrame:
-    return with_running(amounts, [], -F.col("total_penalty"), costlier=sum_before("count"))
+    return with_running(amounts, -F.col("total_penalty"), costlier=sum_before("count"))
 
 
 def facility_exposure(fact: DataFrame) -> DataFrame:
     """Each facility's total penalty, worst measure, case-weighted ratio and national rank."""
     facilities = checkpoint(_facility_totals(fact))
     amounts = measure(facilities.groupBy("total_penalty").count())
-    ranked = facilities.join(amounts.join_side(_with_costlier(amounts)), "total_penalty")
+    ranks = amounts.bounding(_with_costlier(amounts))
+    ranked = join_lookup(facilities, ranks, ["total_penalty"], counts=amounts.frame)
     return ranked.select(*facilities.columns, (F.col("costlier") + 1).alias("exposure_rank"))
 
 
@@ -83,19 +87,32 @@ def penalty_concentration(fact: DataFrame) -> DataFrame:
 
 def regional_rollup(fact: DataFrame, regions: Mapping[str, str]) -> DataFrame:
     """Figures by region and condition, with subtotals that `level` tells from null groups."""
-    level = F.lit(["condition", "region", None, "nation"])[F.grouping_id().cast("int")]
-    figures = {
-        "row_count": F.count("*"),
-        "facility_count": F.count_distinct("facility_id"),
-        "high_rows": _high_rows(),
-        "avg_ratio": exact.mean(RATIO).unrounded(),
-        "total_penalty": exact.sum_amounts(PENALTY),
-    }
-    return (
-        fact.withColumn("census_region", risk.translate(F.col("state"), regions))
-        .rollup("census_region", "condition_name")
-        .agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
-        .select("level", "census_region", "condition_name", *figures)
+    region, condition = F.col("census_region"), F.col("condition_name")
+    located = fact.withColumn("census_region", risk.translate(F.col("state"), regions))
+
+    def level(name: str, region: Column | None = None, condition: Column | None = None) -> Column:
+        parts = {"level": name, "census_region": region, "condition_name": condition}
+        return F.struct(*(F.lit(part).cast("string").alias(key) for key, part in parts.items()))
+
+    levels = F.array(
+        level("condition", region, condition), level("region", region), level("nation")
+    )
+    groups = ["level", "census_region", "condition_name"]
+    totals = totals_with_facilities(
+        located.select(F.inline(levels), "facility_id", "risk_tier", RATIO, PENALTY),
+        groups,
+        row_count=F.count("*"),
+        high_rows=_high_rows(),
+        ratios=F.sum(RATIO),
+        cents=F.sum(exact.cents(PENALTY)),
+    )
+    return totals.select(
+        *groups,
+        "row_count",
+        "facility_count",
+        "high_rows",
+        (F.col("ratios") / F.col("row_count")).alias("avg_ratio"),
+        (F.col("cents") / 100).alias("total_penalty"),
     )
 
 

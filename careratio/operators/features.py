@@ -11,10 +11,25 @@ from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_POLICY, RiskPolicy
 from careratio.functions import exact, risk
-from careratio.operators.joins import lookup
+from careratio.operators.joins import join_lookup
 from careratio.operators.running import count_before, with_running
+from careratio.operators.sizing import Measured, measure
 from careratio.schemas import FEATURES, PENALTY, RATIO, STATE_RANK
-from careratio.sources.scratch import measure
+
+
+def ratio_census(clean: DataFrame, per: Sequence[str] = ()) -> Measured:
+    """The `count` of rows for each state, measure and ratio.
+
+    Every figure that depends on the whole release can be read from this, so a job that needs
+    several scans the release for them only once.
+    """
+    peers = [*per, "state", "measure_name"]
+    return measure(clean.groupBy(*peers, "condition_name", RATIO).count(), peers)
+
+
+def counted(rows: DataFrame, census: Measured | None) -> DataFrame:
+    """The census if there is one, and otherwise the rows themselves with a `count` of 1."""
+    return rows.withColumn("count", F.lit(1)) if census is None else census.frame
 
 
 def with_risk(clean: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -29,48 +44,52 @@ def with_risk(clean: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFram
 
 
 def with_penalty(
-    clean: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, per: Sequence[str] = ()
+    clean: DataFrame,
+    policy: RiskPolicy = DEFAULT_POLICY,
+    per: Sequence[str] = (),
+    census: Measured | None = None,
 ) -> DataFrame:
     """Add the estimated penalty, which shrinks as more rows of the release share the pool."""
-    flagged = clean.groupBy(*per).agg(F.count_if(F.col(RATIO) > policy.benchmark).alias("_flagged"))
+    flagged = (
+        counted(clean, census)
+        .where(F.col(RATIO) > policy.benchmark)
+        .groupBy(*per)
+        .agg(F.sum("count").alias("_flagged"))
+    )
     if per:
-        counted = clean.join(lookup(flagged), list(per), "left")
+        shared = join_lookup(clean, measure(flagged), per)
     else:
-        counted = clean.withColumn("_flagged", flagged.scalar())
+        shared = clean.withColumn("_flagged", flagged.scalar())
     penalty = risk.penalty(F.col(RATIO), F.col("_flagged"), policy)
-    return counted.select(*clean.columns, penalty.alias(PENALTY))
+    return shared.select(*clean.columns, penalty.alias(PENALTY))
 
 
-def with_peer_standing(clean: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def with_peer_standing(clean: DataFrame, census: Measured) -> DataFrame:
     """Add the mean ratio of the row's state and measure, its deviation from it and its dense rank.
 
     Rank 1 is the worst. All three are null without a state or measure. They are worked out on the
-    different ratios of each group and joined back, so a large state never lands in one task.
+    census and joined back, so a large state never lands in one task.
     """
-    peers = [*per, "state", "measure_name"]
-    ratios = measure(clean.dropna(subset=peers).groupBy(*peers, RATIO).count())
-    means = ratios.frame.groupBy(*peers).agg(
+    peers = list(census.by)
+    means = census.frame.groupBy(*peers).agg(
         exact.mean(RATIO, weight="count").half_even(4).alias("state_avg_ratio")
     )
-    ranks = with_running(ratios, peers, -F.col(RATIO), higher=count_before()).select(
+    ranks = with_running(census, -F.col(RATIO), higher=count_before()).select(
         *peers, RATIO, (F.col("higher") + 1).alias(STATE_RANK)
     )
     deviation = exact.difference(RATIO, "state_avg_ratio").half_even(4)
-    return (
-        clean.join(ratios.join_side(means) if ratios.tasks == 1 else lookup(means), peers, "left")
-        .join(ratios.join_side(ranks), [*peers, RATIO], "left")
-        .select(
-            *clean.columns,
-            "state_avg_ratio",
-            STATE_RANK,
-            deviation.alias("deviation_from_state_avg"),
-        )
-    )
+    averaged = join_lookup(clean, census.bounding_summary(means), peers, counts=census.frame)
+    ranked = join_lookup(averaged, census.bounding(ranks), [RATIO, *peers], counts=census.frame)
+    return ranked.withColumn("deviation_from_state_avg", deviation)
 
 
 def features(
-    clean: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, per: Sequence[str] = ()
+    clean: DataFrame,
+    policy: RiskPolicy = DEFAULT_POLICY,
+    per: Sequence[str] = (),
+    census: Measured | None = None,
 ) -> DataFrame:
     """Every clean row with all seven features."""
-    priced = with_penalty(with_risk(clean, policy), policy, per)
-    return with_peer_standing(priced, per).select(*per, *FEATURES)
+    census = census or ratio_census(clean, per)
+    priced = with_penalty(with_risk(clean, policy), policy, per, census)
+    return with_peer_standing(priced, census).select(*per, *FEATURES)

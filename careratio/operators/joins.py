@@ -1,26 +1,85 @@
-"""The small sides of joins."""
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-from collections.abc import Iterable, Sequence
+Spark estimates an aggregate to be about as large as its input, so it would shuffle a whole table
+to meet a lookup of a few rows. Its own skew handling does not apply next to an aggregate either,
+and goes by compressed bytes, which hide a key made of identical copies. These joins broadcast a
+side that measures small, and otherwise salt the keys that have too many rows.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from careratio.schemas import Schema, ddl
-from careratio.sources.scratch import measure
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from careratio.operators.sizing import TASK_BYTES, Measured, budget, measure
 
-def lookup(frame: DataFrame) -> DataFrame:
-    """Prepare an aggregate that grows with the data for joining back onto its rows.
+# A key is hot once its rows would fill a task's budget even at this width.
+_NARROW_ROW_BYTES = 32
 
-    Joined directly, its size would be a guess, and Spark would not split a hot key, because it
-    splits only joins that read both sides straight from a shuffle. Stored first, it is broadcast
-    if it proves small and takes part in a skew-aware shuffle join if not.
+# How often a barely hot key shows up in the sample that looks for hot keys.
+_SAMPLE_HITS = 100
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: Measured,
+    on: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a table with at most one row per key: left, inner, semi or anti.
+
+    `counts` may give the rows' `count` by these keys or finer ones, which saves looking for the hot
+    ones.
+    """
+    if lookup.fits_broadcast:
+        return rows.join(F.broadcast(lookup.frame), list(on), how)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fits_in_memory = lookup.size_bytes <= partitions * budget(spark, TASK_BYTES)
+    rows, side, salt = _split_hot_keys(rows, lookup.frame, on, "_salt", counts)
+    side = side.hint("shuffle_hash" if fits_in_memory else "merge")
+    return rows.join(side, [*on, *salt], how).drop(*salt)
+
+
+def join_many(rows: DataFrame, others: Measured, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may repeat, and be hot, on either side."""
+    if others.fits_broadcast:
+        return rows.join(F.broadcast(others.frame), list(on))
+    left, right, left_salt = _split_hot_keys(rows, others.frame, on, "_left_salt")
+    right, left, right_salt = _split_hot_keys(right, left, [*on, *left_salt], "_right_salt")
+    salts = [*left_salt, *right_salt]
+    return left.join(right.hint("merge"), [*on, *salts]).drop(*salts)
+
+
+def _split_hot_keys(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], salt: str, counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal each hot key's rows into parts, and repeat its rows of `side` for every part.
+
+    Also returns the added join column, if any key is hot. Sampling only finds the hot keys; every
+    row is joined whatever it finds.
     """
-    return measure(frame).join_side()
+    per_task = max(1, budget(rows.sparkSession, TASK_BYTES) // _NARROW_ROW_BYTES)
+    if counts is None:
+        share = min(1.0, _SAMPLE_HITS / per_task)
+        counts = rows.select(*on, F.lit(1 / share).alias("count")).sample(share, seed=0)
+    # Inside a struct null equals null, so a flood of null keys is spread out too.
+    key = F.struct(*on).alias("_key")
+    totals = counts.groupBy(key).agg(F.ceil(F.sum("count") / per_task).alias("_parts"))
+    hot = measure(totals.where(F.col("_parts") > 1))
+    if hot.size_bytes == 0:
+        return rows, side, []
 
+    def with_parts(frame: DataFrame) -> DataFrame:
+        parts = F.broadcast(hot.frame) if hot.fits_broadcast else hot.frame
+        return frame.select("*", key).join(parts, "_key", "left").fillna({"_parts": 1})
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
-    """A settings list as a local relation, which needs no Python worker to read."""
-    rows = list(rows)
-    columns = {name: [row[i] for row in rows] for i, name in enumerate(schema)}
-    return spark.createDataFrame(pa.table(columns), ddl(schema))
+    # Unlike a hash, the partition tells copies apart; unlike a random number, it survives a retry.
+    dealt = F.spark_partition_id() % F.col("_parts")
+    repeated = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    return (
+        with_parts(rows).select(*rows.columns, dealt.alias(salt)),
+        with_parts(side).select(*side.columns, repeated.alias(salt)),
+        [salt],
+    )

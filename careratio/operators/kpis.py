@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from careratio.config import ACTION_RULES, DEFAULT_POLICY, ActionRule, RiskPolicy
 from careratio.functions import exact, risk
+from careratio.operators.features import counted
+from careratio.operators.sizing import Measured
 from careratio.schemas import EXPECTED, PENALTY, PREDICTED, RATIO
 
 
-def with_kpis(fact: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+def with_kpis(
+    fact: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, census: Measured | None = None
+) -> DataFrame:
     """Add the four indicators.
 
     `readmission_rate` is the ratio as a percentage of its condition's unrounded national mean, and
@@ -18,9 +22,9 @@ def with_kpis(fact: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame
     """
     # One row per condition name, and those come from the size-checked settings.
     national = F.broadcast(
-        fact.groupBy("condition_name").agg(
-            exact.sum_units(RATIO).alias("_total"), F.count(RATIO).alias("_rows")
-        )
+        counted(fact, census)
+        .groupBy("condition_name")
+        .agg(exact.sum_units(RATIO, "count").alias("_total"), F.sum("count").alias("_rows"))
     )
     rate = exact.percent(exact.units(RATIO) * F.col("_rows"), "_total")
     return fact.join(national, "condition_name", "left").select(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from careratio.functions import cells
 from careratio.functions.text import tidy_name
 from careratio.operators.components import smallest_connected
-from careratio.operators.joins import lookup
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import measure
 from careratio.sources.scratch import checkpoint
 
 _LABEL = ["state", "name"]
@@ -29,15 +30,16 @@ def facility_lineage(releases: DataFrame) -> DataFrame:
         .distinct()
     )
     roots = smallest_connected(_links(sightings)).toDF("facility_id", "lineage_id")
-    sizes = roots.groupBy("lineage_id").agg((F.count("*") + 1).alias("lineage_size"))
-    return (
+    followers = measure(roots.groupBy("lineage_id").count())
+    members = (
         sightings.select("facility_id", F.col("facility_id").alias("lineage_id"))
         .union(roots)
         .groupBy("facility_id")
         .agg(F.min("lineage_id").alias("lineage_id"))
-        .join(lookup(sizes), "lineage_id", "left")
-        .select("facility_id", "lineage_id", F.coalesce("lineage_size", F.lit(1)).alias("lineage_size"))
     )
+    sized = join_lookup(members, followers, ["lineage_id"], counts=followers.frame)
+    size = F.zeroifnull("count") + 1
+    return sized.select("facility_id", "lineage_id", size.alias("lineage_size"))
 
 
 def _links(sightings: DataFrame) -> DataFrame:

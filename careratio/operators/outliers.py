@@ -2,82 +2,80 @@
 
 from functools import reduce
 from itertools import count
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careratio.functions import exact
-from careratio.operators.joins import lookup
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import measure_stored
 from careratio.schemas import RATIO
-from careratio.sources.scratch import checkpoint, measure
+from careratio.sources.scratch import checkpoint
 
 _GROUP = ["state", "measure_name"]
 
 # A ratio exactly on the limit stays; this keeps rounding noise from pushing it over.
-_SLACK = 1 + 1e-12
+_SLACK = 1 + 1e-10
 
 
 def robust_benchmarks(clean: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each state and measure's mean ratio before and after removing outliers until none is left.
 
     A pass removes the ratios more than `deviations` sample deviations from the mean of those that
-    remain. What remains is always an interval, so the only state between passes is one row per
+    remain. What remains is always an interval, so the only state between passes is two bounds per
     unsettled group, and each pass is an aggregate over counted ratios instead of over rows.
     """
-    rows = clean.dropna(subset=_GROUP)
-    ratios = checkpoint(rows.groupBy(*_GROUP, RATIO).count())
-    unsettled = lookup(
-        rows.groupBy(*_GROUP).agg(
-            F.count("*").alias("row_count"),
-            exact.mean(RATIO).unrounded().alias("plain_avg"),
-            # Moments about the median stay accurate however far out the outliers lie.
-            exact.units(F.percentile_approx(RATIO, 0.5, 100)).alias("centre"),
-            F.lit(float("-inf")).alias("low"),
-            F.lit(float("inf")).alias("high"),
-        )
-    )
-    settled = []
-    for passes in count():
-        groups = measure(_clip(ratios, unsettled, deviations))
-        settled.append(groups.frame.where(~F.col("clips")).withColumn("pass_count", F.lit(passes)))
-        clipped = groups.frame.where("clips").select(*unsettled.columns)
-        if clipped.isEmpty():
+    ratios = checkpoint(clean.dropna(subset=_GROUP).groupBy(*_GROUP, RATIO).count())
+    remaining, passes = ratios, []
+    for number in count():
+        groups = checkpoint(_describe(remaining, deviations).withColumn("pass", F.lit(number)))
+        passes.append(groups)
+        clips = (F.col("least") < F.col("low")) | (F.col("greatest") > F.col("high"))
+        bounds = measure_stored(groups.where(clips).select(*_GROUP, "low", "high"))
+        if bounds.size_bytes == 0:
             break
-        unsettled = groups.join_side(clipped)
-    return reduce(DataFrame.union, settled).select(
-        *_GROUP,
-        "row_count",
-        "plain_avg",
-        "kept_count",
-        "robust_avg",
-        "min_kept",
-        "max_kept",
-        F.col("pass_count").cast("bigint"),
+        remaining = join_lookup(ratios, bounds, _GROUP, "inner").where(
+            F.col(RATIO).between(F.col("low"), F.col("high"))
+        )
+    return (
+        reduce(DataFrame.union, passes)
+        .groupBy(*_GROUP)
+        .agg(
+            F.max("size").alias("row_count"),
+            F.min_by("mean", "pass").alias("plain_avg"),
+            F.min("size").alias("kept_count"),
+            F.max_by("mean", "pass").alias("robust_avg"),
+            F.max("least").alias("min_kept"),
+            F.min("greatest").alias("max_kept"),
+            F.max("pass").cast("bigint").alias("pass_count"),
+        )
     )
 
 
-def _clip(ratios: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:
-    """Describe the ratios within each group's bounds, narrow the bounds, and say if that `clips`.
-
-    Bounds are offsets from the group's centre.
-    """
-    offset, weight = F.col("offset"), F.col("count")
-    kept = (
-        ratios.join(groups, _GROUP)
-        .withColumn("offset", exact.units(RATIO) - F.col("centre"))
-        .where(offset.between(F.col("low"), F.col("high")))
+def _describe(ratios: DataFrame, deviations: float) -> DataFrame:
+    """Each group's size, mean and extremes, and the bounds of the ratios that this pass keeps."""
+    # Spark's stable variance takes no weights, so ratios that occur equally often are described
+    # together, and those few parts are then pooled.
+    parts = ratios.groupBy(*_GROUP, "count").agg(
+        F.sum("count").alias("size"),
+        F.avg(RATIO).alias("part_mean"),
+        F.var_pop(RATIO).alias("part_variance"),
+        F.min(RATIO).alias("least"),
+        F.max(RATIO).alias("greatest"),
+    )
+    group, size, mean = Window.partitionBy(*_GROUP), F.col("size"), F.col("mean")
+    pooled = parts.withColumn(
+        "mean", F.sum(size * F.col("part_mean")).over(group) / F.sum(size).over(group)
     )
-    size, total = F.sum(weight), F.sum(offset * weight)
-    variance = F.try_divide(F.sum(offset * offset * weight) - total * total / size, size - 1)
-    reach = F.sqrt(variance) * (deviations * _SLACK)
-    low, high = total / size - reach, total / size + reach
-    varies = (F.min(offset) < F.max(offset)) & ~F.isnan(reach)
-    return kept.groupBy(*_GROUP, "row_count", "plain_avg", "centre").agg(
-        size.alias("kept_count"),
-        exact.mean(RATIO, weight).unrounded().alias("robust_avg"),
-        F.min(RATIO).alias("min_kept"),
-        F.max(RATIO).alias("max_kept"),
-        F.greatest(F.min(offset), low).alias("low"),
-        F.least(F.max(offset), high).alias("high"),
-        (varies & ((F.min(offset) < low) | (F.max(offset) > high))).alias("clips"),
+    squares = F.sum(size * (F.col("part_variance") + (F.col("part_mean") - mean) ** 2))
+    deviation = F.sqrt(F.try_divide(squares, F.sum(size) - 1))
+    least, greatest = F.min("least"), F.max("greatest")
+    varies = (least < greatest) & (deviation > 0) & (deviation < inf)
+    reach = F.when(varies, deviation * (deviations * _SLACK))
+    return pooled.groupBy(*_GROUP, mean).agg(
+        F.sum(size).alias("size"),
+        least.alias("least"),
+        greatest.alias("greatest"),
+        F.greatest(least, mean - reach).alias("low"),
+        F.least(greatest, mean + reach).alias("high"),
     )

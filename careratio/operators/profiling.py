@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from careratio.config import DEFAULT_POLICY, TIERS, RiskPolicy
 from careratio.functions import cells, exact, risk
 from careratio.operators import statistics
-from careratio.operators.cleaning import drop_unscored
-from careratio.operators.joins import literal_rows
 from careratio.operators.top import ascending, first_rows, highest
 from careratio.schemas import EXPECTED, PREDICTED, RATIO
+from careratio.sources.literals import literal_rows
 
 RATIO_AND_RATES = (RATIO, PREDICTED, EXPECTED)
 
@@ -38,8 +37,8 @@ def _cell_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def numbers_by_column(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The ratio and both rates as (column_name, value) rows; value is null if no number."""
-    long = raw.unpivot(list(carry), list(RATIO_AND_RATES), "column_name", "value")
-    return long.withColumn("value", cells.number("value"))
+    parsed = raw.withColumns({name: cells.number(name) for name in RATIO_AND_RATES})
+    return parsed.unpivot(list(carry), list(RATIO_AND_RATES), "column_name", "value")
 
 
 def _for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -143,7 +142,7 @@ def ratio_by_measure(raw: DataFrame) -> DataFrame:
 
 def ratio_extremes(raw: DataFrame, limit: int = 10) -> DataFrame:
     """The rows with the highest (`worst`) and the lowest (`best`) ratios, labelled as written."""
-    scored = drop_unscored(raw).select(
+    scored = raw.where(cells.is_number(RATIO)).select(
         *(cells.text(name).alias(name) for name in _LABELS), cells.number(RATIO).alias(RATIO)
     )
 

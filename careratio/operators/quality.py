@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.functions import cells, exact
-from careratio.operators.joins import literal_rows, lookup
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import measure
 from careratio.operators.top import ascending
 from careratio.schemas import DISCHARGES, KEY, RATIO, RAW
+from careratio.sources.literals import literal_rows
 
 PROCEED, NEEDS_CLEANING = "CLEAN ENOUGH TO PROCEED", "NEEDS CLEANING"
 
@@ -79,7 +81,8 @@ def _too_sparse(missing: Column, rows: Column, settings: Settings) -> Column:
 def check_missing_values(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Missing cells per column. They are issues only in a column over the limit."""
     counts = raw.agg(
-        F.count("*").alias("rows"), *(F.count_if(cells.is_missing(name)).alias(name) for name in RAW)
+        F.count("*").alias("rows"),
+        *(F.count_if(cells.is_missing(name)).alias(name) for name in RAW),
     )
     missing = F.col("missing_count")
     failed = _too_sparse(missing, F.col("rows"), settings)
@@ -95,8 +98,9 @@ def check_missing_values(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS)
 def with_key_copies(raw: DataFrame) -> DataFrame:
     """Add `row_key`, and `key_copies`: how many rows hold that key, or null if only this one."""
     keyed = raw.select("*", _row_key())
-    counts = keyed.groupBy("row_key").agg(F.count("*").alias("key_copies"))
-    return keyed.join(lookup(counts.where(F.col("key_copies") > 1)), "row_key", "left")
+    repeated = measure(keyed.groupBy("row_key").count().where(F.col("count") > 1))
+    joined = join_lookup(keyed, repeated, ["row_key"], counts=repeated.frame)
+    return joined.withColumnRenamed("count", "key_copies")
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:

@@ -124,8 +124,8 @@ def top_risk_scores(kpis: DataFrame, limit: int = 10) -> DataFrame:
 
 def priority_queue(recommendations: DataFrame, limit: int = 20) -> DataFrame:
     """The most pressing recommendations, by priority and then by risk score."""
-    ordered = recommendations.orderBy("priority_level", F.desc("risk_score"), *ascending(*TIE_BREAK))
-    return ordered.limit(limit).select(
+    order = ["priority_level", F.desc("risk_score"), *ascending(*TIE_BREAK)]
+    return recommendations.orderBy(*order).limit(limit).select(
         "facility_id",
         "state",
         "condition_name",
@@ -143,7 +143,8 @@ def top_scorecard_states(scorecard: DataFrame, limit: int = 15) -> DataFrame:
 
 def costliest_high_risk(fact: DataFrame, limit: int = 10) -> DataFrame:
     """The HIGH rows with the largest penalties, compared in cents."""
-    return views.high_risk_hospitals(highest(fact.where(F.col("risk_tier") == HIGH), PENALTY, limit))
+    costliest = highest(fact.where(F.col("risk_tier") == HIGH), PENALTY, limit)
+    return views.high_risk_hospitals(costliest)
 
 
 def load_summary(priced: DataFrame) -> DataFrame:

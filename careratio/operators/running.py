@@ -2,22 +2,24 @@
 
 Ranks, positions, quantiles and "the row before" are all aggregates over the rows that sort earlier.
 A plain window computes them by sending each group to one task, which fails when a group holds a
-third of a large table. Here a large input is cut into sorted ranges of bounded size. Each range
-runs its own window and then merges in a one-row summary of the ranges ahead of it.
+third of a large table. An input with such a group is cut into sorted ranges of bounded size. Each
+range runs its own window and then merges in a one-row summary of the ranges ahead of it.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careratio.sources.scratch import Measured, checkpoint
+from careratio.operators.sizing import TASK_BYTES, Measured, budget
+from careratio.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True, eq=False)
 class Running:
-    """An aggregate over the earlier (or later) rows of a group, and how to merge two parts of it."""
+    """An aggregate over a group's earlier (or later) rows, and how to merge two parts of it."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
@@ -29,6 +31,10 @@ class Running:
         window = Window.partitionBy(*by).orderBy(order.desc() if self.backwards else order)
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    def resumed(self, carried: Column, by: Sequence[str], order: Column) -> Column:
+        """The aggregate within a window, merged with what is `carried` from ahead of it."""
+        return self.merge(self.over(self.value, by, order), carried)
+
 
 def sum_before(weight: Column | str) -> Running:
     """The total weight of the earlier rows, 0 for the first."""
@@ -50,35 +56,29 @@ def min_after(value: Column | str) -> Running:
     return Running(value, F.min, F.least, backwards=True)
 
 
-def with_running(rows: Measured, by: Sequence[str], order: Column, **columns: Running) -> DataFrame:
-    """Add running aggregates within groups `by`, ascending by `order`.
+def with_running(rows: Measured, order: Column, /, **columns: Running) -> DataFrame:
+    """Add running aggregates within the groups that `rows` was measured by, ascending by `order`.
 
     No two rows of a group may share a value of `order`: aggregate ties into one row first.
     """
-    if rows.tasks == 1:
+    task_bytes = budget(rows.frame.sparkSession, TASK_BYTES)
+    if rows.largest_group_bytes <= task_bytes:
         return rows.frame.withColumns(
-            {
-                name: running.merge(running.over(running.value, by, order), F.lit(None))
-                for name, running in columns.items()
-            }
+            {name: item.resumed(F.lit(None), rows.by, order) for name, item in columns.items()}
         )
 
     # Range bounds come from a sample. The checkpoint pins them, so both readers below, and any
     # task rerun after an executor is lost, see each row in the same range.
+    ranges = rows.frame.repartitionByRange(ceil(rows.size_bytes / task_bytes), *rows.by, order)
     ranged = checkpoint(
-        rows.frame.repartitionByRange(rows.tasks, *by, order).withColumn(
-            "_range", F.struct(*by, F.spark_partition_id().alias("number"))
-        )
+        ranges.withColumn("_range", F.struct(*rows.by, F.spark_partition_id().alias("_number")))
     )
     summaries = ranged.groupBy("_range").agg(
-        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
+        *(item.aggregate(item.value).alias(name) for name, item in columns.items())
     )
-    group = [f"_range.{name}" for name in by]
+    group, number = [f"_range.{name}" for name in rows.by], F.col("_range._number")
     carried = summaries.withColumns(
-        {name: running.over(name, group, F.col("_range.number")) for name, running in columns.items()}
+        {name: item.over(name, group, number) for name, item in columns.items()}
     )
-    merged = {
-        name: running.merge(running.over(running.value, ["_range"], order), F.col(name))
-        for name, running in columns.items()
-    }
+    merged = {name: item.resumed(F.col(name), ["_range"], order) for name, item in columns.items()}
     return ranged.join(carried, "_range").withColumns(merged).drop("_range")

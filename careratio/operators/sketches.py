@@ -43,11 +43,12 @@ def penalized_facility_counts(clean: DataFrame, policy: RiskPolicy = DEFAULT_POL
     Totals have a null state or year. They merge the sketches of their parts, so they count no
     facility twice and need no second pass.
     """
+    sketch = F.hll_sketch_agg("facility_id", _LOG_REGISTERS)
     parts = (
         clean.where(F.col(RATIO) > policy.benchmark)
         .dropna(subset=["facility_id", "state"])
         .groupBy("state", "fiscal_year")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("facility_id", _LOG_REGISTERS).alias("ids"))
+        .agg(F.count("*").alias("rows"), sketch.alias("ids"))
     )
     return parts.cube("state", "fiscal_year").agg(
         F.sum("rows").alias("penalized_rows"),

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careratio.functions import exact
-from careratio.operators.joins import lookup
+from careratio.operators.joins import join_lookup
 from careratio.operators.running import sum_before, with_running
-from careratio.sources.scratch import measure
+from careratio.operators.sizing import measure
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
@@ -23,20 +23,20 @@ def summarize(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
     Group columns must not be null. The deviation is the sample one, and quartiles interpolate.
     """
-    histogram = measure(rows.groupBy(*by, value).agg(F.count(value).alias("count")))
+    histogram = measure(rows.groupBy(*by, value).agg(F.count(value).alias("count")), by)
     totals = histogram.frame.groupBy(*by).agg(
         F.sum("count").alias("value_count"),
         F.try_divide(exact.sum_units(value, "count"), F.sum("count")).alias("mean_value"),
     )
-    placed = (
-        with_running(histogram, by, F.col(value), before=sum_before("count"))
-        .join(histogram.join_side(totals) if histogram.tasks == 1 else lookup(totals), list(by))
-        .withColumn("units", exact.units(value))
+    running = with_running(histogram, F.col(value), before=sum_before("count"))
+    placed = join_lookup(running, histogram.bounding_summary(totals), by).withColumn(
+        "units", exact.units(value)
     )
     last = F.col("value_count") - 1
     deviation = F.col("units") - F.col("mean_value")
+    squares = F.sum(deviation * deviation * F.col("count"))
     return placed.groupBy(*by, "value_count", "mean_value").agg(
-        F.sqrt(F.try_divide(F.sum(deviation * deviation * F.col("count")), last)).alias("std_value"),
+        F.sqrt(F.try_divide(squares, last)).alias("std_value"),
         F.min("units").alias("min_value"),
         *(_interpolated(last * share).alias(name) for name, share in QUARTILES.items()),
         F.max("units").alias("max_value"),

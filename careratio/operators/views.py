@@ -1,11 +1,13 @@
-"""The six serving views over the fact table. All are lazy, so they can be published by name."""
+"""The six serving views over the fact table. Each is lazy, so it can be published by name."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, HIGH, TIERS, Settings
 from careratio.functions import exact
+from careratio.operators.joins import join_lookup
 from careratio.operators.kpis import with_actions, with_kpis
+from careratio.operators.sizing import measure
 from careratio.operators.top import ascending, first_per_group
 from careratio.schemas import (
     EXPECTED,
@@ -104,15 +106,17 @@ def hospital_profile(fact: DataFrame, recommendations: DataFrame) -> DataFrame:
     A key held by n rows gives n cubed, so quarantine repeated keys before loading a release that
     has many. Once the duplicate check passes, `unique_key_profile` gives the same without a join.
     """
-    return _join_profile(*_profile_parts(fact, recommendations))
+    figures, kpis, actions = _profile_parts(fact, recommendations)
+    # Rows without a key match nothing, and in the join they would all meet in a few tasks.
+    joined = _join_profile(figures.where(_has_key()), kpis, actions)
+    return joined.unionByName(figures.where(~_has_key()), allowMissingColumns=True)
 
 
 def unique_key_profile(fact: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """`hospital_profile` for a fact table that is known to hold no key twice."""
-    keyed = F.col("facility_id").isNotNull() & F.col("measure_name").isNotNull()
     joined = (*_PROFILE_KPIS, "recommended_action")
     return with_actions(with_kpis(fact, settings.policy), settings.rules).select(
-        *_profile_figures(), *(F.when(keyed, F.col(name)).alias(name) for name in joined)
+        *_profile_figures(), *(F.when(_has_key(), F.col(name)).alias(name) for name in joined)
     )
 
 
@@ -124,8 +128,9 @@ def facility_profiles(
     The first rows of a sorted product come from the first rows of its factors, so each factor is
     cut to `limit` before the join and a repeated key is never multiplied out.
     """
+    wanted = measure(facilities.select("facility_id").distinct())
     figures, kpis, actions = (
-        part.join(facilities, "facility_id", "left_semi")
+        join_lookup(part, wanted, ["facility_id"], "left_semi")
         for part in _profile_parts(fact, recommendations)
     )
 
@@ -138,6 +143,10 @@ def facility_profiles(
     return first(profile, facility)
 
 
+def _has_key() -> Column:
+    return F.col("facility_id").isNotNull() & F.col("measure_name").isNotNull()
+
+
 def _profile_figures() -> list[Column | str]:
     return [
         *SUBJECT,

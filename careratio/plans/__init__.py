@@ -1 +1 @@
-"""Batch jobs. Each reads its inputs, applies operators, and saves under a target of the caller's."""
+"""Batch jobs. Each reads its inputs, applies operators, and saves under the caller's target."""

@@ -14,7 +14,7 @@ from careratio.operators import dashboard
 from careratio.sources import files
 from careratio.sources.batches import AppendTable
 from careratio.sources.csv_files import store_csv
-from careratio.sources.scratch import measure, store
+from careratio.sources.scratch import checkpoint, store
 from careratio.sources.warehouse import RECOMMENDATION_VIEW
 
 RESPONSES, INSIGHTS_CSV, CARDS = "responses", "insights", "cards"
@@ -93,7 +93,9 @@ def answer_requests(
         F.col("insight_condition") == F.col("condition_name")
     )
     commented = _comment(prompts.with_interactive_prompt(asked), model, target, show_errors=True)
-    return commented.select("request_id", "facility_id", "condition_name", "risk_score", *_COMMENTARY)
+    return commented.select(
+        "request_id", "facility_id", "condition_name", "risk_score", *_COMMENTARY
+    )
 
 
 def _comment(
@@ -123,9 +125,9 @@ class InsightBackfill:
         """Queue the HIGH rows, unless this backfill has already been planned."""
         marker = f"{self.queue}/_PLANNED"
         if not files.exists(self.spark, marker):
-            prompted = measure(high_risk_prompts(recommendations).drop("facts"))
-            chunks = max(min_chunks, ceil(prompted.rows / rows_per_chunk))
-            dealt = prompted.frame.withColumn("chunk", F.floor(F.rand(seed=0) * chunks))
+            prompted = checkpoint(high_risk_prompts(recommendations).drop("facts"))
+            chunks = max(min_chunks, ceil(prompted.count() / rows_per_chunk))
+            dealt = prompted.withColumn("chunk", F.floor(F.rand(seed=0) * chunks))
             dealt.hint("rebalance", "chunk").write.parquet(self.queue, "overwrite", "chunk")
             files.touch(self.spark, marker)
         return self

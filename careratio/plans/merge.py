@@ -30,7 +30,8 @@ class CorrectedRelease:
         self, feed: DataFrame, conditions: Mapping[str, str] = MEASURE_CONDITIONS
     ) -> "CorrectedRelease":
         """Apply a feed, or any part of one in any order, and set its unusable rows aside."""
-        faulty = corrections.unusable(feed).join(self.set_aside.read(), "correction_id", "left_anti")
+        known = self.set_aside.read()
+        faulty = corrections.unusable(feed).join(known, "correction_id", "left_anti")
         self.set_aside.write(faulty, self.set_aside.next_batch())
         merged = corrections.merge(self.versions.read(), corrections.usable(feed, conditions))
         self.versions.write(merged, self.versions.next_batch())

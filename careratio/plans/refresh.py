@@ -17,8 +17,10 @@ from careratio.sources.csv_files import read_release, read_text_csv
 from careratio.sources.scratch import stage
 from careratio.sources.warehouse import FACT_TABLE, Warehouse
 
-_PROFILE, _QUALITY, _EXTRACTS, _COMMENTARY = "eda_report", "quality_report", "extracts", "commentary"
-_INSIGHTS = f"{_COMMENTARY}/{insights.INSIGHTS_CSV}"
+# Folders under the target, beside those of the load.
+PROFILE, QUALITY, EXTRACTS, COMMENTARY = "eda_report", "quality_report", "extracts", "commentary"
+
+_INSIGHTS = f"{COMMENTARY}/{insights.INSIGHTS_CSV}"
 
 _log = logging.getLogger(__name__)
 
@@ -50,15 +52,19 @@ class Refresh:
     def stages(self) -> tuple[Stage, ...]:
         """The stages in order. Views live in the session, so their stage is never skipped."""
         loaded = (etl.CLEAN_CSV, etl.FEATURES_CSV, f"{etl.WAREHOUSE}/{FACT_TABLE}")
-        exported = tuple(f"{_EXTRACTS}/{name}" for name in extracts.EXTRACTS)
-        return (
-            Stage("profile", self._profile, (_PROFILE,)),
-            Stage("check", self._check, (_QUALITY,)),
+        exported = tuple(f"{EXTRACTS}/{name}" for name in extracts.EXTRACTS)
+        commented = (_INSIGHTS, f"{COMMENTARY}/{insights.CARDS}")
+        stages = (
+            Stage("profile", self._profile, (PROFILE,)),
+            Stage("check", self._check, (QUALITY,)),
             Stage("load", self._load, loaded),
             Stage("publish", self._publish, ()),
             Stage("export", self._export, exported),
-            Stage("comment", self._comment, (_INSIGHTS, f"{_COMMENTARY}/{insights.CARDS}")),
         )
+        if self.model is None:
+            _log.warning("No language model is configured, so there will be no commentary")
+            return stages
+        return (*stages, Stage("comment", self._comment, commented))
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the unfinished stages, up to `stop_after` if given, and return their names."""
@@ -81,17 +87,18 @@ class Refresh:
     def output_counts(self) -> DataFrame:
         """Read every saved output back and count its rows."""
         csv_folders = {
-            _PROFILE: _PROFILE,
+            PROFILE: PROFILE,
             etl.CLEAN_CSV: etl.CLEAN_CSV,
             etl.FEATURES_CSV: etl.FEATURES_CSV,
-            **{name: f"{_EXTRACTS}/{name}" for name in extracts.EXTRACTS},
-            "batch_insights": _INSIGHTS,
+            **{name: f"{EXTRACTS}/{name}" for name in extracts.EXTRACTS},
         }
+        if self.model is not None:
+            csv_folders["batch_insights"] = _INSIGHTS
         outputs = {
             name: read_text_csv(self.spark, f"{self.target}/{folder}")
             for name, folder in csv_folders.items()
         }
-        outputs[_QUALITY] = self.spark.read.json(f"{self.target}/{_QUALITY}", "verdict string")
+        outputs[QUALITY] = self.spark.read.json(f"{self.target}/{QUALITY}", "verdict string")
         outputs["etl_fact_load"] = self._warehouse.read(FACT_TABLE)
         counts = (
             rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
@@ -109,10 +116,10 @@ class Refresh:
         return etl.open_warehouse(self.spark, self.target)
 
     def _profile(self) -> None:
-        audits.save_profile(self._raw, f"{self.target}/{_PROFILE}", self.settings)
+        audits.save_profile(self._raw, f"{self.target}/{PROFILE}", self.settings)
 
     def _check(self) -> None:
-        audits.save_quality_report(self._raw, f"{self.target}/{_QUALITY}", self.settings)
+        audits.save_quality_report(self._raw, f"{self.target}/{QUALITY}", self.settings)
 
     def _load(self) -> None:
         etl.load_rows(self._raw, self.target, self.settings)
@@ -122,7 +129,7 @@ class Refresh:
 
     def _export(self) -> None:
         fact = self._warehouse.read(FACT_TABLE)
-        extracts.export_extracts(fact, f"{self.target}/{_EXTRACTS}", self.settings)
+        extracts.export_extracts(fact, f"{self.target}/{EXTRACTS}", self.settings)
 
     def _comment(self) -> None:
-        insights.run_batch(self.spark, self.model, f"{self.target}/{_COMMENTARY}")
+        insights.run_batch(self.spark, self.model, f"{self.target}/{COMMENTARY}")

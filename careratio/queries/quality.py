@@ -27,7 +27,8 @@ def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once, and whether their rows disagree. Saves five examples."""
-    return audits.report_duplicates(DataFolder(spark, data_dir).raw, new_folder(spark, "duplicates"))
+    raw = DataFolder(spark, data_dir).raw
+    return audits.report_duplicates(raw, new_folder(spark, "duplicates"))
 
 
 def check_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from careratio.operators import cleaning, features, kpis
+from careratio.operators.sizing import Measured
 from careratio.schemas import FACT
 from careratio.sources.folder import DataFolder, spread
 
@@ -41,10 +42,15 @@ class Release(DataFolder):
         """`clean` with tiers and penalties."""
         return features.with_penalty(features.with_risk(self.clean))
 
+    @cached_property
+    def census(self) -> Measured:
+        """The counted ratios behind `fact` and the stages after it."""
+        return features.ratio_census(self.clean)
+
     @cached_property
     def fact(self) -> DataFrame:
         """The rows of the fact table: `priced` with peer standing."""
-        return features.with_peer_standing(self.priced).select(*FACT)
+        return features.features(self.clean, census=self.census).select(*FACT)
 
     @cached_property
     def rated(self) -> DataFrame:
@@ -59,7 +65,7 @@ class Release(DataFolder):
     @cached_property
     def kpis(self) -> DataFrame:
         """`rated` with peer standing: every column of the KPI view."""
-        return features.with_peer_standing(self.rated)
+        return kpis.with_kpis(self.fact, census=self.census)
 
     @cached_property
     def recommendations(self) -> DataFrame:

@@ -1,4 +1,6 @@
-WITH found AS (SELECT text_measure_name AS measure_name, count(*) AS size FROM raw_cells GROUP BY 1),
+WITH found AS (
+  SELECT text_measure_name AS measure_name, count(*) AS size FROM raw_cells GROUP BY 1
+),
 compared AS (
   SELECT measure_name, coalesce(size, 0) AS row_count,
     CASE WHEN condition_name IS NULL THEN 'unexpected' WHEN size IS NULL THEN 'absent'

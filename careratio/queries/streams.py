@@ -29,7 +29,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts of late and faulty corrections."""
     data, target = DataFolder(spark, data_dir), new_folder(spark, "feed-quality")
     settings = Settings(states=data.states, conditions=data.conditions)
-    return replay(partial(monitors.feed_quality, target=target, settings=settings), data.corrections)
+    job = partial(monitors.feed_quality, target=target, settings=settings)
+    return replay(job, data.corrections)
 
 
 def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint on every pass; let Spark drop the passes nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let modest inputs and shuffles use every core. Large ones are sized by other settings.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs share most of their generated code, which is only fast once it has run for a while.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

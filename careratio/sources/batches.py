@@ -28,23 +28,26 @@ class AppendTable:
         markers = files.glob(self.spark, f"{self.path}/batch-*/{_FINISHED}")
         return sorted(int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
 
+    def is_finished(self, batch: int) -> bool:
+        """Whether a batch has been written completely."""
+        return files.exists(self.spark, f"{self._folder(batch)}/{_FINISHED}")
+
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
         return max(self.finished(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write a batch over whatever a failed attempt left, unless it is already finished."""
-        marker = f"{self._folder(batch)}/{_FINISHED}"
-        if not files.exists(self.spark, marker):
+        if not self.is_finished(batch):
             rows.write.mode("overwrite").parquet(self._folder(batch))
-            files.touch(self.spark, marker)
+            files.touch(self.spark, f"{self._folder(batch)}/{_FINISHED}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
         batches = [batch for batch in self.finished() if before is None or batch < before]
-        folders = map(self._folder, self._in_force(batches))
         if not batches:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        folders = map(self._folder, self._in_force(batches))
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _in_force(self, batches: list[int]) -> list[int]:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from careratio.sources.scratch import checkpoint
 from careratio.sources.warehouse import verify_row_count
 
+# The session setting that names the database for the command line and the named queries.
+JDBC_URL = "spark.careratio.jdbc.url"
+
 
 @dataclass(frozen=True)
 class Database:

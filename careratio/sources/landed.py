@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careratio.functions import cells
+from careratio.functions.evaluation import once
 from careratio.functions.text import BYTE_ORDER_MARK, strip
 from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
 
@@ -41,12 +42,15 @@ def _records(content: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    """A record's fields, still quoted. Most records have no quotes and need no pattern."""
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def parse_files(files: DataFrame, carry: Sequence[str] = ("file_id",)) -> DataFr
         ).alias("record_no", "record"),
     )
     split = records.where((F.col("record_no") > 0) | F.col("file_fault").isNotNull()).withColumn(
-        "fields", _fields(F.col("record"))
+        "fields", once(_fields(F.col("record")))
     )
     too_long = F.when(F.size("fields") > F.col("width"), "more fields than the header")
     picked = split.select(
@@ -116,7 +120,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
     return (
         _with_header(files)
-        .withColumn("names", names)
+        .withColumn("names", once(names))
         .withColumns({"positions": positions, "file_fault": fault})
     )
 

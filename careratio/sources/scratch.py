@@ -2,19 +2,11 @@
 
 import tempfile
 import uuid
-from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# The most that one task may sort, or that may be copied to every executor, in bytes of row data.
-TASK_BYTES = "spark.careratio.taskBytes"
-DEFAULT_TASK_BYTES = 64 * 1024 * 1024
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
@@ -55,46 +47,3 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a wide frame once into Parquet, so that each later pass reads only its columns."""
     return store(frame, new_folder(frame.sparkSession, purpose))
-
-
-@dataclass(frozen=True)
-class Measured:
-    """A checkpointed frame with its real size, for choices that an estimate must not make."""
-
-    frame: DataFrame
-    rows: int
-    size_bytes: int
-
-    @property
-    def tasks(self) -> int:
-        """How many tasks it takes to sort the frame."""
-        budget = int(self.frame.sparkSession.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES)))
-        return max(1, ceil(self.size_bytes / budget))
-
-    def join_side(self, derived: DataFrame | None = None) -> DataFrame:
-        """The frame, or one derived from it without adding rows, as the lookup side of a join.
-
-        It is broadcast if it is small. Otherwise it is shuffled, and adaptive execution splits
-        the hot keys of the other side.
-        """
-        side = self.frame if derived is None else derived
-        return F.broadcast(side) if self.tasks == 1 else side
-
-
-def measure(frame: DataFrame) -> Measured:
-    """Checkpoint a frame of numbers and strings, and take its size."""
-    stored = checkpoint(frame)
-    size = stored.selectExpr("count(*)", f"zeroifnull(sum({_row_bytes(frame.schema)}))")
-    return Measured(stored, *size.first())
-
-
-def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for a row's size in memory: a header, a word per field, and the text of its strings."""
-    terms = [f"{8 * (len(schema) + 1)}L"]
-    for field in schema:
-        name = f"{prefix}`{field.name}`"
-        if isinstance(field.dataType, StringType):
-            terms.append(f"zeroifnull(octet_length({name}))")
-        elif isinstance(field.dataType, StructType):
-            terms.append(_row_bytes(field.dataType, f"{name}."))
-    return " + ".join(terms)

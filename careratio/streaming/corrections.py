@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from careratio.config import DEFAULT_POLICY, DEFAULT_SETTINGS, HIGH, RiskPolicy, Settings
 from careratio.functions import risk
 from careratio.operators import corrections
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import measure
 from careratio.schemas import KEY, RATIO
 from careratio.sources.batches import SnapshotTable, UpsertTable
-from careratio.sources.scratch import measure
 from careratio.streaming.job import StreamJob, batch_writer, upsert_job
 
 _ALERT_SCHEMA = """
@@ -18,7 +19,7 @@ _ALERT_SCHEMA = """
 
 
 def pin_release(clean: DataFrame, target: str) -> DataFrame:
-    """The release that a job started from, stored once as a narrow table for its batches to scan."""
+    """The release that a job started from, stored once as a narrow table for batches to scan."""
     narrow = clean.select(*KEY, "state", RATIO)
     table = SnapshotTable(clean.sparkSession, f"{target}/release", narrow.schema)
     table.write(narrow, 0)
@@ -52,11 +53,11 @@ def high_risk_alerts(
     def save(changed: DataFrame, batch: int) -> None:
         candidates = measure(changed)
         peaks = (
-            release.join(candidates.join_side(), list(KEY), "left_semi")
+            join_lookup(release, candidates, KEY, "left_semi")
             .groupBy(*KEY)
             .agg(F.max(RATIO).alias("release_ratio"))
         )
-        news = candidates.frame.join(candidates.join_side(peaks), list(KEY), "left").where(
+        news = join_lookup(candidates.frame, candidates.bounding(peaks), KEY).where(
             F.isnull("release_ratio") | (F.col("release_ratio") <= limit)
         )
         alerts.write(news.withColumn("recommended_action", action), batch)

@@ -27,7 +27,10 @@ class StreamJob(NamedTuple):
 def batch_writer(
     stream: DataFrame, target: str, save: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Hand each micro-batch's new or changed rows to `save`, tracking progress under `target`."""
+    """Hand each micro-batch's new or changed rows to `save`, tracking progress under `target`.
+
+    Spark commits state only as the rows are computed, so `save` must read them all, every time.
+    """
     writer = stream.writeStream.outputMode("update").foreachBatch(save)
     return writer.option("checkpointLocation", f"{target}/progress")
 
@@ -35,7 +38,15 @@ def batch_writer(
 def upsert_job(aggregate: DataFrame, key: Sequence[str], target: str) -> StreamJob:
     """Mirror a streaming aggregate in a stored table."""
     table = UpsertTable(aggregate.sparkSession, f"{target}/table", ddl(dict(aggregate.dtypes)), key)
-    return StreamJob(batch_writer(aggregate, target, table.write), table.read)
+
+    def save(changed: DataFrame, batch: int) -> None:
+        if table.is_finished(batch):
+            # The rows were stored just before a stop, but Spark's state was not.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.write(changed, batch)
+
+    return StreamJob(batch_writer(aggregate, target, save), table.read)
 
 
 def replay(

@@ -25,7 +25,8 @@ def clean_landed_files(
 ) -> StreamJob:
     """Append each file's clean rows to a table. The same name and content are loaded only once."""
     spark = deliveries.sparkSession
-    table = AppendTable(spark, f"{target}/table", f"file_name string, record_no bigint, {ddl(CLEAN)}")
+    schema = f"file_name string, record_no bigint, {ddl(CLEAN)}"
+    table = AppendTable(spark, f"{target}/table", schema)
     quarantine = quarantine_table(spark, target)
 
     def save(files: DataFrame, batch: int) -> None:
@@ -33,6 +34,6 @@ def clean_landed_files(
         quarantine.write(landed.rejected(parsed), batch)
         table.write(clean(landed.accepted(parsed), conditions, ["file_name", "record_no"]), batch)
 
-    fingerprinted = deliveries.select("file_name", "content", F.sha2("content", 256).alias("digest"))
+    fingerprinted = deliveries.withColumn("digest", F.sha2("content", 256))
     first_deliveries = fingerprinted.dropDuplicates(["file_name", "digest"])
     return StreamJob(batch_writer(first_deliveries, target, save), table.read)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careratio.commentary import replies
-from careratio.operators.joins import lookup
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import measure
 from careratio.sources.batches import AppendTable, UpsertTable
-from careratio.sources.scratch import measure
 from careratio.streaming.job import StreamJob, batch_writer
 
 _OUTCOME_SCHEMA = "request_id bigint, outcome string, reply_id bigint, wait_seconds double"
@@ -38,9 +38,10 @@ def request_outcomes(
         log.write(new.frame, batch)
         first, last = new.frame.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at"))).first()
         # A new event can change only requests from `first - limit` to `last`.
-        reach = F.when(F.isnull("reply_id"), last).otherwise(last + limit)
-        nearby = log.read().where(F.col("at").between(first - limit, last + limit))
-        related = nearby.where(F.col("at") <= reach).join(new.join_side(), "request_id", "left_semi")
+        matters = F.col("reply_id").isNotNull() | (F.col("at") <= last)
+        nearby = log.read().where(F.col("at").between(first - limit, last + limit) & matters)
+        touched = new.bounding(new.frame.select("request_id").distinct())
+        related = join_lookup(nearby, touched, ["request_id"], "left_semi")
         outcomes.write(_match(related, limit), batch)
 
     return StreamJob(batch_writer(events, target, save), outcomes.read)
@@ -64,14 +65,15 @@ def _match(events: DataFrame, limit: int) -> DataFrame:
     is_reply = F.col("reply_id").isNotNull()
     asked = events.where(~is_reply).groupBy("request_id").agg(F.min("at").alias("asked_at"))
     wait = F.col("at") - F.col("asked_at")
-    timely = F.when(is_reply & wait.between(0, limit), F.struct(wait.alias("wait"), "reply_id", "failed"))
+    reply = F.struct(wait.alias("wait"), "reply_id", "failed")
+    timely = F.when(is_reply & wait.between(0, limit), reply)
     outcome = (
         F.when(F.isnull("first"), "unanswered")
         .when(F.col("first.failed"), "failed")
         .otherwise("answered")
     )
     return (
-        events.join(lookup(asked), "request_id")
+        join_lookup(events, measure(asked), ["request_id"], "inner")
         .groupBy("request_id")
         .agg(F.min(timely).alias("first"))
         .select(

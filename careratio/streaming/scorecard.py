@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from careratio.config import DEFAULT_POLICY, TIERS, RiskPolicy
 from careratio.functions import exact, risk
 from careratio.operators import corrections
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import measure
 from careratio.operators.views import with_state_rank
 from careratio.schemas import KEY, RATIO, ddl
 from careratio.sources.batches import SnapshotTable, UpsertTable
-from careratio.sources.scratch import checkpoint, measure
+from careratio.sources.scratch import checkpoint
 from careratio.streaming.corrections import pin_release
 from careratio.streaming.job import StreamJob, batch_writer
 
@@ -40,20 +42,16 @@ def live_scorecard(
     usable = corrections.usable(feed).select(*KEY, "correction_id", "issued_at", "state", RATIO)
     release = pin_release(clean, target)
     winners = UpsertTable(spark, f"{target}/winners", ddl(dict(usable.dtypes)), KEY)
-    scorecard = SnapshotTable(
-        spark, f"{target}/table", f"state string, {ddl(_TOTALS)}, avg_ratio double, state_rank bigint"
-    )
+    schema = f"state string, {ddl(_TOTALS)}, avg_ratio double, state_rank bigint"
+    scorecard = SnapshotTable(spark, f"{target}/table", schema)
     # Version 0 is the uncorrected release, and micro-batch n makes version n + 1.
     scorecard.write(_ranked(_contributions(release.withColumn("sign", F.lit(1)), policy)), 0)
 
     def save(arrived: DataFrame, batch: int) -> None:
         touched = measure(corrections.latest(arrived))
-        earlier = checkpoint(
-            winners.read(before=batch).join(touched.join_side(), list(KEY), "left_semi")
-        )
-        originals = release.join(touched.join_side(), list(KEY), "left_semi").join(
-            touched.join_side(earlier.select(*KEY)), list(KEY), "left_anti"
-        )
+        earlier = checkpoint(join_lookup(winners.read(before=batch), touched, KEY, "left_semi"))
+        released = join_lookup(release, touched, KEY, "left_semi")
+        originals = join_lookup(released, touched.bounding(earlier.select(*KEY)), KEY, "left_anti")
         current = corrections.latest(earlier.unionByName(touched.frame))
         winners.write(current, batch)
 

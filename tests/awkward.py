@@ -135,7 +135,8 @@ def _file_text(rng):
     writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
     writer.writerow(map(spell, columns))
     for row in _with_copies(rng, [_row(rng) for _ in range(rng.choice([0, 1, 12, 45]))]):
-        fields = [row.pop(name, "extra") for row in [dict(row)] for name in columns]
+        unwritten = dict(row)
+        fields = [unwritten.pop(name, "extra") for name in columns]
         writer.writerow(rng.choice([fields] * 8 + [fields[:4], [*fields, ""], [], [""]]))
     return rng.choice([text.getvalue(), text.getvalue().removesuffix(line_end)])
 

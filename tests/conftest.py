@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from careratio.session import build_session
-from careratio.sources.scratch import TASK_BYTES
 from tests import awkward
-from tests.support import write_folder
+from tests.support import AT_SCALE, configured, write_folder
 
 ROOT = Path(__file__).resolve().parents[1]
 
@@ -21,6 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.fallback": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
         }
@@ -30,11 +31,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def tiny_tasks(spark):
+def at_scale(spark):
     """Make every table count as large, so that jobs take the paths they would at scale."""
-    spark.conf.set(TASK_BYTES, "2000")
-    yield
-    spark.conf.unset(TASK_BYTES)
+    with configured(spark, AT_SCALE):
+        yield
 
 
 @pytest.fixture(scope="session")

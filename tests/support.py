@@ -1,17 +1,21 @@
 """Building small inputs, and comparing results as unordered sets of rows."""
 
 import math
-from datetime import datetime
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from careratio import config
+from careratio.operators.sizing import BROADCAST_BYTES, TASK_BYTES
 from careratio.schemas import EXPECTED, INPUT_TABLES, PREDICTED, RATIO, ddl
 
 HEART_FAILURE, PNEUMONIA, HEART_ATTACK = "READM-30-HF-HRRP", "READM-30-PN-HRRP", "READM-30-AMI-HRRP"
 
+# Settings under which a few hundred rows are too many to broadcast or to sort in one task.
+AT_SCALE = {BROADCAST_BYTES: "0", TASK_BYTES: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -32,6 +36,27 @@ _SETTINGS_TABLES = {
 }
 
 
+@contextmanager
+def configured(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def physical_plan(frame):
+    """A frame's physical plan as text: the final one if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 def raw_row(facility="010001", ratio="1.0", measure=HEART_FAILURE, state="AL", **cells):
     """A raw row of a made-up facility that passes every check, unless told otherwise."""
     return {
@@ -83,10 +108,11 @@ def run_sql(statement, data_dir, **replaced):
 def tuples(table):
     """The rows of a DataFrame or Arrow table, with timestamps as naive UTC."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
-    return [
-        tuple(cell.replace(tzinfo=None) if isinstance(cell, datetime) else cell for cell in row)
-        for row in zip(*(column.to_pylist() for column in table.columns))
-    ]
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    )
+    return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def _order(row):
