@@ -62,7 +62,11 @@ class HostedClient:
 
 @dataclass(frozen=True)
 class Lane:
-    """One of `lanes` tasks that together start a call at most every `spacing` seconds."""
+    """One of `lanes` tasks that together start a call at most every `spacing` seconds.
+
+    The wall clock is divided into slots of that length, which the lanes own in turn. So the limit
+    holds without any coordination, whenever each task happens to start or is retried.
+    """
 
     make_client: Callable[[], ChatClient]
     lanes: int
@@ -71,24 +75,23 @@ class Lane:
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Append `response` and `error_message` to batches that have a `prompt`."""
         client = self.make_client()
-        interval = self.spacing * self.lanes
-        task = TaskContext.get()
-        # Lanes start one spacing apart, so they don't open with a burst.
-        due = time.monotonic() + self.spacing * (task.partitionId() if task else 0)
+        error = None
         for batch in batches:
             responses, errors = [], []
             for prompt in batch.column("prompt").to_pylist():
-                if interval:
-                    time.sleep(max(0.0, due - time.monotonic()))
-                started = time.monotonic()
+                # A failure is often the service pushing back, so the lane then sits out a turn.
+                self._wait(turns_skipped=0 if error is None else 1)
                 response, error = _ask(client, prompt)
-                # A failure is often the service pushing back, so it earns a double pause.
-                due = started + interval * (1 if error is None else 2)
                 responses.append(response)
                 errors.append(error)
-            yield batch.append_column("response", pa.array(responses, pa.string())).append_column(
-                "error_message", pa.array(errors, pa.string())
-            )
+            answered = batch.append_column("response", pa.array(responses, pa.string()))
+            yield answered.append_column("error_message", pa.array(errors, pa.string()))
+
+    def _wait(self, turns_skipped: int) -> None:
+        if self.spacing > 0:
+            turn = self.spacing * self.lanes
+            own_slot = self.spacing * TaskContext.get().partitionId()
+            time.sleep((own_slot - time.time()) % turn + turns_skipped * turn)
 
 
 def _ask(client: ChatClient, prompt: str) -> tuple[str | None, str | None]:

@@ -1,9 +1,11 @@
 """Which rows get commentary, and what the model is told about them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careratio.config import HIGH
 from careratio.functions import display, exact
+from careratio.operators import dashboard
 from careratio.operators.top import TIE_BREAK
 from careratio.operators.views import excess_ratio
 from careratio.schemas import RATIO, STATE_RANK
@@ -95,6 +97,19 @@ def with_interactive_prompt(kpis: DataFrame) -> DataFrame:
     )
 
 
+def high_risk_prompts(kpis: DataFrame) -> DataFrame:
+    """Every HIGH row with its batch prompt."""
+    return with_batch_prompt(as_briefed(kpis.where(F.col("risk_tier") == HIGH)))
+
+
+def request_prompts(kpis: DataFrame, log: DataFrame) -> DataFrame:
+    """Every dashboard request for commentary, with each row that it is about and its prompt."""
+    asking = log.where(F.col("insight_condition").isNotNull())
+    requests = dashboard.parse_requests(asking, "request_id", "facility_id", "insight_condition")
+    about_the_row = F.col("insight_condition") == F.col("condition_name")
+    return with_interactive_prompt(dashboard.opened_rows(kpis, requests).where(about_the_row))
+
+
 def _with_prompt(rows: DataFrame, lines: tuple[str, ...], **figures: Column) -> DataFrame:
     facts = display.fill("\n".join(lines), penalty=display.thousands("penalty_cost"), **figures)
     return rows.withColumn("facts", facts).withColumn("prompt", display.fill(_PROMPT))

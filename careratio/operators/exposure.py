@@ -11,7 +11,7 @@ from careratio.operators.facilities import totals_with_facilities
 from careratio.operators.joins import join_lookup
 from careratio.operators.running import sum_before, with_running
 from careratio.operators.sizing import Measured, measure
-from careratio.schemas import DISCHARGES, INPUT_TABLES, PENALTY, RATIO
+from careratio.schemas import DISCHARGES, EXPECTED, INPUT_TABLES, PENALTY, PREDICTED, RATIO
 from careratio.sources.literals import literal_rows
 from careratio.sources.scratch import checkpoint
 
@@ -116,6 +116,24 @@ def regional_rollup(fact: DataFrame, regions: Mapping[str, str]) -> DataFrame:
     )
 
 
+def excess_readmissions(clean: DataFrame) -> DataFrame:
+    """Per state and condition, about how many readmissions go beyond those expected.
+
+    This weighs ratios by patients. `net_excess` lets good facilities offset bad ones; `avoidable`
+    is what would be saved if every facility did at least as well as expected.
+    """
+    excess = F.col(DISCHARGES) * (F.col(PREDICTED) - F.col(EXPECTED)) / 100
+    return (
+        clean.where((F.col(DISCHARGES) > 0) & (F.col(PREDICTED) >= 0) & (F.col(EXPECTED) > 0))
+        .groupBy("state", "condition_name")
+        .agg(
+            F.sum(DISCHARGES).alias("discharges"),
+            F.sum(excess).alias("net_excess"),
+            F.sum(F.greatest(excess, F.lit(0.0))).alias("avoidable"),
+        )
+    )
+
+
 def rule_coverage(fact: DataFrame, rules: Sequence[ActionRule]) -> DataFrame:
     """The rows, facilities and penalties that each rule decides; zeros expose a dead rule."""
     deciding = risk.first_rule(F.col("risk_tier"), F.col("condition_name"), rules, "rule_no")

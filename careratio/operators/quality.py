@@ -12,7 +12,7 @@ from careratio.functions import cells, exact
 from careratio.operators.joins import join_lookup
 from careratio.operators.sizing import measure
 from careratio.operators.top import ascending
-from careratio.schemas import DISCHARGES, KEY, RATIO, RAW
+from careratio.schemas import DISCHARGES, EXPECTED, KEY, PREDICTED, RATIO, RAW
 from careratio.sources.literals import literal_rows
 
 PROCEED, NEEDS_CLEANING = "CLEAN ENOUGH TO PROCEED", "NEEDS CLEANING"
@@ -156,6 +156,27 @@ def out_of_range_rows(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     )
 
 
+def check_ratio_consistency(raw: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Per measure, the ratios further than `tolerance` from predicted over expected rate.
+
+    This catches a mistyped ratio that is still within range. It stands beside the seven checks and
+    does not count towards their verdict.
+    """
+    expected = cells.number(EXPECTED)
+    implied = cells.number(PREDICTED) / F.when(expected > 0, expected)
+    gaps = raw.select(
+        cells.text("measure_name").alias("measure_name"),
+        F.abs(cells.number(RATIO) - implied).alias("gap"),
+    )
+    inconsistent = F.count_if(F.col("gap") > tolerance)
+    return gaps.groupBy("measure_name").agg(
+        F.count("gap").alias("compared_rows"),
+        inconsistent.alias("inconsistent_rows"),
+        F.max("gap").alias("largest_gap"),
+        _status(inconsistent > 0),
+    )
+
+
 def compare_codes(raw: DataFrame, column: str, expected: Iterable[str]) -> DataFrame:
     """Every code found or expected in a column, as `expected`, `unexpected` or `absent`."""
     found = raw.groupBy(cells.text(column).alias(column)).agg(F.count("*").alias("rows"))

@@ -1,28 +1,12 @@
-"""The six serving views over the fact table. Each is lazy, so it can be published by name."""
+"""Five of the six serving views; `profiles` has the sixth. All are lazy and can be published."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, HIGH, TIERS, Settings
 from careratio.functions import exact
-from careratio.operators.joins import join_lookup
 from careratio.operators.kpis import with_actions, with_kpis
-from careratio.operators.sizing import measure
-from careratio.operators.top import ascending, first_per_group
-from careratio.schemas import (
-    EXPECTED,
-    KEY,
-    KPIS,
-    PENALTY,
-    PREDICTED,
-    RATIO,
-    RECOMMENDATIONS,
-    STATE_RANK,
-    STATE_SCORECARD,
-    SUBJECT,
-)
-
-_PROFILE_KPIS = ("readmission_rate", "risk_score", "improvement_rate")
+from careratio.schemas import KPIS, PENALTY, RATIO, RECOMMENDATIONS, STATE_RANK, STATE_SCORECARD
 
 
 def total_penalty_usd() -> Column:
@@ -98,76 +82,3 @@ def high_risk_hospitals(fact: DataFrame) -> DataFrame:
         "risk_tier",
         "deviation_from_national",
     )
-
-
-def hospital_profile(fact: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Each fact row with the indicators and the action found under its facility and measure.
-
-    A key held by n rows gives n cubed, so quarantine repeated keys before loading a release that
-    has many. Once the duplicate check passes, `unique_key_profile` gives the same without a join.
-    """
-    figures, kpis, actions = _profile_parts(fact, recommendations)
-    # Rows without a key match nothing, and in the join they would all meet in a few tasks.
-    joined = _join_profile(figures.where(_has_key()), kpis, actions)
-    return joined.unionByName(figures.where(~_has_key()), allowMissingColumns=True)
-
-
-def unique_key_profile(fact: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """`hospital_profile` for a fact table that is known to hold no key twice."""
-    joined = (*_PROFILE_KPIS, "recommended_action")
-    return with_actions(with_kpis(fact, settings.policy), settings.rules).select(
-        *_profile_figures(), *(F.when(_has_key(), F.col(name)).alias(name) for name in joined)
-    )
-
-
-def facility_profiles(
-    fact: DataFrame, recommendations: DataFrame, facilities: DataFrame, limit: int = 5
-) -> DataFrame:
-    """The first profile rows of each of `facilities`, by measure and then by every other column.
-
-    The first rows of a sorted product come from the first rows of its factors, so each factor is
-    cut to `limit` before the join and a repeated key is never multiplied out.
-    """
-    wanted = measure(facilities.select("facility_id").distinct())
-    figures, kpis, actions = (
-        join_lookup(part, wanted, ["facility_id"], "left_semi")
-        for part in _profile_parts(fact, recommendations)
-    )
-
-    def first(rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
-        others = (name for name in rows.columns if name not in KEY)
-        return first_per_group(rows, by, ascending("measure_name", *others), limit).drop("place")
-
-    facility = ("facility_id",)
-    profile = _join_profile(first(figures, facility), first(kpis, KEY), first(actions, KEY))
-    return first(profile, facility)
-
-
-def _has_key() -> Column:
-    return F.col("facility_id").isNotNull() & F.col("measure_name").isNotNull()
-
-
-def _profile_figures() -> list[Column | str]:
-    return [
-        *SUBJECT,
-        excess_ratio(),
-        exact.decimal(PREDICTED).half_up(2).alias("predicted_rate"),
-        exact.decimal(EXPECTED).half_up(2).alias("expected_rate"),
-        "deviation_from_national",
-        "state_avg_ratio",
-        STATE_RANK,
-        exact.whole_dollars(PENALTY).alias("penalty_usd"),
-    ]
-
-
-def _profile_parts(fact: DataFrame, recommendations: DataFrame) -> tuple[DataFrame, ...]:
-    return (
-        fact.select(*_profile_figures()),
-        recommendations.select(*KEY, *_PROFILE_KPIS),
-        recommendations.select(*KEY, "recommended_action"),
-    )
-
-
-def _join_profile(figures: DataFrame, kpis: DataFrame, actions: DataFrame) -> DataFrame:
-    joined = figures.join(kpis, list(KEY), "left").join(actions, list(KEY), "left")
-    return joined.select(*figures.columns, *_PROFILE_KPIS, "recommended_action")

@@ -10,7 +10,7 @@ from careratio.operators.cleaning import clean
 from careratio.operators.features import features
 from careratio.sources.csv_files import read_release, write_csv
 from careratio.sources.folder import spread
-from careratio.sources.scratch import stage
+from careratio.sources.scratch import staging_area, store
 from careratio.sources.warehouse import FACT_TABLE, LoadError, Warehouse, verify_row_count
 
 CLEAN_CSV, FEATURES_CSV, WAREHOUSE = "clean_readmissions", "readmission_features", "warehouse"
@@ -37,18 +37,19 @@ def load_rows(
     Both stages are kept as Parquet in between, so text is parsed once however many outputs there
     are. If the warehouse cannot be loaded, the CSV files stay and a `LoadError` is raised.
     """
-    cleaned = stage(clean(spread(raw), settings.conditions), "clean")
-    write_csv(cleaned, f"{target}/{CLEAN_CSV}")
-    featured = stage(features(cleaned, settings.policy), "features")
-    write_csv(featured, f"{target}/{FEATURES_CSV}")
-    try:
-        warehouse = open_warehouse(raw.sparkSession, target, database)
-        load_dimensions(cleaned, warehouse)
-        warehouse.replace(FACT_TABLE, featured)
-        stored = warehouse.read(FACT_TABLE).count()
-        verify_row_count(FACT_TABLE, cleaned.count(), stored)
-    except Exception as error:
-        raise LoadError(f"The load failed; the CSV files in {target} are complete") from error
+    with staging_area(raw.sparkSession) as staging:
+        cleaned = store(clean(spread(raw), settings.conditions), f"{staging}/clean")
+        write_csv(cleaned, f"{target}/{CLEAN_CSV}")
+        featured = store(features(cleaned, settings.policy), f"{staging}/features")
+        write_csv(featured, f"{target}/{FEATURES_CSV}")
+        try:
+            warehouse = open_warehouse(raw.sparkSession, target, database)
+            load_dimensions(cleaned, warehouse)
+            warehouse.replace(FACT_TABLE, featured)
+            stored = warehouse.read(FACT_TABLE).count()
+            verify_row_count(FACT_TABLE, cleaned.count(), stored)
+        except Exception as error:
+            raise LoadError(f"The load failed; the CSV files in {target} are complete") from error
     _log.info("Loaded %d rows into %s", stored, FACT_TABLE)
     return warehouse
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from careratio.commentary import prompts, replies
 from careratio.commentary.models import Model
 from careratio.config import HIGH
-from careratio.operators import dashboard
 from careratio.sources import files
 from careratio.sources.batches import AppendTable
 from careratio.sources.csv_files import store_csv
@@ -37,11 +36,6 @@ class InsightRun(NamedTuple):
     summary: DataFrame
 
 
-def high_risk_prompts(kpis: DataFrame) -> DataFrame:
-    """Every HIGH row with its batch prompt."""
-    return prompts.with_batch_prompt(prompts.as_briefed(kpis.where(F.col("risk_tier") == HIGH)))
-
-
 def save_responses(prompted: DataFrame, model: Model, target: str) -> DataFrame:
     """Have the model answer every prompt, and return the saved rows."""
     return store(model.answer(prompted.drop("facts")), f"{target}/{RESPONSES}")
@@ -75,7 +69,7 @@ def run_batch(
 
 def comment_on_high_risk(recommendations: DataFrame, model: Model | None, target: str) -> DataFrame:
     """Comment on every HIGH row in one go. Without a model, rows get a notice instead."""
-    prompted = high_risk_prompts(recommendations)
+    prompted = prompts.high_risk_prompts(recommendations)
     return _comment(prompted, model, target).select(*prompts.CANDIDATE_COLUMNS, *_COMMENTARY)
 
 
@@ -83,17 +77,8 @@ def answer_requests(
     recommendations: DataFrame, log: DataFrame, model: Model | None, target: str
 ) -> DataFrame:
     """Comment on the rows that dashboard users asked about. Without a model, they get a notice."""
-    requests = dashboard.parse_requests(
-        log.where(F.col("insight_condition").isNotNull()),
-        "request_id",
-        "facility_id",
-        "insight_condition",
-    )
-    asked = dashboard.opened_rows(recommendations, requests).where(
-        F.col("insight_condition") == F.col("condition_name")
-    )
-    commented = _comment(prompts.with_interactive_prompt(asked), model, target, show_errors=True)
-    return commented.select(
+    prompted = prompts.request_prompts(recommendations, log)
+    return _comment(prompted, model, target, show_errors=True).select(
         "request_id", "facility_id", "condition_name", "risk_score", *_COMMENTARY
     )
 
@@ -120,12 +105,12 @@ class InsightBackfill:
         self.table = AppendTable(spark, f"{target}/commentary", _BACKFILL_SCHEMA)
 
     def plan(
-        self, recommendations: DataFrame, rows_per_chunk: int = 100_000, min_chunks: int = 3
+        self, recommendations: DataFrame, rows_per_chunk: int = 1000, min_chunks: int = 3
     ) -> "InsightBackfill":
         """Queue the HIGH rows, unless this backfill has already been planned."""
         marker = f"{self.queue}/_PLANNED"
         if not files.exists(self.spark, marker):
-            prompted = checkpoint(high_risk_prompts(recommendations).drop("facts"))
+            prompted = checkpoint(prompts.high_risk_prompts(recommendations).drop("facts"))
             chunks = max(min_chunks, ceil(prompted.count() / rows_per_chunk))
             dealt = prompted.withColumn("chunk", F.floor(F.rand(seed=0) * chunks))
             dealt.hint("rebalance", "chunk").write.parquet(self.queue, "overwrite", "chunk")

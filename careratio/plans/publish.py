@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
-from careratio.operators import views
+from careratio.operators import profiles, views
 from careratio.sources.warehouse import (
     FACT_TABLE,
     HIGH_RISK_VIEW,
@@ -37,7 +37,7 @@ def publish_views(warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -
     publish(NATIONAL_VIEW, views.national_summary(fact).orderBy(F.desc("national_avg_ratio")))
     publish(SCORECARD_VIEW, views.state_scorecard(fact))
     publish(HIGH_RISK_VIEW, views.high_risk_hospitals(fact))
-    publish(PROFILE_VIEW, views.hospital_profile(fact, recommendations))
+    publish(PROFILE_VIEW, profiles.hospital_profile(fact, recommendations))
 
 
 def count_objects(spark: SparkSession, names: Iterable[str] = PUBLISHED) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.plans import audits, etl, extracts, insights, publish
 from careratio.sources import files
 from careratio.sources.csv_files import read_release, read_text_csv
-from careratio.sources.scratch import stage
+from careratio.sources.scratch import staging_area, store
 from careratio.sources.warehouse import FACT_TABLE, Warehouse
 
 # Folders under the target, beside those of the load.
@@ -49,40 +49,15 @@ class Refresh:
     model: Model | None = None
     settings: Settings = DEFAULT_SETTINGS
 
-    def stages(self) -> tuple[Stage, ...]:
-        """The stages in order. Views live in the session, so their stage is never skipped."""
-        loaded = (etl.CLEAN_CSV, etl.FEATURES_CSV, f"{etl.WAREHOUSE}/{FACT_TABLE}")
-        exported = tuple(f"{EXTRACTS}/{name}" for name in extracts.EXTRACTS)
-        commented = (_INSIGHTS, f"{COMMENTARY}/{insights.CARDS}")
-        stages = (
-            Stage("profile", self._profile, (PROFILE,)),
-            Stage("check", self._check, (QUALITY,)),
-            Stage("load", self._load, loaded),
-            Stage("publish", self._publish, ()),
-            Stage("export", self._export, exported),
-        )
-        if self.model is None:
-            _log.warning("No language model is configured, so there will be no commentary")
-            return stages
-        return (*stages, Stage("comment", self._comment, commented))
-
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the unfinished stages, up to `stop_after` if given, and return their names."""
-        stages = self.stages()
-        if stop_after is not None:
-            stages = stages[: [step.name for step in stages].index(stop_after) + 1]
-        ran = []
-        for step in stages:
-            marks = [f"{self.target}/{folder}/_RUN_{self.run_id}" for folder in step.outputs]
-            if marks and all(files.exists(self.spark, mark) for mark in marks):
-                _log.info("Skipping the finished stage %s", step.name)
-                continue
-            _log.info("Running the stage %s", step.name)
-            step.run()
-            for mark in marks:
-                files.touch(self.spark, mark)
-            ran.append(step.name)
-        return ran
+        with staging_area(self.spark) as staging:
+            # Three stages make several narrow passes over the source, so it is parsed only once.
+            raw = cache(lambda: store(read_release(self.spark, self.source), f"{staging}/raw"))
+            stages = self._stages(raw)
+            if stop_after is not None:
+                stages = stages[: [stage.name for stage in stages].index(stop_after) + 1]
+            return [stage.name for stage in stages if self._run_unless_finished(stage)]
 
     def output_counts(self) -> DataFrame:
         """Read every saved output back and count its rows."""
@@ -106,30 +81,47 @@ class Refresh:
         )
         return reduce(DataFrame.union, counts)
 
-    @cached_property
-    def _raw(self) -> DataFrame:
-        """The source as Parquet, because three stages make several narrow passes over it."""
-        return stage(read_release(self.spark, self.source), "raw")
-
-    @cached_property
-    def _warehouse(self) -> Warehouse:
-        return etl.open_warehouse(self.spark, self.target)
+    def _stages(self, raw: Callable[[], DataFrame]) -> list[Stage]:
+        """The stages in order. Views live in the session, so their stage is never skipped."""
+        target, settings = self.target, self.settings
 
-    def _profile(self) -> None:
-        audits.save_profile(self._raw, f"{self.target}/{PROFILE}", self.settings)
+        def profile() -> None:
+            audits.save_profile(raw(), f"{target}/{PROFILE}", settings)
 
-    def _check(self) -> None:
-        audits.save_quality_report(self._raw, f"{self.target}/{QUALITY}", self.settings)
+        def check() -> None:
+            audits.save_quality_report(raw(), f"{target}/{QUALITY}", settings)
 
-    def _load(self) -> None:
-        etl.load_rows(self._raw, self.target, self.settings)
+        def export() -> None:
+            fact = self._warehouse.read(FACT_TABLE)
+            extracts.export_extracts(fact, f"{target}/{EXTRACTS}", settings)
 
-    def _publish(self) -> None:
-        publish.publish_views(self._warehouse, self.settings)
+        def comment() -> None:
+            insights.run_batch(self.spark, self.model, f"{target}/{COMMENTARY}")
 
-    def _export(self) -> None:
-        fact = self._warehouse.read(FACT_TABLE)
-        extracts.export_extracts(fact, f"{self.target}/{EXTRACTS}", self.settings)
+        loaded = (etl.CLEAN_CSV, etl.FEATURES_CSV, f"{etl.WAREHOUSE}/{FACT_TABLE}")
+        stages = [
+            Stage("profile", profile, (PROFILE,)),
+            Stage("check", check, (QUALITY,)),
+            Stage("load", lambda: etl.load_rows(raw(), target, settings), loaded),
+            Stage("publish", lambda: publish.publish_views(self._warehouse, settings), ()),
+            Stage("export", export, tuple(f"{EXTRACTS}/{name}" for name in extracts.EXTRACTS)),
+        ]
+        if self.model is None:
+            _log.warning("No language model is configured, so there will be no commentary")
+            return stages
+        return [*stages, Stage("comment", comment, (_INSIGHTS, f"{COMMENTARY}/{insights.CARDS}"))]
+
+    def _run_unless_finished(self, stage: Stage) -> bool:
+        marks = [f"{self.target}/{folder}/_RUN_{self.run_id}" for folder in stage.outputs]
+        if marks and all(files.exists(self.spark, mark) for mark in marks):
+            _log.info("Skipping the finished stage %s", stage.name)
+            return False
+        _log.info("Running the stage %s", stage.name)
+        stage.run()
+        for mark in marks:
+            files.touch(self.spark, mark)
+        return True
 
-    def _comment(self) -> None:
-        insights.run_batch(self.spark, self.model, f"{self.target}/{COMMENTARY}")
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return etl.open_warehouse(self.spark, self.target)

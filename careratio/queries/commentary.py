@@ -31,7 +31,14 @@ def insight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model prompt of every HIGH row."""
-    return insights.high_risk_prompts(Release(spark, data_dir).kpis).select(*KEY, "facts", "prompt")
+    return prompts.high_risk_prompts(Release(spark, data_dir).kpis).select(*KEY, "facts", "prompt")
+
+
+def request_prompt_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that the model is shown for each dashboard request for commentary."""
+    release = Release(spark, data_dir)
+    prompted = prompts.request_prompts(release.kpis, release.requests)
+    return prompted.select("request_id", *KEY, "facts")
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +73,9 @@ def insight_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment on every HIGH row in two sittings: one chunk, a stop, and then the rest."""
     release, target = Release(spark, data_dir), new_folder(spark, "backfill")
     model = RecordedModel.of_batch_calls(release.replies)
-    insights.InsightBackfill(spark, target).plan(release.recommendations).run(model, max_chunks=1)
+    # Recorded answers cost nothing to repeat, so chunks can be far larger than for a live model.
+    first_sitting = insights.InsightBackfill(spark, target)
+    first_sitting.plan(release.recommendations, rows_per_chunk=10**8).run(model, max_chunks=1)
     return insights.InsightBackfill(spark, target).run(model)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careratio.operators import dashboard, views
+from careratio.operators import dashboard, profiles
 from careratio.queries.release import Release
 from careratio.sources.scratch import new_folder, store
 
@@ -55,4 +55,4 @@ def facility_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five profile rows of every facility that users searched for."""
     release = Release(spark, data_dir)
     searched = dashboard.searched_facilities(release.requests)
-    return views.facility_profiles(release.fact, release.advised, searched)
+    return profiles.facility_profiles(release.recommendations, searched)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careratio.operators import corrections, lineage, trends
 from careratio.plans.merge import CorrectedRelease
 from careratio.queries.release import Release
+from careratio.schemas import KEY
 from careratio.sources.folder import DataFolder
 from careratio.sources.scratch import new_folder, store
 
@@ -21,6 +22,12 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.merge(release.corrections, release.conditions).read()
 
 
+def unusable_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that a merge sets aside, with the reason to give their sender."""
+    set_aside = corrections.unusable(DataFolder(spark, data_dir).corrections)
+    return set_aside.select("correction_id", "change_type", *KEY, "reason")
+
+
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the corrections move each state's rows, HIGH rows and penalties."""
     release = Release(spark, data_dir)

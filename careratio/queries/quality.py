@@ -1,6 +1,7 @@
 """Quality checks of the raw release and of landed files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careratio.config import Settings
 from careratio.operators import quality
@@ -20,6 +21,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.save_quality_report(data.raw, new_folder(spark, "quality"), _code_lists(data))
 
 
+def quality_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and issue count of each of the seven checks."""
+    data = DataFolder(spark, data_dir)
+    figures = quality.quality_figures(data.raw, _code_lists(data))
+    return figures.select(F.inline(quality.check_results())).drop("figures")
+
+
 def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per column; more than five percent fail."""
     return quality.check_missing_values(DataFolder(spark, data_dir).raw)
@@ -42,6 +50,16 @@ def check_ratio_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.report_ratio_range(DataFolder(spark, data_dir).raw, new_folder(spark, "range"))
 
 
+def out_of_range_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, state and ratio of every row that fails the range check."""
+    return quality.out_of_range_rows(DataFolder(spark, data_dir).raw)
+
+
+def check_ratio_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure, how many ratios disagree with their own predicted and expected rates."""
+    return quality.check_ratio_consistency(DataFolder(spark, data_dir).raw)
+
+
 def check_measure_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure codes found against those expected, in both directions."""
     data = DataFolder(spark, data_dir)

@@ -72,6 +72,11 @@ def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.regional_rollup(release.priced, release.regions)
 
 
+def excess_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many readmissions each state has beyond those expected, per condition."""
+    return exposure.excess_readmissions(Release(spark, data_dir).clean)
+
+
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, facilities and dollars that each advice rule decides."""
     release = Release(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careratio.operators import views
+from careratio.operators import profiles, views
 from careratio.queries.release import Release
 from careratio.schemas import KPIS, RECOMMENDATIONS
 
@@ -35,4 +35,4 @@ def high_risk_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with the indicators and action of its facility and measure."""
     release = Release(spark, data_dir)
-    return views.hospital_profile(release.fact, release.advised)
+    return profiles.full_profile(release.recommendations, keys=release.clean)

@@ -86,4 +86,4 @@ def spread(scan: DataFrame) -> DataFrame:
     A large input already has enough splits and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careratio.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -24,12 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="careratio-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/careratio/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/careratio/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staging_area(spark: SparkSession) -> AbstractContextManager[str]:
+    """A folder in the shared folder for tables that a job needs only while it runs."""
+    return files.temporary_folder(spark, f"{shared_folder(spark)}/careratio")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -42,8 +50,3 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with a frame, and return the table as stored."""
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a wide frame once into Parquet, so that each later pass reads only its columns."""
-    return store(frame, new_folder(frame.sparkSession, purpose))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from careratio.schemas import ddl
 from careratio.sources import files
 from careratio.sources.batches import UpsertTable
-from careratio.sources.scratch import new_folder
+from careratio.sources.scratch import staging_area
 
 
 class StreamJob(NamedTuple):
@@ -58,20 +58,22 @@ def replay(
     one. The job catches up and stops after each, so no micro-batch has to hold a whole archive.
     """
     spark = archives[0].sparkSession
-    feeds = [new_folder(spark, "feed") for _ in archives]
-    streams = []
-    for archive, feed in zip(archives, feeds):
-        dealt = archive.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.partitionBy("delivery").parquet(f"{feed}/waiting")
-        files.make_folder(spark, f"{feed}/landed")
-        reader = spark.readStream.schema(archive.schema).option("recursiveFileLookup", True)
-        streams.append(reader.parquet(f"{feed}/landed"))
-
-    job = make_job(*streams)
-    for delivery in range(deliveries):
-        for feed in feeds:
-            waiting = f"{feed}/waiting/delivery={delivery}"
-            if files.exists(spark, waiting):
-                files.move(spark, waiting, f"{feed}/landed/{delivery}")
-        job.catch_up()
+    with staging_area(spark) as staging:
+        feeds = [f"{staging}/feed-{number}" for number in range(len(archives))]
+        job = make_job(*(_deal(rows, feed, deliveries) for rows, feed in zip(archives, feeds)))
+        for delivery in range(deliveries):
+            for feed in feeds:
+                waiting = f"{feed}/waiting/delivery={delivery}"
+                if files.exists(spark, waiting):
+                    files.move(spark, waiting, f"{feed}/landed/{delivery}")
+            job.catch_up()
     return job.read()
+
+
+def _deal(archive: DataFrame, feed: str, deliveries: int) -> DataFrame:
+    """Write an archive as waiting deliveries, and return the stream of those that land."""
+    dealt = archive.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt.write.partitionBy("delivery").parquet(f"{feed}/waiting")
+    files.make_folder(archive.sparkSession, f"{feed}/landed")
+    reader = archive.sparkSession.readStream.schema(archive.schema)
+    return reader.option("recursiveFileLookup", True).parquet(f"{feed}/landed")

@@ -75,12 +75,13 @@ def test_parameters_are_values_and_never_sql(spark, recommendations):
 
 
 def test_lanes_share_one_call_rate(recommendations, log, tmp_path):
-    model = models.ChatModel(partial(LoggingClient, str(log)), calls_per_minute=600, lanes=3)
-    insights.save_responses(insights.high_risk_prompts(recommendations), model, str(tmp_path))
+    model = models.ChatModel(partial(LoggingClient, str(log)), calls_per_minute=200, lanes=3)
+    insights.save_responses(prompts.high_risk_prompts(recommendations), model, str(tmp_path))
     times = sorted(call["at"] for call in logged_calls(log))
-    # Of any seven calls, three come from one lane, which waits 0.3 seconds between its own.
     assert len(times) == 12
-    assert min(later - earlier for earlier, later in zip(times, times[6:])) > 0.55
+    # Slots are 0.3 seconds apart. A call may start a little late in its slot.
+    assert min(later - earlier for earlier, later in zip(times, times[6:])) > 5.5 * 0.3
+    assert len({round(time / 0.3) for time in times}) == 12
 
 
 def test_a_resumed_backfill_repeats_no_call(spark, recommendations, model, log, tmp_path):

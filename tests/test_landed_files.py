@@ -36,10 +36,14 @@ def split(content):
     return header, records
 
 
+def column_names(header):
+    return [name.strip().lower().replace(" ", "_") for name in header]
+
+
 def accepted_records(content):
     """(record_no, raw row) for each record that ingestion should keep."""
     header, records = split(content)
-    names = [name.strip().lower().replace(" ", "_") for name in header]
+    names = column_names(header)
     if set(REQUIRED_RAW_COLUMNS) <= set(names):
         for number, fields in enumerate(records, 1):
             found = dict(reversed(list(zip(names, fields))))
@@ -71,6 +75,17 @@ def test_ingestion(spark, data_dir):
     assert_same_rows(tuples(loading.ingest_landed_files(spark, data_dir)), expected)
 
 
+def test_whatever_is_not_accepted_is_rejected(spark, data_dir):
+    expected = []
+    for file in deliveries(data_dir):
+        header, records = split(file["content"])
+        too_long = [n for n, fields in enumerate(records, 1) if len(fields) > len(header)]
+        is_readable = set(REQUIRED_RAW_COLUMNS) <= set(column_names(header))
+        expected += [(file["file_id"], number) for number in (too_long if is_readable else [0])]
+    rejected = loading.rejected_landed_records(spark, data_dir)
+    assert_same_rows(tuples(rejected.select("file_id", "record_no")), expected)
+
+
 def test_each_file_is_judged_as_if_it_were_the_release(spark, awkward_dir):
     records = defaultdict(list)
     for file in deliveries(awkward_dir):

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from careratio.config import RECONCILED_ACTION_RULES, RiskPolicy, Settings
+from careratio.config import DEFAULT_SETTINGS, RECONCILED_ACTION_RULES, RiskPolicy, Settings
 from careratio.functions import exact, risk
-from careratio.operators import dashboard, exposure, profiling, reports, views
+from careratio.operators import dashboard, exposure, profiles, profiling, reports, views
 from careratio.operators.cleaning import clean
 from careratio.operators.features import features
+from careratio.operators.kpis import with_actions, with_kpis
 from careratio.schemas import PENALTY, RATIO, STATE_RANK
 from careratio.sources.scratch import checkpoint
 from tests.support import HEART_ATTACK, PNEUMONIA, assert_same_rows, input_frame, raw_row, tuples
@@ -25,7 +26,11 @@ def column(frame, name, order="facility_id"):
     return [row[name] for row in frame.orderBy(order).collect()]
 
 
-def recommendations_of(fact, settings=Settings()):
+def advised(fact):
+    return with_actions(with_kpis(fact))
+
+
+def recommendations_of(fact, settings=DEFAULT_SETTINGS):
     return views.hospital_recommendations(views.hospital_kpis(fact, settings), settings)
 
 
@@ -89,19 +94,19 @@ def test_without_rules_there_is_no_advice(spark):
 
 def test_a_repeated_key_is_cubed_in_the_profile(spark):
     fact = fact_of(spark, [raw_row(ratio="1.1"), raw_row(ratio="1.3"), raw_row("x"), raw_row("x")])
-    assert views.hospital_profile(fact, recommendations_of(fact)).count() == 2**3 + 2
+    assert profiles.hospital_profile(fact, recommendations_of(fact)).count() == 2**3 + 2
 
 
 def test_unique_keys_need_no_join(spark):
     fact = fact_of(spark, [*with_ratios("0.9", "1.3"), raw_row("x"), raw_row(measure=None)])
-    joined = views.hospital_profile(fact, recommendations_of(fact))
-    assert_same_rows(tuples(views.unique_key_profile(fact)), tuples(joined))
+    joined = profiles.hospital_profile(fact, recommendations_of(fact))
+    assert_same_rows(tuples(profiles.unique_key_profile(advised(fact))), tuples(joined))
 
 
 def test_a_lookup_never_multiplies_a_hot_key_out(spark):
     fact = fact_of(spark, [raw_row("7", f"1.{step:04d}") for step in range(5000)])
     wanted = spark.range(7, 8).toDF("facility_id")
-    found = views.facility_profiles(fact, recommendations_of(fact), wanted)
+    found = profiles.facility_profiles(advised(fact), wanted)
     # The tier is compared before the ratio, and HIGH comes first in the alphabet.
     assert column(found, "excess_ratio") == [1.2001] * 5
 
