@@ -38,6 +38,10 @@ class ActionRule(NamedTuple):
     condition_name: str | None
     action_text: str
 
+    def matches(self, tier: str | None, condition: str | None) -> bool:
+        """Whether the rule applies to a row. A row's None matches only the rule's None."""
+        return self.risk_tier in (None, tier) and self.condition_name in (None, condition)
+
 
 # The standard advice for each tier and condition, in match order.
 ACTION_RULES = (

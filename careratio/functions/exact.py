@@ -52,15 +52,23 @@ class Quotient:
     def _shifted(self, digits: int) -> Column:
         # Cancelling the constants first keeps the numerator as small as it can be.
         factor = self.factor * 10**digits
-        above = self.numerator * float(factor.numerator)
+        above = _times(self.numerator, factor.numerator)
         if self.denominator is None:
-            return above / float(factor.denominator)
-        return F.try_divide(above, self.denominator * float(factor.denominator))
+            return _over(above, factor.denominator)
+        return F.try_divide(above, _times(self.denominator, factor.denominator))
+
+
+def _times(value: Column, factor: int) -> Column:
+    return value if factor == 1 else value * float(factor)
+
+
+def _over(value: Column, divisor: int) -> Column:
+    return value if divisor == 1 else value / float(divisor)
 
 
 def _unshift(whole: Column, digits: int) -> Column:
     # Adding zero turns a negative zero into a plain one.
-    return whole / float(10**digits) + 0.0
+    return _over(whole, 10**digits) + 0.0
 
 
 def _column(value: Column | str) -> Column:

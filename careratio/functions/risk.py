@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import chain
+from itertools import chain, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careratio.config import DEFAULT_POLICY, HIGH, LOW, MEDIUM, ActionRule, RiskPolicy
+from careratio.config import DEFAULT_POLICY, HIGH, LOW, MEDIUM, TIERS, ActionRule, RiskPolicy
 from careratio.functions import exact
 
 
@@ -59,11 +59,24 @@ def priority_level(tier: Column) -> Column:
 def first_rule(
     tier: Column, condition: Column, rules: Sequence[ActionRule], field: str = "action_text"
 ) -> Column:
-    """A field of the matching rule with the smallest number; null if no rule matches."""
-    outcome = F.when(F.lit(False), F.lit(None).cast("bigint" if field == "rule_no" else "string"))
-    for rule in sorted(rules, key=lambda rule: rule.rule_no):
-        matches = F.lit(True) if rule.risk_tier is None else tier == rule.risk_tier
-        if rule.condition_name is not None:
-            matches &= condition == rule.condition_name
-        outcome = outcome.when(matches, getattr(rule, field))
-    return outcome
+    """A field of the matching rule with the smallest number; null if no rule matches.
+
+    The rules are settled in advance for each tier and each condition that they name, so a row needs
+    one lookup and the generated code does not grow with the rules.
+    """
+    ordered = sorted(rules, key=lambda rule: rule.rule_no)
+    named = sorted({rule.condition_name for rule in rules} - {None})
+
+    def outcome(of_tier: str | None, of_condition: str | None) -> str | int | None:
+        matching = (rule for rule in ordered if rule.matches(of_tier, of_condition))
+        return next((getattr(rule, field) for rule in matching), None)
+
+    outcomes = [outcome(*case) for case in product([None, *TIERS], [None, *named])]
+    case = _position(tier, TIERS) * (len(named) + 1) + _position(condition, named)
+    return F.get(F.lit(outcomes), case).cast("bigint" if field == "rule_no" else "string")
+
+
+def _position(value: Column, names: Sequence[str]) -> Column:
+    """Where a value stands among `names`, from 1; 0 if it is null or none of them."""
+    listed = F.lit(list(names)).cast("array<string>")
+    return F.zeroifnull(F.array_position(listed, value)).cast("int")

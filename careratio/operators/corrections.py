@@ -17,7 +17,7 @@ from careratio.operators.features import with_penalty
 from careratio.operators.joins import join_lookup
 from careratio.operators.running import count_before, max_before, min_after, with_running
 from careratio.operators.sizing import measure
-from careratio.schemas import CLEAN, KEY, PENALTY, RATIO
+from careratio.schemas import CLEAN, KEY, PENALTY, RATIO, RAW
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -43,11 +43,9 @@ def unusable(feed: DataFrame) -> DataFrame:
 def usable(feed: DataFrame, conditions: Mapping[str, str] = MEASURE_CONDITIONS) -> DataFrame:
     """The other feed rows, typed like clean rows. A delete keeps nothing but its key."""
     carry = ("correction_id", "issued_at", "received_at", "change_type")
-    typed = parse_cells(feed.where(_fault().isNull()), conditions, carry)
     is_upsert = F.col("change_type") == UPSERT
-    return typed.withColumns(
-        {name: F.when(is_upsert, F.col(name)) for name in CLEAN if name not in KEY}
-    )
+    blanked = {name: F.when(is_upsert, F.col(name)) for name in RAW if name not in KEY}
+    return parse_cells(feed.where(_fault().isNull()).withColumns(blanked), conditions, carry)
 
 
 def latest(corrections: DataFrame) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careratio.functions import exact
-from careratio.operators.joins import join_lookup
+from careratio.operators.joins import join_lookup, join_many
 from careratio.operators.sizing import measure
 from careratio.operators.top import ascending, first_per_group
 from careratio.operators.views import excess_ratio
 from careratio.schemas import EXPECTED, KEY, PENALTY, PREDICTED, STATE_RANK, SUBJECT
 from careratio.sources.scratch import checkpoint
 
-_PROFILE_KPIS = ("readmission_rate", "risk_score", "improvement_rate")
+_KPIS = ("readmission_rate", "risk_score", "improvement_rate")
+_ACTION = "recommended_action"
 
 
 def hospital_profile(fact: DataFrame, recommendations: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def hospital_profile(fact: DataFrame, recommendations: DataFrame) -> DataFrame:
     A key held by n rows gives n cubed, so quarantine repeated keys before loading a release that
     has many.
     """
-    figures, kpis, actions = _profile_parts(fact, recommendations)
+    figures = fact.select(*_profile_figures())
+    _, kpis, actions = _factors(recommendations)
     # Rows without a key match nothing, and in the join they would all meet in a few tasks.
     joined = _join_profile(figures.where(_has_key()), kpis, actions)
     return joined.unionByName(figures.where(~_has_key()), allowMissingColumns=True)
@@ -32,10 +34,8 @@ def hospital_profile(fact: DataFrame, recommendations: DataFrame) -> DataFrame:
 
 def unique_key_profile(advised: DataFrame) -> DataFrame:
     """The profile of rows that are known to hold no key twice, which needs no join."""
-    joined = (*_PROFILE_KPIS, "recommended_action")
-    return advised.select(
-        *_profile_figures(), *(F.when(_has_key(), F.col(name)).alias(name) for name in joined)
-    )
+    joined = (F.when(_has_key(), F.col(name)).alias(name) for name in (*_KPIS, _ACTION))
+    return advised.select(*_profile_figures(), *joined)
 
 
 def full_profile(advised: DataFrame, keys: DataFrame) -> DataFrame:
@@ -44,9 +44,14 @@ def full_profile(advised: DataFrame, keys: DataFrame) -> DataFrame:
     `keys` is the cheapest source of the same rows' facility and measure, such as the clean rows.
     """
     repeated = measure(keys.where(_has_key()).groupBy(*KEY).count().where(F.col("count") > 1))
-    twins = checkpoint(join_lookup(advised, repeated, KEY, "left_semi"))
-    singles = join_lookup(advised, repeated, KEY, "left_anti")
-    return unique_key_profile(singles).unionByName(_join_profile(*_profile_parts(twins, twins)))
+    own = unique_key_profile(advised)
+    twins = measure(join_lookup(own, repeated, KEY, "left_semi"))
+    figures, *factors = _factors(twins.frame)
+    # Each row grows into n squared, so the rows of one key are dealt to different tasks first.
+    product = figures.repartition(figures.sparkSession.sparkContext.defaultParallelism)
+    for factor in factors:
+        product = join_many(product, twins.bounding(factor), KEY)
+    return join_lookup(own, repeated, KEY, "left_anti").unionByName(product).select(*own.columns)
 
 
 def facility_profiles(advised: DataFrame, facilities: DataFrame, limit: int = 5) -> DataFrame:
@@ -57,8 +62,8 @@ def facility_profiles(advised: DataFrame, facilities: DataFrame, limit: int = 5)
     """
     facility = ("facility_id",)
     wanted = measure(facilities.select(*facility).distinct())
-    rows = checkpoint(join_lookup(advised, wanted, facility, "left_semi"))
-    figures, kpis, actions = _profile_parts(rows, rows)
+    own = checkpoint(join_lookup(unique_key_profile(advised), wanted, facility, "left_semi"))
+    figures, kpis, actions = _factors(own)
 
     def first(part: DataFrame, by: tuple[str, ...]) -> DataFrame:
         others = (name for name in part.columns if name not in KEY)
@@ -85,14 +90,11 @@ def _profile_figures() -> list[Column | str]:
     ]
 
 
-def _profile_parts(fact: DataFrame, recommendations: DataFrame) -> tuple[DataFrame, ...]:
-    return (
-        fact.select(*_profile_figures()),
-        recommendations.select(*KEY, *_PROFILE_KPIS),
-        recommendations.select(*KEY, "recommended_action"),
-    )
+def _factors(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three things that the profile combines within a key: figures, indicators and actions."""
+    return rows.drop(*_KPIS, _ACTION), rows.select(*KEY, *_KPIS), rows.select(*KEY, _ACTION)
 
 
 def _join_profile(figures: DataFrame, kpis: DataFrame, actions: DataFrame) -> DataFrame:
     joined = figures.join(kpis, list(KEY), "left").join(actions, list(KEY), "left")
-    return joined.select(*figures.columns, *_PROFILE_KPIS, "recommended_action")
+    return joined.select(*figures.columns, *_KPIS, _ACTION)

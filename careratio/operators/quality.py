@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.functions import cells, exact
+from careratio.functions.evaluation import once
 from careratio.operators.joins import join_lookup
 from careratio.operators.sizing import measure
 from careratio.operators.top import ascending
@@ -45,7 +46,7 @@ def invalid_state(settings: Settings) -> Column:
 
 def ratio_out_of_range(settings: Settings) -> Column:
     """Row test: the ratio is a number outside the limits. A withheld ratio is no failure."""
-    return ~cells.number(RATIO).between(settings.limits.min_ratio, settings.limits.max_ratio)
+    return _beyond_limits(cells.number(RATIO), settings)
 
 
 def unexpected_measure(settings: Settings) -> Column:
@@ -63,6 +64,10 @@ def negative_discharges() -> Column:
     return cells.number(DISCHARGES) < 0
 
 
+def _beyond_limits(ratio: Column, settings: Settings) -> Column:
+    return ~ratio.between(settings.limits.min_ratio, settings.limits.max_ratio)
+
+
 def _status(failed: Column, word: str = "FAIL") -> Column:
     return F.when(failed, word).otherwise("PASS").alias("status")
 
@@ -150,10 +155,10 @@ def check_ratio_range(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
 def out_of_range_rows(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Name, state and ratio of every row that fails the range check."""
-    return raw.where(ratio_out_of_range(settings)).select(
+    return raw.select(
         *(cells.text(name).alias(name) for name in ("facility_name", "state")),
-        cells.number(RATIO).alias(RATIO),
-    )
+        once(cells.number(RATIO)).alias(RATIO),
+    ).where(_beyond_limits(F.col(RATIO), settings))
 
 
 def check_ratio_consistency(raw: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -313,4 +318,4 @@ def with_reasons(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
         "negative_discharges": negative_discharges(),
     }
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in tests.items()))
-    return with_key_copies(raw).select(*raw.columns, reasons.alias("reasons"))
+    return with_key_copies(raw).select(*raw.columns, once(reasons).alias("reasons"))

@@ -8,6 +8,9 @@ from careratio.functions import exact, risk
 from careratio.operators.cleaning import clean
 from careratio.schemas import KEY, RATIO
 
+# Up to this many fiscal years are aggregated side by side.
+_WIDE_YEARS = 24
+
 
 def _series() -> WindowSpec:
     return Window.partitionBy(*KEY).orderBy("fiscal_year")
@@ -20,12 +23,15 @@ def all_releases(history: DataFrame, raw: DataFrame, year: int = CURRENT_FISCAL_
 
 def yearly_ratios(releases: DataFrame) -> DataFrame:
     """One ratio per facility, measure and fiscal year: the highest, where a release repeats it."""
-    return (
-        clean(releases, carry=["fiscal_year"])
-        .dropna(subset=KEY)
-        .groupBy(*KEY, "fiscal_year")
-        .agg(F.max(RATIO).alias(RATIO))
-    )
+    rows = clean(releases, carry=["fiscal_year"]).dropna(subset=KEY)
+    years = [year for (year,) in releases.select("fiscal_year").distinct().take(_WIDE_YEARS + 1)]
+    if not 0 < len(years) <= _WIDE_YEARS:
+        return rows.groupBy(*KEY, "fiscal_year").agg(F.max(RATIO).alias(RATIO))
+
+    # With a column per year the shuffle is by key alone, and the windows that follow need no other.
+    highest = [F.max(F.when(F.col("fiscal_year") == year, F.col(RATIO))) for year in years]
+    wide = rows.groupBy(*KEY).agg(F.map_from_arrays(F.lit(years), F.array(*highest)).alias("years"))
+    return wide.select(*KEY, F.explode("years").alias("fiscal_year", RATIO)).dropna(subset=[RATIO])
 
 
 def ratio_trend(yearly: DataFrame) -> DataFrame:

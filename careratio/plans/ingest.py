@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import measure
 from careratio.schemas import RAW, ddl
 from careratio.sources import landed
 from careratio.sources.batches import AppendTable
+from careratio.sources.scratch import checkpoint
 
 
 def raw_table(spark: SparkSession, target: str) -> AppendTable:
@@ -26,11 +29,14 @@ def ingest_files(files: DataFrame, target: str) -> DataFrame:
     """
     raw = raw_table(files.sparkSession, target)
     quarantine = quarantine_table(files.sparkSession, target)
-    parsed = landed.parse_files(_unseen(files, raw))
+    parsed = checkpoint(landed.parse_files(_unseen(files, raw)))
     quarantine.write(_unseen(landed.rejected(parsed), quarantine), quarantine.next_batch())
     raw.write(landed.accepted(parsed), raw.next_batch())
     return raw.read()
 
 
 def _unseen(rows: DataFrame, table: AppendTable) -> DataFrame:
-    return rows.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+    if not table.finished():
+        return rows
+    seen = measure(table.read().select("file_id").distinct())
+    return join_lookup(rows, seen, ["file_id"], "left_anti")

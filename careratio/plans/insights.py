@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from careratio.commentary import prompts, replies
 from careratio.commentary.models import Model
 from careratio.config import HIGH
+from careratio.operators.cleaning import project
 from careratio.sources import files
 from careratio.sources.batches import AppendTable
 from careratio.sources.csv_files import store_csv
@@ -77,10 +78,11 @@ def answer_requests(
     recommendations: DataFrame, log: DataFrame, model: Model | None, target: str
 ) -> DataFrame:
     """Comment on the rows that dashboard users asked about. Without a model, they get a notice."""
-    prompted = prompts.request_prompts(recommendations, log)
-    return _comment(prompted, model, target, show_errors=True).select(
-        "request_id", "facility_id", "condition_name", "risk_score", *_COMMENTARY
+    shown = ("request_id", "facility_id", "condition_name", "risk_score")
+    prompted = project(
+        prompts.request_prompts(recommendations, log), (*shown, "recommended_action", "prompt")
     )
+    return _comment(prompted, model, target, show_errors=True).select(*shown, *_COMMENTARY)
 
 
 def _comment(

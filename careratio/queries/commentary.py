@@ -6,26 +6,22 @@ from careratio.commentary import prompts, replies
 from careratio.commentary.models import RecordedModel, configured_model
 from careratio.plans import insights
 from careratio.queries.release import Release
-from careratio.schemas import KEY, RECOMMENDATIONS
+from careratio.schemas import KEY
 from careratio.sources.folder import DataFolder
 from careratio.sources.scratch import new_folder
 from careratio.sources.warehouse import RECOMMENDATION_VIEW
 
 
-def _publish_recommendations(release: Release) -> None:
-    release.recommendations.select(*RECOMMENDATIONS).createOrReplaceTempView(RECOMMENDATION_VIEW)
-
-
 def _batch_run(spark: SparkSession, data_dir: str) -> insights.InsightRun:
     release = Release(spark, data_dir)
-    _publish_recommendations(release)
+    release.recommendations.createOrReplaceTempView(RECOMMENDATION_VIEW)
     model = RecordedModel.of_batch_calls(release.replies)
     return insights.run_batch(spark, model, new_folder(spark, "insights"))
 
 
 def insight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty riskiest HIGH rows, asked of the recommendation view with named parameters."""
-    _publish_recommendations(Release(spark, data_dir))
+    Release(spark, data_dir).recommendations.createOrReplaceTempView(RECOMMENDATION_VIEW)
     return prompts.query_candidates(spark).select(*prompts.CANDIDATE_COLUMNS)
 
 

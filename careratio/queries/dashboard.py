@@ -55,4 +55,4 @@ def facility_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five profile rows of every facility that users searched for."""
     release = Release(spark, data_dir)
     searched = dashboard.searched_facilities(release.requests)
-    return profiles.facility_profiles(release.recommendations, searched)
+    return profiles.facility_profiles(release.advised_kpis, searched)

@@ -7,7 +7,7 @@ from careratio.config import Settings
 from careratio.operators import quality
 from careratio.plans import audits
 from careratio.sources import landed
-from careratio.sources.folder import DataFolder, spread
+from careratio.sources.folder import DataFolder
 from careratio.sources.scratch import checkpoint, new_folder
 
 
@@ -85,6 +85,6 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven checks and a verdict for each landed file on its own."""
     data = DataFolder(spark, data_dir)
-    records = checkpoint(landed.accepted(landed.parse_files(spread(data.landed_files))))
+    records = checkpoint(landed.accepted(landed.parse_files(data.landed_files)))
     figures = quality.quality_figures(records, _code_lists(data), per=["file_id"])
     return figures.select("file_id", *quality.SUMMARY_COLUMNS)

@@ -4,16 +4,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from careratio.operators import cleaning, features, kpis
+from careratio.operators import cleaning, features
+from careratio.operators.kpis import with_actions, with_kpis
 from careratio.operators.sizing import Measured
-from careratio.schemas import FACT
+from careratio.schemas import FACT, KPIS, RECOMMENDATIONS
 from careratio.sources.folder import DataFolder, spread
 
 
 class Release(DataFolder):
     """A data folder, with the steps from its raw release that the named queries start from.
 
-    Each query takes the cheapest stage that has its columns. Only peer standing runs a job when it
+    Each query takes the cheapest stage that has its columns. Only the census runs a job when it
     is built; every other step is lazy, and Spark drops the columns that go unused.
     """
 
@@ -55,19 +56,24 @@ class Release(DataFolder):
     @cached_property
     def rated(self) -> DataFrame:
         """`priced` with the four indicators."""
-        return kpis.with_kpis(self.priced)
+        return with_kpis(self.priced)
 
     @cached_property
     def advised(self) -> DataFrame:
         """`rated` with actions and priorities."""
-        return kpis.with_actions(self.rated, self.rules)
+        return with_actions(self.rated, self.rules)
 
     @cached_property
     def kpis(self) -> DataFrame:
-        """`rated` with peer standing: every column of the KPI view."""
-        return kpis.with_kpis(self.fact, census=self.census)
+        """The rows of the KPI view."""
+        return with_kpis(self.fact, census=self.census).select(*KPIS)
+
+    @cached_property
+    def advised_kpis(self) -> DataFrame:
+        """`kpis` with actions and priorities."""
+        return with_actions(self.kpis, self.rules)
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        """`kpis` with actions and priorities: every column of the recommendation view."""
-        return kpis.with_actions(self.kpis, self.rules)
+        """The rows of the recommendation view."""
+        return self.advised_kpis.select(*RECOMMENDATIONS)

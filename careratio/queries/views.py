@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careratio.operators import profiles, views
 from careratio.queries.release import Release
-from careratio.schemas import KPIS, RECOMMENDATIONS
 
 
 def hospital_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate against the national mean, penalty, risk score and improvement rate of every row."""
-    return Release(spark, data_dir).kpis.select(*KPIS)
+    return Release(spark, data_dir).kpis
 
 
 def hospital_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended action and priority of every scored row."""
-    return Release(spark, data_dir).recommendations.select(*RECOMMENDATIONS)
+    return Release(spark, data_dir).recommendations
 
 
 def national_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +34,4 @@ def high_risk_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with the indicators and action of its facility and measure."""
     release = Release(spark, data_dir)
-    return profiles.full_profile(release.recommendations, keys=release.clean)
+    return profiles.full_profile(release.advised_kpis, keys=release.clean)

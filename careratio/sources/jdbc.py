@@ -30,14 +30,24 @@ class Database:
         """Have the database count a table, without fetching its rows."""
         return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
 
-    def replace(self, table: str, rows: DataFrame) -> int:
+    def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> int:
         """Replace a table's rows, check their number in the database, and return it.
 
         The rows are computed before the table is touched. It is truncated where the database allows
-        it, so views on it survive. Each task inserts in one transaction; should a task be rerun
-        after its commit, the count fails.
+        it, so views on it survive. Each task inserts in one transaction, but one whose executor is
+        lost just after the commit inserts again; a wrong count therefore starts the load over.
         """
         rows = checkpoint(rows)
+        loaded = rows.count()
+        for _ in range(attempts):
+            self._overwrite(table, rows)
+            stored = self.row_count(rows.sparkSession, table)
+            if stored == loaded:
+                break
+        verify_row_count(table, loaded, stored)
+        return stored
+
+    def _overwrite(self, table: str, rows: DataFrame) -> None:
         rows.write.format("jdbc").options(**self.options).mode("overwrite").save(
             url=self.url,
             dbtable=table,
@@ -45,6 +55,3 @@ class Database:
             batchsize=self.batch_size,
             numPartitions=self.max_connections,
         )
-        stored = self.row_count(rows.sparkSession, table)
-        verify_row_count(table, rows.count(), stored)
-        return stored

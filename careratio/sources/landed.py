@@ -79,20 +79,18 @@ def parse_files(files: DataFrame, carry: Sequence[str] = ("file_id",)) -> DataFr
     keeps its text in `record`. A file that is empty or lacks a required column gives just one row,
     with record_no 0, its header as `record` and a `reason`.
     """
+    is_faulty = F.col("file_fault").isNotNull()
+    reported = F.when(is_faulty, F.array(F.get("records", 0))).otherwise(F.col("records"))
     records = _with_layout(files).select(
         *carry,
         "positions",
         "file_fault",
         F.size("header").alias("width"),
-        F.posexplode(
-            F.when(F.col("file_fault").isNull(), F.col("records")).otherwise(
-                F.array(F.get("records", 0))
-            )
-        ).alias("record_no", "record"),
-    )
-    split = records.where((F.col("record_no") > 0) | F.col("file_fault").isNotNull()).withColumn(
-        "fields", once(_fields(F.col("record")))
+        F.posexplode(reported).alias("record_no", "record"),
     )
+    # Only finding the record ends needs a whole file in one task. The rest is shared out evenly.
+    shared_out = records.where((F.col("record_no") > 0) | is_faulty).hint("rebalance")
+    split = shared_out.withColumn("fields", once(_fields(F.col("record"))))
     too_long = F.when(F.size("fields") > F.col("width"), "more fields than the header")
     picked = split.select(
         *carry,

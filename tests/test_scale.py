@@ -1,13 +1,14 @@
 """What keeps the jobs workable on large and skewed inputs, shown on small ones."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from careratio.operators import running
+from careratio.operators import corrections, quality, running
 from careratio.operators.cleaning import clean
 from careratio.operators.components import smallest_connected
 from careratio.operators.dashboard import kpi_cube
@@ -153,3 +154,19 @@ def test_plans_reduce_early_and_pair_nothing_blindly(spark, sample_dir, query, o
     plan = physical_plan(query(spark, sample_dir))
     assert operator in plan
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python"))
+
+
+@pytest.mark.parametrize(
+    "widest",
+    [
+        lambda release: features(release.clean),
+        lambda release: release.recommendations,
+        lambda release: corrections.usable(release.corrections),
+        lambda release: quality.with_reasons(release.raw).where("reasons <> ''"),
+    ],
+)
+def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir, capsys, widest):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        widest(Release(spark, sample_dir)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000

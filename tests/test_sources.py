@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from careratio.queries.release import Release
 from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
-from careratio.sources import csv_files, folder, scratch
+from careratio.sources import csv_files, files, folder, scratch
 from careratio.sources.batches import AppendTable, SnapshotTable, UpsertTable
 from careratio.sources.jdbc import Database
 from careratio.sources.literals import literal_rows
+from careratio.sources.warehouse import LoadError
 from tests.support import assert_same_rows, tuples
 
 
@@ -75,6 +76,27 @@ def test_the_fact_table_survives_a_database(spark, awkward_dir):
     assert_same_rows(tuples(database.read(spark, "fact")), tuples(fact))
 
 
+def test_a_database_load_with_a_repeated_task_starts_over(spark, monkeypatch):
+    overwrite, repeats = Database._overwrite, iter([1, 0, 1])
+
+    def overwrite_with_repeats(database, table, rows):
+        overwrite(database, table, rows.union(rows.limit(next(repeats))))
+
+    monkeypatch.setattr(Database, "_overwrite", overwrite_with_repeats)
+    database = Database("jdbc:derby:memory:retry_test;create=true")
+    assert database.replace("numbers", spark.range(5)) == 5
+    with pytest.raises(LoadError, match="6 rows after a load of 5"):
+        database.replace("numbers", spark.range(5), attempts=1)
+
+
+def test_a_staging_area_removes_only_itself(spark):
+    neighbour = scratch.store(spark.range(3), scratch.new_folder(spark, "neighbour"))
+    with scratch.staging_area(spark) as staging:
+        scratch.store(neighbour, f"{staging}/copy")
+    assert not files.exists(spark, staging)
+    assert neighbour.count() == 3
+
+
 def test_scratch_space_is_in_the_shared_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get(scratch.CHECKPOINT_DIR))
 
