@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careratio.commentary.models import configured_model
+from careratio.commentary.models import MODEL_NAME, MODEL_URL, configured_model
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.plans import audits, etl, extracts, ingest, insights, publish, refresh
 from careratio.queries.catalog import named_queries
@@ -71,15 +71,22 @@ class Commands:
 
     def comment(self) -> DataFrame:
         """Have the configured model comment on the riskiest rows of a loaded TARGET."""
-        self._publish()
         model = configured_model(self.spark)
+        if model is None:
+            raise SystemExit(f"No language model is configured; set {MODEL_URL} and {MODEL_NAME}")
+        self._publish()
         return insights.run_batch(self.spark, model, self._path(refresh.COMMENTARY)).summary
 
     def refresh(self) -> DataFrame:
         """Profile, check, load, publish, export and comment. The same RUN_ID resumes a run."""
-        options, model = self.options, configured_model(self.spark)
         run = refresh.Refresh(
-            self.spark, options.source, options.target, options.run_id, model, self.settings
+            self.spark,
+            self.options.source,
+            self.options.target,
+            self.options.run_id,
+            configured_model(self.spark),
+            self.settings,
+            self.options.multiline,
         )
         run.run()
         return run.output_counts()
@@ -89,7 +96,7 @@ class Commands:
         return named_queries()[self.options.name](self.spark, self.options.data_dir)
 
     def _raw(self) -> DataFrame:
-        return read_release(self.spark, self.options.source)
+        return read_release(self.spark, self.options.source, self.options.multiline)
 
     def _path(self, folder: str) -> str:
         return f"{self.options.target}/{folder}"
@@ -117,6 +124,12 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--settings", help="folder with the three settings tables")
     shared.add_argument("--output", help="save the result as a new Parquet table")
+    shared.add_argument(
+        "--single-line",
+        dest="multiline",
+        action="store_false",
+        help="no cell of the release holds a line break, so large files can be split",
+    )
     shared.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )

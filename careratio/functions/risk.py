@@ -17,6 +17,11 @@ def translate(code: Column, names: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*entries).cast("map<string, string>"), code)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """Hold a value between two bounds. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def risk_tier(ratio: Column, policy: RiskPolicy = DEFAULT_POLICY) -> Column:
     """LOW, MEDIUM or HIGH, each including its upper edge. A ratio of 0 or less has no tier."""
     return (
@@ -40,8 +45,11 @@ def risk_score(ratio: Column, policy: RiskPolicy = DEFAULT_POLICY) -> Column:
     """The ratio's place between the policy's fixed floor and ceiling, from 0 to 100."""
     floor = exact.units(policy.score_floor)
     score = exact.percent(exact.units(ratio) - floor, exact.units(policy.score_ceiling) - floor)
-    held = F.least(F.greatest(score.half_up(1), F.lit(0.0)), F.lit(100.0))
-    return F.when(ratio.isNotNull(), held)
+    return (
+        F.when(ratio < policy.score_floor, 0.0)
+        .when(ratio > policy.score_ceiling, 100.0)
+        .otherwise(score.half_up(1))
+    )
 
 
 def improvement_rate(predicted: Column, expected: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careratio.config import CURRENT_FISCAL_YEAR, DEFAULT_POLICY, RiskPolicy
+from careratio.functions.risk import clamp
 from careratio.schemas import KEY, RATIO
 from careratio.sources.scratch import checkpoint
 
@@ -34,8 +35,7 @@ def penalty_forecast(
 def _examples(yearly: DataFrame, policy: RiskPolicy) -> DataFrame:
     """What was known about each key in each year, labelled with the next year's outcome."""
     series = Window.partitionBy(*KEY).orderBy("fiscal_year")
-    held = F.least(F.greatest(RATIO, F.lit(policy.score_floor)), F.lit(policy.score_ceiling))
-    excess = held - policy.benchmark
+    excess = clamp(F.col(RATIO), policy.score_floor, policy.score_ceiling) - policy.benchmark
     level = F.avg(excess).over(series)
     # The third feature lets a level count for more the more years it rests on.
     features = F.array(excess, level, level / F.count("*").over(series))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_POLICY, RiskPolicy
+from careratio.functions.risk import clamp
 from careratio.operators.cleaning import parse_cells
 from careratio.schemas import KEY, RATIO
 from careratio.sources.scratch import checkpoint
@@ -35,7 +36,7 @@ def estimate_withheld(
     else:
         regression = LinearRegression(labelCol="known_ratio", regParam=1e-4, solver="normal")
         estimated = regression.fit(training).transform(wanted)
-    held = F.least(F.greatest("prediction", F.lit(policy.score_floor)), F.lit(policy.score_ceiling))
+    held = clamp(F.col("prediction"), policy.score_floor, policy.score_ceiling)
     return estimated.select(
         *KEY,
         F.when(known, "test").otherwise("withheld").alias("kind"),

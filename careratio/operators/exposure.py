@@ -64,6 +64,7 @@ def penalty_concentration(fact: DataFrame) -> DataFrame:
             "decile": F.explode(F.sequence(F.lit(1), F.lit(10)).cast("array<bigint>")),
         }
     )
+    # Where the block and the tenth overlap, as positions among all facilities.
     start = F.greatest("costlier", F.expr("((decile - 1) * everyone + 9) div 10"))
     end = F.least(F.col("costlier") + F.col("count"), F.expr("(decile * everyone + 9) div 10"))
     deciles = (

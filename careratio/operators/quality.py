@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
@@ -15,6 +15,7 @@ from careratio.operators.sizing import measure
 from careratio.operators.top import ascending
 from careratio.schemas import DISCHARGES, EXPECTED, KEY, PREDICTED, RATIO, RAW
 from careratio.sources.literals import literal_rows
+from careratio.sources.scratch import checkpoint
 
 PROCEED, NEEDS_CLEANING = "CLEAN ENOUGH TO PROCEED", "NEEDS CLEANING"
 
@@ -197,8 +198,8 @@ def compare_codes(raw: DataFrame, column: str, expected: Iterable[str]) -> DataF
 
 def check_measure_codes(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Measure codes against the expected ones. Any difference warns; only extra codes count."""
-    codes = compare_codes(raw, "measure_name", settings.conditions)
-    differs = F.bool_or(F.col("finding") != "expected").over(Window.partitionBy())
+    codes = checkpoint(compare_codes(raw, "measure_name", settings.conditions))
+    differs = codes.agg(F.bool_or(F.col("finding") != "expected")).scalar()
     issues = (F.col("finding") == "unexpected").cast("bigint")
     return codes.select("*", issues.alias("issues"), _status(differs, "WARNING"))
 

@@ -61,15 +61,17 @@ def with_running(rows: Measured, order: Column, /, **columns: Running) -> DataFr
 
     No two rows of a group may share a value of `order`: aggregate ties into one row first.
     """
-    task_bytes = budget(rows.frame.sparkSession, TASK_BYTES)
+    spark = rows.frame.sparkSession
+    task_bytes = budget(spark, TASK_BYTES)
     if rows.largest_group_bytes <= task_bytes:
         return rows.frame.withColumns(
             {name: item.resumed(F.lit(None), rows.by, order) for name, item in columns.items()}
         )
 
+    tasks = max(ceil(rows.size_bytes / task_bytes), spark.sparkContext.defaultParallelism)
     # Range bounds come from a sample. The checkpoint pins them, so both readers below, and any
     # task rerun after an executor is lost, see each row in the same range.
-    ranges = rows.frame.repartitionByRange(ceil(rows.size_bytes / task_bytes), *rows.by, order)
+    ranges = rows.frame.repartitionByRange(tasks, *rows.by, order)
     ranged = checkpoint(
         ranges.withColumn("_range", F.struct(*rows.by, F.spark_partition_id().alias("_number")))
     )

@@ -50,10 +50,11 @@ def backfill_releases(
 
     cleaned = clean(pending, settings.conditions, carry=[_YEAR])
     fact = features(cleaned, settings.policy, per=[_YEAR]).select(_YEAR, *FACT)
-    fact.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", _YEAR)
+    writer = fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(_YEAR).parquet(path)
     # The write above replaces only the years that it has rows for.
     for year in (year for year, rows in expected.items() if rows == 0):
-        fact.drop(_YEAR).limit(0).write.parquet(f"{path}/{_YEAR}={year}", "overwrite")
+        fact.drop(_YEAR).limit(0).write.mode("overwrite").parquet(f"{path}/{_YEAR}={year}")
 
     written = read_archive(spark, path).where(F.col(_YEAR).isin(list(expected)))
     stored = dict(written.groupBy(_YEAR).count().collect())

@@ -24,9 +24,13 @@ def load_release(
     target: str,
     settings: Settings = DEFAULT_SETTINGS,
     database: str | None = None,
+    multiline: bool = True,
 ) -> Warehouse:
-    """Load the release in the CSV file or folder `source`, replacing what `target` held."""
-    return load_rows(read_release(spark, source), target, settings, database)
+    """Load the release in the CSV file or folder `source`, replacing what `target` held.
+
+    If no cell holds a line break, `multiline=False` lets many tasks read one large file.
+    """
+    return load_rows(read_release(spark, source, multiline), target, settings, database)
 
 
 def load_rows(

@@ -115,7 +115,8 @@ class InsightBackfill:
             prompted = checkpoint(prompts.high_risk_prompts(recommendations).drop("facts"))
             chunks = max(min_chunks, ceil(prompted.count() / rows_per_chunk))
             dealt = prompted.withColumn("chunk", F.floor(F.rand(seed=0) * chunks))
-            dealt.hint("rebalance", "chunk").write.parquet(self.queue, "overwrite", "chunk")
+            writer = dealt.hint("rebalance", "chunk").write.mode("overwrite")
+            writer.partitionBy("chunk").parquet(self.queue)
             files.touch(self.spark, marker)
         return self
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.operators import profiles, views
+from careratio.schemas import PENALTY
 from careratio.sources.warehouse import (
     FACT_TABLE,
     HIGH_RISK_VIEW,
@@ -36,7 +37,7 @@ def publish_views(warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -
     recommendations = publish(RECOMMENDATION_VIEW, views.hospital_recommendations(kpis, settings))
     publish(NATIONAL_VIEW, views.national_summary(fact).orderBy(F.desc("national_avg_ratio")))
     publish(SCORECARD_VIEW, views.state_scorecard(fact))
-    publish(HIGH_RISK_VIEW, views.high_risk_hospitals(fact))
+    publish(HIGH_RISK_VIEW, views.high_risk_hospitals(fact.orderBy(F.desc(PENALTY))))
     publish(PROFILE_VIEW, profiles.hospital_profile(fact, recommendations))
 
 

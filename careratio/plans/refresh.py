@@ -39,7 +39,7 @@ class Refresh:
 
     A finished stage leaves a mark with the run's id inside each of its output folders. Rewriting a
     folder removes the mark first, so a half-written output never counts as finished. A new
-    `run_id` redoes everything.
+    `run_id` redoes everything. `multiline` is as in `etl.load_release`.
     """
 
     spark: SparkSession
@@ -48,12 +48,18 @@ class Refresh:
     run_id: str
     model: Model | None = None
     settings: Settings = DEFAULT_SETTINGS
+    multiline: bool = True
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the unfinished stages, up to `stop_after` if given, and return their names."""
         with staging_area(self.spark) as staging:
-            # Three stages make several narrow passes over the source, so it is parsed only once.
-            raw = cache(lambda: store(read_release(self.spark, self.source), f"{staging}/raw"))
+
+            @cache
+            def raw() -> DataFrame:
+                """The source, parsed once for the three stages that make passes over it."""
+                parsed = read_release(self.spark, self.source, self.multiline)
+                return store(parsed, f"{staging}/raw")
+
             stages = self._stages(raw)
             if stop_after is not None:
                 stages = stages[: [stage.name for stage in stages].index(stop_after) + 1]

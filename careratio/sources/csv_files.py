@@ -46,10 +46,10 @@ def store_csv(frame: DataFrame, path: str) -> DataFrame:
 def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read CSV files that share one header, with every column as text and named as written.
 
-    Pass `multiline=False` for a very large file without line breaks in its cells, so that Spark
-    can split it among tasks.
+    A file with another header is an error. Pass `multiline=False` for a very large file without
+    line breaks in its cells, so that Spark can split it among tasks.
     """
-    return spark.read.options(**_DIALECT).csv(path, multiLine=multiline)
+    return spark.read.options(**_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
 
 
 def normalize_columns(frame: DataFrame) -> DataFrame:

@@ -30,6 +30,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Path and modification time in milliseconds of each visible zero-byte file in a folder."""
+    file_system, location = _locate(spark, f"{folder}/[^_.]*")
+    return [
+        (status.getPath().toString(), status.getModificationTime())
+        for status in file_system.globStatus(location)
+        if status.getLen() == 0 and status.isFile()
+    ]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

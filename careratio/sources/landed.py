@@ -14,6 +14,8 @@ from careratio.functions import cells
 from careratio.functions.evaluation import once
 from careratio.functions.text import BYTE_ORDER_MARK, strip
 from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
+from careratio.sources.files import empty_files
+from careratio.sources.literals import literal_rows
 
 # A quote opens a quoted field only at the start of a field. All repeats are possessive, so
 # matching needs neither backtracking nor stack, however long a field is.
@@ -24,15 +26,17 @@ _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every file in a folder as a landed file. Its id stands for its path and landing time."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("file_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
+    filled = spark.read.load(path, "binaryFile").select(
+        "path", "modificationTime", F.make_valid_utf8(F.col("content").cast("string"))
+    )
+    # Spark passes over files of zero bytes, but an empty delivery has to be reported too.
+    empty = literal_rows(spark, empty_files(spark, path), {"path": "string", "millis": "bigint"})
+    found = filled.union(empty.select("path", F.timestamp_millis("millis"), F.lit("")))
+    return found.toDF("path", "landed_at", "content").select(
+        F.xxhash64("path", "landed_at").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "landed_at",
+        "content",
     )
 
 

@@ -9,8 +9,9 @@ from careratio.operators import corrections
 from careratio.operators.joins import join_lookup
 from careratio.operators.sizing import measure
 from careratio.schemas import KEY, RATIO
-from careratio.sources.batches import SnapshotTable, UpsertTable
+from careratio.sources.batches import UpsertTable
 from careratio.streaming.job import StreamJob, batch_writer, upsert_job
+from careratio.streaming.release import PinnedRelease
 
 _ALERT_SCHEMA = """
     facility_id bigint, measure_name string, correction_id bigint, received_at timestamp,
@@ -18,14 +19,6 @@ _ALERT_SCHEMA = """
 """
 
 
-def pin_release(clean: DataFrame, target: str) -> DataFrame:
-    """The release that a job started from, stored once as a narrow table for batches to scan."""
-    narrow = clean.select(*KEY, "state", RATIO)
-    table = SnapshotTable(clean.sparkSession, f"{target}/release", narrow.schema)
-    table.write(narrow, 0)
-    return table.read()
-
-
 def latest_corrections(
     feed: DataFrame, target: str, policy: RiskPolicy = DEFAULT_POLICY
 ) -> StreamJob:
@@ -44,7 +37,7 @@ def high_risk_alerts(
 
     The alert holds the first such correction to be received, and is never withdrawn.
     """
-    release = pin_release(clean, target)
+    release = PinnedRelease(clean, target)
     alerts = UpsertTable(clean.sparkSession, f"{target}/table", _ALERT_SCHEMA, KEY)
     limit = settings.policy.high_ratio
     condition = risk.translate(F.col("measure_name"), settings.conditions)
@@ -52,11 +45,7 @@ def high_risk_alerts(
 
     def save(changed: DataFrame, batch: int) -> None:
         candidates = measure(changed)
-        peaks = (
-            join_lookup(release, candidates, KEY, "left_semi")
-            .groupBy(*KEY)
-            .agg(F.max(RATIO).alias("release_ratio"))
-        )
+        peaks = release.rows_of(candidates).groupBy(*KEY).agg(F.max(RATIO).alias("release_ratio"))
         news = join_lookup(candidates.frame, candidates.bounding(peaks), KEY).where(
             F.isnull("release_ratio") | (F.col("release_ratio") <= limit)
         )

@@ -12,8 +12,8 @@ from careratio.operators.views import with_state_rank
 from careratio.schemas import KEY, RATIO, ddl
 from careratio.sources.batches import SnapshotTable, UpsertTable
 from careratio.sources.scratch import checkpoint
-from careratio.streaming.corrections import pin_release
 from careratio.streaming.job import StreamJob, batch_writer
+from careratio.streaming.release import PinnedRelease
 
 _TIER_COUNTS = {tier: f"{tier.lower()}_risk_count" for tier in TIERS}
 
@@ -40,18 +40,19 @@ def live_scorecard(
     """
     spark = clean.sparkSession
     usable = corrections.usable(feed).select(*KEY, "correction_id", "issued_at", "state", RATIO)
-    release = pin_release(clean, target)
+    release = PinnedRelease(clean, target)
     winners = UpsertTable(spark, f"{target}/winners", ddl(dict(usable.dtypes)), KEY)
     schema = f"state string, {ddl(_TOTALS)}, avg_ratio double, state_rank bigint"
     scorecard = SnapshotTable(spark, f"{target}/table", schema)
     # Version 0 is the uncorrected release, and micro-batch n makes version n + 1.
-    scorecard.write(_ranked(_contributions(release.withColumn("sign", F.lit(1)), policy)), 0)
+    uncorrected = release.all_rows().withColumn("sign", F.lit(1))
+    scorecard.write(_ranked(_contributions(uncorrected, policy)), 0)
 
     def save(arrived: DataFrame, batch: int) -> None:
         touched = measure(corrections.latest(arrived))
         earlier = checkpoint(join_lookup(winners.read(before=batch), touched, KEY, "left_semi"))
-        released = join_lookup(release, touched, KEY, "left_semi")
-        originals = join_lookup(released, touched.bounding(earlier.select(*KEY)), KEY, "left_anti")
+        replaced = touched.bounding(earlier.select(*KEY))
+        originals = join_lookup(release.rows_of(touched), replaced, KEY, "left_anti")
         current = corrections.latest(earlier.unionByName(touched.frame))
         winners.write(current, batch)
 

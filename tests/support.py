@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results as unordered sets of rows."""
 
 import math
+import re
 from contextlib import contextmanager
 
 import duckdb
@@ -16,6 +17,8 @@ HEART_FAILURE, PNEUMONIA, HEART_ATTACK = "READM-30-HF-HRRP", "READM-30-PN-HRRP",
 # Settings under which a few hundred rows are too many to broadcast or to sort in one task.
 AT_SCALE = {BROADCAST_BYTES: "0", TASK_BYTES: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+_NUMBER = re.compile(r"[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*")
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -57,6 +60,12 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def expected_number(cell):
+    """What a cell means as a number, worked out in plain Python."""
+    is_number = cell is not None and _NUMBER.fullmatch(cell) and math.isfinite(float(cell))
+    return float(cell) if is_number else None
+
+
 def raw_row(facility="010001", ratio="1.0", measure=HEART_FAILURE, state="AL", **cells):
     """A raw row of a made-up facility that passes every check, unless told otherwise."""
     return {

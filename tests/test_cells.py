@@ -1,9 +1,7 @@
 """Cell parsing and text tidying against plain Python, on listed and on generated cells."""
 
 import datetime
-import math
 import random
-import re
 from decimal import Decimal
 
 import pytest
@@ -12,8 +10,7 @@ from pyspark.sql import functions as F
 from careratio.functions import cells, display
 from careratio.functions.text import strip, tidy_name
 from careratio.sources.literals import literal_rows
-
-NUMBER = re.compile(r"[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*")
+from tests.support import expected_number
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -27,11 +24,6 @@ def scrambles(pieces, count=20_000, longest=6):
     return {"".join(rng.choices(pieces, k=rng.randint(1, longest))) for _ in range(count)}
 
 
-def expected_number(cell):
-    is_number = cell is not None and NUMBER.fullmatch(cell) and math.isfinite(float(cell))
-    return float(cell) if is_number else None
-
-
 def expected_id(cell):
     if expected_number(cell) is None:
         return None

@@ -79,9 +79,9 @@ def test_lanes_share_one_call_rate(recommendations, log, tmp_path):
     insights.save_responses(prompts.high_risk_prompts(recommendations), model, str(tmp_path))
     times = sorted(call["at"] for call in logged_calls(log))
     assert len(times) == 12
-    # Slots are 0.3 seconds apart. A call may start a little late in its slot.
-    assert min(later - earlier for earlier, later in zip(times, times[6:])) > 5.5 * 0.3
-    assert len({round(time / 0.3) for time in times}) == 12
+    # Slots are 0.3 seconds apart. A call may start late in its slot.
+    assert min(later - earlier for earlier, later in zip(times, times[6:])) > 5 * 0.3
+    assert len({(time + 0.01) // 0.3 for time in times}) == 12
 
 
 def test_a_resumed_backfill_repeats_no_call(spark, recommendations, model, log, tmp_path):

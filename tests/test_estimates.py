@@ -1,6 +1,7 @@
 """Approximations against exact answers, and learned models against held-out data."""
 
 import math
+import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import product
@@ -9,13 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from careratio.config import MEASURE_CONDITIONS
 from careratio.learning import withheld
 from careratio.operators import outliers
 from careratio.operators.cleaning import clean
 from careratio.queries import estimates, sql
 from careratio.queries.release import Release
 from careratio.schemas import KEY, RATIO
-from tests.support import assert_same_rows, input_frame, raw_row, run_sql, tuples
+from tests import awkward
+from tests.support import assert_same_rows, input_frame, raw_row, run_sql, tuples, write_folder
 
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir"])
@@ -23,6 +26,23 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def patterned_dir(tmp_path_factory):
+    """Facilities that each keep a level across measures and years, mixed with the awkward rows."""
+    rng, tables = random.Random(2), awkward.tables()
+    levels = {str(facility): rng.gauss(1, 0.15) for facility in range(20_000, 20_500)}
+    for facility, measure, year in product(levels, MEASURE_CONDITIONS, range(2023, 2027)):
+        ratio = f"{rng.gauss(levels[facility], 0.08):.4f}" if rng.random() < 0.8 else "N/A"
+        table = "readmissions_raw" if year == 2026 else "readmissions_history"
+        tables[table].append(raw_row(facility, ratio, measure, fiscal_year=year))
+    return write_folder(tmp_path_factory.mktemp("patterned"), **tables)
+
+
+@pytest.fixture(params=["larger_sample_dir", "patterned_dir"])
+def learnable_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def exactly(statement, data_dir):
     return run_sql(sql.standalone(statement), data_dir)
 
@@ -110,8 +130,8 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-def test_the_forecast_beats_last_year_and_the_base_rate(spark, larger_sample_dir):
-    forecast = estimates.penalty_forecast(spark, larger_sample_dir).toArrow()
+def test_the_forecast_beats_last_year_and_the_base_rate(spark, learnable_dir):
+    forecast = estimates.penalty_forecast(spark, learnable_dir).toArrow()
     statement = """
         SELECT facility_id, measure_name, last.ratio, outcome.ratio > 1
         FROM (FROM yearly_ratios WHERE fiscal_year = 2025) AS last
@@ -119,7 +139,7 @@ def test_the_forecast_beats_last_year_and_the_base_rate(spark, larger_sample_dir
           USING (facility_id, measure_name)
     """
     facts = tuples(forecast.drop_columns("penalty_probability"))
-    assert_same_rows(facts, tuples(exactly(statement, larger_sample_dir)))
+    assert_same_rows(facts, tuples(exactly(statement, learnable_dir)))
 
     assert forecast.to_pandas().penalty_probability.between(0, 1).all()
     known = forecast.drop_null().to_pandas()
@@ -128,15 +148,15 @@ def test_the_forecast_beats_last_year_and_the_base_rate(spark, larger_sample_dir
     assert ((chance - outcome) ** 2).mean() < outcome.var(ddof=0)
 
 
-def test_peer_groups_are_tight_and_settled(spark, larger_sample_dir):
+def test_peer_groups_are_tight_and_settled(spark, learnable_dir):
     statement = f"""
         SELECT facility_id, measure_name, avg({RATIO}) AS ratio FROM clean_readmissions
         WHERE facility_id IS NOT NULL AND condition_name IS NOT NULL AND {RATIO} BETWEEN 0.4 AND 1.6
         GROUP BY ALL
     """
-    means = exactly(statement, larger_sample_dir).to_pandas().set_index(list(KEY)).ratio.unstack()
+    means = exactly(statement, learnable_dir).to_pandas().set_index(list(KEY)).ratio.unstack()
     means = means[means.count(axis=1) >= 3]
-    found = estimates.facility_peer_groups(spark, larger_sample_dir).toPandas()
+    found = estimates.facility_peer_groups(spark, learnable_dir).toPandas()
     found = found.set_index("facility_id").sort_index()
     assert found.measure_count.to_dict() == means.count(axis=1).to_dict()
 
@@ -150,7 +170,7 @@ def test_peer_groups_are_tight_and_settled(spark, larger_sample_dir):
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
-def test_withheld_estimates_beat_the_measure_means(spark, larger_sample_dir):
+def test_withheld_estimates_beat_the_measure_means(spark, learnable_dir):
     statement = """
         SELECT id, text_measure_name AS measure, count(ratio) = 0 AS withheld,
           avg(ratio) FILTER (ratio BETWEEN 0.4 AND 1.6) AS known,
@@ -159,13 +179,13 @@ def test_withheld_estimates_beat_the_measure_means(spark, larger_sample_dir):
         WHERE id IS NOT NULL AND text_measure_name IN (SELECT measure_name FROM measure_codes)
         GROUP BY 1, 2
     """
-    keys = exactly(statement, larger_sample_dir)
+    keys = exactly(statement, learnable_dir)
     expected = [
         (facility, measure, "withheld" if is_withheld else "test", known)
         for facility, measure, is_withheld, known, has_others in tuples(keys)
         if has_others and (is_withheld or (known is not None and facility % 5 == 0))
     ]
-    found = estimates.suppressed_ratio_estimates(spark, larger_sample_dir).toArrow()
+    found = estimates.suppressed_ratio_estimates(spark, learnable_dir).toArrow()
     assert_same_rows(tuples(found.drop_columns("estimated_ratio")), expected)
 
     assert found.to_pandas().estimated_ratio.between(0.4, 1.6).all()

@@ -15,8 +15,7 @@ from careratio.schemas import RATIO, RAW, REQUIRED_RAW_COLUMNS
 from careratio.sources import landed
 from careratio.sources.batches import AppendTable
 from careratio.sources.folder import DataFolder
-from tests.support import assert_same_rows, input_frame, run_sql, tuples
-from tests.test_cells import expected_number
+from tests.support import assert_same_rows, expected_number, input_frame, run_sql, tuples
 
 HEADER = ",".join(RAW)
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from careratio.operators import corrections, quality, running
+from careratio.operators import corrections, quality, running, trends
 from careratio.operators.cleaning import clean
 from careratio.operators.components import smallest_connected
 from careratio.operators.dashboard import kpi_cube
@@ -118,6 +118,15 @@ def test_components_match_a_search_on_long_chains_and_a_hub(spark):
     assert sorted(found.collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize(("years", "shuffles"), [(6, 1), (40, 2)])
+def test_trends_shuffle_once_unless_there_are_very_many_years(spark, years, shuffles):
+    rows = [raw_row(ratio=ratio, fiscal_year=year) for year in range(years) for ratio in "132"]
+    yearly = trends.yearly_ratios(input_frame(spark, rows, "readmissions_history"))
+    streaks = trends.penalty_streaks(yearly)
+    assert physical_plan(streaks).count("Exchange") == shuffles
+    assert tuples(streaks.select("year_count", "worst_ratio")) == [(years, 3.0)]
+
+
 def test_cleaning_needs_no_shuffle_and_no_python(spark):
     plan = physical_plan(clean(input_frame(spark, [raw_row()])))
     assert "Exchange" not in plan and "Python" not in plan

@@ -3,17 +3,19 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from careratio.queries.loading import load_fact_to_database
 from careratio.queries.release import Release
 from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
-from careratio.sources import csv_files, files, folder, scratch
+from careratio.sources import csv_files, files, folder, landed, scratch
 from careratio.sources.batches import AppendTable, SnapshotTable, UpsertTable
-from careratio.sources.jdbc import Database
+from careratio.sources.jdbc import JDBC_URL, Database
 from careratio.sources.literals import literal_rows
 from careratio.sources.warehouse import LoadError
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, configured, tuples
 
 
 def test_every_cell_survives_csv(spark, tmp_path):
@@ -41,6 +43,28 @@ def test_a_source_file_must_have_the_required_columns(spark, tmp_path):
         csv_files.read_release(spark, str(tmp_path))
 
 
+def test_source_files_with_different_headers_are_never_misread(spark, tmp_path):
+    for name, columns in {"a.csv": list(RAW), "b.csv": list(RAW)[::-1]}.items():
+        (tmp_path / name).write_text(f"{','.join(columns)}\n" * 2)
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        csv_files.read_release(spark, str(tmp_path)).collect()
+
+
+def test_a_single_line_source_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "release.csv").write_text(f"{','.join(RAW)}\n" + "A,1\n" * 9000, "utf-8-sig")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        raw = csv_files.read_release(spark, str(tmp_path), multiline=False)
+        assert raw.rdd.getNumPartitions() == 4
+        assert raw.where("facility_name = 'A'").count() == 9000
+
+
+def test_a_landing_folder_includes_its_empty_files(spark, tmp_path):
+    for name, content in {"a.csv": b"x\xff", "empty.csv": b"", "_SUCCESS": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    found = landed.read_landing_folder(spark, str(tmp_path)).select("file_name", "content")
+    assert dict(found.collect()) == {"a.csv": "x\N{REPLACEMENT CHARACTER}", "empty.csv": ""}
+
+
 def test_a_failed_batch_is_invisible_and_a_finished_one_is_final(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(2), 0)
@@ -76,6 +100,14 @@ def test_the_fact_table_survives_a_database(spark, awkward_dir):
     assert_same_rows(tuples(database.read(spark, "fact")), tuples(fact))
 
 
+def test_the_named_load_fills_the_configured_database(spark, awkward_dir):
+    url = "jdbc:derby:memory:configured_test;create=true"
+    with configured(spark, {JDBC_URL: url}):
+        table, rows = load_fact_to_database(spark, awkward_dir).first()
+    assert rows == Database(url).row_count(spark, table)
+    assert rows == Release(spark, awkward_dir).clean.count()
+
+
 def test_a_database_load_with_a_repeated_task_starts_over(spark, monkeypatch):
     overwrite, repeats = Database._overwrite, iter([1, 0, 1])
 

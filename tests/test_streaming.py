@@ -1,12 +1,27 @@
 """Streams that crash in the middle of a batch. Unbroken replays are with the named queries."""
 
+import re
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from careratio.operators.cleaning import clean
+from careratio.operators.sizing import measure
 from careratio.queries import sql, streams
+from careratio.schemas import KEY
 from careratio.sources.batches import AppendTable
 from careratio.streaming.job import StreamJob
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from careratio.streaming.release import PinnedRelease
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    input_frame,
+    physical_plan,
+    raw_row,
+    tuples,
+    write_folder,
+)
 
 
 @pytest.fixture
@@ -51,3 +66,21 @@ def test_a_crash_between_quarantine_and_table_loses_no_file(spark, awkward_dir,
     restarted = tuples(streams.stream_landed_files(spark, awkward_dir))
     unbroken = tuples(streams.stream_landed_files(spark, awkward_dir))
     assert_same_rows(restarted, unbroken)
+
+
+def test_withdrawing_an_absurd_ratio_leaves_no_trace_in_the_scorecard(spark, tmp_path):
+    now = datetime.now(UTC)
+    delete = raw_row("2", correction_id=1, issued_at=now, received_at=now, change_type="delete")
+    release = [raw_row("1", "1.1"), raw_row("2", "1e200")]
+    data_dir = write_folder(tmp_path, readmissions_raw=release, readmission_corrections=[delete])
+    assert tuples(streams.stream_state_scorecard(spark, data_dir)) == [("AL", 1, 1.1, 0, 1, 0, 1)]
+
+
+def test_a_pinned_release_stays_as_it_was_and_is_read_by_shard(spark, tmp_path):
+    rows = [raw_row(str(number), "1.1") for number in range(40)]
+    PinnedRelease(clean(input_frame(spark, rows)).repartition(5), str(tmp_path))
+    restarted = PinnedRelease(clean(input_frame(spark, [])), str(tmp_path))
+
+    found = restarted.rows_of(measure(clean(input_frame(spark, rows[7:8])).select(*KEY)))
+    assert [row.facility_id for row in found.collect()] == [7]
+    assert re.search(r"PartitionFilters: .*\(shard#\d+ = \d\)", physical_plan(found))
