@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careratio.commentary.models import MODEL_NAME, MODEL_URL, configured_model
 from careratio.config import DEFAULT_SETTINGS, Settings
+from careratio.operators.cleaning import clean
 from careratio.plans import audits, etl, extracts, ingest, insights, publish, refresh
+from careratio.plans.backfill import backfill_releases
+from careratio.plans.merge import CorrectedRelease
 from careratio.queries.catalog import named_queries
 from careratio.session import build_session
 from careratio.sources import landed
@@ -91,6 +94,19 @@ class Commands:
         run.run()
         return run.output_counts()
 
+    def merge(self) -> DataFrame:
+        """Merge the correction feed in DATA_DIR into TARGET, storing the release if needed."""
+        data = DataFolder(self.spark, self.options.data_dir)
+        table = CorrectedRelease(self.spark, self.options.target)
+        if not table.versions.finished():
+            table.load(clean(data.raw, self.settings.conditions))
+        return table.merge(data.corrections, self.settings.conditions).read()
+
+    def archive(self) -> None:
+        """Load the archived releases in DATA_DIR that the multi-year table TARGET lacks."""
+        history = DataFolder(self.spark, self.options.data_dir).history
+        backfill_releases(history, self.options.target, self.settings)
+
     def query(self) -> DataFrame:
         """Run the query NAME over the input tables in DATA_DIR."""
         return named_queries()[self.options.name](self.spark, self.options.data_dir)
@@ -116,6 +132,8 @@ _ARGUMENTS: dict[Callable[[Commands], DataFrame | None], tuple[str, ...]] = {
     Commands.export: ("target",),
     Commands.comment: ("target",),
     Commands.refresh: ("source", "target", "run_id"),
+    Commands.merge: ("data_dir", "target"),
+    Commands.archive: ("data_dir", "target"),
     Commands.query: ("name", "data_dir"),
 }
 

@@ -84,26 +84,23 @@ def correction_impact(
     Each side is priced afresh, so even a state without corrections can move.
     """
     table = uncorrected(clean).select(*KEY, "state", RATIO, "correction_id", "issued_at")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return (
-            with_penalty(rows, policy)
-            .groupBy("state")
-            .agg(
-                F.count("*").alias(f"rows_{name}"),
-                F.count_if(F.col(RATIO) > policy.high_ratio).alias(f"high_{name}"),
-                F.sum(exact.cents(PENALTY)).alias(f"cents_{name}"),
-            )
-        )
-
-    after = side(scored_rows(merge(table, corrections)), "after")
-    both = side(table, "before").unionByName(after, allowMissingColumns=True).fillna(0)
-    counts = ("rows_before", "rows_after", "high_before", "high_after")
-    return both.groupBy("state").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        (F.sum("cents_before") / 100).alias("penalty_before"),
-        (F.sum("cents_after") / 100).alias("penalty_after"),
-        ((F.sum("cents_after") - F.sum("cents_before")) / 100).alias("penalty_change"),
+    after = scored_rows(merge(table, corrections)).select("state", RATIO, F.lit("after"))
+    sides = table.select("state", RATIO, F.lit("before").alias("side")).union(after)
+    census = measure(sides.groupBy(*sides.columns).count())
+
+    def total(side: str, per_row: Column | int) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.col("count") * per_row).otherwise(0))
+
+    is_high, cents = (F.col(RATIO) > policy.high_ratio).cast("int"), exact.cents(PENALTY)
+    priced = with_penalty(census.frame, policy, per=["side"], census=census)
+    return priced.groupBy("state").agg(
+        total("before", 1).alias("rows_before"),
+        total("after", 1).alias("rows_after"),
+        total("before", is_high).alias("high_before"),
+        total("after", is_high).alias("high_after"),
+        (total("before", cents) / 100).alias("penalty_before"),
+        (total("after", cents) / 100).alias("penalty_after"),
+        ((total("after", cents) - total("before", cents)) / 100).alias("penalty_change"),
     )
 
 

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 
 from careratio.operators import cleaning, features
 from careratio.operators.kpis import with_actions, with_kpis
-from careratio.operators.sizing import Measured
-from careratio.schemas import FACT, KPIS, RECOMMENDATIONS
+from careratio.operators.sizing import Measured, measure
+from careratio.schemas import FACT, KPIS, RATIO, RECOMMENDATIONS
 from careratio.sources.folder import DataFolder, spread
 
 
 class Release(DataFolder):
     """A data folder, with the steps from its raw release that the named queries start from.
 
-    Each query takes the cheapest stage that has its columns. Only the census runs a job when it
-    is built; every other step is lazy, and Spark drops the columns that go unused.
+    Each query takes the cheapest stage that has its columns. Stages from `rated` on count the
+    release's ratios when they are built; all else is lazy, and Spark drops unused columns.
     """
 
     @cached_property
@@ -43,6 +43,18 @@ class Release(DataFolder):
         """`clean` with tiers and penalties."""
         return features.with_penalty(features.with_risk(self.clean))
 
+    @cached_property
+    def rated(self) -> DataFrame:
+        """`priced` with the four indicators. One scan counts the ratios that both steps need."""
+        census = measure(self.clean.groupBy("condition_name", RATIO).count())
+        priced = features.with_penalty(features.with_risk(self.clean), census=census)
+        return with_kpis(priced, census=census)
+
+    @cached_property
+    def advised(self) -> DataFrame:
+        """`rated` with actions and priorities."""
+        return with_actions(self.rated, self.rules)
+
     @cached_property
     def census(self) -> Measured:
         """The counted ratios behind `fact` and the stages after it."""
@@ -53,16 +65,6 @@ class Release(DataFolder):
         """The rows of the fact table: `priced` with peer standing."""
         return features.features(self.clean, census=self.census).select(*FACT)
 
-    @cached_property
-    def rated(self) -> DataFrame:
-        """`priced` with the four indicators."""
-        return with_kpis(self.priced)
-
-    @cached_property
-    def advised(self) -> DataFrame:
-        """`rated` with actions and priorities."""
-        return with_actions(self.rated, self.rules)
-
     @cached_property
     def kpis(self) -> DataFrame:
         """The rows of the KPI view."""

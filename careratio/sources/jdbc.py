@@ -26,6 +26,11 @@ class Database:
         reader = spark.read.format("jdbc").options(**{**self.options, **options})
         return reader.load(url=self.url, dbtable=table)
 
+    def publish(self, spark: SparkSession, *tables: str) -> None:
+        """Let the session's SQL, named parameters included, query tables or views by name."""
+        for table in tables:
+            self.read(spark, table).createOrReplaceTempView(table)
+
     def row_count(self, spark: SparkSession, table: str) -> int:
         """Have the database count a table, without fetching its rows."""
         return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])

@@ -13,6 +13,7 @@ from careratio.operators.cleaning import clean
 from careratio.operators.features import features
 from careratio.plans import insights
 from careratio.queries.commentary import live_model_insights
+from careratio.sources.jdbc import Database
 from tests.clients import LoggingClient, logged_calls
 from tests.support import configured, input_frame, raw_row, write_folder
 
@@ -74,6 +75,14 @@ def test_parameters_are_values_and_never_sql(spark, recommendations):
     assert prompts.query_candidates(spark, "x' OR '1' = '1", 4, "advice").count() == 0
 
 
+def test_candidates_can_come_from_an_outside_database(spark, recommendations):
+    database = Database("jdbc:derby:memory:advice_test;create=true", {"pushDownPredicate": "false"})
+    database.replace("outside_advice", recommendations)
+    database.publish(spark, "outside_advice")
+    candidates = prompts.query_candidates(spark, limit=2, view="outside_advice")
+    assert [row.facility_id for row in candidates.collect()] == [11, 10]
+
+
 def test_lanes_share_one_call_rate(recommendations, log, tmp_path):
     model = models.ChatModel(partial(LoggingClient, str(log)), calls_per_minute=200, lanes=3)
     insights.save_responses(prompts.high_risk_prompts(recommendations), model, str(tmp_path))

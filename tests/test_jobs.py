@@ -189,6 +189,7 @@ def test_a_refresh_resumes_and_redoes_a_half_written_stage(spark, tmp_path, monk
         (["inspect", "{loaded}/release.csv"], "Facility Name|Facility Id"),
         (["check", "{loaded}/release.csv", "{scratch}"], "NEEDS CLEANING"),
         (["sql", "{loaded}", "SELECT min(state_rank) AS best FROM v_state_scorecard"], "|1   |"),
+        (["merge", "{data}", "{scratch}"], "correction_id"),
         (["query", "check_state_codes", "{data}"], "is_valid"),
     ],
 )
