@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ MODEL_CALLS_PER_MINUTE = "spark.careratio.model.callsPerMinute"
 
 CALLS_PER_MINUTE = 30
 
+_SLOW_CALL_SECONDS = 8
+
 
 class Model(Protocol):
     """Anything that can answer a table of prompts."""
@@ -42,8 +45,10 @@ class ChatModel:
 
     def answer(self, prompts: DataFrame) -> DataFrame:
         """A failed call costs only its own row's response."""
-        lanes = self.lanes or prompts.sparkSession.sparkContext.defaultParallelism
         spacing = 0.0 if self.calls_per_minute is None else 60 / self.calls_per_minute
+        cores = prompts.sparkSession.sparkContext.defaultParallelism
+        # More lanes than it takes to use up the rate would only lengthen each one's wait.
+        lanes = self.lanes or (min(cores, ceil(_SLOW_CALL_SECONDS / spacing)) if spacing else cores)
         schema = StructType(list(prompts.schema))
         schema.add("response", StringType()).add("error_message", StringType())
         return prompts.repartition(lanes).mapInArrow(Lane(self.make_client, lanes, spacing), schema)

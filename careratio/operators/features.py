@@ -24,7 +24,7 @@ def ratio_census(clean: DataFrame, per: Sequence[str] = ()) -> Measured:
     several scans the release for them only once.
     """
     peers = [*per, "state", "measure_name"]
-    return measure(clean.groupBy(*peers, "condition_name", RATIO).count(), peers)
+    return measure(clean.groupBy(*peers, RATIO).count(), peers)
 
 
 def counted(rows: DataFrame, census: Measured | None) -> DataFrame:

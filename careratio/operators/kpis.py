@@ -19,6 +19,7 @@ def with_kpis(
 
     `readmission_rate` is the ratio as a percentage of its condition's unrounded national mean, and
     is null without a condition. The others are `penalty_cost`, `risk_score` and `improvement_rate`.
+    A `census` with the rows' `count` by condition and ratio saves a scan for the means.
     """
     # One row per condition name, and those come from the size-checked settings.
     national = F.broadcast(

@@ -3,7 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from careratio.functions.risk import translate
 from careratio.operators import cleaning, features
 from careratio.operators.kpis import with_actions, with_kpis
 from careratio.operators.sizing import Measured, measure
@@ -68,7 +70,9 @@ class Release(DataFolder):
     @cached_property
     def kpis(self) -> DataFrame:
         """The rows of the KPI view."""
-        return with_kpis(self.fact, census=self.census).select(*KPIS)
+        condition = translate(F.col("measure_name"), self.conditions)
+        census = self.census.bounding(self.census.frame.withColumn("condition_name", condition))
+        return with_kpis(self.fact, census=census).select(*KPIS)
 
     @cached_property
     def advised_kpis(self) -> DataFrame:

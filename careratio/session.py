@@ -10,6 +10,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint on every pass; let Spark drop the passes nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state grows with the feed, so it is kept off the heap and saved incrementally.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let modest inputs and shuffles use every core. Large ones are sized by other settings.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 No row is ever too late for these jobs, so they set no watermark. Their state is one narrow row per
-id or key; keep it in RocksDB on a cluster. Each micro-batch is written under its own number, which
-makes a batch that is repeated after a stop harmless.
+id or key, which `build_session` keeps in RocksDB. Each micro-batch is written under its own number,
+so a batch that is repeated after a stop is harmless.
 """

@@ -9,8 +9,10 @@ from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.functions import cells
 from careratio.operators import quality
 from careratio.operators.corrections import UPSERT
-from careratio.schemas import RATIO
-from careratio.streaming.job import StreamJob, upsert_job
+from careratio.schemas import RATIO, ddl
+from careratio.sources.batches import UpsertTable
+from careratio.sources.scratch import checkpoint
+from careratio.streaming.job import StreamJob, batch_writer
 
 _MINUTE_MICROS = 60 * 10**6
 _DAY_MICROS = 24 * 60 * _MINUTE_MICROS
@@ -21,16 +23,38 @@ def _period_start(instant: Column, micros: int) -> Column:
     return F.unix_micros(instant) - F.pmod(F.unix_micros(instant), F.lit(micros))
 
 
-def _count_once(
-    events: DataFrame, event_id: str, period: Column, total: str, tests: dict[str, Column]
-) -> DataFrame:
-    """Count events, and those passing each test, by period. A repeated id counts once."""
-    flags = events.select(period, event_id, *(test.alias(name) for name, test in tests.items()))
-    return (
-        flags.dropDuplicates([event_id])
-        .groupBy(flags.columns[0])
-        .agg(F.count("*").alias(total), *(F.count_if(name).alias(name) for name in tests))
-    )
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """Each different row once, in the micro-batch that first holds it.
+
+    `dropDuplicates` would send every copy of a row to one task, whereas an aggregate merges them
+    first. In a stream the current time is the batch's own, so a row is new if it has only one.
+    """
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy(*events.columns).agg(is_new.alias("new")).where("new").drop("new")
+
+
+def _counting_job(
+    events: DataFrame,
+    event_id: str,
+    period: Column,
+    tests: dict[str, Column],
+    target: str,
+    **flags: Column,
+) -> StreamJob:
+    """Keep per period how many different events pass each test, and `flags` on those counts."""
+    tested = events.select(period, event_id, *(test.alias(name) for name, test in tests.items()))
+    key, key_type = tested.dtypes[0]
+    schema = {key: key_type, **dict.fromkeys(tests, "bigint"), **dict.fromkeys(flags, "boolean")}
+    table = UpsertTable(events.sparkSession, f"{target}/table", ddl(schema), [key])
+
+    def save(new: DataFrame, batch: int) -> None:
+        added = checkpoint(new.groupBy(key).agg(*(F.count_if(name).alias(name) for name in tests)))
+        stored = table.read(before=batch).drop(*flags).join(added, key, "left_semi")
+        totals = stored.union(added).groupBy(key).agg(*(F.sum(name).alias(name) for name in tests))
+        table.write(totals.withColumns(flags), batch)
+
+    return StreamJob(batch_writer(_first_sightings(tested), target, save), table.read)
 
 
 def feed_quality(feed: DataFrame, target: str, settings: Settings = DEFAULT_SETTINGS) -> StreamJob:
@@ -42,6 +66,7 @@ def feed_quality(feed: DataFrame, target: str, settings: Settings = DEFAULT_SETT
     day = F.date_from_unix_date((issued / _DAY_MICROS).cast("int")).alias("issue_day")
     upsert = F.col("change_type") == UPSERT
     tests = {
+        "corrections": F.lit(True),
         "late_rows": F.unix_micros("received_at") - F.unix_micros("issued_at") > _DAY_MICROS,
         "bad_id_rows": quality.bad_facility_id(),
         "unexpected_measure_rows": quality.unexpected_measure(settings),
@@ -50,8 +75,7 @@ def feed_quality(feed: DataFrame, target: str, settings: Settings = DEFAULT_SETT
         "negative_discharge_rows": upsert & quality.negative_discharges(),
         "unscored_rows": upsert & ~cells.is_number(RATIO),
     }
-    counts = _count_once(feed, "correction_id", day, "corrections", tests)
-    return upsert_job(counts, ["issue_day"], target)
+    return _counting_job(feed, "correction_id", day, tests, target)
 
 
 def model_usage(log: DataFrame, target: str, call_limit: int = CALLS_PER_MINUTE) -> StreamJob:
@@ -59,9 +83,11 @@ def model_usage(log: DataFrame, target: str, call_limit: int = CALLS_PER_MINUTE)
     minute = F.timestamp_micros(_period_start(F.col("replied_at"), _MINUTE_MICROS))
     status = replies.reply_status("reply_text")
     tests = {
+        "calls": F.lit(True),
         "failed_calls": status == replies.FAILED,
         "unlabelled_calls": status == replies.UNLABELLED,
     }
-    counts = _count_once(log, "reply_id", minute.alias("minute_start"), "calls", tests)
-    flagged = counts.withColumn("over_limit", F.col("calls") > call_limit)
-    return upsert_job(flagged, ["minute_start"], target)
+    over_limit = F.col("calls") > call_limit
+    return _counting_job(
+        log, "reply_id", minute.alias("minute_start"), tests, target, over_limit=over_limit
+    )

@@ -93,6 +93,11 @@ def test_lanes_share_one_call_rate(recommendations, log, tmp_path):
     assert len({(time + 0.01) // 0.3 for time in times}) == 12
 
 
+def test_a_low_call_rate_uses_few_lanes(recommendations):
+    model = models.ChatModel(LoggingClient, calls_per_minute=6)
+    assert model.answer(prompts.high_risk_prompts(recommendations)).rdd.getNumPartitions() == 1
+
+
 def test_a_resumed_backfill_repeats_no_call(spark, recommendations, model, log, tmp_path):
     def started():
         backfill = insights.InsightBackfill(spark, str(tmp_path))

@@ -52,6 +52,7 @@ def crashes(monkeypatch):
 @pytest.mark.parametrize(
     "query",
     [
+        streams.stream_apply_corrections,
         streams.stream_quality_monitor,
         streams.stream_high_risk_alerts,
         streams.stream_state_scorecard,
