@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.operators import profiling, quality
+from careratio.plans.together import run_together
 from careratio.sources.csv_files import store_csv, write_csv
 from careratio.sources.scratch import checkpoint, store
 
@@ -56,5 +57,9 @@ def quarantine(raw: DataFrame, target: str, settings: Settings = DEFAULT_SETTING
     """
     judged = quality.with_reasons(raw, settings)
     passes = F.col("reasons") == ""
-    store(judged.where(passes).drop("reasons"), f"{target}/accepted")
-    return store(judged.where(~passes), f"{target}/quarantined")
+    _, quarantined = run_together(
+        raw.sparkSession,
+        lambda: store(judged.where(passes).drop("reasons"), f"{target}/accepted"),
+        lambda: store(judged.where(~passes), f"{target}/quarantined"),
+    )
+    return quarantined

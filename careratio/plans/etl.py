@@ -8,6 +8,7 @@ from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.operators import dimensions
 from careratio.operators.cleaning import clean
 from careratio.operators.features import features
+from careratio.plans.together import run_together
 from careratio.sources.csv_files import read_release, write_csv
 from careratio.sources.folder import spread
 from careratio.sources.scratch import staging_area, store
@@ -41,19 +42,33 @@ def load_rows(
     Both stages are kept as Parquet in between, so text is parsed once however many outputs there
     are. If the warehouse cannot be loaded, the CSV files stay and a `LoadError` is raised.
     """
-    with staging_area(raw.sparkSession) as staging:
+    spark = raw.sparkSession
+    with staging_area(spark) as staging:
         cleaned = store(clean(spread(raw), settings.conditions), f"{staging}/clean")
-        write_csv(cleaned, f"{target}/{CLEAN_CSV}")
-        featured = store(features(cleaned, settings.policy), f"{staging}/features")
-        write_csv(featured, f"{target}/{FEATURES_CSV}")
-        try:
-            warehouse = open_warehouse(raw.sparkSession, target, database)
-            load_dimensions(cleaned, warehouse)
-            warehouse.replace(FACT_TABLE, featured)
-            stored = warehouse.read(FACT_TABLE).count()
-            verify_row_count(FACT_TABLE, cleaned.count(), stored)
-        except Exception as error:
-            raise LoadError(f"The load failed; the CSV files in {target} are complete") from error
+        _, featured = run_together(
+            spark,
+            lambda: write_csv(cleaned, f"{target}/{CLEAN_CSV}"),
+            lambda: store(features(cleaned, settings.policy), f"{staging}/features"),
+        )
+        _, warehouse = run_together(
+            spark,
+            lambda: write_csv(featured, f"{target}/{FEATURES_CSV}"),
+            lambda: _load_warehouse(cleaned, featured, target, database),
+        )
+    return warehouse
+
+
+def _load_warehouse(
+    cleaned: DataFrame, featured: DataFrame, target: str, database: str | None
+) -> Warehouse:
+    try:
+        warehouse = open_warehouse(cleaned.sparkSession, target, database)
+        load_dimensions(cleaned, warehouse)
+        warehouse.replace(FACT_TABLE, featured)
+        stored = warehouse.read(FACT_TABLE).count()
+        verify_row_count(FACT_TABLE, cleaned.count(), stored)
+    except Exception as error:
+        raise LoadError(f"The load failed; the CSV files in {target} are complete") from error
     _log.info("Loaded %d rows into %s", stored, FACT_TABLE)
     return warehouse
 

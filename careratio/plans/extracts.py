@@ -1,6 +1,6 @@
 """CSV extracts of four views, for BI tools and as the dashboard's fallback."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from careratio import schemas
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.functions import exact
 from careratio.operators import views
+from careratio.plans.together import run_together
 from careratio.sources import warehouse
 from careratio.sources.csv_files import read_csv, read_text_csv, write_csv
 
@@ -46,8 +47,8 @@ def export_extracts(fact: DataFrame, folder: str, settings: Settings = DEFAULT_S
         "national_summary": views.national_summary(fact),
         "state_scorecard": views.state_scorecard(fact),
     }
-    for name, rows in contents.items():
-        write_csv(rows, f"{folder}/{name}")
+    writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in contents.items())
+    run_together(fact.sparkSession, *writes)
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from careratio.operators.cleaning import clean
 from careratio.plans import backfill, etl, extracts, publish, serving
 from careratio.plans.merge import CorrectedRelease
 from careratio.plans.refresh import Refresh
+from careratio.plans.together import run_together
 from careratio.queries import sql
 from careratio.queries.release import Release
 from careratio.schemas import CLEAN, FEATURES, RATIO, RAW, ddl
@@ -64,6 +65,16 @@ def test_a_load_that_loses_rows_fails_and_keeps_its_csv_files(spark, tmp_path, m
     assert read_csv(spark, f"{tmp_path}/{etl.FEATURES_CSV}", ddl(FEATURES)).count() == 2
 
 
+def test_overlapped_steps_inherit_the_job_group(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        groups = run_together(spark, *[lambda: context.getLocalProperty("spark.jobGroup.id")] * 2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["nightly", "nightly"]
+
+
 def test_views_answer_sql(spark, awkward_dir, loaded):
     publish.publish_views(etl.open_warehouse(spark, loaded))
     for view in PUBLISHED[1:]:
