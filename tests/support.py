@@ -125,7 +125,7 @@ def tuples(table):
 
 
 def _order(row):
-    exact = [(cell is None, str(cell)) for cell in row if not isinstance(cell, float)]
+    exact = [(cell is None, "" if isinstance(cell, float) else str(cell)) for cell in row]
     return exact, [float(f"{cell:.9e}") for cell in row if isinstance(cell, float)]
 
 
