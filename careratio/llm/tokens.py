@@ -5,7 +5,6 @@ Ids are held as binary values of little-endian unsigned 32-bit numbers.
 
 import string
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -40,27 +39,26 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end = packed_ids([end_id])
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
         probe = " Word's 1. ".join(string.whitespace).encode()
-        if by_word and self.encode(probe) != self._ids(probe) + self._end:
+        if by_word and self.encode(probe, {}) != self._ids(probe) + self._end:
             raise ValueError(f"The tokenizer {path} does not treat words independently")
 
-    def encode(self, data: bytes) -> bytes:
-        """The ids of a UTF-8 text, followed by the end id."""
+    def encode(self, data: bytes, known: dict[bytes, bytes]) -> bytes:
+        """The ids of a UTF-8 text and the end id. `known` remembers words from call to call."""
         if not self._by_word:
             return self._ids(data) + self._end
-        known = self._known.get
-        return b"".join([known(word) or self._learn(word) for word in data.split()]) + self._end
+        words = [known.get(word) or self._learn(word, known) for word in data.split()]
+        return b"".join(words) + self._end
 
     def _ids(self, data: bytes) -> bytes:
         return packed_ids(self._tokenizer.encode(decoded(data), add_special_tokens=False).ids)
 
-    def _learn(self, word: bytes) -> bytes:
+    def _learn(self, word: bytes, known: dict[bytes, bytes]) -> bytes:
         ids = self._ids(word)
-        if len(self._known) >= _REMEMBERED_WORDS:
-            self._known.clear()
+        if len(known) >= _REMEMBERED_WORDS:
+            known.clear()
         if len(word) <= _REMEMBERED_WORD_BYTES:
-            self._known[word] = ids
+            known[word] = ids
         return ids
 
 
@@ -71,17 +69,19 @@ def cut_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame
     A null or empty text is one piece that holds the end id. Repeated rows give repeated pieces.
     """
     # A broadcast value outlives the task, and with it the words that the worker has learnt.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    known = docs.sparkSession.sparkContext.broadcast({})
     step = capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for portion in portions(batch["text"]):
-                pieces = chain.from_iterable(
-                    [(row, at, len(ids), ids[at : at + step]) for at in range(0, len(ids), step)]
-                    for row, ids in enumerate(map(shared.value.encode, portion), done)
-                )
+                encoded = (encoder.encode(data, known.value) for data in portion)
+                pieces = [
+                    (row, start, len(ids), ids[start : start + step])
+                    for row, ids in enumerate(encoded, done)
+                    for start in range(0, len(ids), step)
+                ]
                 rows, *columns = map(pa.array, zip(*pieces))
                 names = ["doc_id", "start_byte", "doc_bytes", "ids"]
                 yield pa.record_batch([batch["doc_id"].take(rows), *columns], names)
