@@ -3,10 +3,24 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careratio.llm import packing, quality_rules, sharding, simhash, tokens, vector_search
+from careratio.llm import (
+    classifier,
+    licenses,
+    main_text,
+    mixing,
+    packing,
+    pii,
+    quality_rules,
+    sharding,
+    simhash,
+    tokens,
+    vector_search,
+)
+from careratio.llm.frames import stage
+from careratio.llm.pii_patterns import PATTERN_KINDS
 from careratio.llm.texts import utf8
 
 NEIGHBOURS = 5
@@ -15,6 +29,36 @@ SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SHARDS = 40
+FOLDS = 5
+MIN_GOOD_SCORE = 0.3
+
+# The production mixture: three fifths of the tokens, with the larger topics, languages and sources
+# giving way to the smaller ones.
+TOPICS = 8
+TOKEN_SHARE = 0.6
+MIXTURE = {
+    "topic": mixing.Target(exponent=0.8),
+    "lang": mixing.Target(exponent=0.7),
+    "source": mixing.Target(exponent=0.5),
+}
+
+# The result of `nearest_vectors` in DuckDB SQL, for vectors of one length.
+NEAREST_VECTORS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor({vector_search.SCALE} * x::DOUBLE) FOR x IN embedding] AS components
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT asking.vec_id AS query_id, other.vec_id,
+        list_inner_product(asking.components, other.components)::BIGINT AS score
+    FROM vectors asking JOIN vectors other ON asking.vec_id <> other.vec_id
+    WHERE asking.vec_id % {QUERY_STRIDE} = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= {NEIGHBOURS}
+"""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +72,36 @@ def word_encoder(tokenizer_dir: str | None = None) -> tokens.Encoder:
     return tokens.Encoder(folder / TOKENIZER_FILE, END_ID, by_word=True)
 
 
+def with_mixture_columns(docs: DataFrame) -> DataFrame:
+    """Set the `topic` and `n_tokens` that the production mixture needs, both from the text."""
+    return docs.withColumns(
+        {"topic": mixing.vocabulary_topic("text", TOPICS), "n_tokens": mixing.word_count("text")}
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that patterns find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return pii.find_personal_data(table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without the menus, adverts and markup around it."""
+    return main_text.extract_main_text(table(spark, folder, "pages"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word, symbol and repetition counts, and whether the rules keep it."""
     return quality_rules.judge(table(spark, folder, "documents")).drop("rejected_by")
@@ -55,6 +129,46 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being in the production mixture, and whether it was drawn."""
+    docs = with_mixture_columns(table(spark, folder, "documents"))
+    profile = stage(docs.select("doc_id", "source", "lang", "topic", "n_tokens"), "profile")
+    return mixing.mix(profile, MIXTURE, TOKEN_SHARE)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's learnt quality. The labels of one fold are held out to test the scores."""
+    docs = table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    labels = table(spark, folder, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    return classifier.score(docs, classifier.fit(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences and best match, and where the exact phrases among them stand."""
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(spans.label)), ",")
+
+    spans = F.col("spans")
+    exact = F.filter(spans, lambda span: span.exact)
+    return licenses.scan_licenses(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(exact.first_word).alias("first_word"),
+        F.array_max(exact.first_word).alias("last_word"),
+        labels(exact).alias("base_labels"),
+        labels(spans).alias("labels"),
+        F.zeroifnull(F.array_max(spans.score)).alias("score"),
+    )
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place among forty shards of nearly equal bytes, with its text's checksum."""
     rows = sharding.sized_documents(table(spark, folder, "documents"))
