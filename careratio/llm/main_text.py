@@ -19,8 +19,9 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # The factor for an element whose tag or name promises content.
 CONTENT_BONUS = 2.0
 
-# A sibling is kept with this share of the best score.
+# A sibling is kept with this share of the best score, if that is more than one plain paragraph earns.
 SIBLING_SHARE = 0.2
+MIN_SIBLING_SCORE = 5
 
 _PROSE = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "section", "table", "ul"}
 _LISTS = frozenset({"div", "dl", "ol", "section", "table", "ul"})
@@ -122,7 +123,7 @@ def _widened(best: Element) -> Element:
 
 
 def _belongs(sibling: Element, container: Element, best: Element) -> bool:
-    if _score(sibling) >= max(SIBLING_SHARE * _score(best), 10):
+    if _score(sibling) >= max(SIBLING_SHARE * _score(best), MIN_SIBLING_SCORE):
         return True
     alike = sibling.classes and (sibling.tag, sibling.classes) == (container.tag, container.classes)
     continues = sibling.tag in _PROSE and container.tag != "article" or sibling.tag == "h1"

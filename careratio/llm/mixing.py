@@ -22,7 +22,8 @@ from careratio.operators.joins import join_lookup
 from careratio.operators.sizing import TASK_BYTES, budget, measure
 from careratio.sources.scratch import checkpoint
 
-TOLERANCE = 1e-4
+# Fitting ends once a sweep moves less than this share of the sample's tokens.
+TOLERANCE = 5e-4
 MAX_SWEEPS = 200
 
 _SWEEPS_PER_CHECK = 4
@@ -80,8 +81,8 @@ def calibrate(
     """Each `cell` with its `count` of rows, its `tokens` and its sampling `probability`.
 
     `docs` has `n_tokens` and a column for each target. The sample is to hold `token_share` of all
-    tokens. Where targets contradict each other the last one prevails. If probabilities still move by
-    more than `tolerance` after `max_sweeps`, they are returned with a warning.
+    tokens. Where targets contradict each other the last one prevails. If the fit has not settled
+    after `max_sweeps`, it is returned with a warning.
     """
     if not 0 < token_share <= 1:
         raise ValueError("The share of tokens to sample must be above 0 and at most 1")
@@ -118,7 +119,8 @@ def calibrate(
                 cells = with_total(cells, value, "probability * tokens")
                 cells = cells.withColumn("probability", F.expr(raked))
         cells = restarted(checkpoint(cells))
-        if cells.where(F.expr("abs(probability - earlier)") > tolerance).isEmpty():
+        (moved,) = cells.selectExpr("sum(abs(probability - earlier) * try_divide(tokens, budget))").first()
+        if (moved or 0) <= tolerance:
             break
     else:
         warnings.warn(f"The mixture has not settled after {max_sweeps} sweeps", stacklevel=2)
