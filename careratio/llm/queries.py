@@ -69,7 +69,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def word_encoder(tokenizer_dir: str | None = None) -> tokens.Encoder:
     """The production tokenizer, from the given folder or else the one that TOKENIZER_DIR names."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return tokens.Encoder(folder / TOKENIZER_FILE, END_ID, by_word=True)
+    return tokens.WordEncoder(folder / TOKENIZER_FILE, END_ID)
 
 
 def with_mixture_columns(docs: DataFrame) -> DataFrame:

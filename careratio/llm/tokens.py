@@ -3,11 +3,12 @@
 Ids are held as binary values of little-endian unsigned 32-bit numbers.
 """
 
+import re
 import string
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -20,41 +21,70 @@ ID_BYTES = 4
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 48
 
+# Most words are Latin-1 letters, perhaps with punctuation after them.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ",.;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{_MARKS}]*+)")
+
 
 def packed_ids(ids: list[int]) -> bytes:
     """Token ids in their binary form."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
-    """A tokenizer from a `tokenizers` file, and the id that ends every document.
-
-    `by_word` is for tokenizers that drop white space and make no token across it. A text's ids are
-    then those of its words, and a frequent word is tokenized only once.
-    """
+    """A tokenizer from a `tokenizers` file, and the id that ends every document."""
 
-    def __init__(self, path: str | Path, end_id: int, by_word: bool = False):
+    def __init__(self, path: str | Path, end_id: int):
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = packed_ids([end_id])
-        self._by_word = by_word
-        probe = " Word's 1. ".join(string.whitespace).encode()
-        if by_word and self.encode(probe, {}) != self._ids(probe) + self._end:
-            raise ValueError(f"The tokenizer {path} does not treat words independently")
 
     def encode(self, data: bytes, known: dict[bytes, bytes]) -> bytes:
-        """The ids of a UTF-8 text and the end id. `known` remembers words from call to call."""
-        if not self._by_word:
-            return self._ids(data) + self._end
-        words = [known.get(word) or self._learn(word, known) for word in data.split()]
-        return b"".join(words) + self._end
+        """The ids of a UTF-8 text and the end id. `known` may remember words from call to call."""
+        return self._ids(data) + self._end
 
     def _ids(self, data: bytes) -> bytes:
         return packed_ids(self._tokenizer.encode(decoded(data), add_special_tokens=False).ids)
 
+
+class WordEncoder(Encoder):
+    """A faster encoder for tokenizers that drop white space and part letters from punctuation.
+
+    A text's ids are then those of its words, so a frequent word is tokenized only once. A plain word
+    goes straight to the tokenizer's model, past the steps that track offsets and take most of the
+    time. A tokenizer on which that changes the ids of a probe is refused.
+    """
+
+    def __init__(self, path: str | Path, end_id: int):
+        super().__init__(path, end_id)
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        probe = f"{_LETTERS}{_MARKS} Word's 1. End,".join(string.whitespace).encode()
+        if self._words(probe.split(), {}) != self._ids(probe):
+            raise ValueError(f"The tokenizer {path} does not treat words independently")
+
+    def encode(self, data: bytes, known: dict[bytes, bytes]) -> bytes:
+        """The same ids as `Encoder` gives."""
+        return self._words(data.split(), known) + self._end
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return splitter.pre_tokenize_str(text)[0][0] if splitter else text
+
+    def _words(self, words: Iterable[bytes], known: dict[bytes, bytes]) -> bytes:
+        return b"".join([known.get(word) or self._learn(word, known) for word in words])
+
     def _learn(self, word: bytes, known: dict[bytes, bytes]) -> bytes:
-        ids = self._ids(word)
+        plain = _PLAIN_WORD.fullmatch(decoded(word))
+        if not plain:
+            ids = self._ids(word)
+        elif plain[2]:
+            ids = self._words(map(str.encode, plain.groups()), known)
+        else:
+            found = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
+            ids = packed_ids([token.id for token in found])
         if len(known) >= _REMEMBERED_WORDS:
             known.clear()
         if len(word) <= _REMEMBERED_WORD_BYTES:
