@@ -50,7 +50,9 @@ def features(data: bytes, hash_bits: int) -> Iterator[np.ndarray]:
 
     words = data.split()
     hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
-    pairs = np.where(hashes[:-1] == hashes[1:], _DOUBLED_WORD, rows(hashes[:-1] * _MIXER + hashes[1:]))
+    pairs = np.where(
+        hashes[:-1] == hashes[1:], _DOUBLED_WORD, rows(hashes[:-1] * _MIXER + hashes[1:])
+    )
     yield np.concatenate([[_END], rows(hashes), pairs])
     for start in range(0, len(words), _WORDS_AT_ONCE):
         # A space marks the edge of a word. An n-gram may begin or end with one, but not span it.
@@ -103,7 +105,7 @@ def descend(texts: list[bytes], labels: list[int], training: Training) -> Model:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """(`draw`, `text`, `label`) of the labelled texts that come first by a hash, within both bounds.
+    """(`draw`, `text`, `label`) of the labelled texts that hash lowest, within both bounds.
 
     `labels` has `doc_id` and `label`. Labels other than 0 and 1, and null ids, are ignored. A text
     that exceeds `max_bytes` by itself is passed over, and repeated rows count once.
@@ -131,7 +133,9 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 
     sample = training_sample(docs, labels, training).coalesce(1)
     fitted = sample.mapInArrow(fit_in_task, "weights binary").collect()
-    arrays = [np.frombuffer(row.weights, np.float32).reshape(-1, training.dimensions) for row in fitted]
+    arrays = [
+        np.frombuffer(row.weights, np.float32).reshape(-1, training.dimensions) for row in fitted
+    ]
     return Model(*arrays) if arrays else descend([], [], training)
 
 

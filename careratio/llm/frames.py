@@ -33,8 +33,8 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def look_up(rows: DataFrame, table: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Left-join stored rows to a stored table of narrow rows, one for each non-null key at most.
 
-    The table's rows for the `hot_keys` most frequent keys are broadcast, so the rows that have those
-    keys stay where they are. Only the others are shuffled.
+    The table's rows for the `hot_keys` most frequent keys are broadcast, so the rows that have
+    those keys stay where they are. Only the others are shuffled.
     """
     counts = rows.groupBy(F.col(key).alias("key")).count().where(F.col("count") > 1)
     hot = counts.orderBy(F.desc("count"), "key").limit(hot_keys)

@@ -1,13 +1,14 @@
 """Linking 64-bit codes that differ in few bits, by the generalised pigeonhole principle.
 
 See Qin, Wang, Xiao, Wang, Lin and Ishikawa, "GPH: Similarity Search in Hamming Space" (2018). Cut
-the bits into m partitions, and give them thresholds of -1 or more that add up to `distance - m + 1`.
-Two codes within `distance` are then within the threshold of at least one partition. That holds for
-any such plan, so the sample that a plan is fitted on bears on its cost but not on the result.
-
-A partition's first few bits name a *cell*. Each code is indexed in its own cell and visits the lower
-cells within the threshold. The partition's other bits are probed inside the task, which keeps most
-probes out of the shuffle. A task returns a spanning forest of its links, never the pairs.
+the bits into m partitions, and give them thresholds of -1 or more that add up to
+`distance - m + 1`. Two codes within `distance` are then within the threshold of at least one
+partition. That holds for any such plan, so the sample that a plan is fitted on bears on its cost
+but not on the result.
+
+A partition's first few bits name a *cell*. Each code is indexed in its own cell and visits the
+lower cells within the threshold. The partition's other bits are probed inside the task, which keeps
+most probes out of the shuffle. A task returns a spanning forest of its links, never the pairs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,7 +38,7 @@ _VISIT_COST, _PROBE_COST = 100, 4
 
 @dataclass(frozen=True)
 class Partition:
-    """Bit positions, of which the first `cell_bits` name a cell, and how many of them may differ."""
+    """Bit positions, of which the first `cell_bits` name a cell, and how many may differ."""
 
     bits: tuple[int, ...]
     cell_bits: int
@@ -96,7 +97,7 @@ def allocate(costs: Sequence[Sequence[float]], distance: int) -> tuple[float, tu
 
 
 def plan_search(sample: np.ndarray, count: int, distance: int, tile_rows: int) -> list[Partition]:
-    """The cheapest partitions and thresholds for `count` codes like the two or more sampled ones."""
+    """The cheapest partitions and thresholds for `count` codes like the sampled ones."""
     first, second = np.triu_indices(len(sample), 1)
     differences = sample[first] ^ sample[second]
     # An average cell, visitors included, should fill only a part of a tile.

@@ -51,12 +51,12 @@ _SPDX = {
     "agpl-3": "AGPL-3.0",
 }
 
-_BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are
-    permitted provided that the following conditions are met: Redistributions of source code must
-    retain the above copyright notice, this list of conditions and the following disclaimer.
-    Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-    and the following disclaimer in the documentation and/or other materials provided with the
-    distribution."""
+_BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification,
+    are permitted provided that the following conditions are met: Redistributions of source code
+    must retain the above copyright notice, this list of conditions and the following disclaimer.
+    Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
 
 # The standard wording by which each public licence is granted or named.
 NOTICES = (
@@ -64,20 +64,20 @@ NOTICES = (
     Template(
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction""",
     ),
     Template(
         "apache-2",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-        except in compliance with the License.""",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+        file except in compliance with the License.""",
     ),
     Template("bsd-2", _BSD_CLAUSES),
     Template(
         "bsd-3",
-        f"""{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors
-        may be used to endorse or promote products derived from this software without specific prior
-        written permission.""",
+        f"""{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its
+        contributors may be used to endorse or promote products derived from this software without
+        specific prior written permission.""",
     ),
     Template(
         "isc",
@@ -86,7 +86,8 @@ NOTICES = (
         notice appear in all copies.""",
     ),
     Template(
-        "mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
     Template("cc0", "CC0 1.0 Universal"),

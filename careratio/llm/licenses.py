@@ -52,10 +52,10 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row: `doc_id`, `n_words` and `spans`, in the order of the text.
 
-    A span has its `first_word` and `last_word`, its template's `label` and `exact`, and as `score` the
-    share of the template that it covers. Every place of an exact template is a span. Of the others,
-    one that lies within another is left out, and with equal extents the higher score stays. A null
-    text is empty. Repeated rows and rows without an id are scanned one by one.
+    A span has its `first_word` and `last_word`, its template's `label` and `exact`, and as `score`
+    the share of the template that it covers. Every place of an exact template is a span. Of the
+    others, one that lies within another is left out, and with equal extents the higher score stays.
+    A null text is empty. Repeated rows and rows without an id are scanned one by one.
     """
     hits = stage(_hits(docs, _template_places(docs.sparkSession, templates)), "license-hits")
     spans = _verified_spans(hits.where("template IS NOT NULL"), min_coverage, max_shift)
@@ -81,14 +81,17 @@ def _template_places(spark: SparkSession, templates: Sequence[Template]) -> Data
 
 def _hits(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The grams that share a hash with a template. Place 0 of every row is kept to stand for it."""
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(
+        F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
     # A row and its hits are stored by one task, so a number made there holds even if it is rerun.
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"),
     )
-    # Overlapping stretches keep a long text's words from being carried along with each of its grams.
+    # Overlapping stretches keep a long text's words from being carried along with each of its
+    # grams.
     stretches = rows.selectExpr(
         "row",
         "doc_id",
@@ -107,7 +110,9 @@ def _hits(docs: DataFrame, places: DataFrame) -> DataFrame:
         F.expr(f"stretch * {_STRETCH_WORDS}L + step AS place"),
         seen.alias("seen"),
     )
-    joined = join_lookup(grams.withColumn("hash", F.xxhash64("seen")), measure_stored(places), ["hash"])
+    joined = join_lookup(
+        grams.withColumn("hash", F.xxhash64("seen")), measure_stored(places), ["hash"]
+    )
     hits = joined.where("template IS NOT NULL OR place = 0")
     return hits.withColumn("confirmed", F.expr("seen = gram")).drop("hash", "seen", "gram")
 
@@ -144,7 +149,9 @@ def _verified_spans(hits: DataFrame, min_coverage: float, max_shift: int) -> Dat
 
 def _outermost(spans: DataFrame) -> DataFrame:
     """Tell apart licences that share wording, by dropping the spans that another one contains."""
-    order = ["first_word", F.desc("last_word"), F.desc("score"), F.desc("template_words"), "template"]
+    order = [
+        "first_word", F.desc("last_word"), F.desc("score"), F.desc("template_words"), "template"
+    ]
     earlier = Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     reached = spans.withColumn("reached", F.max("last_word").over(earlier))
     return reached.where("exact OR reached IS NULL OR reached < last_word")

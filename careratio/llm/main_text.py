@@ -19,7 +19,8 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # The factor for an element whose tag or name promises content.
 CONTENT_BONUS = 2.0
 
-# A sibling is kept with this share of the best score, if that is more than one plain paragraph earns.
+# A sibling is kept with this share of the best score, if that is more than one plain paragraph
+# earns.
 SIBLING_SHARE = 0.2
 MIN_SIBLING_SCORE = 5
 
@@ -39,18 +40,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, a blank line apart. Of equal containers the first wins."""
+    """The article's blocks in page order, a blank line apart. A tie goes to the earlier."""
     elements, blocks = parse(html)
     blocks = _without_furniture(elements, blocks)
     if not blocks:
         return ""
     _award_points(elements, blocks)
     best = max(elements, key=_score)
-    container = _widened(best)
+    article = _article_around(best)
+    container = article or best
+    while container.parent and container.parent.chars == container.chars:
+        container = container.parent
     kept = {container}
     for element in elements:
         if element.parent in kept:
             keep = element.tag not in _LISTS or element.link_density <= 0.5
+        elif article and element.tag not in ("article", "h1"):
+            # The page itself says where its article ends.
+            keep = False
         else:
             keep = element.parent is container.parent and _belongs(element, container, best)
         if keep:
@@ -108,23 +115,18 @@ def _award_points(elements: list[Element], blocks: list[Block]) -> None:
 
 
 def _score(element: Element) -> float:
-    return element.points * (1 - element.link_density) * (CONTENT_BONUS if element.is_content else 1)
+    bonus = CONTENT_BONUS if element.is_content else 1
+    return element.points * (1 - element.link_density) * bonus
 
 
-def _widened(best: Element) -> Element:
-    """The article element around the best one, if any, and then the wrappers that add nothing."""
-    article = best
-    while article and article.tag != "article":
-        article = article.parent
-    container = article or best
-    while container.parent and container.parent.chars == container.chars:
-        container = container.parent
-    return container
+def _article_around(element: Element | None) -> Element | None:
+    while element and element.tag != "article":
+        element = element.parent
+    return element
 
 
 def _belongs(sibling: Element, container: Element, best: Element) -> bool:
     if _score(sibling) >= max(SIBLING_SHARE * _score(best), MIN_SIBLING_SCORE):
         return True
     alike = sibling.classes and (sibling.tag, sibling.classes) == (container.tag, container.classes)
-    continues = sibling.tag in _PROSE and container.tag != "article" or sibling.tag == "h1"
-    return bool(alike or continues) and sibling.link_density < 0.25
+    return bool(alike or sibling.tag in _PROSE) and sibling.link_density < 0.25

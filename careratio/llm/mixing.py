@@ -1,10 +1,10 @@
 """Sampling a corpus to target token shares, by iterative proportional fitting.
 
-See Deming and Stephan, "On a Least Squares Adjustment of a Sampled Frequency Table When the Expected
-Marginal Totals are Known" (1940). Tokens are summed for each *cell*, a combination of source,
-language and topic or of any other dimensions. Each cell's sampling probability is then scaled so
-that one dimension after the other meets its targets, until nothing moves. No probability exceeds 1:
-a value that has fewer tokens than its target is kept whole.
+See Deming and Stephan, "On a Least Squares Adjustment of a Sampled Frequency Table When the
+Expected Marginal Totals are Known" (1940). Tokens are summed for each *cell*, a combination of
+source, language and topic or of any other dimensions. Each cell's sampling probability is then
+scaled so that one dimension after the other meets its targets, until nothing moves. No probability
+exceeds 1: a value that has fewer tokens than its target is kept whole.
 
 Everything here is built from DataFrame functions, and the cell table is never collected.
 """
@@ -33,9 +33,9 @@ _SWEEPS_PER_CHECK = 4
 class Target:
     """The token shares wanted for the values of one dimension, in proportion to their `weights`.
 
-    A value that `weights` does not name, null included, weighs `default`. Without `weights`, a value
-    weighs its tokens to the power `exponent`: 1 keeps the corpus's shares and 0 makes them equal.
-    Values that the corpus lacks give their share to the others.
+    A value that `weights` does not name, null included, weighs `default`. Without `weights`, a
+    value weighs its tokens to the power `exponent`: 1 keeps the corpus's shares and 0 makes them
+    equal. Values that the corpus lacks give their share to the others.
     """
 
     weights: Mapping[object, float] | None = None
@@ -87,7 +87,9 @@ def calibrate(
     if not 0 < token_share <= 1:
         raise ValueError("The share of tokens to sample must be above 0 and at most 1")
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens")
-    table = measure(docs.groupBy(_cell(targets).alias("cell")).agg(F.count("*").alias("count"), tokens))
+    table = measure(
+        docs.groupBy(_cell(targets).alias("cell")).agg(F.count("*").alias("count"), tokens)
+    )
     fits_task = table.size_bytes <= budget(docs.sparkSession, TASK_BYTES)
 
     def with_total(cells: DataFrame, value: Column, amount: str) -> DataFrame:
@@ -119,8 +121,8 @@ def calibrate(
                 cells = with_total(cells, value, "probability * tokens")
                 cells = cells.withColumn("probability", F.expr(raked))
         cells = restarted(checkpoint(cells))
-        (moved,) = cells.selectExpr("sum(abs(probability - earlier) * try_divide(tokens, budget))").first()
-        if (moved or 0) <= tolerance:
+        moved = F.expr("zeroifnull(sum(abs(probability - earlier) * try_divide(tokens, budget)))")
+        if cells.agg(moved).first()[0] <= tolerance:
             break
     else:
         warnings.warn(f"The mixture has not settled after {max_sweeps} sweeps", stacklevel=2)
@@ -133,9 +135,9 @@ def mix(
 ) -> DataFrame:
     """Set `probability` and `sampled` on every row. `docs` is read twice, so it should be stored.
 
-    A hash of `doc_id` and `seed` makes the draw, so reruns agree, and rows that repeat an id or lack
-    one draw alike. Null is a value of its own in a dimension, and a null or negative `n_tokens` is 0.
-    A value without any token is never sampled.
+    A hash of `doc_id` and `seed` makes the draw, so reruns agree, and rows that repeat an id or
+    lack one draw alike. Null is a value of its own in a dimension, and a null or negative
+    `n_tokens` is 0. A value without any token is never sampled.
     """
     return _drawn(docs, targets, token_share, seed, "probability", "sampled")
 

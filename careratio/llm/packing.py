@@ -24,7 +24,7 @@ _RUN = dict.fromkeys(("length", "first", "end", "uses", "sequence", "offset"), "
 
 
 def closest_fill(lengths: Iterable[int], counts: Mapping[int, int], room: int) -> Counter:
-    """How many pieces of each length give the largest total within `room`. Earlier lengths win ties.
+    """How many pieces of each length fill `room` best. Earlier lengths win ties.
 
     Bit s of `reachable` says that some choice adds up to s. A length enters in bundles of 1, 2, 4
     and so on pieces, out of which any count can be made.

@@ -1,4 +1,4 @@
-"""A web page as a tree of elements and a list of text blocks. Broken markup is taken as it comes."""
+"""A web page as a tree of elements and a list of text blocks. Broken markup is tolerated."""
 
 import re
 from collections import Counter
@@ -33,8 +33,8 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
-# Words in a class, id or role: those that mark furniture, those that do so unless a word for content
-# stands beside them, and the words for content.
+# Words in a class, id or role: those that mark furniture, those that do so unless a word for
+# content stands beside them, and the words for content.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies disqus footer gdpr masthead modal
@@ -85,7 +85,9 @@ class Block:
 
 def _described(tag: str, parent: Element, attributes: dict[str, str]) -> Element:
     classes = attributes.get("class", "")
-    names = " ".join([classes, attributes.get("id", ""), attributes.get("role", "")])
+    # A heading's id is usually made from its text, and says nothing about its purpose.
+    anchor = "" if tag in HEADINGS else attributes.get("id", "")
+    names = " ".join([classes, anchor, attributes.get("role", "")])
     # A class like `has-sidebar` tells what an element is about, not what it is.
     words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
     is_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
@@ -119,7 +121,9 @@ class _TreeBuilder(HTMLParser):
             self._after_break = True
         if tag in _VOID:
             return
-        element = _described(tag, self._current, {name: value or "" for name, value in attrs})
+        # In a code listing, a class such as `comment` only colours the text.
+        attributes = {} if self._open_tags["pre"] else {name: value or "" for name, value in attrs}
+        element = _described(tag, self._current, attributes)
         self._open.append(element)
         self._open_tags[tag] += 1
         self._muted += element.is_muted

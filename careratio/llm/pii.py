@@ -28,7 +28,7 @@ def default_tagger() -> Tagger:
 
 
 def spans_of(texts: list[str], tagger: Tagger) -> Iterator[list[Span]]:
-    """Each text's spans by start: all of the patterns', and the tagger's unless one lies inside them."""
+    """Each text's spans by start: the patterns', and the tagger's that they do not contain."""
     for text, tagged in zip(texts, tagger.tag(texts)):
         matched = sorted(pattern_spans(text), key=lambda span: span.start)
         starts = [span.start for span in matched]
@@ -38,7 +38,7 @@ def spans_of(texts: list[str], tagger: Tagger) -> Iterator[list[Span]]:
 
 
 def masked(text: str, spans: list[Span]) -> str:
-    """The text with a placeholder like `[EMAIL]` for each span. Overlapping spans share the first's."""
+    """The text with a placeholder like `[EMAIL]` for each span. Overlapping spans share one."""
     pieces, done = [], 0
     for span in spans:
         if span.start >= done:
@@ -66,4 +66,6 @@ def redact(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
         texts = list(map(decoded, portion))
         return map(masked, texts, spans_of(texts, tagger))
 
-    return docs.withColumn("text", F.when(F.isnotnull("text"), for_portions(mask, "text", "string")))
+    return docs.withColumn(
+        "text", F.when(F.isnotnull("text"), for_portions(mask, "text", "string"))
+    )

@@ -14,9 +14,9 @@ from careratio.llm.pii_patterns import Span
 GIVEN_NAMES = """
     Alice Andreas Anna Antonio Barbara Carlos Carmen Catherine Charles Claire Daniel David Elena
     Elizabeth Emily Emma François George Hans Helen Isabel Jacques James Jane Javier Jennifer John
-    Jorge José Joseph Juan Julia Jürgen Karl Klaus Laura Linda Louis Lucía Luis Manuel Margaret Maria
-    María Marie Mary Michael Miguel Monika Nicolas Olivia Patricia Paul Pedro Peter Philippe Pierre
-    Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
+    Jorge José Joseph Juan Julia Jürgen Karl Klaus Laura Linda Louis Lucía Luis Manuel Margaret
+    Maria María Marie Mary Michael Miguel Monika Nicolas Olivia Patricia Paul Pedro Peter Philippe
+    Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 
 _FUNCTION_WORDS = """
@@ -120,7 +120,7 @@ class _Writer:
 
 
 def invented_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Texts with their entities. Most introduce a person once and then mention them without a cue."""
+    """Texts with their entities. Most introduce a person once and then mention them plainly."""
     random, examples = Random(seed), []
     for _ in range(count):
         phrases = ["", "", "", random.choice(_DISCLOSURES), *random.choices(_HARMLESS, k=3)]

@@ -54,7 +54,7 @@ PATTERN_KINDS = ("email", *_NUMBERS)
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """Each kind's leftmost matches that do not overlap. One that fails its check is just dropped."""
+    """Each kind's leftmost matches that do not overlap. One that fails its check is dropped."""
     spans = [Span("email", *found.span()) for found in _emails(text)]
     if _DIGIT.search(text):
         for kind, (pattern, is_valid) in _NUMBERS.items():

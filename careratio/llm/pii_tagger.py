@@ -4,8 +4,8 @@ A token has two attributes: the word itself, if it was frequent in training, and
 edge joins each capitalised or digit-bearing token to its next mention in the same document, which
 may differ in case and inner punctuation. Edges therefore grow in step with the text.
 
-Agreeing mentions reinforce each other, so enough repetition could make an entity of any word. A word
-therefore gets its skip edges only if the chain alone suspects at least one of its mentions.
+Agreeing mentions reinforce each other, so enough repetition could make an entity of any word. A
+word therefore gets its skip edges only if the chain alone suspects at least one of its mentions.
 """
 
 import re
@@ -13,6 +13,7 @@ import struct
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -81,7 +82,8 @@ class _Descriptions(dict):
     def __missing__(self, token: str) -> bytes:
         word, form = _attributes(token)
         linked = len(token) > 1 and form not in ("<lower>", "<number>")
-        mention = xxh64_intdigest(_INNER_PUNCTUATION.sub("", token).lower().encode()) if linked else 0
+        bare = _INNER_PUNCTUATION.sub("", token).lower()
+        mention = xxh64_intdigest(bare.encode()) if linked else 0
         if len(self) >= _REMEMBERED_TOKENS:
             self.clear()
         return self.setdefault(token, self._packed(word, form, mention))
@@ -114,7 +116,9 @@ class Tagger:
                 start, end = first + np.searchsorted(places, [span.start, span.end])
                 labels[start:end] = self.kinds.index(span.kind)
         graph = _graph(described, starts, linked=described["mention"])
-        self.field = skip_chain.train(graph, labels, len(frequent) + 1, len(self.kinds), steps, decay)
+        self.field = skip_chain.train(
+            graph, labels, len(frequent) + 1, len(self.kinds), steps, decay
+        )
         self._descriptions.clear()
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
@@ -129,7 +133,7 @@ class Tagger:
         ]
 
     def _describe(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of some texts with boundaries around each, and where each text's tokens start."""
+        """The tokens of some texts with boundaries around each, and where each text starts."""
         tokens, starts = list(_BOUNDARY), []
         for text in texts:
             starts.append(len(tokens))
@@ -141,7 +145,7 @@ class Tagger:
         beliefs = self.field.infer(graph).tokens[:, len(_BOUNDARY) :]
         labels = np.where(beliefs[0] <= 1 - MIN_BELIEF, 1 + beliefs[1:].argmax(axis=0), 0)
         spans = []
-        for label, run in groupby(zip(labels.tolist(), _TOKEN.finditer(text)), lambda pair: pair[0]):
+        for label, run in groupby(zip(labels.tolist(), _TOKEN.finditer(text)), itemgetter(0)):
             if label:
                 tokens = [token for _, token in run]
                 spans.append(Span(self.kinds[label], tokens[0].start(), tokens[-1].end()))

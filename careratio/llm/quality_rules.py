@@ -5,6 +5,7 @@ cost but never the verdict. Every rule is first tried and timed on a sample. The
 with the rule that rejects most per second, and goes on likewise with the documents that are left.
 
 A word is a run of anything but ASCII white space. A null text is empty, and so too short.
+Repeated rows and rows without an id are judged one by one.
 """
 
 import string
@@ -130,7 +131,7 @@ def blocklist_rule(words: Collection[str], allowed: int = 1) -> Rule:
 
 @dataclass(frozen=True)
 class Trial:
-    """The sampled documents that got one set of verdicts, and the seconds each rule took on them."""
+    """The sampled documents that got one set of verdicts, and each rule's seconds on them."""
 
     rejected: Sequence[bool]
     documents: int
@@ -184,7 +185,7 @@ def first_objection(cascade: Sequence[Rule], text: Text) -> str | None:
 def judge(
     docs: DataFrame, rules: Sequence[Rule] = STYLE_RULES, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """For every row, repeated or not: `doc_id`, five measures, `base_failed`, `kept`, `rejected_by`.
+    """For every row: `doc_id`, five measures, `base_failed`, `kept`, `rejected_by`.
 
     The base rules come first here, because their measures are reported anyway. Where several other
     rules object, which of them `rejected_by` names depends on the timings.

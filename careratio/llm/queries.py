@@ -1,4 +1,4 @@
-"""The corpus operators as named queries over a folder of Parquet tables, with production settings."""
+"""The corpus operators as named queries over a folder of tables, with production settings."""
 
 import os
 from pathlib import Path
@@ -54,7 +54,8 @@ WITH vectors AS (
     FROM vectors asking JOIN vectors other ON asking.vec_id <> other.vec_id
     WHERE asking.vec_id % {QUERY_STRIDE} = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores
 QUALIFY rank <= {NEIGHBOURS}
@@ -80,7 +81,7 @@ def with_mixture_columns(docs: DataFrame) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's spans of personal data, with counts and a digest of those that patterns find."""
+    """Every document's spans of personal data, with counts and a digest of the patterns'."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -122,7 +123,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    pieces = tokens.cut_documents(table(spark, folder, "documents"), word_encoder(), SEQUENCE_TOKENS)
+    pieces = tokens.cut_documents(
+        table(spark, folder, "documents"), word_encoder(), SEQUENCE_TOKENS
+    )
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(digests, SEQUENCE_TOKENS).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
@@ -140,7 +143,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's learnt quality. The labels of one fold are held out to test the scores."""
     docs = table(spark, folder, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
-    labels = table(spark, folder, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    labels = table(spark, folder, "labels").where(~held_out).selectExpr(
+        "doc_id", "quality AS label"
+    )
     return classifier.score(docs, classifier.fit(docs, labels)).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -173,6 +178,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place among forty shards of nearly equal bytes, with its text's checksum."""
     rows = sharding.sized_documents(table(spark, folder, "documents"))
     digests = rows.withColumn("text_crc32", F.crc32(utf8("text"))).drop("text")
-    return sharding.assign_shards(digests, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharding.assign_shards(digests, SHARDS).select(
+        "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard
     )

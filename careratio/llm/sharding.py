@@ -58,7 +58,7 @@ def difference(sizes: Sequence[int], loads: Sequence[float]) -> np.ndarray:
 
 
 def balance(groups: DataFrame, shards: int, block_groups: int = BLOCK_GROUPS) -> DataFrame:
-    """Add a `shard` to each stored (`group`, `size`) row. A task takes about `block_groups` rows."""
+    """Add a `shard` to each stored (`group`, `size`) row. A task takes some `block_groups`."""
     count, total = groups.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     if count <= block_groups:
         return _level(groups, 1, [0.0] * shards)

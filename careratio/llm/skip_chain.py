@@ -110,7 +110,8 @@ def train(
         surprise = (truth - beliefs.tokens).astype(float)
         by_feature = np.zeros_like(model.emission)
         for place, features in graph.context():
-            by_feature[place] += np.stack([np.bincount(features, s, n_features) for s in surprise], 1)
+            by_label = [np.bincount(features, row, n_features) for row in surprise]
+            by_feature[place] += np.stack(by_label, axis=1)
         gradients = (
             by_feature,
             neighbours - _expected_pairs(model.transition, *beliefs.chain_ends),

@@ -52,9 +52,9 @@ class Encoder:
 class WordEncoder(Encoder):
     """A faster encoder for tokenizers that drop white space and part letters from punctuation.
 
-    A text's ids are then those of its words, so a frequent word is tokenized only once. A plain word
-    goes straight to the tokenizer's model, past the steps that track offsets and take most of the
-    time. A tokenizer on which that changes the ids of a probe is refused.
+    A text's ids are then those of its words, so a frequent word is tokenized only once. A plain
+    word goes straight to the tokenizer's model, past the steps that track offsets and take most of
+    the time. A tokenizer on which that changes the ids of a probe is refused.
     """
 
     def __init__(self, path: str | Path, end_id: int):

@@ -59,7 +59,7 @@ class Columns:
 
 
 def survivors(queries: Columns, rows: Columns, needed: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Query index, row index and exact score of the pairs that may reach a query's `needed` score."""
+    """Query index, row index and exact score of the pairs that may reach the `needed` scores."""
     needed = needed - _SLACK * queries.remaining[0] * rows.remaining[0].max()
     scores = np.zeros((len(queries), len(rows)))
     for block in range(_DIMENSION_BLOCKS):
@@ -110,9 +110,9 @@ def top_inner_products(
     """Each query's k highest scores: `query_id`, `rank`, `vec_id` and `score`, ties to smaller ids.
 
     Both tables have `vec_id` and `embedding`. A component x counts as floor(scale * x), and a query
-    never finds its own id. Rows take no part if the id or the vector is null, or a component is null
-    or not finite once scaled. A shorter vector is padded with zeros. Repeated rows take a rank each,
-    while of repeated queries the least vector is used. Scores stop at the limits of a long.
+    never finds its own id. Rows take no part if the id or the vector is null, or a component is
+    null or not finite once scaled. A shorter vector is padded with zeros. Repeated rows take a rank
+    each, while of repeated queries the least vector is used. Scores stop at the limits of a long.
     """
     queries = _usable(queries, scale).groupBy("id").agg(F.min("vector").alias("vector"))
     rows = _usable(rows, scale)

@@ -44,7 +44,7 @@ def prose(seed, n_words=120):
 
 
 def odd_rows():
-    """(doc_id, text): nulls, blanks, odd characters, a very long text, and repeated rows and ids."""
+    """(doc_id, text): nulls, blanks, odd characters, long texts, repeated rows and ids."""
     return [
         (9000, None),
         (9001, ""),
@@ -78,4 +78,6 @@ def with_clashing_columns(frame):
 
 def vectors(spark, rows, component=pa.float32()):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(component)})
-    return spark.createDataFrame(pa.table([[row[i] for row in rows] for i in (0, 1)], schema=schema))
+    return spark.createDataFrame(
+        pa.table([[row[i] for row in rows] for i in (0, 1)], schema=schema)
+    )

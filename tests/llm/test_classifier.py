@@ -40,9 +40,13 @@ def test_held_out_rows_are_predicted_without_their_labels(spark, run_query):
     rows = [*(row[:2] for row in examples), (777, examples[0][1]), *odd_rows()]
 
     def scores(label_of):
-        labels = [(i, label_of(i, quality)) for i, _, quality in examples] + [(9003, None), (None, 1)]
+        labels = [
+            (i, label_of(i, quality)) for i, _, quality in examples
+        ] + [(9003, None), (None, 1)]
         table = literal_rows(spark, labels, {"doc_id": "bigint", "quality": "int"})
-        return run_query(queries.quality_scores, documents=documents(spark, rows), labels=table).collect()
+        return run_query(
+            queries.quality_scores, documents=documents(spark, rows), labels=table
+        ).collect()
 
     found = scores(lambda doc_id, quality: quality)
     assert Counter(found) == Counter(scores(lambda doc_id, quality: quality ^ is_held_out(doc_id)))

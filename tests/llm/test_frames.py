@@ -23,7 +23,9 @@ def largest_share(rows):
 def test_a_lookup_leaves_hot_keys_spread_and_joins_the_same(spark, half_hot):
     rows = half_hot.union(spark.sql("SELECT NULL, explode(array(-1, -2))"))
     table = spark.range(0, 500, 3).selectExpr("id AS key", "id + 1 AS note")
-    found = look_up(rows, table, "key", hot_keys=2).withColumn("task", F.spark_partition_id()).collect()
+    found = look_up(
+        rows, table, "key", hot_keys=2
+    ).withColumn("task", F.spark_partition_id()).collect()
     assert largest_share(found) < 0.25
     assert Counter(row[:3] for row in found) == Counter(rows.join(table, "key", "left").collect())
 
@@ -33,4 +35,6 @@ def test_a_hot_group_is_numbered_by_many_tasks(half_hot):
     found = numbered.withColumn("task", F.spark_partition_id()).collect()
     sizes = Counter(row.key for row in found)
     assert len(found) == 8000 and largest_share(found) < 0.25
-    assert {(row.key, row.number) for row in found} == {(k, n) for k in sizes for n in range(sizes[k])}
+    assert {(row.key, row.number) for row in found} == {
+        (k, n) for k in sizes for n in range(sizes[k])
+    }

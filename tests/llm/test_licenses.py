@@ -10,7 +10,9 @@ from careratio.llm import licenses, queries
 from careratio.llm.license_templates import NOTICES, Template
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"
+}
 GRANT = next(notice.text for notice in NOTICES if notice.label == "isc").split()
 
 

@@ -33,16 +33,17 @@ COMMENTS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 20
         f"<article>{BODY}<form><p>{NOISE}<input></form><p hidden>No<p style='display: none'>No",
         f"<article><header><h1>Title</h1><p>By us</header><div><p>{FIRST}<p>{SECOND}</div>Ok.",
         f"<h1>Title</h1><div class=part><p>{FIRST}<p>{SECOND}</div><div class=part>Ok.</div>",
+        f"<div><article>{BODY}</article></div><div class=x7><p>{NOISE}<p>{NOISE}<p>{NOISE}</div>",
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page).split("\n\n") == ARTICLE
 
 
 def test_a_sibling_that_scores_well_joins_the_best_container():
-    page = f"<div>{BODY * 2}</div><div><p>{THIRD}<p>{THIRD}</div><div><p>Share<p>Print</div>"
-    assert main_text(page).split("\n\n") == [*ARTICLE, *ARTICLE, THIRD, THIRD]
+    page = f"<div>{BODY * 2}</div><div><p>{THIRD}<p>{FIRST}</div><div><p>Share<p>Print</div>"
+    assert main_text(page).split("\n\n") == [*ARTICLE, *ARTICLE, THIRD, FIRST]
 
 
 @pytest.mark.parametrize(
@@ -55,8 +56,9 @@ def test_a_sibling_that_scores_well_joins_the_best_container():
         ("<ul><li>a<li>b</ul><blockquote>c</blockquote>", "a\n\nb\n\nc"),
         ("<p>1 < 2 <![weird[ x ]]> <?php ?></span>done", "1 < 2 done"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
+        ("<h2 id=related-work>a</h2><pre>b <span class=comment># c</span></pre>", "a\n\nb # c"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_text_inside_blocks(markup, text):
     assert main_text(f"<article>{markup}</article>") == text

@@ -39,8 +39,9 @@ def test_probabilities_are_those_of_plain_raking_and_the_sample_meets_the_target
     mixed = mixing.mix(skewed, TARGETS, token_share=0.2)
     drawn = F.sum(F.col("n_tokens") * F.col("sampled").cast("int"))
     tokens, chances, sample = np.zeros((3, 3, 2, 3))
-    for *cell, a, b, c in mixed.groupBy(*TARGETS).agg(F.sum("n_tokens"), F.max("probability"), drawn).collect():
-        tokens[*cell], chances[*cell], sample[*cell] = a, b, c
+    cells = mixed.groupBy(*TARGETS).agg(F.sum("n_tokens"), F.max("probability"), drawn)
+    for row in cells.collect():
+        tokens[row[:3]], chances[row[:3]], sample[row[:3]] = row[3:]
 
     raked = tokens.copy()
     for axis in [0, 1, 2] * 100:

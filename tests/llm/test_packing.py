@@ -101,7 +101,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark, encoder, plain_ids
     restored = defaultdict(bytes)
     for piece in packed.orderBy("start").collect():
         assert (piece.rank, piece.run, piece.bucket) == ("own rank", "own run", "own bucket")
-        restored[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        ids = sequences[piece.sequence_id].ids
+        restored[piece.doc_id] += ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
     assert restored == {doc_id: tokens.packed_ids(plain_ids(text)) for doc_id, text in rows}
     for sequence in sequences.values():
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 48 - sequence.n_tokens

@@ -33,7 +33,9 @@ def test_blocks_level_out_groups_that_outweigh_any_of_them(spark):
     assert sorted(row[:2] for row in placed) == list(enumerate(sizes))
     loads = np.bincount([row.shard for row in placed], [row.size for row in placed], 8)
     assert np.ptp(loads) < 0.002 * loads.mean()
-    assert set(placed) == set(sharding.balance(groups.repartition(3), 8, block_groups=300).collect())
+    assert set(placed) == set(
+        sharding.balance(groups.repartition(3), 8, block_groups=300).collect()
+    )
 
 
 def test_the_query_keeps_equal_texts_together_and_balances_the_rest(spark, run_query):

@@ -10,7 +10,14 @@ from xxhash import xxh64_intdigest
 
 from careratio.llm import hamming, queries, simhash
 from careratio.sources.literals import literal_rows
-from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ascii_lower,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def plain_fingerprint(text):
@@ -41,7 +48,9 @@ def planted_codes(distance):
         code = random.getrandbits(64)
         for _ in range(15):
             codes.add(code)
-            code ^= sum(1 << bit for bit in random.sample(range(64), distance + random.randint(0, 1)))
+            code ^= sum(
+                1 << bit for bit in random.sample(range(64), distance + random.randint(0, 1))
+            )
     codes.update(sum(1 << bit for bit in random.sample(range(40, 64), 4)) for _ in range(400))
     return [code - (code >> 63 << 64) for code in codes]
 
@@ -89,7 +98,9 @@ def corpus():
     for step in range(40):
         words[step * 12] = f"edit{step}"
         edits.append(" ".join(words))
-    texts = [*edits, *[prose("copied")] * 40, prose("copied").replace(" ", "\t "), *map(prose, range(30))]
+    texts = [
+        *edits, *[prose("copied")] * 40, prose("copied").replace(" ", "\t "), *map(prose, range(30))
+    ]
     rows = [*zip(Random(0).sample(range(500), len(texts)), texts), *odd_rows()]
     codes = [plain_fingerprint(text) for _, text in rows]
     groups = components(codes, near_pairs(set(codes), 4))

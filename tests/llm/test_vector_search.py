@@ -16,7 +16,8 @@ def every_pair(asking, rows, k):
         return [
             (vec_id, [math.floor(256 * x) for x in vector])
             for vec_id, vector in table
-            if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
+            if None not in (vec_id, vector)
+            and all(x is not None and math.isfinite(x) for x in vector)
         ]
 
     result, rows = [], quantised(rows)
