@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. All but
-the last return the columns that they were given. A stage handles odd rows as its operator does.
+Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. All
+but the last return the columns that they were given. A stage handles odd rows as its operator does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and place each piece with its `ids` in a sequence. `packing.assemble` joins them."""
+    """Tokenize, and place each piece with its `ids` in a sequence. See `packing.assemble`."""
     pieces = tokens.cut_documents(docs, queries.word_encoder(), queries.SEQUENCE_TOKENS)
     return packing.pack(pieces, queries.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
