@@ -13,7 +13,7 @@ PARSED, UNLABELLED, FAILED = "parsed", "unlabelled", "failed"
 # What readers see in place of commentary.
 BATCH_FAILURE = "Error generating insight"
 NOT_CONFIGURED = "No language model is configured."
-MANUAL_REVIEW = "Manual review recommended."
+MANUAL_REVIEW = "No advice is available for this row."
 
 _CARD = """Card {place}
 Facility: {facility_id}

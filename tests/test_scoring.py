@@ -81,9 +81,9 @@ def test_exactly_equal_means_tie_where_floats_would_not(spark):
 
 def test_the_heart_attack_rule_fires_only_once_reconciled(spark):
     fact = fact_of(spark, with_ratios("1.3", measure=HEART_ATTACK))
-    assert recommendations_of(fact).first().recommended_action.startswith("REVIEW")
+    assert recommendations_of(fact).first().recommended_action.startswith("Unassigned")
     reconciled = recommendations_of(fact, Settings(rules=RECONCILED_ACTION_RULES))
-    assert reconciled.first().recommended_action.startswith("URGENT")
+    assert reconciled.first().recommended_action.startswith("Act now")
 
 
 def test_without_rules_there_is_no_advice(spark):
