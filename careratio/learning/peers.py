@@ -19,18 +19,23 @@ def peer_groups(
     groups: int = 5,
     policy: RiskPolicy = DEFAULT_POLICY,
     seed: int = 1,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Cluster facilities by k-means, with each one's distance from the mean of its group.
 
     A profile holds a facility's mean plausible ratio for each measure, and the benchmark where it
     has none. Facilities with fewer than `MIN_MEASURES` measures say too little and are left out.
+    It is an error if the groups have not settled before `max_passes`.
     """
     profiles = checkpoint(_profiles(clean, sorted(measures), policy))
     if profiles.isEmpty():
         members = profiles.withColumn("prediction", F.lit(0))
     else:
-        means = KMeans(featuresCol="profile", k=groups, maxIter=100, tol=1e-3, seed=seed)
-        members = means.fit(profiles).transform(profiles)
+        means = KMeans(featuresCol="profile", k=groups, maxIter=max_passes, tol=1e-3, seed=seed)
+        model = means.fit(profiles)
+        if model.summary.numIter >= max_passes:
+            raise RuntimeError(f"The peer groups have not settled after {max_passes} passes")
+        members = model.transform(profiles)
 
     axes = range(len(measures))
     centres = members.groupBy("prediction").agg(

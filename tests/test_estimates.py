@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careratio.config import MEASURE_CONDITIONS
-from careratio.learning import withheld
+from careratio.learning import peers, withheld
 from careratio.operators import outliers
 from careratio.operators.cleaning import clean
 from careratio.queries import estimates, sql
@@ -170,6 +170,11 @@ def test_peer_groups_are_tight_and_settled(spark, learnable_dir):
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def test_peer_groups_that_have_not_settled_are_an_error(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="not settled"):
+        peers.peer_groups(Release(spark, sample_dir).clean, list(MEASURE_CONDITIONS), max_passes=2)
+
+
 def test_withheld_estimates_beat_the_measure_means(spark, learnable_dir):
     statement = """
         SELECT id, text_measure_name AS measure, count(ratio) = 0 AS withheld,
