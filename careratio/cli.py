@@ -6,19 +6,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careratio.commentary.models import MODEL_NAME, MODEL_URL, configured_model
+from careratio.commentary.models import (
+    MODEL_NAME,
+    MODEL_URL,
+    Model,
+    RecordedModel,
+    configured_model,
+)
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.operators.cleaning import clean
-from careratio.plans import audits, etl, extracts, ingest, insights, publish, refresh
+from careratio.plans import audits, etl, extracts, ingest, insights, publish, refresh, serving
 from careratio.plans.backfill import backfill_releases
-from careratio.plans.merge import CorrectedRelease
+from careratio.plans.consolidate import consolidate
+from careratio.plans.merge import CorrectedRelease, record_ratio_versions
 from careratio.queries.catalog import named_queries
 from careratio.session import build_session
 from careratio.sources import landed
-from careratio.sources.csv_files import read_release
 from careratio.sources.folder import DataFolder
 from careratio.sources.jdbc import JDBC_URL, Database
-from careratio.sources.warehouse import FACT_TABLE
+from careratio.sources.release_csv import read_release
+from careratio.sources.warehouse import FACT_TABLE, KPI_VIEW, RECOMMENDATION_VIEW
 
 _SHOWN_ROWS = 60
 
@@ -43,6 +50,11 @@ class Commands:
         files = landed.read_landing_folder(self.spark, self.options.source)
         ingest.ingest_files(files, self.options.target)
 
+    def screen(self) -> DataFrame:
+        """Split the records of SOURCE into a raw table and those refused for too many fields."""
+        screened = audits.screen_source(self.spark, self.options.source, self.options.target)
+        return screened.groupBy("status", "field_count").count()
+
     def profile(self) -> DataFrame:
         """Save a profile of the release in SOURCE."""
         return audits.save_profile(self._raw(), self._path(refresh.PROFILE), self.settings)
@@ -74,11 +86,27 @@ class Commands:
 
     def comment(self) -> DataFrame:
         """Have the configured model comment on the riskiest rows of a loaded TARGET."""
-        model = configured_model(self.spark)
-        if model is None:
-            raise SystemExit(f"No language model is configured; set {MODEL_URL} and {MODEL_NAME}")
         self._publish()
-        return insights.run_batch(self.spark, model, self._path(refresh.COMMENTARY)).summary
+        return insights.run_batch(self.spark, self._model(), self._path(refresh.COMMENTARY)).summary
+
+    def annotate(self) -> DataFrame:
+        """Have the model comment on every HIGH row of a loaded TARGET. The same RUN_ID resumes."""
+        self._publish()
+        rows = self.spark.table(RECOMMENDATION_VIEW)
+        folder = self._path(f"{refresh.COMMENTARY}/run-{self.options.run_id}")
+        return insights.comment_on_high_risk(rows, self._model(), folder)
+
+    def audit(self) -> DataFrame:
+        """Check the replies logged in DATA_DIR against a loaded TARGET, queueing faulty ones."""
+        self._publish()
+        log = DataFolder(self.spark, self.options.data_dir).replies
+        recorded, folder = RecordedModel.of_batch_calls(log), self._path(refresh.COMMENTARY)
+        return insights.queue_faulty_commentary(self.spark, recorded, folder)
+
+    def cube(self) -> DataFrame:
+        """Replace the dashboard's KPI cube of a loaded TARGET."""
+        self._publish()
+        return serving.publish_kpi_cube(self.spark.table(KPI_VIEW), self.options.target)
 
     def refresh(self) -> DataFrame:
         """Profile, check, load, publish, export and comment. The same RUN_ID resumes a run."""
@@ -89,7 +117,6 @@ class Commands:
             self.options.run_id,
             configured_model(self.spark),
             self.settings,
-            self.options.multiline,
         )
         run.run()
         return run.output_counts()
@@ -98,10 +125,20 @@ class Commands:
         """Merge the correction feed in DATA_DIR into TARGET, storing the release if needed."""
         data = DataFolder(self.spark, self.options.data_dir)
         table = CorrectedRelease(self.spark, self.options.target)
-        if not table.versions.finished():
+        if not table.releases.finished():
             table.load(clean(data.raw, self.settings.conditions))
         return table.merge(data.corrections, self.settings.conditions).read()
 
+    def consolidate(self) -> DataFrame:
+        """Store one fact table of the release, landed files and corrections in DATA_DIR."""
+        data, target = DataFolder(self.spark, self.options.data_dir), self.options.target
+        return consolidate(data.raw, data.landed_files, data.corrections, target, self.settings)
+
+    def history(self) -> DataFrame:
+        """Add the correction feed in DATA_DIR to the history of ratio versions in TARGET."""
+        feed = DataFolder(self.spark, self.options.data_dir).corrections
+        return record_ratio_versions(feed, self.options.target)
+
     def archive(self) -> None:
         """Load the archived releases in DATA_DIR that the multi-year table TARGET lacks."""
         history = DataFolder(self.spark, self.options.data_dir).history
@@ -112,7 +149,13 @@ class Commands:
         return named_queries()[self.options.name](self.spark, self.options.data_dir)
 
     def _raw(self) -> DataFrame:
-        return read_release(self.spark, self.options.source, self.options.multiline)
+        return read_release(self.spark, self.options.source)
+
+    def _model(self) -> Model:
+        model = configured_model(self.spark)
+        if model is None:
+            raise SystemExit(f"No language model is configured; set {MODEL_URL} and {MODEL_NAME}")
+        return model
 
     def _path(self, folder: str) -> str:
         return f"{self.options.target}/{folder}"
@@ -124,6 +167,7 @@ class Commands:
 _ARGUMENTS: dict[Callable[[Commands], DataFrame | None], tuple[str, ...]] = {
     Commands.inspect: ("source",),
     Commands.ingest: ("source", "target"),
+    Commands.screen: ("source", "target"),
     Commands.profile: ("source", "target"),
     Commands.check: ("source", "target"),
     Commands.quarantine: ("source", "target"),
@@ -131,8 +175,13 @@ _ARGUMENTS: dict[Callable[[Commands], DataFrame | None], tuple[str, ...]] = {
     Commands.sql: ("target", "statement"),
     Commands.export: ("target",),
     Commands.comment: ("target",),
+    Commands.annotate: ("target", "run_id"),
+    Commands.audit: ("data_dir", "target"),
+    Commands.cube: ("target",),
     Commands.refresh: ("source", "target", "run_id"),
     Commands.merge: ("data_dir", "target"),
+    Commands.consolidate: ("data_dir", "target"),
+    Commands.history: ("data_dir", "target"),
     Commands.archive: ("data_dir", "target"),
     Commands.query: ("name", "data_dir"),
 }
@@ -142,12 +191,6 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--settings", help="folder with the three settings tables")
     shared.add_argument("--output", help="save the result as a new Parquet table")
-    shared.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no cell of the release holds a line break, so large files can be split",
-    )
     shared.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from math import ceil
 from typing import Protocol
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from careratio.commentary.calls import ChatClient, HostedClient, Lane
 from careratio.functions import cells
 from careratio.operators.joins import join_lookup
-from careratio.operators.sizing import Measured, measure
+from careratio.operators.sizing import measure
 
 MODEL_URL = "spark.careratio.model.url"
 MODEL_NAME = "spark.careratio.model.name"
@@ -84,15 +84,16 @@ class RecordedModel:
 
     def answer(self, prompts: DataFrame) -> DataFrame:
         """A row that the log has no reply for gets neither a response nor an error."""
-        return join_lookup(prompts, self._last_replies, self.subject)
-
-    @cached_property
-    def _last_replies(self) -> Measured:
-        return measure(
-            self.log.dropna(subset=self.subject)
-            .groupBy(*self.subject)
-            .agg(
-                F.max_by("reply_text", "reply_id").alias("response"),
-                F.max_by("error_message", "reply_id").alias("error_message"),
-            )
+        return self.with_last_reply(prompts).drop("reply_id")
+
+    def with_last_reply(self, rows: DataFrame) -> DataFrame:
+        """Add `reply_id`, `response` and `error_message`, reducing only the replies asked about."""
+        asked = measure(rows)
+        subjects = asked.bounding(asked.frame.select(*self.subject).distinct())
+        relevant = join_lookup(self.log, subjects, self.subject, "left_semi")
+        last = relevant.groupBy(*self.subject).agg(
+            F.max("reply_id").alias("reply_id"),
+            F.max_by("reply_text", "reply_id").alias("response"),
+            F.max_by("error_message", "reply_id").alias("error_message"),
         )
+        return join_lookup(asked.frame, measure(last), self.subject)

@@ -15,24 +15,24 @@ INSIGHT_LABEL, RECOMMENDATION_LABEL = "Insight:", "Recommendation:"
 
 CANDIDATE_TIE_BREAK = (*TIE_BREAK, "improvement_rate")
 
-CANDIDATE_COLUMNS = (
-    "facility_id",
-    "state",
-    "condition_name",
-    "risk_tier",
-    "recommended_action",
-    "excess_ratio",
-    "penalty_cost",
-    "risk_score",
-    "readmission_rate",
-    "improvement_rate",
-    STATE_RANK,
-)
-
-_CANDIDATES = f"""
-    SELECT *
-    FROM IDENTIFIER(:view)
-    WHERE risk_tier = :tier
+CANDIDATE_COLUMNS = {
+    "facility_id": "bigint",
+    "state": "string",
+    "condition_name": "string",
+    "risk_tier": "string",
+    "recommended_action": "string",
+    "excess_ratio": "double",
+    "penalty_cost": "double",
+    "risk_score": "double",
+    "readmission_rate": "double",
+    "improvement_rate": "double",
+    STATE_RANK: "bigint",
+}
+
+_WHOLE_TIER = "SELECT * FROM IDENTIFIER(:view) WHERE risk_tier = :tier"
+
+_RISKIEST_OF_TIER = f"""
+    {_WHOLE_TIER}
     ORDER BY risk_score DESC, {", ".join(f"{name} NULLS LAST" for name in CANDIDATE_TIE_BREAK)}
     LIMIT :limit
 """
@@ -68,10 +68,14 @@ def as_briefed(rows: DataFrame) -> DataFrame:
 
 
 def query_candidates(
-    spark: SparkSession, tier: str = HIGH, limit: int = 50, view: str = RECOMMENDATION_VIEW
+    spark: SparkSession, tier: str = HIGH, limit: int | None = 50, view: str = RECOMMENDATION_VIEW
 ) -> DataFrame:
-    """The riskiest rows of a tier in the published recommendation view, `as_briefed`."""
-    return as_briefed(spark.sql(_CANDIDATES, args={"view": view, "tier": tier, "limit": limit}))
+    """The riskiest rows of a tier in the published recommendation view, `as_briefed`.
+
+    With `limit=None` it is the whole tier, in no particular order.
+    """
+    statement = _WHOLE_TIER if limit is None else _RISKIEST_OF_TIER
+    return as_briefed(spark.sql(statement, args={"view": view, "tier": tier, "limit": limit}))
 
 
 def with_batch_prompt(briefed: DataFrame) -> DataFrame:
@@ -104,10 +108,10 @@ def high_risk_prompts(kpis: DataFrame) -> DataFrame:
 
 def request_prompts(kpis: DataFrame, log: DataFrame) -> DataFrame:
     """Every dashboard request for commentary, with each row that it is about and its prompt."""
-    asking = log.where(F.col("insight_condition").isNotNull())
-    requests = dashboard.parse_requests(asking, "request_id", "facility_id", "insight_condition")
-    about_the_row = F.col("insight_condition") == F.col("condition_name")
-    return with_interactive_prompt(dashboard.opened_rows(kpis, requests).where(about_the_row))
+    subject = ("facility_id", "condition_name")
+    asking = log.withColumnRenamed("insight_condition", "condition_name")
+    requests = dashboard.parse_requests(asking, "request_id", *subject)
+    return with_interactive_prompt(dashboard.opened_rows(kpis, requests, on=subject))
 
 
 def _with_prompt(rows: DataFrame, lines: tuple[str, ...], **figures: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Decimal-exact means and rounding at the speed of double arithmetic.
+"""Decimal-exact rounding at the speed of double arithmetic.
 
 Published figures are rounded from exact decimal results: a mean of 1.00005 is a true half, however
 binary floating point would blur it and however the rows are partitioned. Spark's wide decimals can
@@ -10,7 +10,7 @@ this module rests on two facts about doubles:
   on a half only if it truly is one.
 
 Values with more than nine decimals, or too large for those bounds, get ordinary floating-point
-accuracy instead of an error.
+accuracy instead of an error. Sums over many rows outgrow the bounds; `totals` deals with those.
 """
 
 from dataclasses import dataclass
@@ -22,32 +22,41 @@ from pyspark.sql import functions as F
 UNITS_PER_ONE = 10**9
 UNIT = Fraction(1, UNITS_PER_ONE)
 
-_COARSE_STEP = 10**5
 _NEXT_AFTER_ONE = 1 + 2**-52
 
+# From here on a double has no decimals left to round.
+_WHOLE = 2.0**52
+
 
 @dataclass(frozen=True, eq=False)
 class Quotient:
     """The number `factor * numerator / denominator`, left undivided until it is rounded.
 
-    Every result is null where the denominator is zero.
+    Every result is null where the denominator is zero. `estimate` is the same number in plain
+    floating point, and stands in where it is so large that the numerator might overflow.
     """
 
     numerator: Column
     denominator: Column | None = None
     factor: Fraction = Fraction(1)
+    estimate: Column | None = None
 
     def unrounded(self) -> Column:
-        """The nearest double. Equal quotients give equal doubles, so it is safe to rank by."""
-        return self._shifted(0)
+        """The nearest double."""
+        return self._unless_huge(self._shifted(0))
 
     def half_even(self, digits: int) -> Column:
         """Round to `digits` decimals, halves to even, as stored features are."""
-        return _unshift(F.rint(self._shifted(digits)), digits)
+        return self._unless_huge(_unshift(F.rint(self._shifted(digits)), digits))
 
     def half_up(self, digits: int) -> Column:
         """Round to `digits` decimals, halves away from zero, as views and reports are."""
-        return _unshift(F.rint(self._shifted(digits) * _NEXT_AFTER_ONE), digits)
+        return self._unless_huge(_unshift(F.rint(self._shifted(digits) * _NEXT_AFTER_ONE), digits))
+
+    def _unless_huge(self, result: Column) -> Column:
+        if self.estimate is None:
+            return result
+        return F.when(F.abs(self.estimate) < _WHOLE, result).otherwise(self.estimate)
 
     def _shifted(self, digits: int) -> Column:
         # Cancelling the constants first keeps the numerator as small as it can be.
@@ -71,15 +80,16 @@ def _unshift(whole: Column, digits: int) -> Column:
     return _over(whole, 10**digits) + 0.0
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def as_column(value: Column | str | float) -> Column:
+    """The column of that name, or else the value itself."""
+    return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
 def units(value: Column | str | float) -> Column:
     """A value counted in billionths: a whole number whenever it has at most nine decimals."""
     if isinstance(value, int | float):
         return F.lit(float(Fraction(str(value)) * UNITS_PER_ONE))
-    value = _column(value)
+    value = as_column(value)
     scaled = value * float(UNITS_PER_ONE)
     whole = F.rint(scaled)
     return F.when(whole / float(UNITS_PER_ONE) == value, whole).otherwise(scaled)
@@ -87,46 +97,29 @@ def units(value: Column | str | float) -> Column:
 
 def decimal(value: Column | str) -> Quotient:
     """The decimal that a double was read from."""
-    return Quotient(units(value), factor=UNIT)
+    return Quotient(units(value), factor=UNIT, estimate=as_column(value))
 
 
 def difference(left: Column | str, right: Column | str | float) -> Quotient:
     """`left - right` without cancellation error."""
-    return Quotient(units(left) - units(right), factor=UNIT)
+    estimate = as_column(left) - as_column(right)
+    # Equal values are 0 apart even where their billionths overflow.
+    return Quotient(F.nanvl(units(left) - units(right), estimate), factor=UNIT, estimate=estimate)
 
 
 def percent(part: Column | str, whole: Column | str) -> Quotient:
-    """One whole number as a percentage of another."""
-    return Quotient(_column(part), _column(whole), Fraction(100))
+    """One number of billionths as a percentage of another."""
+    return Quotient(as_column(part), as_column(whole), Fraction(100))
 
 
 def whole_dollars(amount: Column | str) -> Column:
     """Dollars and cents as whole dollars, halves away from zero."""
-    return Quotient(_column(amount)).half_up(0)
-
-
-def sum_units(value: Column | str, weight: Column | str | None = None) -> Column:
-    """Aggregate: the total in billionths, counting each row `weight` times.
-
-    High and low digits are summed apart, which keeps both sums exact, and so independent of row
-    order, up to about 10**11 rows in a group.
-    """
-    coarse = F.rint(_column(value) * float(UNITS_PER_ONE // _COARSE_STEP))
-    fine = units(value) - coarse * float(_COARSE_STEP)
-    if weight is not None:
-        coarse, fine = coarse * _column(weight), fine * _column(weight)
-    return F.sum(coarse) * float(_COARSE_STEP) + F.sum(fine)
-
-
-def mean(value: Column | str, weight: Column | str | None = None) -> Quotient:
-    """Aggregate: the mean of the non-null values. Weighted rows must not hold nulls."""
-    count = F.count(value) if weight is None else F.sum(weight)
-    return Quotient(sum_units(value, weight), count, UNIT)
+    return Quotient(as_column(amount)).half_up(0)
 
 
 def cents(amount: Column | str) -> Column:
     """An amount of at most two decimals as a whole number of hundredths."""
-    return F.rint(_column(amount) * 100.0)
+    return F.rint(as_column(amount) * 100.0)
 
 
 def sum_amounts(amount: Column | str) -> Column:

@@ -10,16 +10,14 @@ from careratio.functions import cells
 from careratio.functions.evaluation import once
 from careratio.functions.risk import translate
 from careratio.functions.text import tidy_name
-from careratio.schemas import DISCHARGES, EXPECTED, PREDICTED, RATIO, READMISSIONS
-
-_NUMBERS = (DISCHARGES, RATIO, PREDICTED, EXPECTED, READMISSIONS)
+from careratio.schemas import NUMBERS, RATIO
 
 
 def parse_cells(
     raw: DataFrame, conditions: Mapping[str, str] = MEASURE_CONDITIONS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The `carry` columns and the twelve clean ones. A cell that does not parse becomes null."""
-    numbers = {name: cells.number(name) for name in _NUMBERS}
+    numbers = {name: cells.number(name) for name in NUMBERS}
     numbers[RATIO] = once(numbers[RATIO])
     tidied = F.when(~cells.is_missing("facility_name"), tidy_name(F.col("facility_name")))
     return raw.select(

@@ -16,7 +16,7 @@ from careratio.operators.cleaning import parse_cells
 from careratio.operators.features import with_penalty
 from careratio.operators.joins import join_lookup
 from careratio.operators.running import count_before, max_before, min_after, with_running
-from careratio.operators.sizing import measure
+from careratio.operators.sizing import Measured, measure
 from careratio.schemas import CLEAN, KEY, PENALTY, RATIO, RAW
 
 UPSERT, DELETE = "upsert", "delete"
@@ -62,12 +62,19 @@ def uncorrected(clean: DataFrame) -> DataFrame:
 
 
 def merge(table: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Merge usable corrections into a corrected table, or into some of its columns."""
+    """Merge usable corrections into a corrected table, or into some of its columns.
+
+    Further columns of the table are null in the rows that corrections write.
+    """
     untouched = F.isnull("correction_id")
-    contenders = table.where(~untouched).unionByName(corrections.select(*table.columns))
-    winners = measure(latest(contenders))
+    contenders = table.where(~untouched).unionByName(corrections, allowMissingColumns=True)
+    return overlay(table.where(untouched), measure(latest(contenders.select(*table.columns))))
+
+
+def overlay(table: DataFrame, winners: Measured) -> DataFrame:
+    """Put each key's winning correction in the place of all rows with that key."""
     corrected_keys = winners.bounding(winners.frame.select(*KEY))
-    kept = join_lookup(table.where(untouched), corrected_keys, KEY, "left_anti")
+    kept = join_lookup(table, corrected_keys, KEY, "left_anti")
     return kept.unionByName(winners.frame).select(*table.columns)
 
 

@@ -1,9 +1,9 @@
 """The data behind the dashboard: pick lists, filters, cards, charts and tables.
 
-A *selection* is a choice of state, condition and tier, each possibly its All label. Every panel
-serves one selection when given `apply_filters(rows, ...)`, and all of them in one pass when given
-`under_each_selection(rows)` and `by=CHOICES`. Rows must already carry their KPIs, so that filters
-never move a benchmark.
+A *selection* is a choice of state, condition and tier, each possibly its All label. A panel serves
+one selection when given `apply_filters(rows, ...)`. Its variant for all selections reduces the rows
+first and repeats only what is left. Rows must already carry their KPIs, so that filters never move
+a benchmark.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careratio.config import HIGH
-from careratio.functions import cells, display, exact
+from careratio.config import HIGH, TIERS
+from careratio.functions import cells, display, exact, risk, totals
 from careratio.operators.cleaning import project
 from careratio.operators.facilities import totals_with_facilities
 from careratio.operators.joins import join_lookup, join_many
@@ -23,6 +23,7 @@ from careratio.operators.running import count_before, with_running
 from careratio.operators.sizing import measure
 from careratio.operators.top import TIE_BREAK, ascending, first_per_group
 from careratio.schemas import RATIO, STATE_RANK
+from careratio.sources.scratch import checkpoint
 
 
 class Filter(NamedTuple):
@@ -38,6 +39,7 @@ FILTERS = (
     Filter("condition_choice", "condition_name", "All Conditions"),
     Filter("tier_choice", "risk_tier", "All Tiers"),
 )
+_STATE, _CONDITION, _TIER = FILTERS
 CHOICES = [item.choice for item in FILTERS]
 _FILTERED = [item.column for item in FILTERS]
 
@@ -71,11 +73,13 @@ def under_each_selection(rows: DataFrame) -> DataFrame:
 
     That turns wildcard matching into plain equality on `CHOICES`.
     """
-    for item in FILTERS:
-        value, label = F.col(item.column), F.lit(item.everything)
-        choices = F.when(value != label, F.array(label, value)).otherwise(F.array(label))
-        rows = rows.withColumn(item.choice, F.explode(choices))
-    return rows
+    return reduce(_under_each_choice, FILTERS, rows)
+
+
+def _under_each_choice(rows: DataFrame, item: Filter) -> DataFrame:
+    value, label = F.col(item.column), F.lit(item.everything)
+    choices = F.when(value != label, F.array(label, value)).otherwise(F.array(label))
+    return rows.withColumn(item.choice, F.explode(choices))
 
 
 def parse_requests(log: DataFrame, *columns: str) -> DataFrame:
@@ -114,30 +118,86 @@ def filter_options(clean: DataFrame) -> DataFrame:
     )
 
 
-def kpi_cards(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def kpi_cards(kpis: DataFrame) -> DataFrame:
     """Rows, facilities, total penalty, mean risk score and mean readmission rate."""
-    totals = totals_with_facilities(
-        kpis,
-        by,
-        row_count=F.count("*"),
-        rated=F.count("readmission_rate"),
-        penalties=F.sum(exact.cents("penalty_cost")),
-        scores=F.sum(exact.cents("risk_score")),
-        rates=F.sum(exact.cents("readmission_rate")),
-    )
-    return totals.select(
-        *by,
-        "row_count",
+    return totals_with_facilities(kpis, [], **_card_sums()).select(*_cards())
+
+
+def kpi_cube(kpis: DataFrame) -> DataFrame:
+    """The KPI cards of every selection that keeps a row."""
+    condition, label = F.col(_CONDITION.column), F.lit(_CONDITION.everything)
+    cube = _totals_per_selection(kpis, _card_sums()).where(~condition.eqNullSafe(label))
+    return cube.withColumn(_CONDITION.choice, F.nvl(condition, label)).select(*CHOICES, *_cards())
+
+
+def _card_sums() -> dict[str, Column]:
+    return {
+        "row_count": F.count("*"),
+        "rated": F.count("readmission_rate"),
+        "penalties": F.sum(exact.cents("penalty_cost")),
+        "scores": F.sum(exact.cents("risk_score")),
+        "rates": F.sum(exact.cents("readmission_rate")),
+    }
+
+
+def _cards() -> list[Column]:
+    return [
+        F.col("row_count"),
         F.col("facility_count").alias("hospital_count"),
         (F.col("penalties") / 100).alias("total_penalty"),
         F.try_divide("scores", F.col("row_count") * 100).alias("avg_risk_score"),
         F.try_divide("rates", F.col("rated") * 100).alias("avg_readmission_rate"),
+    ]
+
+
+def _totals_per_selection(rows: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """`sums` and `facility_count` by state choice, tier choice and condition, where null is any."""
+    condition = F.col(_CONDITION.column)
+    summed = checkpoint(rows.groupBy(*_FILTERED).agg(*(sums[name].alias(name) for name in sums)))
+    # Condition names come from the settings, so there are few.
+    names = [name for (name,) in summed.select(condition).dropna().distinct().collect()]
+    own_and_any = F.array_distinct(F.array(condition, F.lit(None)))
+    repeated = reduce(_under_each_choice, (_STATE, _TIER), summed)
+    return (
+        repeated.withColumn(_CONDITION.column, F.explode(own_and_any))
+        .unionByName(_facility_counts(rows, names), allowMissingColumns=True)
+        .groupBy(_STATE.choice, _TIER.choice, condition)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*sums, "facility_count")))
     )
 
 
-def kpi_cube(kpis: DataFrame) -> DataFrame:
-    """The KPI cards of every selection that keeps a row."""
-    return kpi_cards(under_each_selection(kpis), CHOICES)
+def _facility_counts(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """Counts of different facilities that add up to those of `_totals_per_selection`.
+
+    A facility becomes one row for each of its states and one for the nation, holding a mask of its
+    tiers for every condition. Facilities with equal masks are counted before those are unfolded.
+    """
+    tier_bit = F.call_function(
+        "shiftleft", F.lit(1), risk.priority_level(F.col("risk_tier")).cast("int")
+    )
+    bits = [tier_bit, *(F.when(F.col(_CONDITION.column) == name, tier_bit) for name in conditions)]
+    masks = [f"mask_{number}" for number in range(len(bits))]
+    in_state = rows.where(F.col("facility_id").isNotNull()).groupBy("facility_id", "state")
+    in_state = in_state.agg(*(F.bit_or(bit).alias(mask) for bit, mask in zip(bits, masks)))
+    alike = (
+        _under_each_choice(in_state, _STATE)
+        .groupBy("facility_id", _STATE.choice)
+        .agg(*(F.bit_or(mask).alias(mask) for mask in masks))
+        .groupBy(_STATE.choice, *masks)
+        .agg(F.count("*").alias("facility_count"))
+    )
+    tiers = (F.when(F.getbit("mask", F.lit(at)) == 1, tier) for at, tier in enumerate(TIERS, 1))
+    return (
+        alike.select("*", F.posexplode(F.array(*masks)).alias("at", "mask"))
+        .where(F.col("mask").isNotNull())
+        .select(
+            _STATE.choice,
+            F.get(F.lit([None, *conditions]).cast("array<string>"), "at").alias(_CONDITION.column),
+            F.explode(F.array(F.lit(_TIER.everything), *tiers)).alias(_TIER.choice),
+            "facility_count",
+        )
+        .dropna(subset=[_TIER.choice])
+    )
 
 
 def cards_per_request(cube: DataFrame, log: DataFrame) -> DataFrame:
@@ -151,23 +211,31 @@ def cards_per_request(cube: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def condition_breakdown(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def condition_breakdown(kpis: DataFrame) -> DataFrame:
     """Mean ratio, total penalty and facilities for each condition."""
-    totals = totals_with_facilities(
-        kpis.where(F.col("condition_name").isNotNull()),
-        [*by, "condition_name"],
-        row_count=F.count("*"),
-        ratios=exact.sum_units(RATIO),
-        penalties=F.sum(exact.cents("penalty_cost")),
-    )
-    mean = exact.Quotient(F.col("ratios"), F.col("row_count"), exact.UNIT)
-    return totals.select(
-        *by,
-        "condition_name",
-        mean.half_even(4).alias("avg_ratio"),
+    named = kpis.dropna(subset=[_CONDITION.column])
+    summed = totals_with_facilities(named, [_CONDITION.column], **_breakdown_sums())
+    return summed.select(*_breakdown())
+
+
+def condition_breakdown_per_selection(kpis: DataFrame) -> DataFrame:
+    """The condition breakdown of every selection."""
+    named = _totals_per_selection(kpis, _breakdown_sums()).dropna(subset=[_CONDITION.column])
+    return _under_each_choice(named, _CONDITION).select(*CHOICES, *_breakdown())
+
+
+def _breakdown_sums() -> dict[str, Column]:
+    penalties = F.sum(exact.cents("penalty_cost"))
+    return {"row_count": F.count("*"), "penalties": penalties, **totals.sums(RATIO)}
+
+
+def _breakdown() -> list[Column]:
+    return [
+        F.col(_CONDITION.column),
+        totals.Mean.of_parts(F.col("row_count")).half_even(4).alias("avg_ratio"),
         (F.col("penalties") / 100).alias("total_penalty"),
         F.col("facility_count").alias("hospital_count"),
-    )
+    ]
 
 
 def tier_counts_per_selection(fact: DataFrame) -> DataFrame:
@@ -199,11 +267,13 @@ def high_risk_table_per_selection(recommendations: DataFrame, limit: int = 20) -
     return high_risk_table(under_each_selection(leaders), CHOICES, limit)
 
 
-def opened_rows(recommendations: DataFrame, requests: DataFrame) -> DataFrame:
+def opened_rows(
+    recommendations: DataFrame, requests: DataFrame, on: Sequence[str] = ("facility_id",)
+) -> DataFrame:
     """Each of `parse_requests` with the rows of the facility it opened that pass its filters."""
     passes = (F.col(item.choice).isin(item.everything, F.col(item.column)) for item in FILTERS)
-    opening = measure(requests.where(F.col("facility_id").isNotNull()))
-    return join_many(recommendations, opening, ["facility_id"]).where(reduce(and_, passes))
+    opening = measure(requests.dropna(subset=on))
+    return join_many(recommendations, opening, on).where(reduce(and_, passes))
 
 
 def facility_cards(recommendations: DataFrame, log: DataFrame) -> DataFrame:

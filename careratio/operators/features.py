@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_POLICY, RiskPolicy
-from careratio.functions import exact, risk
+from careratio.functions import exact, risk, totals
 from careratio.operators.joins import join_lookup
 from careratio.operators.running import count_before, with_running
 from careratio.operators.sizing import Measured, measure
@@ -72,7 +72,7 @@ def with_peer_standing(clean: DataFrame, census: Measured) -> DataFrame:
     """
     peers = list(census.by)
     means = census.frame.groupBy(*peers).agg(
-        exact.mean(RATIO, weight="count").half_even(4).alias("state_avg_ratio")
+        totals.mean(RATIO, weight="count").half_even(4).alias("state_avg_ratio")
     )
     ranks = with_running(census, -F.col(RATIO), higher=count_before()).select(
         *peers, RATIO, (F.col("higher") + 1).alias(STATE_RANK)
@@ -88,8 +88,9 @@ def features(
     policy: RiskPolicy = DEFAULT_POLICY,
     per: Sequence[str] = (),
     census: Measured | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Every clean row with all seven features."""
+    """Every clean row with all seven features, and then its `carry` columns."""
     census = census or ratio_census(clean, per)
     priced = with_penalty(with_risk(clean, policy), policy, per, census)
-    return with_peer_standing(priced, census).select(*per, *FEATURES)
+    return with_peer_standing(priced, census).select(*per, *FEATURES, *carry)

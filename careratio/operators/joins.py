@@ -8,10 +8,11 @@ side that measures small, and otherwise salt the keys that have too many rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careratio.operators.sizing import TASK_BYTES, Measured, budget, measure
+from careratio.sources.scratch import checkpoint
 
 # A key is hot once its rows would fill a task's budget even at this width.
 _NARROW_ROW_BYTES = 32
@@ -19,6 +20,10 @@ _NARROW_ROW_BYTES = 32
 # How often a barely hot key shows up in the sample that looks for hot keys.
 _SAMPLE_HITS = 100
 
+# A key's product is cut into parts of about this many rows, and at most this many for each task.
+_PAIRS_PER_PART = 1000
+_PARTS_PER_TASK = 8
+
 
 def join_lookup(
     rows: DataFrame,
@@ -37,23 +42,68 @@ def join_lookup(
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fits_in_memory = lookup.size_bytes <= partitions * budget(spark, TASK_BYTES)
-    rows, side, salt = _split_hot_keys(rows, lookup.frame, on, "_salt", counts)
+    rows, side, salt = _split_hot_keys(rows, lookup.frame, on, counts)
     side = side.hint("shuffle_hash" if fits_in_memory else "merge")
     return rows.join(side, [*on, *salt], how).drop(*salt)
 
 
 def join_many(rows: DataFrame, others: Measured, on: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may repeat, and be hot, on either side."""
-    if others.fits_broadcast:
-        return rows.join(F.broadcast(others.frame), list(on))
-    left, right, left_salt = _split_hot_keys(rows, others.frame, on, "_left_salt")
-    right, left, right_salt = _split_hot_keys(right, left, [*on, *left_salt], "_right_salt")
-    salts = [*left_salt, *right_salt]
-    return left.join(right.hint("merge"), [*on, *salts]).drop(*salts)
+    """An inner join in which a key may repeat, and be hot, on either side.
+
+    What counts is a key's product. A large one is cut into a grid: each side's rows are dealt into
+    parts, and every pair of parts meets in a task.
+    """
+    on = list(on)
+    theirs = others.bounding(others.frame.groupBy(*on).agg(F.count("*").alias("_theirs")))
+    rows = checkpoint(join_lookup(rows, theirs, on, "inner"))
+    counts = rows.groupBy(*on, "_theirs").agg(F.count("*").cast("double").alias("_ours"))
+    tasks = product_tasks(rows)
+    parts = F.least(
+        F.expr(f"ceil(_ours * _theirs / {_PAIRS_PER_PART})"), F.lit(_PARTS_PER_TASK * tasks)
+    )
+    down = F.least(parts, F.ceil(F.sqrt(parts * F.col("_ours") / F.col("_theirs"))))
+    grid = (down.alias("_down"), F.ceil(parts / down).alias("_across"))
+    hot = measure(counts.where(parts > 1).select(*on, *grid))
+
+    rows = rows.drop("_theirs")
+    side = F.broadcast(others.frame) if others.fits_broadcast else others.frame.hint("merge")
+    if hot.size_bytes == 0:
+        return rows.join(side, on)
+    ours, theirs = (join_lookup(frame, hot, on, "inner") for frame in (rows, others.frame))
+    ours = dealt(ours, "_down").withColumn("_across", every_part("_across"))
+    theirs = dealt(theirs, "_across").withColumn("_down", every_part("_down"))
+    cell = [*on, "_down", "_across"]
+    product = ours.repartition(tasks, *cell).join(theirs.hint("merge"), cell)
+    if not others.fits_broadcast:
+        side = join_lookup(others.frame, hot, on, "left_anti").hint("merge")
+    ordinary = join_lookup(rows, hot, on, "left_anti").join(side, on)
+    return ordinary.unionByName(product.drop("_down", "_across"))
+
+
+def product_tasks(rows: DataFrame) -> int:
+    """The tasks for a join that multiplies rows, which Spark would size by its small input."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt(rows: DataFrame, parts: str) -> DataFrame:
+    """Replace each row's number of `parts` by one of those parts, which even copies do not share.
+
+    Rows are dealt by position. They are sorted first, so that a task that is rerun deals them the
+    same way in whatever order they reach it.
+    """
+    row = F.struct(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
+    content = F.xxhash64(F.to_json(row) if "map<" in rows.schema.simpleString() else row)
+    turn = F.xxhash64(F.monotonically_increasing_id())
+    return rows.sortWithinPartitions(content).withColumn(parts, F.pmod(turn, F.col(parts)))
+
+
+def every_part(parts: str) -> Column:
+    """Repeat a row for each of the parts that `dealt` chooses from."""
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
 def _split_hot_keys(
-    rows: DataFrame, side: DataFrame, on: Sequence[str], salt: str, counts: DataFrame | None = None
+    rows: DataFrame, side: DataFrame, on: Sequence[str], counts: DataFrame | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal each hot key's rows into parts, and repeat its rows of `side` for every part.
 
@@ -75,11 +125,8 @@ def _split_hot_keys(
         parts = F.broadcast(hot.frame) if hot.fits_broadcast else hot.frame
         return frame.select("*", key).join(parts, "_key", "left").fillna({"_parts": 1})
 
-    # Unlike a hash, the partition tells copies apart; unlike a random number, it survives a retry.
-    dealt = F.spark_partition_id() % F.col("_parts")
-    repeated = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     return (
-        with_parts(rows).select(*rows.columns, dealt.alias(salt)),
-        with_parts(side).select(*side.columns, repeated.alias(salt)),
-        [salt],
+        dealt(with_parts(rows).drop("_key"), "_parts"),
+        with_parts(side).drop("_key").withColumn("_parts", every_part("_parts")),
+        ["_parts"],
     )

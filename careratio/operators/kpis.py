@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careratio.config import ACTION_RULES, DEFAULT_POLICY, ActionRule, RiskPolicy
-from careratio.functions import exact, risk
+from careratio.functions import risk, totals
 from careratio.operators.features import counted
 from careratio.operators.sizing import Measured
 from careratio.schemas import EXPECTED, PENALTY, PREDICTED, RATIO
@@ -25,12 +25,11 @@ def with_kpis(
     national = F.broadcast(
         counted(fact, census)
         .groupBy("condition_name")
-        .agg(exact.sum_units(RATIO, "count").alias("_total"), F.sum("count").alias("_rows"))
+        .agg(totals.mean(RATIO, "count").as_benchmark().alias("_national"))
     )
-    rate = exact.percent(exact.units(RATIO) * F.col("_rows"), "_total")
     return fact.join(national, "condition_name", "left").select(
         *fact.columns,
-        rate.half_up(2).alias("readmission_rate"),
+        totals.percent_of(F.col(RATIO), F.col("_national"), 2).alias("readmission_rate"),
         F.col(PENALTY).alias("penalty_cost"),
         risk.risk_score(F.col(RATIO), policy).alias("risk_score"),
         risk.improvement_rate(F.col(PREDICTED), F.col(EXPECTED)).alias("improvement_rate"),

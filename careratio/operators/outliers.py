@@ -2,7 +2,6 @@
 
 from functools import reduce
 from itertools import count
-from math import inf
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,11 @@ _GROUP = ["state", "measure_name"]
 # A ratio exactly on the limit stays; this keeps rounding noise from pushing it over.
 _SLACK = 1 + 1e-10
 
+# Ratios are squared in units of the nearest power of 2 to the 200, so nothing overflows or
+# vanishes.
+_BAND_BITS = 200
+_LOWEST_BAND = -5.0
+
 
 def robust_benchmarks(clean: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each state and measure's mean ratio before and after removing outliers until none is left.
@@ -56,26 +60,35 @@ def _describe(ratios: DataFrame, deviations: float) -> DataFrame:
     """Each group's size, mean and extremes, and the bounds of the ratios that this pass keeps."""
     # Spark's stable variance takes no weights, so ratios that occur equally often are described
     # together, and those few parts are then pooled.
-    parts = ratios.groupBy(*_GROUP, "count").agg(
-        F.sum("count").alias("size"),
-        F.avg(RATIO).alias("part_mean"),
-        F.var_pop(RATIO).alias("part_variance"),
-        F.min(RATIO).alias("least"),
-        F.max(RATIO).alias("greatest"),
+    band = F.coalesce(F.rint(F.log2(F.abs(RATIO)) / _BAND_BITS), F.lit(_LOWEST_BAND))
+    scaled = F.col(RATIO) / F.col("unit")
+    parts = (
+        ratios.withColumn("unit", F.pow(2.0, band * _BAND_BITS))
+        .groupBy(*_GROUP, "count", "unit")
+        .agg(
+            F.sum("count").alias("size"),
+            F.avg(scaled).alias("part_mean"),
+            F.var_pop(scaled).alias("part_variance"),
+            F.min(RATIO).alias("least"),
+            F.max(RATIO).alias("greatest"),
+        )
     )
-    group, size, mean = Window.partitionBy(*_GROUP), F.col("size"), F.col("mean")
-    pooled = parts.withColumn(
-        "mean", F.sum(size * F.col("part_mean")).over(group) / F.sum(size).over(group)
+    group, size = Window.partitionBy(*_GROUP), F.col("size")
+    centre, top = F.col("centre"), F.col("top_unit")
+    to_top = F.col("unit") / top
+    part_mean = F.col("part_mean") * to_top
+    pooled = parts.withColumn("top_unit", F.max("unit").over(group)).withColumn(
+        "centre", F.sum(size * part_mean).over(group) / F.sum(size).over(group)
     )
-    squares = F.sum(size * (F.col("part_variance") + (F.col("part_mean") - mean) ** 2))
+    squares = F.sum(size * (F.col("part_variance") * to_top**2 + (part_mean - centre) ** 2))
     deviation = F.sqrt(F.try_divide(squares, F.sum(size) - 1))
     least, greatest = F.min("least"), F.max("greatest")
-    varies = (least < greatest) & (deviation > 0) & (deviation < inf)
-    reach = F.when(varies, deviation * (deviations * _SLACK))
-    return pooled.groupBy(*_GROUP, mean).agg(
+    reach = F.when((least < greatest) & (deviation > 0), deviation * (deviations * _SLACK))
+    return pooled.groupBy(*_GROUP, centre, top).agg(
         F.sum(size).alias("size"),
+        (centre * top).alias("mean"),
         least.alias("least"),
         greatest.alias("greatest"),
-        F.greatest(least, mean - reach).alias("low"),
-        F.least(greatest, mean + reach).alias("high"),
+        F.greatest(least, (centre - reach) * top).alias("low"),
+        F.least(greatest, (centre + reach) * top).alias("high"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careratio.functions import exact
-from careratio.operators.joins import join_lookup, join_many
+from careratio.operators.joins import dealt, every_part, join_lookup, product_tasks
 from careratio.operators.sizing import measure
 from careratio.operators.top import ascending, first_per_group
 from careratio.operators.views import excess_ratio
@@ -38,20 +38,35 @@ def unique_key_profile(advised: DataFrame) -> DataFrame:
     return advised.select(*_profile_figures(), *joined)
 
 
-def full_profile(advised: DataFrame, keys: DataFrame) -> DataFrame:
-    """The whole profile, joining only the rows whose key repeats.
-
-    `keys` is the cheapest source of the same rows' facility and measure, such as the clean rows.
-    """
-    repeated = measure(keys.where(_has_key()).groupBy(*KEY).count().where(F.col("count") > 1))
+def profile_view(advised: DataFrame) -> DataFrame:
+    """The whole profile as a lazy plan, which joins only the rows whose key repeats."""
     own = unique_key_profile(advised)
-    twins = measure(join_lookup(own, repeated, KEY, "left_semi"))
-    figures, *factors = _factors(twins.frame)
-    # Each row grows into n squared, so the rows of one key are dealt to different tasks first.
-    product = figures.repartition(figures.sparkSession.sparkContext.defaultParallelism)
-    for factor in factors:
-        product = join_many(product, twins.bounding(factor), KEY)
-    return join_lookup(own, repeated, KEY, "left_anti").unionByName(product).select(*own.columns)
+    repeated, keyed = _repeated_keys(own), own.where(_has_key())
+    single = keyed.join(repeated, list(KEY), "left_anti").unionByName(own.where(~_has_key()))
+    return single.unionByName(_multiplied(keyed.join(repeated, list(KEY)))).select(*own.columns)
+
+
+def full_profile(advised: DataFrame) -> DataFrame:
+    """The same for rows that are costly to compute, and are therefore stored first."""
+    own = checkpoint(unique_key_profile(advised))
+    repeated = measure(_repeated_keys(own))
+    single = join_lookup(own, repeated, KEY, "left_anti")
+    twins = checkpoint(join_lookup(own, repeated, KEY, "inner"))
+    return single.unionByName(_multiplied(twins)).select(*own.columns)
+
+
+def _repeated_keys(rows: DataFrame) -> DataFrame:
+    return rows.where(_has_key()).groupBy(*KEY).agg(F.count("*").alias("part")).where("part > 1")
+
+
+def _multiplied(twins: DataFrame) -> DataFrame:
+    """The n cubed rows of each key whose n rows carry n as `part`, made in n parts."""
+    cell = [*KEY, "part"]
+    product = dealt(twins.drop(*_KPIS, _ACTION), "part").repartition(product_tasks(twins), *cell)
+    for factor in (_KPIS, [_ACTION]):
+        copies = twins.select(*KEY, every_part("part").alias("part"), *factor)
+        product = product.join(copies, cell)
+    return product.drop("part")
 
 
 def facility_profiles(advised: DataFrame, facilities: DataFrame, limit: int = 5) -> DataFrame:

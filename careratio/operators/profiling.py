@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_POLICY, TIERS, RiskPolicy
-from careratio.functions import cells, exact, risk
+from careratio.functions import cells, risk, totals
 from careratio.operators import statistics
 from careratio.operators.top import ascending, first_rows, highest
 from careratio.schemas import EXPECTED, PREDICTED, RATIO
@@ -57,7 +57,7 @@ def eda_summary(raw: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFram
             ("shape", "columns"): F.lit(len(raw.columns)),
             ("ratio", "above"): above,
             ("ratio", "at_or_below"): scored - above,
-            ("ratio", "pct_above"): exact.percent(above, scored).half_even(1),
+            ("ratio", "pct_above"): totals.share(above, scored).half_even(1),
             **{("tier", tier): F.count_if(risk.risk_tier(ratio, policy) == tier) for tier in TIERS},
         },
     )
@@ -158,7 +158,7 @@ def top_states_by_ratio(raw: DataFrame, limit: int = 10) -> DataFrame:
     means = (
         _ratios_by(raw, "state")
         .groupBy("state")
-        .agg(exact.mean(RATIO).half_even(4).alias("avg_ratio"))
+        .agg(totals.mean(RATIO).half_even(4).alias("avg_ratio"))
     )
     return highest(means, "avg_ratio", limit, ties=["state"])
 

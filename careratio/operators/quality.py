@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
-from careratio.functions import cells, exact
+from careratio.functions import cells, totals
 from careratio.functions.evaluation import once
 from careratio.operators.joins import join_lookup
 from careratio.operators.sizing import measure
@@ -81,7 +81,7 @@ def _row_key() -> Column:
 
 
 def _too_sparse(missing: Column, rows: Column, settings: Settings) -> Column:
-    return exact.percent(missing, rows).half_even(2) > settings.limits.max_missing_pct
+    return totals.share(missing, rows).half_even(2) > settings.limits.max_missing_pct
 
 
 def check_missing_values(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -95,7 +95,7 @@ def check_missing_values(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     return counts.unpivot("rows", list(RAW), "column_name", "missing_count").select(
         "column_name",
         missing,
-        exact.percent(missing, "rows").half_even(2).alias("missing_pct"),
+        totals.share(missing, "rows").half_even(2).alias("missing_pct"),
         _status(failed),
         F.when(failed, missing).otherwise(0).alias("issues"),
     )
@@ -234,8 +234,8 @@ def quality_figures(
 ) -> DataFrame:
     """All seven checks at once: one row, or one per group `per`, each judged on its own.
 
-    Beside `SUMMARY_COLUMNS` it has the figures that `check_results` reports. Only the duplicate
-    check shuffles anything large, and that is nothing but keys.
+    It has the `SUMMARY_COLUMNS`. Only the duplicate check shuffles anything large, and that is
+    nothing but keys.
     """
     tests = {
         "invalid_state_rows": invalid_state(settings),
@@ -252,60 +252,84 @@ def quality_figures(
             *(F.count_if(test).alias(name) for name, test in tests.items()),
         )
         .withColumn("unexpected_measures", unexpected_measure(settings).cast("bigint"))
-        .withColumn("expected_measures", 1 - F.col("unexpected_measures"))
         .drop("measure_name")
     )
     by_key = raw.groupBy(*per, _row_key()).agg(F.count("*").alias("duplicate_rows"))
     parts = by_measure.unionByName(
         by_key.where(F.col("duplicate_rows") > 1).drop("row_key"), allowMissingColumns=True
     )
-    totals = parts.groupBy(*per).agg(
+    counts = parts.groupBy(*per).agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns if name not in per)
     )
-    return _with_verdict(totals, settings)
+    missing = F.array(*(f"missing_{name}" for name in RAW))
+    failing = F.filter(missing, lambda count: _too_sparse(count, F.col("total_rows"), settings))
+    missing_cells = F.aggregate(failing, F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return _with_verdict(counts.withColumn("missing_cells", missing_cells), settings)
 
 
-def _with_verdict(totals: DataFrame, settings: Settings) -> DataFrame:
-    rows = F.col("total_rows")
-    missing = F.array(*(f"missing_{name}" for name in RAW))
-    failing = F.filter(missing, lambda count: _too_sparse(count, rows, settings))
+def _with_verdict(counts: DataFrame, settings: Settings) -> DataFrame:
     issues = reduce(add, map(F.col, ISSUE_COLUMNS.values()))
-    return totals.withColumn(
-        "missing_cells", F.aggregate(failing, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    ).withColumns(
-        {
-            "total_issues": issues,
-            "unscored_rows": rows - F.col("scored_rows"),
-            "absent_measures": len(settings.conditions) - F.col("expected_measures"),
-            "verdict": F.when(issues < settings.limits.max_issues, PROCEED).otherwise(
-                NEEDS_CLEANING
-            ),
-        }
+    verdict = F.when(issues < settings.limits.max_issues, PROCEED).otherwise(NEEDS_CLEANING)
+    unscored = F.col("total_rows") - F.col("scored_rows")
+    return counts.withColumns(
+        {"total_issues": issues, "unscored_rows": unscored, "verdict": verdict}
     )
 
 
-def check_results() -> Column:
-    """Over `quality_figures`: an array with each check's name, status, issues and figures."""
-    figures = {
-        "missing_values": [f"missing_{name}" for name in RAW],
-        "ratio_range": ["scored_rows", "unscored_rows"],
-        "measure_codes": ["expected_measures", "absent_measures"],
+def findings(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """What the seven checks found, as `check_name`, `status`, `issues` and a map of `figures`.
+
+    Three checks have a row for each column, state value or measure code, and the others one row.
+    """
+    keys = raw.groupBy(_row_key()).count().where(F.col("count") > 1)
+    duplicates = keys.agg(F.count("*").alias("keys"), F.zeroifnull(F.sum("count")).alias("rows"))
+    codes, finding = compare_codes(raw, "measure_name", settings.conditions), F.col("finding")
+    checks = {
+        "missing_values": (check_missing_values(raw, settings), F.col("issues")),
+        "duplicate_keys": (duplicates, F.col("rows")),
+        "state_codes": (check_state_codes(raw, settings), F.col("issues")),
+        "ratio_range": (check_ratio_range(raw, settings), F.col("out_of_range_rows")),
+        "measure_codes": (codes, (finding == "unexpected").cast("bigint")),
+        "facility_ids": (check_facility_ids(raw), F.col("bad_id_rows")),
+        "discharges": (check_discharges(raw), F.col("negative_rows")),
     }
 
-    def result(check: str, issues: str) -> Column:
-        if check == "measure_codes":
-            status = _status(F.col(issues) + F.col("absent_measures") > 0, "WARNING")
-        else:
-            status = _status(F.col(issues) > 0)
-        names = ["total_rows", *figures.get(check, ())]
+    def listed(check: str, rows: DataFrame, issues: Column) -> DataFrame:
+        names = [name for name in rows.columns if name not in ("status", "issues")]
+        figures = ", ".join(f"'{name}', string({name})" for name in names)
+        return rows.select(
+            F.lit(check).alias("check_name"),
+            _status(finding != "expected", "WARNING") if rows is codes else _status(issues > 0),
+            issues.alias("issues"),
+            F.expr(f"map({figures}) AS figures"),
+        )
+
+    return reduce(DataFrame.union, (listed(check, *result) for check, result in checks.items()))
+
+
+def summarize_findings(found: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row with the `SUMMARY_COLUMNS`, and in `checks` each check's name, status and issues."""
+
+    def total(check: str, value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("check_name") == check, value.cast("bigint"))))
+
+    def outcome(check: str) -> Column:
+        adverse = F.when(
+            (F.col("check_name") == check) & (F.col("status") != "PASS"), F.col("status")
+        )
         return F.struct(
             F.lit(check).alias("check_name"),
-            status,
-            F.col(issues).alias("issues"),
-            F.map_from_arrays(F.lit(names), F.array(*names)).alias("figures"),
+            F.coalesce(F.max(adverse), F.lit("PASS")).alias("status"),
+            total(check, F.col("issues")).alias("issues"),
         )
 
-    return F.array(*(result(check, issues) for check, issues in ISSUE_COLUMNS.items()))
+    counts = found.agg(
+        total("state_codes", F.col("figures.row_count")).alias("total_rows"),
+        total("ratio_range", F.col("figures.parsed_rows")).alias("scored_rows"),
+        *(total(check, F.col("issues")).alias(name) for check, name in ISSUE_COLUMNS.items()),
+        F.array(*map(outcome, ISSUE_COLUMNS)).alias("checks"),
+    )
+    return _with_verdict(counts, settings).select(*SUMMARY_COLUMNS, "checks")
 
 
 def with_reasons(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

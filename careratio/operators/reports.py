@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careratio.config import HIGH, LOW, MEDIUM
-from careratio.functions import exact
+from careratio.functions import exact, totals
 from careratio.operators import views
 from careratio.operators.top import TIE_BREAK, ascending, highest
 from careratio.schemas import PENALTY, RATIO
@@ -35,11 +35,11 @@ def worst_nationally(fact: DataFrame, ranks: int = 10) -> DataFrame:
 
 def worst_condition_per_state(clean: DataFrame) -> DataFrame:
     """The condition with the highest unrounded mean ratio in each state, or all that tie."""
-    mean = exact.mean(RATIO)
+    mean = totals.mean(RATIO)
     groups = clean.groupBy("state", F.col("condition_name").alias("worst_condition")).agg(
         mean.half_up(4).alias("avg_ratio"),
         F.count("*").alias("hospital_count"),
-        mean.unrounded().alias("mean"),
+        mean.sort_key().alias("mean"),
     )
     rank = F.rank().over(Window.partitionBy("state").orderBy(F.desc("mean")))
     worst = groups.withColumn("rank", rank).where(F.col("rank") == 1)
@@ -53,7 +53,7 @@ def high_risk_states(fact: DataFrame, limit: int = 15) -> DataFrame:
         .groupBy("state")
         .agg(
             F.count("*").alias("high_risk_count"),
-            exact.mean(RATIO).half_up(4).alias("avg_ratio"),
+            totals.mean(RATIO).half_up(4).alias("avg_ratio"),
             views.total_penalty_usd().alias("total_penalty_exposure"),
         )
     )
@@ -84,7 +84,7 @@ def penalty_by_state(fact: DataFrame, limit: int = 20) -> DataFrame:
         F.count("*").alias("total_hospitals"),
         F.count_if("penalty_flag").alias("penalized_count"),
         views.total_penalty_usd(),
-        exact.mean(RATIO).half_up(4).alias("avg_ratio"),
+        totals.mean(RATIO).half_up(4).alias("avg_ratio"),
     )
     top = highest(states, "total_penalty_usd", limit, ties=["state"])
     return views.with_state_rank(top, F.col("total_penalty_usd"), "penalty_rank")
@@ -99,8 +99,8 @@ def tier_distribution(fact: DataFrame) -> DataFrame:
         .groupBy("risk_tier")
         .agg(
             rows.alias("hospital_count"),
-            exact.percent(rows, all_tiers).half_up(1).alias("pct_of_total"),
-            exact.mean(RATIO).half_up(4).alias("avg_ratio"),
+            totals.share(rows, all_tiers).half_up(1).alias("pct_of_total"),
+            totals.mean(RATIO).half_up(4).alias("avg_ratio"),
             views.total_penalty_usd(),
         )
         .sortWithinPartitions(F.desc("avg_ratio"))

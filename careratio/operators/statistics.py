@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careratio.functions import exact
+from careratio.functions import exact, totals
 from careratio.operators.joins import join_lookup
 from careratio.operators.running import sum_before, with_running
 from careratio.operators.sizing import measure
@@ -23,34 +23,51 @@ def summarize(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
     Group columns must not be null. The deviation is the sample one, and quartiles interpolate.
     """
+    number, mean = F.col(value), totals.mean(value, "count")
     histogram = measure(rows.groupBy(*by, value).agg(F.count(value).alias("count")), by)
-    totals = histogram.frame.groupBy(*by).agg(
+    # Scaling by a power of two changes no digit, and keeps the squares from overflowing.
+    magnitude = F.ceil(F.log2(F.greatest(F.max(F.abs(number)), F.lit(1.0))))
+    groups = histogram.frame.groupBy(*by).agg(
         F.sum("count").alias("value_count"),
-        F.try_divide(exact.sum_units(value, "count"), F.sum("count")).alias("mean_value"),
+        _stored(mean.quotient()).alias("mean_value"),
+        F.pow(2.0, -magnitude).alias("scale"),
     )
-    running = with_running(histogram, F.col(value), before=sum_before("count"))
-    placed = join_lookup(running, histogram.bounding_summary(totals), by).withColumn(
-        "units", exact.units(value)
-    )
-    last = F.col("value_count") - 1
-    deviation = F.col("units") - F.col("mean_value")
-    squares = F.sum(deviation * deviation * F.col("count"))
-    return placed.groupBy(*by, "value_count", "mean_value").agg(
-        F.sqrt(F.try_divide(squares, last)).alias("std_value"),
-        F.min("units").alias("min_value"),
-        *(_interpolated(last * share).alias(name) for name, share in QUARTILES.items()),
-        F.max("units").alias("max_value"),
+    running = with_running(histogram, number, before=sum_before("count"))
+    placed = join_lookup(running, histogram.bounding_summary(groups), by)
+
+    last, scale = F.col("value_count") - 1, F.col("scale")
+    deviation = _scaled_units(number, scale) - _scaled_units(F.col("mean_value.estimate"), scale)
+    spread = F.sqrt(F.try_divide(F.sum(deviation * deviation * F.col("count")), last))
+    std = exact.Quotient(spread / scale, estimate=spread / exact.UNITS_PER_ONE / scale)
+    return placed.groupBy(*by, "value_count", "mean_value", scale).agg(
+        _stored(std).alias("std_value"),
+        _stored(exact.decimal(F.min(number))).alias("min_value"),
+        *(_stored(_at(number, last * share)).alias(name) for name, share in QUARTILES.items()),
+        _stored(exact.decimal(F.max(number))).alias("max_value"),
     )
 
 
 def rounded(statistic: str, digits: int) -> Column:
     """One of the statistics of `summarize`, rounded with halves to even."""
-    return exact.Quotient(F.col(statistic), factor=exact.UNIT).half_even(digits)
+    units, estimate = F.col(f"{statistic}.units"), F.col(f"{statistic}.estimate")
+    return exact.Quotient(units, factor=exact.UNIT, estimate=estimate).half_even(digits)
+
 
+def _stored(units: exact.Quotient) -> Column:
+    return F.struct(units.numerator.alias("units"), units.estimate.alias("estimate"))
 
-def _interpolated(position: Column) -> Column:
-    def at(index: Column) -> Column:
-        return F.max(F.when(F.col("before") <= index, F.col("units")))
 
-    low, high = at(F.floor(position)), at(F.ceil(position))
-    return low + (high - low) * (position - F.floor(position))
+def _scaled_units(number: Column, scale: Column) -> Column:
+    outsized = number * scale * exact.UNITS_PER_ONE
+    return F.when(F.abs(number) < totals.OUTSIZED, exact.units(number) * scale).otherwise(outsized)
+
+
+def _at(number: Column, position: Column) -> exact.Quotient:
+    """Aggregate: the value at a position of the sorted values, interpolated."""
+    low, high = (
+        F.max(F.when(F.col("before") <= index, number))
+        for index in (F.floor(position), F.ceil(position))
+    )
+    part = position - F.floor(position)
+    units = exact.units(low) + (exact.units(high) - exact.units(low)) * part
+    return exact.Quotient(units, estimate=low * (1 - part) + high * part)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, HIGH, TIERS, Settings
-from careratio.functions import exact
+from careratio.functions import exact, totals
 from careratio.operators.kpis import with_actions, with_kpis
 from careratio.schemas import KPIS, PENALTY, RATIO, RECOMMENDATIONS, STATE_RANK, STATE_SCORECARD
 
@@ -41,18 +41,18 @@ def national_summary(fact: DataFrame) -> DataFrame:
     rows, penalized = F.count("*"), F.count_if("penalty_flag")
     return fact.groupBy("condition_name").agg(
         rows.alias("total_hospitals"),
-        exact.mean(RATIO).half_up(4).alias("national_avg_ratio"),
+        totals.mean(RATIO).half_up(4).alias("national_avg_ratio"),
         exact.decimal(F.min(RATIO)).half_up(4).alias("best_ratio"),
         exact.decimal(F.max(RATIO)).half_up(4).alias("worst_ratio"),
         penalized.alias("hospitals_penalized"),
-        exact.percent(penalized, rows).half_up(1).alias("pct_penalized"),
+        totals.share(penalized, rows).half_up(1).alias("pct_penalized"),
         total_penalty_usd(),
     )
 
 
 def state_scorecard(fact: DataFrame) -> DataFrame:
     """Facilities, mean ratio, tier counts and exposure per state, ranked by the unrounded mean."""
-    mean = exact.mean(RATIO)
+    mean = totals.mean(RATIO)
     states = fact.groupBy("state").agg(
         F.count_distinct("facility_id").alias("unique_hospitals"),
         F.count("*").alias("total_records"),
@@ -60,7 +60,7 @@ def state_scorecard(fact: DataFrame) -> DataFrame:
         *tier_counts(),
         F.count_if("penalty_flag").alias("hospitals_penalized"),
         total_penalty_usd(),
-        mean.unrounded().alias("mean"),
+        mean.sort_key().alias("mean"),
     )
     return with_state_rank(states, F.col("mean")).select(*STATE_SCORECARD)
 

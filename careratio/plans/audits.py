@@ -2,15 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.operators import profiling, quality
 from careratio.plans.together import run_together
+from careratio.schemas import RAW
+from careratio.sources.batches import replace_table
 from careratio.sources.csv_files import store_csv, write_csv
+from careratio.sources.release_csv import ACCEPTED, screen_release
 from careratio.sources.scratch import checkpoint, store
 
+FINDINGS = "findings"
+
 _log = logging.getLogger(__name__)
 
 
@@ -24,15 +29,32 @@ def save_quality_report(
 ) -> DataFrame:
     """Replace the JSON report at `path`, and return its totals and verdict.
 
-    The report also lists each check's status and figures. The verdict is advice and stops nothing.
+    The report lists each check's status, and its folder `findings` has all their figures. The
+    verdict is advice and stops nothing.
     """
-    report = quality.quality_figures(raw, settings).select(
-        *quality.SUMMARY_COLUMNS, quality.check_results().alias("checks")
-    )
+    found = checkpoint(quality.findings(raw, settings).hint("rebalance"))
+    report = quality.summarize_findings(found, settings)
     report.write.mode("overwrite").json(path)
+    found.write.json(f"{path}/{FINDINGS}")
     return raw.sparkSession.read.schema(report.schema).json(path).drop("checks")
 
 
+def screen_source(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Split a source CSV into the tables `raw` and `refused`, and return the records of both.
+
+    A record with more fields than the header is refused with its text, because its cells may have
+    shifted. `etl.load_rows` takes the accepted ones. A rerun replaces both tables.
+    """
+    screened = screen_release(spark, source)
+    fits = F.col("status") == ACCEPTED
+    raw, refused = run_together(
+        spark,
+        lambda: replace_table(screened.where(fits).drop("record_text"), f"{target}/raw"),
+        lambda: replace_table(screened.where(~fits).drop(*RAW), f"{target}/refused"),
+    )
+    return raw.unionByName(refused, allowMissingColumns=True)
+
+
 def report_duplicates(raw: DataFrame, path: str) -> DataFrame:
     """Run the duplicate check, and save a few example rows as CSV at `path`."""
     duplicates = checkpoint(quality.duplicate_rows(raw))

@@ -11,7 +11,7 @@ from careratio.operators.cleaning import clean
 from careratio.operators.features import features
 from careratio.schemas import FACT, RATIO, ddl
 from careratio.sources import files
-from careratio.sources.warehouse import verify_row_count
+from careratio.sources.batches import verify_row_count
 
 _YEAR = "fiscal_year"
 

@@ -9,10 +9,11 @@ from careratio.operators import dimensions
 from careratio.operators.cleaning import clean
 from careratio.operators.features import features
 from careratio.plans.together import run_together
-from careratio.sources.csv_files import read_release, write_csv
-from careratio.sources.folder import spread
+from careratio.sources.batches import LoadError
+from careratio.sources.csv_files import write_csv
+from careratio.sources.release_csv import read_release
 from careratio.sources.scratch import staging_area, store
-from careratio.sources.warehouse import FACT_TABLE, LoadError, Warehouse, verify_row_count
+from careratio.sources.warehouse import FACT_TABLE, Warehouse
 
 CLEAN_CSV, FEATURES_CSV, WAREHOUSE = "clean_readmissions", "readmission_features", "warehouse"
 
@@ -25,13 +26,12 @@ def load_release(
     target: str,
     settings: Settings = DEFAULT_SETTINGS,
     database: str | None = None,
-    multiline: bool = True,
 ) -> Warehouse:
     """Load the release in the CSV file or folder `source`, replacing what `target` held.
 
-    If no cell holds a line break, `multiline=False` lets many tasks read one large file.
+    A record with too many fields stops the load before anything is replaced.
     """
-    return load_rows(read_release(spark, source, multiline), target, settings, database)
+    return load_rows(read_release(spark, source), target, settings, database)
 
 
 def load_rows(
@@ -39,19 +39,17 @@ def load_rows(
 ) -> Warehouse:
     """Save a raw release's clean and feature rows as CSV, then load and verify the warehouse.
 
-    Both stages are kept as Parquet in between, so text is parsed once however many outputs there
-    are. If the warehouse cannot be loaded, the CSV files stay and a `LoadError` is raised.
+    The clean rows are kept as Parquet in between, so text is parsed once however many outputs there
+    are. If the warehouse cannot be loaded, the CSV files and the earlier fact table stay and a
+    `LoadError` is raised.
     """
     spark = raw.sparkSession
     with staging_area(spark) as staging:
-        cleaned = store(clean(spread(raw), settings.conditions), f"{staging}/clean")
-        _, featured = run_together(
+        cleaned = store(clean(raw, settings.conditions), f"{staging}/clean")
+        featured = features(cleaned, settings.policy)
+        *_, warehouse = run_together(
             spark,
             lambda: write_csv(cleaned, f"{target}/{CLEAN_CSV}"),
-            lambda: store(features(cleaned, settings.policy), f"{staging}/features"),
-        )
-        _, warehouse = run_together(
-            spark,
             lambda: write_csv(featured, f"{target}/{FEATURES_CSV}"),
             lambda: _load_warehouse(cleaned, featured, target, database),
         )
@@ -63,13 +61,12 @@ def _load_warehouse(
 ) -> Warehouse:
     try:
         warehouse = open_warehouse(cleaned.sparkSession, target, database)
+        loaded = cleaned.count()
+        warehouse.replace(FACT_TABLE, featured, loaded)
         load_dimensions(cleaned, warehouse)
-        warehouse.replace(FACT_TABLE, featured)
-        stored = warehouse.read(FACT_TABLE).count()
-        verify_row_count(FACT_TABLE, cleaned.count(), stored)
     except Exception as error:
         raise LoadError(f"The load failed; the CSV files in {target} are complete") from error
-    _log.info("Loaded %d rows into %s", stored, FACT_TABLE)
+    _log.info("Loaded %d rows into %s", loaded, FACT_TABLE)
     return warehouse
 
 

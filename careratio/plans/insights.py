@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careratio.commentary import prompts, replies
-from careratio.commentary.models import Model
+from careratio.commentary.audit import audit_commentary
+from careratio.commentary.models import Model, RecordedModel
 from careratio.config import HIGH
 from careratio.operators.cleaning import project
+from careratio.schemas import ddl
 from careratio.sources import files
-from careratio.sources.batches import AppendTable
+from careratio.sources.batches import AppendTable, replace_table
 from careratio.sources.csv_files import store_csv
 from careratio.sources.scratch import checkpoint, store
 from careratio.sources.warehouse import RECOMMENDATION_VIEW
 
 RESPONSES, INSIGHTS_CSV, CARDS = "responses", "insights", "cards"
+RECALL_QUEUE = "recall_queue"
 
-_COMMENTARY = ("ai_insight", "ai_recommendation")
+_COMMENTARY = {"ai_insight": "string", "ai_recommendation": "string"}
+_COMMENTED = prompts.CANDIDATE_COLUMNS | _COMMENTARY
 
 _BACKFILL_SCHEMA = """
     facility_id bigint, measure_name string, state string, risk_score double,
@@ -58,9 +62,7 @@ def run_batch(
     candidates = prompts.query_candidates(spark, HIGH, limit, view)
     answered = save_responses(prompts.with_batch_prompt(candidates), model, target)
     commented = replies.with_commentary(answered)
-    insights = store_csv(
-        commented.select(*prompts.CANDIDATE_COLUMNS, *_COMMENTARY), f"{target}/{INSIGHTS_CSV}"
-    )
+    insights = store_csv(project(commented, _COMMENTED), f"{target}/{INSIGHTS_CSV}")
     cards = replies.insight_cards(commented)
     cards.select("card").write.mode("overwrite").text(f"{target}/{CARDS}")
     summary = replies.run_summary(commented)
@@ -68,10 +70,26 @@ def run_batch(
     return InsightRun(insights, cards, summary)
 
 
-def comment_on_high_risk(recommendations: DataFrame, model: Model | None, target: str) -> DataFrame:
-    """Comment on every HIGH row in one go. Without a model, rows get a notice instead."""
-    prompted = prompts.high_risk_prompts(recommendations)
-    return _comment(prompted, model, target).select(*prompts.CANDIDATE_COLUMNS, *_COMMENTARY)
+def comment_on_high_risk(
+    recommendations: DataFrame, model: Model | None, target: str, rows_per_chunk: int = 200
+) -> DataFrame:
+    """Comment on every HIGH row. Without a model, rows get a notice instead.
+
+    Commentary is saved chunk by chunk, and a run with the same `target` resumes after the last one.
+    """
+    if model is None:
+        return replies.without_model(prompts.high_risk_prompts(recommendations)).select(*_COMMENTED)
+    backfill = InsightBackfill(recommendations.sparkSession, target, ddl(_COMMENTED))
+    return backfill.plan(recommendations, rows_per_chunk).run(model)
+
+
+def queue_faulty_commentary(
+    spark: SparkSession, recorded: RecordedModel, target: str, view: str = RECOMMENDATION_VIEW
+) -> DataFrame:
+    """Audit every HIGH row's recorded reply, and replace the queue of calls to repeat."""
+    audited = audit_commentary(prompts.query_candidates(spark, HIGH, None, view), recorded)
+    replace_table(audited.where(F.col("queue_place").isNotNull()), f"{target}/{RECALL_QUEUE}")
+    return audited
 
 
 def answer_requests(
@@ -82,15 +100,10 @@ def answer_requests(
     prompted = project(
         prompts.request_prompts(recommendations, log), (*shown, "recommended_action", "prompt")
     )
-    return _comment(prompted, model, target, show_errors=True).select(*shown, *_COMMENTARY)
-
-
-def _comment(
-    prompted: DataFrame, model: Model | None, target: str, show_errors: bool = False
-) -> DataFrame:
     if model is None:
-        return replies.without_model(prompted)
-    return replies.with_commentary(save_responses(prompted, model, target), show_errors)
+        return replies.without_model(prompted).select(*shown, *_COMMENTARY)
+    answered = save_responses(prompted, model, target)
+    return replies.with_commentary(answered, show_errors=True).select(*shown, *_COMMENTARY)
 
 
 class InsightBackfill:
@@ -101,10 +114,10 @@ class InsightBackfill:
     crash repeats at most the calls of the chunk in progress.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, schema: str = _BACKFILL_SCHEMA):
         self.spark = spark
         self.queue = f"{target}/queue"
-        self.table = AppendTable(spark, f"{target}/commentary", _BACKFILL_SCHEMA)
+        self.table = AppendTable(spark, f"{target}/commentary", schema)
 
     def plan(
         self, recommendations: DataFrame, rows_per_chunk: int = 1000, min_chunks: int = 3

@@ -1,4 +1,4 @@
-"""The stored clean table, and merging a correction feed into it."""
+"""Tables that follow the correction feed: the corrected release and the history of its ratios."""
 
 from collections.abc import Mapping
 
@@ -6,37 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careratio.config import MEASURE_CONDITIONS
 from careratio.operators import corrections
-from careratio.schemas import INPUT_TABLES, ddl
-from careratio.sources.batches import AppendTable, SnapshotTable
+from careratio.operators.sizing import measure
+from careratio.schemas import CLEAN, INPUT_TABLES, KEY, RATIO, ddl
+from careratio.sources.batches import AppendTable, SnapshotTable, UpsertTable, replace_table
 
 
 class CorrectedRelease:
     """A release's clean rows under `target`, with the corrections merged so far.
 
-    Every merge writes a new version beside the last, which readers see only once it is complete.
+    The release is written once. A merge stores only the winners of the keys that it touches, and
+    readers lay those over the release once they are complete.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         feed = ddl(INPUT_TABLES["readmission_corrections"])
-        self.versions = SnapshotTable(spark, f"{target}/versions", ddl(corrections.CORRECTED))
+        self.spark, self.target = spark, target
+        self.releases = SnapshotTable(spark, f"{target}/releases", ddl(CLEAN))
         self.set_aside = AppendTable(spark, f"{target}/set_aside", f"{feed}, reason string")
 
+    @property
+    def winners(self) -> UpsertTable:
+        """The winning correction of each key, among those merged since the last `load`."""
+        path = f"{self.target}/winners-{self.releases.next_batch()}"
+        return UpsertTable(self.spark, path, ddl(corrections.CORRECTED), KEY)
+
     def load(self, clean: DataFrame) -> "CorrectedRelease":
         """Start afresh from clean rows."""
-        self.versions.write(corrections.uncorrected(clean), self.versions.next_batch())
+        self.releases.replace(clean)
         return self
 
     def merge(
         self, feed: DataFrame, conditions: Mapping[str, str] = MEASURE_CONDITIONS
     ) -> "CorrectedRelease":
         """Apply a feed, or any part of one in any order, and set its unusable rows aside."""
-        known = self.set_aside.read()
-        faulty = corrections.unusable(feed).join(known, "correction_id", "left_anti")
-        self.set_aside.write(faulty, self.set_aside.next_batch())
-        merged = corrections.merge(self.versions.read(), corrections.usable(feed, conditions))
-        self.versions.write(merged, self.versions.next_batch())
+        _append_unseen(self.set_aside, corrections.unusable(feed))
+        usable = corrections.usable(feed, conditions).select(*corrections.CORRECTED)
+        touched, winners = measure(corrections.latest(usable)), self.winners
+        contenders = winners.rows_of(touched).unionByName(touched.frame)
+        winners.write(corrections.latest(contenders), winners.next_batch())
         return self
 
     def read(self) -> DataFrame:
         """The clean columns, and the `correction_id` of each row that a correction wrote."""
-        return corrections.scored_rows(self.versions.read())
+        release = corrections.uncorrected(self.releases.read())
+        return corrections.scored_rows(corrections.overlay(release, measure(self.winners.read())))
+
+
+def record_ratio_versions(feed: DataFrame, target: str) -> DataFrame:
+    """Add a feed, or any part of one, to the history under `target`, and return all versions.
+
+    A late correction can split or end an earlier period, so the corrections are kept, each once,
+    and the versions are derived from them anew. Repeating a feed changes nothing.
+    """
+    steps = corrections.usable(feed).select(*KEY, "correction_id", "issued_at", RATIO).distinct()
+    known = AppendTable(feed.sparkSession, f"{target}/ratio_steps", steps.schema)
+    _append_unseen(known, steps)
+    return replace_table(corrections.ratio_versions(known.read()), f"{target}/ratio_versions")
+
+
+def _append_unseen(table: AppendTable, rows: DataFrame) -> None:
+    table.write(rows.join(table.read(), "correction_id", "left_anti"), table.next_batch())

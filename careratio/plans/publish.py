@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.operators import profiles, views
-from careratio.schemas import PENALTY
+from careratio.operators.kpis import with_actions
 from careratio.sources.warehouse import (
     FACT_TABLE,
     HIGH_RISK_VIEW,
@@ -34,11 +34,11 @@ def publish_views(warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -
 
     fact = publish(FACT_TABLE, warehouse.read(FACT_TABLE))
     kpis = publish(KPI_VIEW, views.hospital_kpis(fact, settings))
-    recommendations = publish(RECOMMENDATION_VIEW, views.hospital_recommendations(kpis, settings))
+    publish(RECOMMENDATION_VIEW, views.hospital_recommendations(kpis, settings))
     publish(NATIONAL_VIEW, views.national_summary(fact).orderBy(F.desc("national_avg_ratio")))
     publish(SCORECARD_VIEW, views.state_scorecard(fact))
-    publish(HIGH_RISK_VIEW, views.high_risk_hospitals(fact.orderBy(F.desc(PENALTY))))
-    publish(PROFILE_VIEW, profiles.hospital_profile(fact, recommendations))
+    publish(HIGH_RISK_VIEW, views.high_risk_hospitals(fact))
+    publish(PROFILE_VIEW, profiles.profile_view(with_actions(kpis, settings.rules)))
 
 
 def count_objects(spark: SparkSession, names: Iterable[str] = PUBLISHED) -> DataFrame:

@@ -13,7 +13,8 @@ from careratio.commentary.models import Model
 from careratio.config import DEFAULT_SETTINGS, Settings
 from careratio.plans import audits, etl, extracts, insights, publish
 from careratio.sources import files
-from careratio.sources.csv_files import read_release, read_text_csv
+from careratio.sources.csv_files import read_text_csv
+from careratio.sources.release_csv import read_release
 from careratio.sources.scratch import staging_area, store
 from careratio.sources.warehouse import FACT_TABLE, Warehouse
 
@@ -39,7 +40,7 @@ class Refresh:
 
     A finished stage leaves a mark with the run's id inside each of its output folders. Rewriting a
     folder removes the mark first, so a half-written output never counts as finished. A new
-    `run_id` redoes everything. `multiline` is as in `etl.load_release`.
+    `run_id` redoes everything.
     """
 
     spark: SparkSession
@@ -48,7 +49,6 @@ class Refresh:
     run_id: str
     model: Model | None = None
     settings: Settings = DEFAULT_SETTINGS
-    multiline: bool = True
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the unfinished stages, up to `stop_after` if given, and return their names."""
@@ -57,8 +57,7 @@ class Refresh:
             @cache
             def raw() -> DataFrame:
                 """The source, parsed once for the three stages that make passes over it."""
-                parsed = read_release(self.spark, self.source, self.multiline)
-                return store(parsed, f"{staging}/raw")
+                return store(read_release(self.spark, self.source), f"{staging}/raw")
 
             stages = self._stages(raw)
             if stop_after is not None:

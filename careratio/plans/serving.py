@@ -1,4 +1,4 @@
-"""Loading the dashboard's data from the published views, or else from the CSV extracts."""
+"""The dashboard's data: its stored KPI cube, and its views or else their CSV extracts."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careratio.functions import exact
+from careratio.operators.dashboard import kpi_cube
 from careratio.plans.extracts import EXTRACTS, read_extract
+from careratio.sources.batches import replace_table
 from careratio.sources.scratch import checkpoint
 
 # Smallest first, so that a broken source is found out before the large one is copied.
 DATASETS = ("national_summary", "state_scorecard", "hospital_recommendations")
 
+KPI_CUBE = "kpi_cube"
+
 _log = logging.getLogger(__name__)
 
 
@@ -56,3 +60,8 @@ def load_serving(
             _log.warning("The views are unreadable (%s); using the extracts", type(error).__name__)
     loaded = {name: checkpoint(read_extract(spark, extracts, name)) for name in DATASETS}
     return ServingData("csv", loaded)
+
+
+def publish_kpi_cube(kpis: DataFrame, target: str) -> DataFrame:
+    """Replace the serving table under `target` with the cards of every selection, and return it."""
+    return replace_table(kpi_cube(kpis), f"{target}/{KPI_CUBE}")

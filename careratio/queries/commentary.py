@@ -9,14 +9,16 @@ from careratio.queries.release import Release
 from careratio.schemas import KEY
 from careratio.sources.folder import DataFolder
 from careratio.sources.scratch import new_folder
-from careratio.sources.warehouse import RECOMMENDATION_VIEW
+from careratio.sources.warehouse import KPI_VIEW, RECOMMENDATION_VIEW
 
 
-def _batch_run(spark: SparkSession, data_dir: str) -> insights.InsightRun:
+def _batch_run(
+    spark: SparkSession, data_dir: str, view: str = RECOMMENDATION_VIEW
+) -> insights.InsightRun:
     release = Release(spark, data_dir)
-    release.recommendations.createOrReplaceTempView(RECOMMENDATION_VIEW)
+    (release.kpis if view == KPI_VIEW else release.recommendations).createOrReplaceTempView(view)
     model = RecordedModel.of_batch_calls(release.replies)
-    return insights.run_batch(spark, model, new_folder(spark, "insights"))
+    return insights.run_batch(spark, model, new_folder(spark, "insights"), view=view)
 
 
 def insight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +55,16 @@ def insight_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successes, errors and coverage of a commentary run."""
-    return _batch_run(spark, data_dir).summary
+    """Successes, errors and coverage of a commentary run. They do not depend on the advice."""
+    return _batch_run(spark, data_dir, KPI_VIEW).summary
+
+
+def commentary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the recorded reply on every HIGH row, and queue the rows that need a new call."""
+    release = Release(spark, data_dir)
+    release.recommendations.createOrReplaceTempView(RECOMMENDATION_VIEW)
+    recorded = RecordedModel.of_batch_calls(release.replies)
+    return insights.queue_faulty_commentary(spark, recorded, new_folder(spark, "audit"))
 
 
 def on_demand_insights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careratio.operators import dashboard, profiles
+from careratio.plans import serving
 from careratio.queries.release import Release
-from careratio.sources.scratch import new_folder, store
+from careratio.sources.scratch import new_folder
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +15,7 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the KPI cards of every possible selection as a serving table."""
-    return store(dashboard.kpi_cube(Release(spark, data_dir).rated), new_folder(spark, "kpi-cube"))
+    return serving.publish_kpi_cube(Release(spark, data_dir).rated, new_folder(spark, "kpi-cube"))
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,7 @@ def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_condition_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratio, penalty and facilities by condition, for every selection that users made."""
     release = Release(spark, data_dir)
-    rows = dashboard.under_each_selection(release.rated)
-    panel = dashboard.condition_breakdown(rows, dashboard.CHOICES)
+    panel = dashboard.condition_breakdown_per_selection(release.rated)
     return dashboard.only_requested(panel, release.requests)
 
 

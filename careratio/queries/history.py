@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careratio.operators import corrections, lineage, trends
-from careratio.plans.merge import CorrectedRelease
+from careratio.operators import corrections, drift, lineage, trends
+from careratio.plans.merge import CorrectedRelease, record_ratio_versions
 from careratio.queries.release import Release
 from careratio.schemas import KEY
 from careratio.sources.folder import DataFolder
-from careratio.sources.scratch import new_folder, store
+from careratio.sources.scratch import new_folder
 
 
 def _releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the audit history of corrected ratios, with the period of each version."""
-    usable = corrections.usable(DataFolder(spark, data_dir).corrections)
-    return store(corrections.ratio_versions(usable), new_folder(spark, "ratio-versions"))
+    feed = DataFolder(spark, data_dir).corrections
+    return record_ratio_versions(feed, new_folder(spark, "ratio-versions"))
 
 
 def ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,11 @@ def penalty_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.penalty_streaks(trends.yearly_ratios(_releases(spark, data_dir)))
 
 
+def release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the coverage and distribution of each measure's numbers move between releases."""
+    return drift.release_drift(_releases(spark, data_dir), DataFolder(spark, data_dir).conditions)
+
+
 def facility_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that one facility has had, linked through renamings and renumberings."""
     return lineage.facility_lineage(_releases(spark, data_dir))

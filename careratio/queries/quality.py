@@ -24,8 +24,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and issue count of each of the seven checks."""
     data = DataFolder(spark, data_dir)
-    figures = quality.quality_figures(data.raw, _code_lists(data))
-    return figures.select(F.inline(quality.check_results())).drop("figures")
+    found = quality.findings(data.raw, _code_lists(data))
+    return quality.summarize_findings(found).select(F.inline("checks"))
 
 
 def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

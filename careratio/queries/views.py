@@ -33,5 +33,4 @@ def high_risk_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with the indicators and action of its facility and measure."""
-    release = Release(spark, data_dir)
-    return profiles.full_profile(release.advised_kpis, keys=release.clean)
+    return profiles.full_profile(Release(spark, data_dir).advised_kpis)

@@ -16,6 +16,9 @@ READMISSIONS = "number_of_readmissions"
 PENALTY = "estimated_penalty_cost"
 STATE_RANK = "hospital_rank_in_state"
 
+# The columns of a release that hold numbers.
+NUMBERS = (DISCHARGES, RATIO, PREDICTED, EXPECTED, READMISSIONS)
+
 # What a release is meant to be unique on. It is checked, but never relied on.
 KEY = ("facility_id", "measure_name")
 

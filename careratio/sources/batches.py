@@ -10,11 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import Measured
 from careratio.sources import files
+from careratio.sources.scratch import store
+from careratio.sources.skipping import near
 
 _FINISHED = "_FINISHED"
 
 
+class LoadError(RuntimeError):
+    """A table could not be loaded, or does not hold what was loaded into it."""
+
+
+def verify_row_count(table: str, loaded: int, stored: int) -> None:
+    """Raise unless a table holds as many rows as were sent to it."""
+    if stored != loaded:
+        raise LoadError(f"{table} holds {stored} rows after a load of {loaded}")
+
+
 class AppendTable:
     """A table that holds the rows of all its finished batches."""
 
@@ -30,7 +44,7 @@ class AppendTable:
 
     def is_finished(self, batch: int) -> bool:
         """Whether a batch has been written completely."""
-        return files.exists(self.spark, f"{self._folder(batch)}/{_FINISHED}")
+        return files.exists(self.spark, f"{self.folder(batch)}/{_FINISHED}")
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
@@ -39,31 +53,86 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write a batch over whatever a failed attempt left, unless it is already finished."""
         if not self.is_finished(batch):
-            rows.write.mode("overwrite").parquet(self._folder(batch))
-            files.touch(self.spark, f"{self._folder(batch)}/{_FINISHED}")
+            self._write(rows, batch)
+
+    def _write(self, rows: DataFrame, batch: int, expected_rows: int | None = None) -> None:
+        stored = store(rows, self.folder(batch))
+        if expected_rows is not None:
+            verify_row_count(self.path, expected_rows, stored.count())
+        files.touch(self.spark, f"{self.folder(batch)}/{_FINISHED}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
         batches = [batch for batch in self.finished() if before is None or batch < before]
         if not batches:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        folders = map(self._folder, self._in_force(batches))
+        folders = map(self.folder, self._in_force(batches))
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _in_force(self, batches: list[int]) -> list[int]:
         return batches
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where a batch's files are."""
         return f"{self.path}/batch-{batch}"
 
 
 class SnapshotTable(AppendTable):
     """A table that each batch replaces whole. Earlier versions stay readable."""
 
+    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
+        """Add a version, which comes into force only if it is whole and has the expected rows."""
+        self._write(rows, self.next_batch(), expected_rows)
+
     def _in_force(self, batches: list[int]) -> list[int]:
         return batches[-1:]
 
 
+def replace_table(rows: DataFrame, path: str, expected_rows: int | None = None) -> DataFrame:
+    """Replace the `SnapshotTable` at `path`, and return it as stored."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows, expected_rows)
+    return table.read()
+
+
+class SortedLog(AppendTable):
+    """An append table for consecutive batches from 0, whose files are sorted by one column.
+
+    Every `fan_in`-th batch takes in the ones since the last such, every `fan_in`-th of those takes
+    in those, and so on. A reader thus opens few folders, and a row is rewritten only a few times.
+    """
+
+    fan_in = 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, order: str):
+        super().__init__(spark, path, schema)
+        self.order = order
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Append rows."""
+        absorbed = [
+            earlier for earlier in self._covering(batch - 1) if earlier > self._below(batch)
+        ]
+        if absorbed:
+            reader = self.spark.read.schema(self.schema)
+            rows = rows.unionByName(reader.parquet(*map(self.folder, absorbed)))
+        super().write(rows.sortWithinPartitions(self.order), batch)
+
+    def _in_force(self, batches: list[int]) -> list[int]:
+        return self._covering(batches[-1])
+
+    def _covering(self, batch: int) -> list[int]:
+        """The batches that between them hold every row up to this batch once."""
+        return [*self._covering(self._below(batch)), batch] if batch >= 0 else []
+
+    def _below(self, batch: int) -> int:
+        """The last batch that this one does not take in."""
+        span = 1
+        while (batch + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return batch - span
+
+
 class UpsertTable(AppendTable):
     """A table with one row per key, where each batch holds only the rows that it changes.
 
@@ -81,12 +150,17 @@ class UpsertTable(AppendTable):
         rows = rows.withColumn("batch_no", F.lit(batch).cast("bigint"))
         if batch > 0 and batch % self.compact_every == 0:
             rows = self._newest(super().read(before=batch).unionByName(rows))
-        super().write(rows, batch)
+        super().write(rows.sortWithinPartitions(*self.key), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest row of every key, now or before a batch."""
         return self._newest(super().read(before)).drop("batch_no")
 
+    def rows_of(self, keys: Measured, before: int | None = None) -> DataFrame:
+        """The same for some different keys, reading only around them. Keys start with a long."""
+        nearby = super().read(before).where(near(keys.frame, self.key[0]))
+        return self._newest(join_lookup(nearby, keys, self.key, "left_semi")).drop("batch_no")
+
     def _in_force(self, batches: list[int]) -> list[int]:
         whole = max((batch for batch in batches if batch % self.compact_every == 0), default=0)
         return [batch for batch in batches if batch >= whole]

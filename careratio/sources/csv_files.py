@@ -1,13 +1,8 @@
 """Headed UTF-8 CSV files as in RFC 4180, written and read without changing any cell."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careratio.functions import cells
-from careratio.functions.text import BYTE_ORDER_MARK
-from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -43,28 +38,6 @@ def store_csv(frame: DataFrame, path: str) -> DataFrame:
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
-def read_text_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files that share one header, with every column as text and named as written.
-
-    A file with another header is an error. Pass `multiline=False` for a very large file without
-    line breaks in its cells, so that Spark can split it among tasks.
-    """
-    return spark.read.options(**_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
-
-
-def normalize_columns(frame: DataFrame) -> DataFrame:
-    """Rename columns such as ` Facility Name ` to `facility_name`."""
-    names = (name.removeprefix(BYTE_ORDER_MARK).strip().lower() for name in frame.columns)
-    return frame.toDF(*(name.replace(" ", "_") for name in names))
-
-
-def read_release(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a release's source CSV into the twelve raw text columns, with missing cells as null."""
-    found = normalize_columns(read_text_csv(spark, path, multiline))
-    lacking = [name for name in REQUIRED_RAW_COLUMNS if name not in found.columns]
-    if lacking:
-        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
-    absent = F.lit(None).cast("string")
-    return found.select(
-        *((cells.text(name) if name in found.columns else absent).alias(name) for name in RAW)
-    )
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `write_csv` wrote, with every column as text."""
+    return spark.read.options(**_DIALECT).csv(path, multiLine=True, enforceSchema=False)

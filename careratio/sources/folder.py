@@ -5,10 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from careratio.config import ActionRule
+from careratio.operators.sizing import BROADCAST_BYTES, budget
 from careratio.schemas import INPUT_TABLES, ddl
 
-# Settings become literals in query plans, so a table this long cannot be meant as one.
-MAX_SETTINGS_ROWS = 10_000
+# Settings travel to every executor inside query plans, so they must fit the broadcast budget at
+# about this size a row. A short list is allowed even where nothing is to be broadcast.
+_SETTING_BYTES = 256
+_SHORT_LIST = 1000
 
 
 class DataFolder:
@@ -74,9 +77,10 @@ class DataFolder:
         return tuple(ActionRule(**row.asDict()) for row in self._settings("action_rules"))
 
     def _settings(self, name: str) -> list[Row]:
-        rows = self.table(name).take(MAX_SETTINGS_ROWS + 1)
-        if len(rows) > MAX_SETTINGS_ROWS:
-            raise ValueError(f"Settings table {name} has more than {MAX_SETTINGS_ROWS} rows")
+        most = max(budget(self.spark, BROADCAST_BYTES) // _SETTING_BYTES, _SHORT_LIST)
+        rows = self.table(name).take(most + 1)
+        if len(rows) > most:
+            raise ValueError(f"Settings table {name} has over {most} rows; raise {BROADCAST_BYTES}")
         return rows
 
 

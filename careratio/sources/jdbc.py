@@ -1,12 +1,14 @@
 """Tables and views in an outside relational database."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from careratio.sources.batches import verify_row_count
 from careratio.sources.scratch import checkpoint
-from careratio.sources.warehouse import verify_row_count
 
 # The session setting that names the database for the command line and the named queries.
 JDBC_URL = "spark.careratio.jdbc.url"
@@ -38,25 +40,49 @@ class Database:
     def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> int:
         """Replace a table's rows, check their number in the database, and return it.
 
-        The rows are computed before the table is touched. It is truncated where the database allows
-        it, so views on it survive. Each task inserts in one transaction, but one whose executor is
-        lost just after the commit inserts again; a wrong count therefore starts the load over.
+        Rows go to a staging table first. Each task inserts in one transaction, but one whose
+        executor is lost just after the commit inserts again; a wrong count therefore starts the
+        load over. The table itself changes in a single transaction, so a failed load leaves it and
+        its views intact.
         """
+        spark, staging = rows.sparkSession, f"{table}_load_{uuid.uuid4().hex[:8]}"
         rows = checkpoint(rows)
         loaded = rows.count()
-        for _ in range(attempts):
-            self._overwrite(table, rows)
-            stored = self.row_count(rows.sparkSession, table)
-            if stored == loaded:
-                break
-        verify_row_count(table, loaded, stored)
-        return stored
+        for name in (table, staging):
+            self._writer(rows.limit(0)).save(dbtable=name, mode="ignore")
+        try:
+            for _ in range(attempts):
+                self._overwrite(staging, rows)
+                staged = self.row_count(spark, staging)
+                if staged == loaded:
+                    break
+            verify_row_count(staging, loaded, staged)
+            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+            columns = ", ".join(map(dialect.quoteIdentifier, rows.columns))
+            copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+            self._transact(spark, f"DELETE FROM {table}", copy)
+        finally:
+            self._transact(spark, f"DROP TABLE {staging}")
+        verify_row_count(table, loaded, self.row_count(spark, table))
+        return loaded
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        limits = {"batchsize": self.batch_size, "numPartitions": self.max_connections}
+        return rows.write.format("jdbc").options(**{**self.options, **limits, "url": self.url})
 
     def _overwrite(self, table: str, rows: DataFrame) -> None:
-        rows.write.format("jdbc").options(**self.options).mode("overwrite").save(
-            url=self.url,
-            dbtable=table,
-            truncate=True,
-            batchsize=self.batch_size,
-            numPartitions=self.max_connections,
-        )
+        self._writer(rows).save(dbtable=table, mode="overwrite")
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as link:
+            link.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    link.createStatement().executeUpdate(statement)
+                link.commit()
+            except Exception:
+                link.rollback()
+                raise

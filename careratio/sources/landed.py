@@ -7,22 +7,19 @@ broken file never stops a job.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careratio.functions import cells
 from careratio.functions.evaluation import once
-from careratio.functions.text import BYTE_ORDER_MARK, strip
+from careratio.functions.text import strip
+from careratio.operators.joins import join_lookup
+from careratio.operators.sizing import measure
 from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
+from careratio.sources import csv_text
 from careratio.sources.files import empty_files
 from careratio.sources.literals import literal_rows
 
-# A quote opens a quoted field only at the start of a field. All repeats are possessive, so
-# matching needs neither backtracking nor stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
-_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
-
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every file in a folder as a landed file. Its id stands for its path and landing time."""
@@ -40,26 +37,17 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _records(content: Column) -> Column:
-    unmarked = F.regexp_replace(content, rf"\A{BYTE_ORDER_MARK}", "")
-    return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
-
-
-def _fields(record: Column) -> Column:
-    """A record's fields, still quoted. Most records have no quotes and need no pattern."""
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def first_deliveries(files: DataFrame) -> DataFrame:
+    """One delivery of each name and content. Only digests are compared, so no content is moved."""
+    firsts = files.groupBy(
+        "file_name", F.sha2("content", 256)
+    ).agg(F.min("file_id").alias("file_id"))
+    return join_lookup(files, measure(firsts.select("file_id")), ["file_id"], "left_semi")
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    header = F.transform(_fields(F.get("records", 0)), _unquoted)
-    return files.withColumn("records", _records(F.col("content"))).withColumn(
+    header = F.transform(csv_text.fields(F.get("records", 0)), csv_text.unquoted)
+    return files.withColumn("records", csv_text.records(F.col("content"))).withColumn(
         "header", F.coalesce(header, F.array().cast("array<string>"))
     )
 
@@ -94,7 +82,7 @@ def parse_files(files: DataFrame, carry: Sequence[str] = ("file_id",)) -> DataFr
     )
     # Only finding the record ends needs a whole file in one task. The rest is shared out evenly.
     shared_out = records.where((F.col("record_no") > 0) | is_faulty).hint("rebalance")
-    split = shared_out.withColumn("fields", once(_fields(F.col("record"))))
+    split = shared_out.withColumn("fields", once(csv_text.fields(F.col("record"))))
     too_long = F.when(F.size("fields") > F.col("width"), "more fields than the header")
     picked = split.select(
         *carry,
@@ -104,7 +92,7 @@ def parse_files(files: DataFrame, carry: Sequence[str] = ("file_id",)) -> DataFr
         "record",
     )
     return (
-        picked.withColumns({name: _unquoted(F.col(name)) for name in RAW})
+        picked.withColumns({name: csv_text.unquoted(F.col(name)) for name in RAW})
         .withColumns({name: cells.text(name) for name in RAW})
         .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
     )

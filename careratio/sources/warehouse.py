@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careratio import schemas
 from careratio.sources import files
+from careratio.sources.batches import SnapshotTable
 
 FACT_TABLE = "fact_readmissions"
 
@@ -34,20 +35,14 @@ TABLES = {
 }
 
 
-class LoadError(RuntimeError):
-    """A table could not be loaded, or does not hold what was loaded into it."""
-
-
-def verify_row_count(table: str, loaded: int, stored: int) -> None:
-    """Raise unless a table holds as many rows as were sent to it."""
-    if stored != loaded:
-        raise LoadError(f"{table} holds {stored} rows after a load of {loaded}")
-
-
 class Warehouse:
     """A database with the fact table and its two dimensions, stored under `location`.
 
     Without a `database`, one is named after the location, so different warehouses never clash.
+
+    A load writes a new version beside the one in force. In the catalog, a table has one partition,
+    which is then pointed at that version, and readers use a view that hides the partition column.
+    They never meet a half-written table, and views over it follow the switch.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -69,22 +64,38 @@ class Warehouse:
         for table, schema in TABLES.items():
             files.make_folder(self.spark, self.path(table))
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schemas.ddl(schema)}) "
-                "USING parquet LOCATION :path",
-                args={"name": self._name(table), "path": self.path(table)},
+                f"CREATE TABLE IF NOT EXISTS {self._store(table)} ({schemas.ddl(schema)}) "
+                "USING parquet PARTITIONED BY (in_force int) LOCATION :path",
+                args={"path": self.path(table)},
             )
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {self._name(table)} "
+                f"AS SELECT {', '.join(schema)} FROM {self._store(table)}"
+            )
+            self._point_at_newest(table)
         return self
 
     def read(self, table: str) -> DataFrame:
         """A table's current rows."""
         return self.spark.table(self._name(table))
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's rows. Published views show a new fact table at once."""
-        rows.select(*TABLES[table]).write.insertInto(self._name(table), overwrite=True)
-        if table == FACT_TABLE:
-            for name in filter(self.spark.catalog.tableExists, PUBLISHED):
-                self.spark.catalog.refreshTable(name)
+    def replace(self, table: str, rows: DataFrame, expected_rows: int | None = None) -> None:
+        """Replace a table's rows, unless the write fails or does not leave the expected number."""
+        self._versions(table).replace(rows.to(self.read(table).schema), expected_rows)
+        self._point_at_newest(table)
+
+    def _point_at_newest(self, table: str) -> None:
+        versions, partition = self._versions(table), "PARTITION (in_force = 1)"
+        for version in versions.finished()[-1:]:
+            for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+                statement = f"ALTER TABLE {self._store(table)} {change} LOCATION :path"
+                self.spark.sql(statement, args={"path": versions.folder(version)})
+
+    def _versions(self, table: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path(table), schemas.ddl(TABLES[table]))
 
     def _name(self, table: str) -> str:
-        return f"{self.database}.{table}"
+        return f"`{self.database.replace('`', '``')}`.{table}"
+
+    def _store(self, table: str) -> str:
+        return self._name(f"{table}_store")

@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they are wired, and how an archived feed is replayed."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,13 @@ from careratio.sources import files
 from careratio.sources.batches import UpsertTable
 from careratio.sources.scratch import staging_area
 
+# Copies of one event are thinned out in so many places before they meet.
+_LANES = 64
+
+# A replayed delivery holds about so many input splits for each core, and there are at least three.
+_SPLITS_PER_CORE = 4
+_MIN_DELIVERIES = 3
+
 
 class StreamJob(NamedTuple):
     """A writer that the caller gives a trigger and starts, and a reader of the table it keeps."""
@@ -35,6 +43,12 @@ def batch_writer(
     return writer.option("checkpointLocation", f"{target}/progress")
 
 
+def first_sightings(events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One event for each `key`, in the micro-batch that first holds it, whenever copies come."""
+    laned = events.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return laned.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(list(key))
+
+
 def upsert_job(aggregate: DataFrame, key: Sequence[str], target: str) -> StreamJob:
     """Mirror a streaming aggregate in a stored table."""
     table = UpsertTable(aggregate.sparkSession, f"{target}/table", ddl(dict(aggregate.dtypes)), key)
@@ -49,15 +63,16 @@ def upsert_job(aggregate: DataFrame, key: Sequence[str], target: str) -> StreamJ
     return StreamJob(batch_writer(aggregate, target, save), table.read)
 
 
-def replay(
-    make_job: Callable[..., StreamJob], *archives: DataFrame, deliveries: int = 3
-) -> DataFrame:
+def replay(make_job: Callable[..., StreamJob], *archives: DataFrame) -> DataFrame:
     """Rebuild a job's table from archived feeds, and return it.
 
-    `make_job` gets one stream per archive. All rows are dealt into `deliveries`, which land one by
-    one. The job catches up and stops after each, so no micro-batch has to hold a whole archive.
+    `make_job` gets one stream per archive. All rows are dealt into deliveries of bounded size,
+    which land one by one. The job catches up and stops after each.
     """
     spark = archives[0].sparkSession
+    splits = sum(rows.rdd.getNumPartitions() for rows in archives)
+    at_once = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    deliveries = max(_MIN_DELIVERIES, ceil(splits / at_once))
     with staging_area(spark) as staging:
         feeds = [f"{staging}/feed-{number}" for number in range(len(archives))]
         job = make_job(*(_deal(rows, feed, deliveries) for rows, feed in zip(archives, feeds)))

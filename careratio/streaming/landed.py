@@ -11,7 +11,7 @@ from careratio.schemas import CLEAN, ddl
 from careratio.sources import landed
 from careratio.sources.batches import AppendTable
 from careratio.sources.scratch import checkpoint
-from careratio.streaming.job import StreamJob, batch_writer
+from careratio.streaming.job import StreamJob, batch_writer, first_sightings
 
 
 def quarantine_table(spark: SparkSession, target: str) -> AppendTable:
@@ -35,5 +35,5 @@ def clean_landed_files(
         table.write(clean(landed.accepted(parsed), conditions, ["file_name", "record_no"]), batch)
 
     fingerprinted = deliveries.withColumn("digest", F.sha2("content", 256))
-    first_deliveries = fingerprinted.dropDuplicates(["file_name", "digest"])
+    first_deliveries = first_sightings(fingerprinted, ["file_name", "digest"])
     return StreamJob(batch_writer(first_deliveries, target, save), table.read)

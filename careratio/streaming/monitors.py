@@ -12,7 +12,7 @@ from careratio.operators.corrections import UPSERT
 from careratio.schemas import RATIO, ddl
 from careratio.sources.batches import UpsertTable
 from careratio.sources.scratch import checkpoint
-from careratio.streaming.job import StreamJob, batch_writer
+from careratio.streaming.job import StreamJob, batch_writer, first_sightings
 
 _MINUTE_MICROS = 60 * 10**6
 _DAY_MICROS = 24 * 60 * _MINUTE_MICROS
@@ -23,17 +23,6 @@ def _period_start(instant: Column, micros: int) -> Column:
     return F.unix_micros(instant) - F.pmod(F.unix_micros(instant), F.lit(micros))
 
 
-def _first_sightings(events: DataFrame) -> DataFrame:
-    """Each different row once, in the micro-batch that first holds it.
-
-    `dropDuplicates` would send every copy of a row to one task, whereas an aggregate merges them
-    first. In a stream the current time is the batch's own, so a row is new if it has only one.
-    """
-    stamped = events.withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return stamped.groupBy(*events.columns).agg(is_new.alias("new")).where("new").drop("new")
-
-
 def _counting_job(
     events: DataFrame,
     event_id: str,
@@ -54,7 +43,7 @@ def _counting_job(
         totals = stored.union(added).groupBy(key).agg(*(F.sum(name).alias(name) for name in tests))
         table.write(totals.withColumns(flags), batch)
 
-    return StreamJob(batch_writer(_first_sightings(tested), target, save), table.read)
+    return StreamJob(batch_writer(first_sightings(tested, [event_id]), target, save), table.read)
 
 
 def feed_quality(feed: DataFrame, target: str, settings: Settings = DEFAULT_SETTINGS) -> StreamJob:

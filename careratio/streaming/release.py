@@ -1,43 +1,33 @@
 """The release that a stream of corrections starts from, stored for lookups by key."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from careratio.operators.joins import join_lookup
 from careratio.operators.sizing import Measured
-from careratio.schemas import KEY, RATIO, ddl
-from careratio.sources import files
+from careratio.schemas import KEY, RATIO
+from careratio.sources.batches import SnapshotTable
+from careratio.sources.skipping import near
 
 
 class PinnedRelease:
     """Key, state and ratio of the clean rows, written under `target` on a job's first start.
 
-    Facilities are hashed into as many shards as the release has input splits, so a micro-batch
-    reads at most one shard per corrected facility however large the release is.
+    Every file is sorted by facility, so a micro-batch reads only the Parquet pages around the
+    facilities that it corrects.
     """
 
     def __init__(self, clean: DataFrame, target: str):
-        spark, path = clean.sparkSession, f"{target}/release"
         narrow = clean.select(*KEY, "state", RATIO)
-        markers = files.glob(spark, f"{path}/_SHARDS-*")
-        if markers:
-            self._shards = int(markers[0].rpartition("-")[2])
-        else:
-            self._shards = max(1, narrow.rdd.getNumPartitions())
-            sharded = narrow.select("*", self._shard()).hint("rebalance", "shard")
-            sharded.write.mode("overwrite").partitionBy("shard").parquet(path)
-            files.touch(spark, f"{path}/_SHARDS-{self._shards}")
-        self._table = spark.read.schema(f"{ddl(dict(narrow.dtypes))}, shard int").parquet(path)
+        table = SnapshotTable(clean.sparkSession, f"{target}/release", narrow.schema)
+        table.write(narrow.sortWithinPartitions("facility_id"), 0)
+        self._rows = table.read()
 
     def all_rows(self) -> DataFrame:
         """The whole release."""
-        return self._table.drop("shard")
+        return self._rows
 
     def rows_of(self, keys: Measured) -> DataFrame:
         """The rows whose facility and measure are among the different `keys`."""
-        wanted = [shard for (shard,) in keys.frame.select(self._shard()).distinct().collect()]
-        nearby = self._table.where(F.col("shard").isin(wanted)).drop("shard")
-        return join_lookup(nearby, keys, KEY, "left_semi")
-
-    def _shard(self) -> Column:
-        return F.pmod(F.hash("facility_id"), F.lit(self._shards)).alias("shard")
+        return join_lookup(
+            self._rows.where(near(keys.frame, "facility_id")), keys, KEY, "left_semi"
+        )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from careratio.commentary import replies
 from careratio.operators.joins import join_lookup
 from careratio.operators.sizing import measure
-from careratio.sources.batches import AppendTable, UpsertTable
+from careratio.sources.batches import SortedLog, UpsertTable
+from careratio.sources.skipping import covering_ranges, within
 from careratio.streaming.job import StreamJob, batch_writer
 
 _OUTCOME_SCHEMA = "request_id bigint, outcome string, reply_id bigint, wait_seconds double"
@@ -24,22 +25,22 @@ def request_outcomes(
 
     A request is stored as `unanswered` at once and revised when a timely reply is read, however
     long before or after it. An outer stream join would hold it back behind a watermark and then
-    drop late replies, so both sides go to a stored event log instead. A batch reads only the span
-    of that log around its own events.
+    drop late replies, so both sides go to a stored event log instead. A batch reads only the spans
+    of that log around its own events, so a late event adds a span and does not widen one.
     """
     spark = request_log.sparkSession
     limit = patience // timedelta(microseconds=1)
     events = _events(request_log, reply_log)
-    log = AppendTable(spark, f"{target}/events", events.schema)
+    log = SortedLog(spark, f"{target}/events", events.schema, order="at")
     outcomes = UpsertTable(spark, f"{target}/table", _OUTCOME_SCHEMA, ["request_id"])
 
     def save(arrived: DataFrame, batch: int) -> None:
         new = measure(arrived)
         log.write(new.frame, batch)
-        first, last = new.frame.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at"))).first()
-        # A new event can change only requests from `first - limit` to `last`.
-        matters = F.col("reply_id").isNotNull() | (F.col("at") <= last)
-        nearby = log.read().where(F.col("at").between(first - limit, last + limit) & matters)
+        # A new event can change the requests within `limit` of it, whose replies lie as far again.
+        spans = covering_ranges(new.frame, "at")
+        nearby = log.read().where(within("at", spans, 2 * limit))
+        nearby = nearby.where(f"reply_id IS NOT NULL OR {within('at', spans, limit)}")
         touched = new.bounding(new.frame.select("request_id").distinct())
         related = join_lookup(nearby, touched, ["request_id"], "left_semi")
         outcomes.write(_match(related, limit), batch)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careratio.config import DEFAULT_POLICY, TIERS, RiskPolicy
-from careratio.functions import exact, risk
+from careratio.functions import risk, totals
 from careratio.operators import corrections
 from careratio.operators.joins import join_lookup
 from careratio.operators.sizing import measure
@@ -17,14 +17,13 @@ from careratio.streaming.release import PinnedRelease
 
 _TIER_COUNTS = {tier: f"{tier.lower()}_risk_count" for tier in TIERS}
 
-# Running totals per state. Ratios are summed as decimals, so taking one out leaves no residue. The
-# absurd ones that overflow a decimal are kept apart, where they cannot swallow the rest.
+# Running totals per state. Ratios are summed as whole numbers, so taking one out leaves no residue.
+# That of the outsized ones is cleared when the last of them goes.
 _TOTALS = {
     "total_records": "bigint",
     **dict.fromkeys(_TIER_COUNTS.values(), "bigint"),
-    "ratio_units": "decimal(38, 3)",
+    **totals.PARTS,
     "outsized_rows": "bigint",
-    "outsized_units": "double",
 }
 
 _SHOWN = ("state", "total_records", "avg_ratio", *_TIER_COUNTS.values(), "state_rank")
@@ -50,7 +49,7 @@ def live_scorecard(
 
     def save(arrived: DataFrame, batch: int) -> None:
         touched = measure(corrections.latest(arrived))
-        earlier = checkpoint(join_lookup(winners.read(before=batch), touched, KEY, "left_semi"))
+        earlier = checkpoint(winners.rows_of(touched, before=batch))
         replaced = touched.bounding(earlier.select(*KEY))
         originals = join_lookup(release.rows_of(touched), replaced, KEY, "left_anti")
         current = corrections.latest(earlier.unionByName(touched.frame))
@@ -60,8 +59,8 @@ def live_scorecard(
         changes = taken_out.withColumn("sign", F.lit(-1)).unionByName(
             current.select(*originals.columns, F.lit(1).alias("sign"))
         )
-        totals = scorecard.read(before=batch + 1).select("state", *_TOTALS)
-        scorecard.write(_ranked(totals.unionByName(_contributions(changes, policy))), batch + 1)
+        states = scorecard.read(before=batch + 1).select("state", *_TOTALS)
+        scorecard.write(_ranked(states.unionByName(_contributions(changes, policy))), batch + 1)
 
     return StreamJob(batch_writer(usable, target, save), lambda: scorecard.read().select(*_SHOWN))
 
@@ -69,25 +68,21 @@ def live_scorecard(
 def _contributions(rows: DataFrame, policy: RiskPolicy) -> DataFrame:
     """What each scored row adds to the totals, or takes from them if its `sign` is -1."""
     sign, tier = F.col("sign"), risk.risk_tier(F.col(RATIO), policy)
-    units = exact.units(RATIO) * sign
-    as_decimal = units.try_cast("decimal(28, 3)")
     return rows.where(F.col(RATIO).isNotNull()).select(
         "state",
         sign.alias("total_records"),
         *(F.when(tier == name, sign).alias(count) for name, count in _TIER_COUNTS.items()),
-        as_decimal.alias("ratio_units"),
-        F.when(as_decimal.isNull(), sign).alias("outsized_rows"),
-        F.when(as_decimal.isNull(), units).alias("outsized_units"),
+        *(part.alias(name) for name, part in totals.addends(RATIO, sign).items()),
+        F.when(F.abs(RATIO) >= totals.OUTSIZED, sign).alias("outsized_rows"),
     )
 
 
 def _ranked(contributions: DataFrame) -> DataFrame:
-    totals = (
+    states = (
         contributions.groupBy("state")
         .agg(*(F.zeroifnull(F.sum(name)).cast(kind).alias(name) for name, kind in _TOTALS.items()))
         .where(F.col("total_records") > 0)
-        .withColumn("outsized_units", F.expr("if(outsized_rows > 0, outsized_units, 0)"))
+        .withColumn("outsized", F.expr("if(outsized_rows > 0, outsized, 0)"))
     )
-    units = F.col("ratio_units").cast("double") + F.col("outsized_units")
-    mean = exact.Quotient(units, F.col("total_records"), exact.UNIT)
-    return with_state_rank(totals.withColumn("avg_ratio", mean.half_up(4)), mean.unrounded())
+    mean = totals.Mean.of_parts(F.col("total_records"))
+    return with_state_rank(states.withColumn("avg_ratio", mean.half_up(4)), mean.sort_key())

@@ -13,6 +13,7 @@ from careratio.operators.cleaning import clean
 from careratio.operators.features import features
 from careratio.plans import insights
 from careratio.queries.commentary import live_model_insights
+from careratio.sources.batches import AppendTable
 from careratio.sources.jdbc import Database
 from tests.clients import LoggingClient, logged_calls
 from tests.support import configured, input_frame, raw_row, write_folder
@@ -112,6 +113,27 @@ def test_a_resumed_backfill_repeats_no_call(spark, recommendations, model, log,
     assert len(logged_calls(log)) == 12
 
 
+def test_a_live_run_that_crashes_repeats_no_saved_call(
+    recommendations, model, log, tmp_path, monkeypatch
+):
+    def write_and_crash(table, rows, batch, write=AppendTable.write):
+        write(table, rows, batch)
+        raise OSError("made-up crash")
+
+    run = partial(insights.comment_on_high_risk, recommendations, model, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AppendTable, "write", write_and_crash)
+        run()
+    assert 0 < len(logged_calls(log)) < 12
+    assert run().count() == len(logged_calls(log)) == 12
+
+
+def test_the_candidate_list_can_be_asked_for_without_a_limit(spark, recommendations):
+    recommendations.selectExpr("*", "explode(sequence(1, 5))").createOrReplaceTempView("many")
+    counts = [prompts.query_candidates(spark, limit=n, view="many").count() for n in (50, None)]
+    assert counts == [50, 60]
+
+
 def test_requests_get_their_own_prompt_or_a_notice(spark, recommendations, model, log, tmp_path):
     request = {"request_id": 1, "facility_id": "000", "insight_condition": "Heart Failure"}
     requests = input_frame(spark, [request, request], "dashboard_requests")

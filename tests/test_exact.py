@@ -3,11 +3,14 @@
 import math
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from careratio.functions import exact, risk
+from careratio.functions import exact, risk, totals
+from careratio.operators.kpis import with_kpis
+from careratio.schemas import EXPECTED, PENALTY, PREDICTED, RATIO
 from careratio.sources.literals import literal_rows
 
 
@@ -53,7 +56,7 @@ DECIMALS = st.one_of(
 def test_means(spark, groups):
     rows = [(number, float(value)) for number, group in enumerate(groups) for value in group]
     frame = literal_rows(spark, rows, {"number": "bigint", "value": "double"}).repartition(3)
-    mean = exact.mean("value")
+    mean = totals.mean("value")
     means = frame.groupBy("number").agg(mean.half_even(4), mean.half_up(4), mean.unrounded())
     for number, *figures in means.collect():
         true_mean = sum(groups[number]) / len(groups[number])
@@ -62,15 +65,68 @@ def test_means(spark, groups):
 
 def test_a_half_survives_twenty_million_rows_in_any_partitioning(spark):
     value = F.when(F.col("id") % 2 == 0, 1.1).otherwise(0.9001)
-    mean = exact.mean(value)
+    mean = totals.mean(value)
     for partitions in (3, 16):
         rows = spark.range(0, 20_000_000, 1, partitions)
         assert rows.agg(mean.half_even(4), mean.half_up(4)).first() == (1.0, 1.0001)
 
 
+# Row counts around the points where doubles would run out of digits, and up to a trillion.
+SIZES = [500, 230_573, 144_149_117, 144_149_123, 10**10 + 7, 333_333_333_331, 10**12 - 11]
+
+
+def weighted(spark, groups):
+    rows = [(at, float(value), count) for at, group in enumerate(groups) for value, count in group]
+    return literal_rows(spark, rows, {"number": "bigint", "value": "double", "count": "bigint"})
+
+
+def exact_mean(group):
+    return sum(Fraction(value) * count for value, count in group) / sum(count for _, count in group)
+
+
+def test_halves_and_ties_hold_up_to_a_trillion_rows(spark):
+    pairs = [("1.1", "0.9001"), ("1.0002", "1.0001"), ("-1.1", "-0.9001"), ("2.0001", "0")]
+    groups = [[(a, n), (b, n + more)] for a, b in pairs for n in SIZES for more in (-1, 0, 1)]
+    mean = totals.mean("value", "count")
+    found = weighted(spark, groups).groupBy("number")
+    found = sorted(found.agg(mean.half_even(4), mean.half_up(4), mean.sort_key()).collect())
+    means = list(map(exact_mean, groups))
+    assert [row[1:3] for row in found] == [(half_even(m, 4), half_up(m, 4)) for m in means]
+    keys = [row[3] for row in found]
+    assert list(map(sorted(keys).index, keys)) == list(map(sorted(means).index, means))
+
+
+def test_rates_and_shares_hold_up_to_a_trillion_rows(spark):
+    pairs = [("1.00005", "0.99995"), ("-1.23445", "-0.76555"), ("3.00015", "-1.00015")]
+    groups = [[(a, n), (b, n + more)] for a, b in pairs for n in SIZES for more in (-1, 0, 1)]
+    rows = weighted(spark, groups)
+    means = rows.groupBy("number").agg(totals.mean("value", "count").as_benchmark().alias("mean"))
+    lots = F.expr("count DIV 20000")
+    rates = rows.join(means, "number").select(
+        *rows.columns,
+        totals.percent_of(F.col("value"), F.col("mean"), 2),
+        totals.share(lots * 19_999 + F.col("number") % 3 - 1, lots * 20_000).half_even(2),
+    )
+    for number, value, count, rate, share in rates.collect():
+        assert rate == half_up(100 * Fraction(str(value)) / exact_mean(groups[number]), 2)
+        part, whole = count // 20_000 * 19_999 + number % 3 - 1, count // 20_000 * 20_000
+        assert share == (half_even(Fraction(100 * part, whole), 2) if whole else None)
+
+
+@pytest.mark.parametrize("rows", [1000, 461_146])
+def test_the_readmission_rate_does_not_depend_on_the_table_size(spark, rows):
+    fact = spark.range(rows).selectExpr(
+        "'COPD' AS condition_name",
+        f"if(id % 2 = 0, 1.00005D, 0.99995D) AS {RATIO}",
+        *(f"1.0D AS {name}" for name in (PENALTY, PREDICTED, EXPECTED)),
+    )
+    rates = with_kpis(fact).select(RATIO, "readmission_rate").distinct()
+    assert dict(rates.collect()) == {1.00005: 100.01, 0.99995: 100.0}
+
+
 def test_wild_values_keep_floating_point_accuracy(spark):
     frame = literal_rows(spark, zip([1e200, 3e200, 1e-200, 0.1234567890123]), {"value": "double"})
-    assert math.isclose(frame.agg(exact.mean("value").half_up(4)).first()[0], 1e200)
+    assert math.isclose(frame.agg(totals.mean("value").half_up(4)).first()[0], 1e200)
     for value, restored in frame.select("value", exact.decimal("value").unrounded()).collect():
         assert math.isclose(restored, value, rel_tol=1e-15)
 

@@ -12,16 +12,17 @@ from careratio import cli
 from careratio.commentary.models import RecordedModel
 from careratio.operators import corrections
 from careratio.operators.cleaning import clean
-from careratio.plans import backfill, etl, extracts, publish, serving
-from careratio.plans.merge import CorrectedRelease
+from careratio.plans import backfill, consolidate, etl, extracts, publish, serving
+from careratio.plans.merge import CorrectedRelease, record_ratio_versions
 from careratio.plans.refresh import Refresh
 from careratio.plans.together import run_together
 from careratio.queries import sql
 from careratio.queries.release import Release
 from careratio.schemas import CLEAN, FEATURES, RATIO, RAW, ddl
+from careratio.sources.batches import LoadError, SnapshotTable, UpsertTable
 from careratio.sources.csv_files import read_csv
-from careratio.sources.warehouse import FACT_TABLE, PUBLISHED, SCORECARD_VIEW, LoadError, Warehouse
-from tests.support import assert_matches_sql, input_frame, raw_row, tuples
+from careratio.sources.warehouse import FACT_TABLE, KPI_VIEW, PUBLISHED, SCORECARD_VIEW, Warehouse
+from tests.support import HEART_FAILURE, assert_matches_sql, input_frame, raw_row, tuples
 
 
 def write_source(path, rows):
@@ -56,13 +57,28 @@ def test_the_load_saves_both_stages_and_the_star_schema(spark, awkward_dir, load
     assert sorted(warehouse.read("dim_condition").collect()) == sorted(set(measures.collect()))
 
 
-def test_a_load_that_loses_rows_fails_and_keeps_its_csv_files(spark, tmp_path, monkeypatch):
-    replace = Warehouse.replace
-    monkeypatch.setattr(Warehouse, "replace", lambda *call: replace(*call[:2], call[2].limit(1)))
+@pytest.mark.parametrize(
+    ("spoil", "cause"),
+    [
+        (lambda rows: rows.limit(1), "holds 1 rows after a load of 2"),
+        (lambda rows: rows.where("assert_true(facility_id > 1, 'made-up') IS NULL"), "made-up"),
+    ],
+)
+def test_a_failed_load_keeps_its_csv_files_and_the_earlier_table(
+    spark, tmp_path, monkeypatch, spoil, cause
+):
+    def replace_badly(warehouse, table, rows, *expected, replace=Warehouse.replace):
+        replace(warehouse, table, spoil(rows) if table == FACT_TABLE else rows, *expected)
+
+    publish.publish_views(etl.load_rows(input_frame(spark, [raw_row("7")]), str(tmp_path)))
+    monkeypatch.setattr(Warehouse, "replace", replace_badly)
     with pytest.raises(LoadError) as failure:
         etl.load_rows(input_frame(spark, [raw_row("1"), raw_row("2")]), str(tmp_path))
-    assert "holds 1 rows after a load of 2" in str(failure.value.__cause__)
+    assert cause in str(failure.value.__cause__)
     assert read_csv(spark, f"{tmp_path}/{etl.FEATURES_CSV}", ddl(FEATURES)).count() == 2
+    reopened = etl.open_warehouse(spark, str(tmp_path), f"reopened_{len(cause)}")
+    for rows in (spark.table(KPI_VIEW), reopened.read(FACT_TABLE), reopened.read("dim_hospital")):
+        assert tuples(rows.select("facility_id")) == [(7,)]
 
 
 def test_overlapped_steps_inherit_the_job_group(spark):
@@ -137,12 +153,80 @@ def test_a_failed_merge_leaves_the_table_readable(spark, tmp_path, monkeypatch):
     feed = input_frame(spark, [delete], "readmission_corrections")
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         failing = F.assert_true(F.col(RATIO) < 0).isNull()
-        patch.setattr(corrections, "merge", lambda rows, _: rows.where(failing))
+        patch.setattr(UpsertTable, "rows_of", lambda _, keys: keys.frame.where(failing))
         table.merge(feed)
     assert table.read().count() == 1
     assert table.merge(feed).read().count() == 0
 
 
+def feed_of(spark, *changes):
+    """Corrections from (change type, facility, ratio), issued at one time."""
+    rows = [
+        raw_row(facility, ratio, correction_id=n, change_type=change, issued_at=datetime.now(UTC))
+        for n, (change, facility, ratio) in enumerate(changes)
+    ]
+    return input_frame(spark, rows, "readmission_corrections")
+
+
+def test_a_small_feed_writes_only_its_own_rows(spark, tmp_path):
+    release = clean(input_frame(spark, [raw_row(str(number)) for number in range(300)]))
+    table = CorrectedRelease(spark, str(tmp_path)).load(release)
+    before = set(tmp_path.rglob("*.parquet"))
+    table.merge(feed_of(spark, ("upsert", "1", "1.5"), ("delete", "2", None)))
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 2
+    assert table.read().count() == 299
+    assert table.load(release).read().where("correction_id IS NULL").count() == 300
+
+
+def test_the_history_takes_late_and_repeated_feeds(spark, awkward_dir, tmp_path):
+    feed = Release(spark, awkward_dir).corrections
+    for part in ("correction_id > 200", "true", "correction_id < 50"):
+        versions = record_ratio_versions(feed.where(part), str(tmp_path))
+    assert_matches_sql(versions, sql.statement("ratio_versions"), awkward_dir)
+
+
+def test_a_second_cube_replaces_the_first(spark, awkward_dir, tmp_path):
+    kpis = Release(spark, awkward_dir).rated
+    schema = serving.publish_kpi_cube(kpis.where("state = 'TX'"), str(tmp_path)).schema
+    serving.publish_kpi_cube(kpis, str(tmp_path))
+    stored = SnapshotTable(spark, f"{tmp_path}/{serving.KPI_CUBE}", schema).read()
+    assert_matches_sql(stored, sql.statement("dashboard_kpi_cube"), awkward_dir)
+
+
+def test_consolidation_spans_all_three_sources_however_often_it_runs(spark, tmp_path):
+    scored = ("2", "1.9"), ("3", "N/A"), ("4", "1.3"), ("1", "1.1"), ("5,shifted", "1.0")
+    records = [",".join(raw_row(facility, ratio).values()) for facility, ratio in scored]
+    delivery = {"file_name": "a.csv", "content": "\n".join([",".join(RAW), *records])}
+    files = input_frame(spark, [delivery | {"file_id": n} for n in (1, 2)], "landed_files")
+    raw = input_frame(spark, [raw_row("1", "1.1"), raw_row("2", "0.7"), raw_row("6", "3")])
+    feed = feed_of(spark, ("upsert", "2", "0.5"), ("delete", "6", None), ("hold", "1", "2"))
+    for _ in range(2):
+        fact = consolidate.consolidate(raw, files, feed, str(tmp_path))
+
+    shown = ("facility_id", RATIO, "hospital_rank_in_state", "estimated_penalty_cost")
+    assert set(tuples(fact.select("measure_name", "state_avg_ratio"))) == {(HEART_FAILURE, 1.0)}
+    assert sorted(tuples(fact.select(*shown, *consolidate.ORIGIN)), key=str) == [
+        (1, 1.1, 2, 18_800_000.0, "a.csv", 4, None),
+        (1, 1.1, 2, 18_800_000.0, None, None, None),
+        (2, 0.5, 3, 0.0, None, None, 0),
+        (4, 1.3, 1, 56_400_000.0, "a.csv", 3, None),
+    ]
+    for name, reason in (
+        (consolidate.REJECTED_RECORDS, "more fields than the header"),
+        (consolidate.UNUSABLE_CORRECTIONS, "unknown change type"),
+    ):
+        assert tuples(
+            SnapshotTable(spark, f"{tmp_path}/{name}", "reason string").read()
+        ) == [(reason,)]
+
+
+def test_consolidating_the_release_alone_gives_its_facts(spark, awkward_dir, empty_dir, tmp_path):
+    raw, nothing = Release(spark, awkward_dir).raw, Release(spark, empty_dir)
+    fact = consolidate.consolidate(raw, nothing.landed_files, nothing.corrections, str(tmp_path))
+    assert_matches_sql(fact.drop(*consolidate.ORIGIN), sql.statement("fact_table"), awkward_dir)
+
+
 def test_the_archive_loads_each_year_once_and_reloads_it_alone(spark, awkward_dir, tmp_path):
     history, path = Release(spark, awkward_dir).history, str(tmp_path)
     assert backfill.backfill_releases(history.where("fiscal_year < 2023"), path) == [2021, 2022]
@@ -201,6 +285,9 @@ def test_a_refresh_resumes_and_redoes_a_half_written_stage(spark, tmp_path, monk
         (["check", "{loaded}/release.csv", "{scratch}"], "NEEDS CLEANING"),
         (["sql", "{loaded}", "SELECT min(state_rank) AS best FROM v_state_scorecard"], "|1   |"),
         (["merge", "{data}", "{scratch}"], "correction_id"),
+        (["screen", "{loaded}/release.csv", "{scratch}"], "accepted"),
+        (["cube", "{loaded}"], "hospital_count"),
+        (["audit", "{data}", "{loaded}"], "queue_place"),
         (["query", "check_state_codes", "{data}"], "is_valid"),
     ],
 )

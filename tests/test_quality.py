@@ -44,6 +44,33 @@ def test_the_saved_report_lists_every_check_and_replaces_the_last(spark, tmp_pat
     assert report["verdict"] == quality.PROCEED
 
 
+def test_the_saved_findings_hold_each_checks_figures(spark, tmp_path):
+    rows = [
+        raw_row("7", "0.5", number_of_discharges="-20"),
+        raw_row("07", "6", state="PR", footnote=None),
+        raw_row("12", "N/A", measure="OTHER", state="PR", number_of_discharges="40"),
+        raw_row("x", "1.0"),
+    ]
+    audits.save_quality_report(input_frame(spark, rows), str(tmp_path))
+    files = (tmp_path / audits.FINDINGS).glob("part-*")
+    saved = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+    def adverse(check, *names):
+        own = [item for item in saved if item["check_name"] == check and item["status"] != "PASS"]
+        return sorted(" ".join(item["figures"][name] for name in names) for item in own)
+
+    missing = adverse("missing_values", "column_name", "missing_pct")
+    assert missing == ["excess_readmission_ratio 25.0", "footnote 25.0"]
+    assert adverse("duplicate_keys", "keys", "rows") == ["1 2"]
+    assert adverse("state_codes", "state", "row_count") == ["PR 2"]
+    assert adverse("ratio_range", "parsed_rows", "min_ratio", "max_ratio") == ["3 0.5 6.0"]
+    codes = adverse("measure_codes", "finding", "measure_name")
+    assert (len(codes), codes[0], codes[-1]) == (6, "absent READM-30-AMI-HRRP", "unexpected OTHER")
+    assert adverse("facility_ids", "distinct_ids", "min_id", "max_id") == ["2 7 12"]
+    discharges = adverse("discharges", "min_discharges", "max_discharges", "avg_discharges")
+    assert discharges == ["-20.0 100.0 55.0"]
+
+
 def test_checks_save_the_offending_rows(spark, tmp_path):
     raw = input_frame(spark, [raw_row(ratio="7")] * 8 + [raw_row("2", "5"), raw_row("3", "0")])
     assert audits.report_duplicates(raw, f"{tmp_path}/examples").first().row_count == 8

@@ -8,12 +8,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from careratio.operators import corrections, quality, running, trends
+from careratio.operators import corrections, profiles, quality, running, trends
 from careratio.operators.cleaning import clean
 from careratio.operators.components import smallest_connected
-from careratio.operators.dashboard import kpi_cube
+from careratio.operators.dashboard import condition_breakdown_per_selection, kpi_cube
 from careratio.operators.features import features
 from careratio.operators.joins import join_lookup, join_many
+from careratio.operators.kpis import with_actions, with_kpis
 from careratio.operators.sizing import BROADCAST_BYTES, TASK_BYTES, measure
 from careratio.queries import dashboard, reports, views
 from careratio.queries.release import Release
@@ -98,6 +99,33 @@ def test_keys_can_be_hot_on_both_sides(spark, shuffled_joins):
     assert Counter(tuples(joined)) == Counter(tuples(left.join(right, "key")))
 
 
+def test_a_hot_key_in_a_single_partition_is_spread_too(spark, shuffled_joins):
+    rows = spark.range(0, 24_000, 1, 2).selectExpr("if(id < 12000, 0, id) AS key")
+    joined = join_lookup(rows, measure(spark.range(24_000).toDF("key")), ["key"], "inner")
+    assert largest_share(joined) < 0.25 and joined.count() == 24_000
+
+
+def test_a_large_product_of_adjacent_copies_is_spread_at_default_budgets(spark):
+    rows = spark.range(0, 8000, 1, 8).selectExpr("if(id < 1000, 0, id) AS key")
+    joined = join_many(rows, measure(rows), ["key"])
+    assert largest_share(joined) < 0.25 and joined.count() == 1000**2 + 7000
+
+
+@pytest.mark.parametrize("profile", [profiles.profile_view, profiles.full_profile])
+def test_the_profile_of_a_hot_key_is_made_by_many_tasks(spark, profile):
+    rows = [raw_row("1")] * 50 + [raw_row(str(number)) for number in range(2, 400)]
+    advised = with_actions(with_kpis(features(clean(input_frame(spark, rows))))).checkpoint()
+    made = profile(advised).select("facility_id")
+    assert largest_share(made) < 0.25 and made.count() == 50**3 + 398
+
+
+@pytest.mark.parametrize("panel", [kpi_cube, condition_breakdown_per_selection])
+def test_selections_are_unfolded_only_after_the_rows_are_reduced(spark, sample_dir, panel):
+    rated = Release(spark, sample_dir).rated.checkpoint()
+    steps = re.findall(r"Generate|HashAggregate|Scan ExistingRDD", physical_plan(panel(rated)))
+    assert "Generate" in steps and steps[-2:] == ["HashAggregate", "Scan ExistingRDD"]
+
+
 def test_features_spread_a_row_with_very_many_copies(spark, shuffled_joins):
     cells = {name: F.lit(cell) for name, cell in raw_row().items()}
     raw = keyed_rows(spark, 0).withColumns(cells | {RATIO: (F.col("key") % 999).cast("string")})

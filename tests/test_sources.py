@@ -1,5 +1,6 @@
 """Round trips through CSV files, batch tables and a database, and the use of scratch space."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -7,15 +8,23 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from careratio.operators.sizing import BROADCAST_BYTES
+from careratio.plans import audits
 from careratio.queries.loading import load_fact_to_database
 from careratio.queries.release import Release
 from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
-from careratio.sources import csv_files, files, folder, landed, scratch
-from careratio.sources.batches import AppendTable, SnapshotTable, UpsertTable
+from careratio.sources import csv_files, files, folder, landed, release_csv, scratch
+from careratio.sources.batches import AppendTable, LoadError, SnapshotTable, SortedLog, UpsertTable
 from careratio.sources.jdbc import JDBC_URL, Database
 from careratio.sources.literals import literal_rows
-from careratio.sources.warehouse import LoadError
-from tests.support import assert_same_rows, configured, tuples
+from tests.support import (
+    AT_SCALE,
+    assert_same_rows,
+    configured,
+    physical_plan,
+    tuples,
+    write_folder,
+)
 
 
 def test_every_cell_survives_csv(spark, tmp_path):
@@ -32,7 +41,7 @@ def test_a_source_file_is_read_by_header_name(spark, tmp_path):
     record = ",".join(["N/A"] * 8 + ["CA ", "010001", '"THE ""OAKS"", INC"'])
     (tmp_path / "release.csv").write_bytes(f"{header}\r\n{record}\r\n".encode("utf-8-sig"))
 
-    row = csv_files.read_release(spark, str(tmp_path)).first().asDict()
+    row = release_csv.read_release(spark, str(tmp_path)).first().asDict()
     filled = {"facility_name": 'THE "OAKS", INC', "facility_id": "010001", "state": "CA "}
     assert row == dict.fromkeys(RAW) | filled
 
@@ -40,24 +49,66 @@ def test_a_source_file_is_read_by_header_name(spark, tmp_path):
 def test_a_source_file_must_have_the_required_columns(spark, tmp_path):
     (tmp_path / "release.csv").write_text("Facility Name,State\nA,CA\n")
     with pytest.raises(ValueError, match="facility_id"):
-        csv_files.read_release(spark, str(tmp_path))
+        release_csv.read_release(spark, str(tmp_path))
 
 
 def test_source_files_with_different_headers_are_never_misread(spark, tmp_path):
     for name, columns in {"a.csv": list(RAW), "b.csv": list(RAW)[::-1]}.items():
         (tmp_path / name).write_text(f"{','.join(columns)}\n" * 2)
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        csv_files.read_release(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="header does not conform"):
+        release_csv.read_release(spark, str(tmp_path)).collect()
+
+
+def write_release(folder, *records, name="release.csv", end="\n"):
+    (folder / name).write_bytes(end.join([",".join(RAW), *records]).encode("utf-8-sig"))
+    return str(folder)
 
 
 def test_a_single_line_source_is_split_among_tasks(spark, tmp_path):
-    (tmp_path / "release.csv").write_text(f"{','.join(RAW)}\n" + "A,1\n" * 9000, "utf-8-sig")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        raw = csv_files.read_release(spark, str(tmp_path), multiline=False)
-        assert raw.rdd.getNumPartitions() == 4
+        raw = release_csv.read_release(spark, write_release(tmp_path, *["A,1"] * 9000))
+        assert raw.rdd.getNumPartitions() == 4 and "Exchange" not in physical_plan(raw)
         assert raw.where("facility_name = 'A'").count() == 9000
 
 
+@pytest.mark.parametrize(("end", "settings"), [("\n", {}), ("\r\n", AT_SCALE)])
+def test_cells_with_line_breaks_survive_wherever_a_file_is_split(spark, tmp_path, end, settings):
+    quoted = [
+        "A\r\nB", "\n", "\r", '"\n"', ',"\n\n",', "x\n" * 400, f"\n{','.join(RAW)}{end}", "\\"
+    ]
+    cells = {'"' + cell.replace('"', '""') + '"': cell for cell in quoted}
+    cells |= {'5" pipe': '5" pipe', " a ": " a ", "": None}
+    records = [*product(cells, repeat=2), ("a", "b")]
+    write_release(tmp_path, *map(",".join, records[:60]), "", "", end=end)
+    write_release(tmp_path, *map(",".join, records[60:]), ",".join(RAW), name="more.csv", end=end)
+    with configured(spark, settings | {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = tuples(release_csv.read_release(spark, str(tmp_path)))
+    expected = [(cells.get(a, a), cells.get(b, b), *[None] * 10) for a, b in records]
+    assert_same_rows(found, [*expected, tuple(RAW)])
+
+
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+    with pytest.raises(PySparkException, match="quote on line 3"):
+        release_csv.read_release(spark, write_release(tmp_path, "A,1", '"B,2', "C,3"))
+
+
+def test_a_record_with_too_many_fields_is_refused_or_set_aside(spark, tmp_path, tmp_path_factory):
+    shifted, trailing = "OAKS, INC,010002,AL,M,9,5,N/A,,,,,", "ELM" + "," * 13
+    source = write_release(tmp_path, shifted, '"FIR, INC"' + "," * 11, trailing, end="\r\n")
+    with pytest.raises(PySparkException, match="more fields than the header"):
+        release_csv.read_release(spark, source).where("state = 'TX'").count()
+
+    target = str(tmp_path_factory.mktemp("screened"))
+    audits.screen_source(spark, source, target)
+    screened = audits.screen_source(spark, source, target)
+    shown = screened.select("field_count", "status", "facility_name", "record_text")
+    assert sorted(tuples(shown)) == [
+        (12, "accepted", "FIR, INC", None),
+        (13, "too_many_fields", None, shifted),
+        (14, "too_many_fields", None, trailing),
+    ]
+
+
 def test_a_landing_folder_includes_its_empty_files(spark, tmp_path):
     for name, content in {"a.csv": b"x\xff", "empty.csv": b"", "_SUCCESS": b""}.items():
         (tmp_path / name).write_bytes(content)
@@ -91,6 +142,17 @@ def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch-4", "batch-5"}
 
 
+def test_a_sorted_log_keeps_every_row_once_in_few_folders(spark, tmp_path):
+    log = SortedLog(spark, str(tmp_path), "id bigint", order="id")
+    log.fan_in = 3
+    for batch in [0, 1, 2, 2, *range(3, 13)]:
+        log.write(spark.range(batch, batch + 1, 1, 1), batch)
+    assert sorted(tuples(log.read())) == tuples(spark.range(13))
+    assert sorted(tuples(log.read(before=8))) == tuples(spark.range(8))
+    folders = {path.split("/")[-2] for path in log.read().inputFiles()}
+    assert folders == {"batch-8", "batch-11", "batch-12"}
+
+
 def test_the_fact_table_survives_a_database(spark, awkward_dir):
     # An embedded database inside the Spark process; it listens on no port.
     database = Database("jdbc:derby:memory:fact_test;create=true")
@@ -118,7 +180,16 @@ def test_a_database_load_with_a_repeated_task_starts_over(spark, monkeypatch):
     database = Database("jdbc:derby:memory:retry_test;create=true")
     assert database.replace("numbers", spark.range(5)) == 5
     with pytest.raises(LoadError, match="6 rows after a load of 5"):
-        database.replace("numbers", spark.range(5), attempts=1)
+        database.replace("numbers", spark.range(10, 15), attempts=1)
+    assert sorted(tuples(database.read(spark, "numbers"))) == tuples(spark.range(5))
+
+
+def test_a_database_load_that_fails_at_the_switch_keeps_the_earlier_rows(spark):
+    database = Database("jdbc:derby:memory:switch_test;create=true")
+    database.replace("numbers", spark.range(5))
+    with pytest.raises(Py4JJavaError):
+        database.replace("numbers", spark.range(2).toDF("unknown_column"))
+    assert database.row_count(spark, "numbers") == 5
 
 
 def test_a_staging_area_removes_only_itself(spark):
@@ -139,7 +210,10 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_an_oversized_settings_table_is_refused(spark, empty_dir, monkeypatch):
-    monkeypatch.setattr(folder, "MAX_SETTINGS_ROWS", 50)
-    with pytest.raises(ValueError, match="state_codes"):
-        assert folder.DataFolder(spark, empty_dir).states
+def test_a_settings_table_must_fit_the_broadcast_budget(spark, tmp_path):
+    codes = [{"state": str(number), "census_region": "x"} for number in range(20_000)]
+    data_dir = write_folder(tmp_path, state_codes=codes)
+    assert len(folder.DataFolder(spark, data_dir).states) == 20_000
+    with configured(spark, {BROADCAST_BYTES: "1000000"}):
+        with pytest.raises(ValueError, match="state_codes"):
+            assert folder.DataFolder(spark, data_dir).states

@@ -1,23 +1,21 @@
 """Streams that crash in the middle of a batch. Unbroken replays are with the named queries."""
 
-import re
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from careratio.operators.cleaning import clean
 from careratio.operators.sizing import measure
 from careratio.queries import sql, streams
-from careratio.schemas import KEY
-from careratio.sources.batches import AppendTable
+from careratio.schemas import KEY, RATIO, ddl
+from careratio.sources import skipping
+from careratio.sources.batches import AppendTable, UpsertTable
 from careratio.streaming.job import StreamJob
 from careratio.streaming.release import PinnedRelease
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
-    input_frame,
-    physical_plan,
+    configured,
     raw_row,
     tuples,
     write_folder,
@@ -54,6 +52,7 @@ def crashes(monkeypatch):
     [
         streams.stream_apply_corrections,
         streams.stream_quality_monitor,
+        streams.stream_model_usage,
         streams.stream_high_risk_alerts,
         streams.stream_state_scorecard,
         streams.stream_request_replies,
@@ -77,11 +76,38 @@ def test_withdrawing_an_absurd_ratio_leaves_no_trace_in_the_scorecard(spark, tmp
     assert tuples(streams.stream_state_scorecard(spark, data_dir)) == [("AL", 1, 1.1, 0, 1, 0, 1)]
 
 
-def test_a_pinned_release_stays_as_it_was_and_is_read_by_shard(spark, tmp_path):
-    rows = [raw_row(str(number), "1.1") for number in range(40)]
-    PinnedRelease(clean(input_frame(spark, rows)).repartition(5), str(tmp_path))
-    restarted = PinnedRelease(clean(input_frame(spark, [])), str(tmp_path))
-
-    found = restarted.rows_of(measure(clean(input_frame(spark, rows[7:8])).select(*KEY)))
-    assert [row.facility_id for row in found.collect()] == [7]
-    assert re.search(r"PartitionFilters: .*\(shard#\d+ = \d\)", physical_plan(found))
+def rows_scanned(frame):
+    """How many rows the Parquet scans of a frame read to compute it."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size())]
+    return sum(
+        scan.metrics().apply(
+            "numOutputRows"
+        ).value() for scan in scans if "parquet" in scan.nodeName()
+    )
+
+
+def test_a_small_batch_reads_only_around_its_keys(spark, tmp_path):
+    rows = spark.range(0, 400_000, 1, 1).selectExpr(
+        "id * 7919 % 400000 AS facility_id",
+        "'M' AS measure_name",
+        "'AL' AS state",
+        f"1D AS {RATIO}",
+    )
+    PinnedRelease(rows, str(tmp_path))
+    restarted = PinnedRelease(rows.limit(0), str(tmp_path))
+    winners = UpsertTable(spark, f"{tmp_path}/winners", ddl(dict(rows.dtypes)), KEY)
+    winners.write(rows, 0)
+
+    keys = measure(rows.where("facility_id IN (7, 399990)").select(*KEY))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for found in (restarted.rows_of(keys), winners.rows_of(keys)):
+            assert 0 < rows_scanned(found) <= 40_000
+            assert sorted(row.facility_id for row in found.collect()) == [7, 399_990]
+
+
+def test_a_late_event_adds_a_span_and_widens_none(spark):
+    batch = spark.range(10**6, 10**6 + 500).union(spark.range(5, 6)).toDF("at")
+    spans = skipping.within("at", skipping.covering_ranges(batch, "at"), margin=2)
+    assert spark.range(2 * 10**6).toDF("at").where(spans).count() == 504 + 5
