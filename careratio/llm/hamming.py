@@ -62,8 +62,12 @@ def _ball(width: int, radius: int) -> int:
 
 
 def group_bits(sample: np.ndarray, groups: int) -> list[tuple[int, ...]]:
-    """Cut the bits into groups of about one size, each grown by its most correlated free bit."""
+    """Cut the bits into groups of about one size, each grown by its most correlated free bit.
+
+    A group starts with its most balanced and independent bits, which make the most even cells.
+    """
     columns = (sample[:, None] >> np.arange(BITS) & 1).astype(float)
+    bias = np.abs(2 * columns.mean(axis=0) - 1)
     columns -= columns.mean(axis=0)
     columns /= np.maximum(np.linalg.norm(columns, axis=0), 1e-9)
     affinity = np.abs(columns.T @ columns) * (1 - np.eye(BITS))
@@ -73,8 +77,7 @@ def group_bits(sample: np.ndarray, groups: int) -> list[tuple[int, ...]]:
         for _ in range(len(free) // remaining):
             pull = affinity[np.ix_(free, group or free)].max(axis=1)
             group.append(free.pop(int(pull.argmax())))
-        # The bits that joined last are the most independent, so they make the most even cells.
-        result.append(tuple(reversed(group)))
+        result.append(tuple(sorted(group, key=lambda bit: bias[bit] + affinity[bit, group].max())))
     return result
 
 

@@ -91,6 +91,11 @@ def test_correlated_bits_share_a_partition_that_is_not_searched():
     assert [partition.threshold for partition in plan if tied <= set(partition.bits)] == [-1]
 
 
+def test_bits_that_never_vary_do_not_name_cells():
+    sample = np.random.default_rng(0).integers(0, 2**56, 500)
+    assert all(max(group[:8]) < 56 for group in hamming.group_bits(sample, 2))
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """Rows with each one's fingerprint and group. One text is edited step by step."""
