@@ -9,7 +9,8 @@ and of the plan depends on the capacity, not on the corpus.
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ from careratio.llm.frames import number_within, stage, unused_name
 from careratio.llm.tokens import ID_BYTES, packed_ids
 from careratio.sources.literals import literal_rows
 
+# The share of padding above which pieces are cut further.
+MAX_PADDING = 0.01
+
+Plan = list[tuple[Counter, int]]
+
+# A part of the pieces of a `length` holds the `size` tokens after the first `skip`.
+_PART = dict.fromkeys(("length", "skip", "size"), "long")
+
 # The pieces of a `length` that are ranked from `first` up to `end` go, `uses` at a time, into
 # consecutive sequences from `sequence` on, where they start at `offset`.
 _RUN = dict.fromkeys(("length", "first", "end", "uses", "sequence", "offset"), "long")
@@ -65,9 +74,34 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple
         yield pattern, repeats
 
 
-def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+def plan_cuts(histogram: Mapping[int, int], capacity: int) -> tuple[dict[int, list[int]], Plan]:
+    """The parts to cut some lengths into, usually none, and the plan for the pieces after that.
+
+    A flood of one length can leave gaps that nothing fills. As long as the padding is too much, the
+    longest piece of each poor pattern is cut after a power of two, since those add up well.
+    """
+    parts = {length: [length] for length in histogram}
+    while True:
+        counts = Counter()
+        for length, count in histogram.items():
+            for part in parts[length]:
+                counts[part] += count
+        plan = list(plan_patterns(counts, capacity))
+        room = capacity * sum(repeats for _, repeats in plan)
+        padding = room - sum(length * count for length, count in counts.items())
+        gappy = (lot for lot, _ in plan if sum(lot.elements()) < (1 - MAX_PADDING) * capacity)
+        awkward = {max(pattern) for pattern in gappy} - {1}
+        if padding <= MAX_PADDING * room + capacity or not awkward:
+            return {length: cut for length, cut in parts.items() if len(cut) > 1}, plan
+        heads = {length: 1 << (length - 1).bit_length() - 1 for length in awkward}
+        halves = {length: (head, length - head) for length, head in heads.items()}
+        for cut in parts.values():
+            cut[:] = [half for part in cut for half in halves.get(part, [part])]
+
+
+def _runs(plan: Plan) -> Iterator[tuple[int, ...]]:
     placed, sequence = Counter(), 0
-    for pattern, repeats in plan_patterns(histogram, capacity):
+    for pattern, repeats in plan:
         offset = 0
         for length, uses in sorted(pattern.items(), reverse=True):
             yield length, placed[length], placed[length] + uses * repeats, uses, sequence, offset
@@ -76,30 +110,51 @@ def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ..
         sequence += repeats
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, slim: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Set `sequence_id` and `offset`, both gapless from 0, on pieces from `tokens.cut_documents`.
 
     Repeated pieces and pieces without a `doc_id` are placed like any other. Further columns are
-    carried along, so drop `ids` first if only the layout is wanted.
+    carried along. If only the layout is wanted, `slim` can digest or drop `ids` before anything is
+    stored. Where `plan_cuts` calls for further cuts, the pieces are computed a second time.
     """
-    pieces = stage(pieces, "pieces")
+    stored = stage(slim(pieces), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(length).count().collect())
+    histogram = dict(stored.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"Every piece must hold from 1 to {capacity} tokens")
-
-    rank, run = unused_name(pieces, "rank"), unused_name(pieces, "run")
-    most = max(histogram.values(), default=0)
-    ranked = number_within(pieces, "length", ["doc_id", "start"], rank, most)
-    runs = literal_rows(pieces.sparkSession, _runs(histogram, capacity), _RUN)
+    cuts, plan = plan_cuts(histogram, capacity)
+    if cuts:
+        stored = stage(slim(_cut_further(pieces, cuts)), "pieces")
+
+    rank, run = unused_name(stored, "rank"), unused_name(stored, "run")
+    runs = list(_runs(plan))
+    most = max((end for _, _, end, *_ in runs), default=0)
+    ranked = number_within(stored, "length", ["doc_id", "start"], rank, most)
+    table = literal_rows(pieces.sparkSession, runs, _RUN).select(F.struct(*_RUN).alias(run))
     within = F.expr(f"length = {run}.length AND {rank} >= {run}.first AND {rank} < {run}.end")
     position = f"({rank} - {run}.first)"
     places = {
         "sequence_id": F.expr(f"{run}.sequence + {position} DIV {run}.uses"),
         "offset": F.expr(f"{run}.offset + {position} % {run}.uses * length"),
     }
-    placed = ranked.join(F.broadcast(runs.select(F.struct(*_RUN).alias(run))), within)
-    return placed.withColumns(places).drop(rank, run)
+    return ranked.join(F.broadcast(table), within).withColumns(places).drop(rank, run)
+
+
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, list[int]]) -> DataFrame:
+    part = unused_name(pieces, "part")
+    rows = [
+        (length, skip, size)
+        for length, sizes in cuts.items()
+        for skip, size in zip(accumulate(sizes, initial=0), sizes)
+    ]
+    table = literal_rows(pieces.sparkSession, rows, _PART)
+    table = F.broadcast(table.select("length", F.struct("skip", "size").alias(part)))
+    skip, size = F.zeroifnull(f"{part}.skip"), F.coalesce(f"{part}.size", "length")
+    ids = F.substring("ids", (skip * ID_BYTES + 1).cast("int"), (size * ID_BYTES).cast("int"))
+    changes = {"start": F.col("start") + skip, "length": size, "ids": ids}
+    return pieces.join(table, "length", "left").withColumns(changes).drop(part)
 
 
 def assemble(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:

@@ -123,11 +123,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    pieces = tokens.cut_documents(
-        table(spark, folder, "documents"), word_encoder(), SEQUENCE_TOKENS
-    )
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(digests, SEQUENCE_TOKENS).select(
+
+    def digested(pieces: DataFrame) -> DataFrame:
+        return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+    docs = table(spark, folder, "documents")
+    pieces = tokens.cut_documents(docs, word_encoder(), SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS, slim=digested).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

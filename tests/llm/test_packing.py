@@ -93,8 +93,17 @@ def test_the_query_places_every_id_once(spark, run_query, plain_ids):
     assert len(sequences) <= sum(row.length for row in found) // 4096 + 2
 
 
-def test_documents_can_be_read_back_from_the_sequences(spark, encoder, plain_ids):
+@pytest.mark.parametrize("length", [1366, 2049, 2500, 3000, 4000])
+def test_a_flood_of_one_length_is_cut_until_little_is_padded(length):
+    cuts, plan = packing.plan_cuts({length: 10**9, 7: 100}, 4096)
+    assert sum(cuts[length]) == length and len(cuts[length]) <= 5
+    assert length * 10**9 > 0.99 * 4096 * (sum(repeats for _, repeats in plan) - 2)
+
+
+@pytest.mark.parametrize("copies", [0, 400])
+def test_documents_can_be_read_back_from_the_sequences(spark, encoder, plain_ids, copies):
     rows = [(number, prose(number, number)) for number in range(40)]
+    rows += [(100 + number, " ".join("abcdefghijklmnopqrstuvwxyz")) for number in range(copies)]
     pieces = with_clashing_columns(tokens.cut_documents(documents(spark, rows), encoder, 48))
     packed = packing.pack(pieces, 48)
     sequences = {row.sequence_id: row for row in packing.assemble(packed, 48, pad_id=7).collect()}
@@ -104,6 +113,7 @@ def test_documents_can_be_read_back_from_the_sequences(spark, encoder, plain_ids
         ids = sequences[piece.sequence_id].ids
         restored[piece.doc_id] += ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
     assert restored == {doc_id: tokens.packed_ids(plain_ids(text)) for doc_id, text in rows}
+    assert sum(map(len, restored.values())) / 4 > 0.99 * 48 * (len(sequences) - 2)
     for sequence in sequences.values():
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 48 - sequence.n_tokens
         assert sequence.ids[4 * sequence.n_tokens :] == tokens.packed_ids([7] * padding)
