@@ -8,6 +8,7 @@ arithmetic happens once per group, where a quotient and a remainder settle the r
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,14 +36,16 @@ _OUTSIZED_SCALE = 2.0**-64
 def addends(value: Column | str, weight: Column | str | None = None) -> dict[str, Column]:
     """What a row adds to each of the `PARTS` if it counts `weight` times."""
     value = exact.as_column(value)
-    units = F.when(F.abs(value) < OUTSIZED, exact.units(value)).otherwise(0.0)
-    whole = F.rint(units).cast("bigint")
+    ordinary = F.when(F.abs(value) < OUTSIZED, value).otherwise(0.0)
+    units = ordinary * float(exact.UNITS_PER_ONE)
+    rounded = F.rint(units)
+    whole = rounded.cast("bigint")
     parts = (
         F.shiftright(whole, 2 * _PART_BITS),
         F.shiftright(whole, _PART_BITS).bitwiseAND(2**_PART_BITS - 1),
         whole.bitwiseAND(2**_PART_BITS - 1),
-        units - F.rint(units),
-        F.when(F.abs(value) >= OUTSIZED, value * _OUTSIZED_SCALE).otherwise(0.0),
+        F.when(rounded / float(exact.UNITS_PER_ONE) == value, 0.0).otherwise(units - rounded),
+        (value - ordinary) * _OUTSIZED_SCALE,
     )
     weighted = parts if weight is None else (part * exact.as_column(weight) for part in parts)
     return dict(zip(PARTS, weighted))
@@ -72,12 +75,12 @@ class Mean:
     def unrounded(self) -> Column:
         """The mean with floating-point accuracy."""
         units = self.whole.cast("double") + self.fraction
-        return units / (self.count * float(exact.UNITS_PER_ONE)) + self._outsized_mean()
+        return units / (self.count * float(exact.UNITS_PER_ONE)) + self._outsized_mean
 
     def sort_key(self) -> Column:
         """What to rank by: equal for equal means, and finer than a double."""
-        quotient, beyond = self._divided()
-        rough = (quotient + beyond) / float(exact.UNITS_PER_ONE) + self._outsized_mean()
+        quotient, beyond = self._divided
+        rough = (quotient + beyond) / float(exact.UNITS_PER_ONE) + self._outsized_mean
         return F.struct(rough.alias("rough"), quotient.alias("units"), beyond.alias("beyond"))
 
     def quotient(self) -> exact.Quotient:
@@ -85,8 +88,8 @@ class Mean:
 
         Halves lie on whole billionths, so of anything finer only the direction matters.
         """
-        quotient, beyond = self._divided()
-        beyond += self._outsized_mean() * float(exact.UNITS_PER_ONE)
+        quotient, beyond = self._divided
+        beyond += self._outsized_mean * float(exact.UNITS_PER_ONE)
         units = quotient + F.rint(beyond) + F.signum(beyond - F.rint(beyond)) / 2
         return exact.Quotient(units, factor=exact.UNIT, estimate=self.unrounded())
 
@@ -103,11 +106,13 @@ class Mean:
         total = F.when((self.fraction == 0) & (self.outsized == 0), F.abs(self.whole))
         return F.struct(self.unrounded().alias("mean"), total.alias("total"), self.count.alias("n"))
 
+    @cached_property
     def _divided(self) -> tuple[Column, Column]:
         """Whole billionths, and the billionths beyond them."""
         remainder = (self.whole % self.count).cast("double") + self.fraction
         return F.call_function("div", self.whole, self.count), remainder / self.count
 
+    @cached_property
     def _outsized_mean(self) -> Column:
         return self.outsized / self.count / _OUTSIZED_SCALE
 

@@ -77,5 +77,8 @@ def open_warehouse(spark: SparkSession, target: str, database: str | None = None
 
 def load_dimensions(cleaned: DataFrame, warehouse: Warehouse) -> None:
     """Replace both dimensions with the facilities and measures of the clean rows."""
-    warehouse.replace("dim_hospital", dimensions.dim_hospital(cleaned))
-    warehouse.replace("dim_condition", dimensions.dim_condition(cleaned))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace("dim_hospital", dimensions.dim_hospital(cleaned)),
+        lambda: warehouse.replace("dim_condition", dimensions.dim_condition(cleaned)),
+    )
