@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -11,6 +11,18 @@ from pyspark.sql.types import DataType
 # Texts are handed over in portions of about this size, so that arrays made from them stay small.
 PORTION_BYTES = 2**17
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def shorten_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MiB at a time, unless the session names a size.
+
+    Spark's own limit suits short rows. Texts fill it, and each task holds several copies of a batch
+    outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
 
 def utf8(text: Column | str) -> Column:
     """A text's bytes, none for null. `bytes.split` and `bytes.lower` act on ASCII alone."""
@@ -39,6 +51,7 @@ def for_portions(
     compute: Callable[[list[bytes]], Iterable], text: Column | str, result_type: str
 ) -> Column:
     """A column computed by a function that returns one value for each text of a portion."""
+    shorten_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)

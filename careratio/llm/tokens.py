@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from careratio.llm.texts import decoded, portions, utf8
+from careratio.llm.texts import decoded, portions, shorten_batches, utf8
 
 ID_BYTES = 4
 
-# The most words whose ids a worker remembers, and the longest of them.
-_REMEMBERED_WORDS = 600_000
+# A task remembers the ids of the first so many different words, among which are all the frequent
+# ones, unless they are longer than this.
+_REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 48
 
 # Most words are Latin-1 letters, perhaps with punctuation after them.
@@ -85,9 +86,7 @@ class WordEncoder(Encoder):
         else:
             found = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
             ids = packed_ids([token.id for token in found])
-        if len(known) >= _REMEMBERED_WORDS:
-            known.clear()
-        if len(word) <= _REMEMBERED_WORD_BYTES:
+        if len(known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
             known[word] = ids
         return ids
 
@@ -98,15 +97,15 @@ def cut_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame
 
     A null or empty text is one piece that holds the end id. Repeated rows give repeated pieces.
     """
-    # A broadcast value outlives the task, and with it the words that the worker has learnt.
-    known = docs.sparkSession.sparkContext.broadcast({})
+    shorten_batches(docs.sparkSession)
     step = capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {}
         for batch in batches:
             done = 0
             for portion in portions(batch["text"]):
-                encoded = (encoder.encode(data, known.value) for data in portion)
+                encoded = (encoder.encode(data, known) for data in portion)
                 pieces = [
                     (row, start, len(ids), ids[start : start + step])
                     for row, ids in enumerate(encoded, done)
