@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careratio.llm.texts import decoded, for_each, utf8
+from careratio.sources.scratch import checkpoint
 
 CHARACTER_NGRAMS = (2, 3, 4)
 
@@ -114,13 +115,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> D
     usable = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     chosen = usable.select(draw, "doc_id", F.col("label").cast("int")).distinct()
     chosen = F.broadcast(chosen.orderBy("draw", "label").limit(training.max_rows))
-    texts = docs.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id").distinct()
-    so_far = Window.orderBy("draw", "label", "text")
-    fits = (F.row_number().over(so_far) <= training.max_rows) & (
-        F.sum(F.octet_length("text")).over(so_far) <= training.max_bytes
-    )
-    texts = texts.where(F.octet_length("text") <= training.max_bytes).withColumn("fits", fits)
-    return texts.where("fits").select("draw", "text", "label")
+    size = F.octet_length("text")
+    texts = docs.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id")
+    texts = texts.where(size <= training.max_bytes).select("draw", "text", "label").distinct()
+    texts = checkpoint(texts.withColumn("place", F.struct("draw", "label", F.xxhash64("text"))))
+    # Sizes alone decide the cut, so the texts beyond it never meet in a task.
+    sizes = texts.select("place", size.alias("size")).orderBy("place").limit(training.max_rows)
+    sizes = sizes.withColumn("so_far", F.sum("size").over(Window.orderBy("place")))
+    fitting = F.broadcast(sizes.where(F.col("so_far") <= training.max_bytes))
+    return texts.join(fitting, "place", "semi").drop("place")
 
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Model:
@@ -131,7 +134,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         model = descend([text for _, text, _ in rows], [label for *_, label in rows], training)
         yield pa.record_batch({"weights": [model.embeddings.tobytes(), model.output.tobytes()]})
 
-    sample = training_sample(docs, labels, training).coalesce(1)
+    sample = training_sample(docs, labels, training).repartition(1)
     fitted = sample.mapInArrow(fit_in_task, "weights binary").collect()
     arrays = [
         np.frombuffer(row.weights, np.float32).reshape(-1, training.dimensions) for row in fitted
