@@ -37,7 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and place each piece with its `ids` in a sequence. See `packing.assemble`."""
     pieces = tokens.cut_documents(docs, queries.word_encoder(), queries.SEQUENCE_TOKENS)
-    return packing.pack(pieces, queries.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack(pieces, queries.SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
