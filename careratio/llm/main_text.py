@@ -5,6 +5,7 @@ in falling shares. An element's score is its points less the share of its text t
 The best container is kept, along with the siblings that score nearly as well or read like prose.
 """
 
+import re
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -24,8 +25,20 @@ CONTENT_BONUS = 2.0
 SIBLING_SHARE = 0.2
 MIN_SIBLING_SCORE = 5
 
+# A block with less text than this may be a byline or a date.
+MIN_PARAGRAPH_CHARS = 100
+
 _PROSE = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "section", "table", "ul"}
 _LISTS = frozenset({"div", "dl", "ol", "section", "table", "ul"})
+_PARTS = frozenset({"dd", "li", "tbody", "tfoot", "thead", "tr"})
+
+# Headings that announce what readers wrote, or other articles.
+_ANNEX_HEADING = re.compile(
+    r"""(?:\d+\ (?:comments?|replies|responses?) | (?:readers?'?\ |user\ )comments
+    | comments\ \(\d+\) | leave\ a\ (?:comment|reply) | related\ (?:articles|posts|stories)
+    | you\ (?:may|might)\ also\ like | (?P<ambiguous>comments)):?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -48,9 +61,7 @@ def main_text(html: str) -> str:
     _award_points(elements, blocks)
     best = max(elements, key=_score)
     article = _article_around(best)
-    container = article or best
-    while container.parent and container.parent.chars == container.chars:
-        container = container.parent
+    container = _widened(article or best, blocks)
     kept = {container}
     for element in elements:
         if element.parent in kept:
@@ -76,7 +87,8 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
         if element in titled:
             titled.add(element.parent)
 
-    dropped, in_article, in_title = set(), set(), set()
+    dropped = _annexes(elements, blocks) - titled
+    in_article, in_title = set(), set()
     for element in elements[1:]:
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
@@ -91,6 +103,49 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     return [block for block in blocks if block.element not in dropped]
 
 
+def _annexes(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """What follows an article although no class says so.
+
+    That is an element that opens with a heading like "12 comments", and an `article` inside a
+    titled one that has already begun its own paragraphs. Within an `article`, a section that is
+    merely headed "Comments" may be the author's.
+    """
+    article_of = {elements[0]: None}
+    for element in elements[1:]:
+        article_of[element] = element if element.tag == "article" else article_of[element.parent]
+
+    annexes, opened, titled, begun = set(), {elements[0]}, set(), set()
+    for block in blocks:
+        element, article = block.element, article_of[block.element]
+        heading = element.tag in HEADINGS and begun and _ANNEX_HEADING.fullmatch(block.text)
+        announces = heading and not (heading["ambiguous"] and article)
+        while element not in opened:
+            opened.add(element)
+            outer = element.tag == "article" and article_of[element.parent]
+            if announces or outer and outer in titled and outer in begun:
+                annexes.add(element)
+            element = element.parent
+        if block.element.tag == "h1":
+            titled.add(article)
+        elif len(block.text) - block.link_chars >= MIN_PARAGRAPH_CHARS:
+            begun.add(article)
+    return annexes
+
+
+def _widened(container: Element, blocks: list[Block]) -> Element:
+    """The container with its wrappers, its own heading and the list or table it is a part of."""
+    headings = Counter()
+    if container.tag != "article":
+        for block in blocks:
+            if block.element.tag in HEADINGS - {"h1"}:
+                headings[block.element.parent] += len(block.text)
+    while container.tag in _PARTS:
+        container = container.parent
+    while (parent := container.parent) and parent.chars - headings[parent] <= container.chars:
+        container = parent
+    return container
+
+
 def _award_points(elements: list[Element], blocks: list[Block]) -> None:
     for block in blocks:
         block.element.blocks += 1

@@ -47,6 +47,16 @@ _LAYOUT_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article blog body content entry main post story text".split())
 
+# Words that are run together in a name, such as `commentlist` or `mainmenu`, and the German, French
+# and Spanish words for comments and adverts.
+_FURNITURE_COMPOUND = re.compile(
+    r"""(?:ad|comments?|cookie|related|share|social)
+        (?:area|banner|bar|block|box|buttons|form|links|list|notice|posts|section|slot|unit)
+    | (?:left|main|page|right|side|site|sub|top)(?:bar|footer|menu|nav|sidebar)
+    | kommentare? | werbung | commentaires? | publicite | comentarios? | publicidad""",
+    re.VERBOSE,
+)
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -93,6 +103,7 @@ def _described(tag: str, parent: Element, attributes: dict[str, str]) -> Element
     is_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
     layout = words & _LAYOUT_WORDS
     named = bool(words & _FURNITURE_WORDS or layout - {"header"} or layout and not is_content)
+    named |= any(map(_FURNITURE_COMPOUND.fullmatch, words))
     is_furniture = tag in _FURNITURE or named and tag not in ("html", "body", "main")
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     is_muted = tag in _MUTED or hidden and tag not in ("html", "body")

@@ -34,8 +34,17 @@ COMMENTS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 20
         f"<article><header><h1>Title</h1><p>By us</header><div><p>{FIRST}<p>{SECOND}</div>Ok.",
         f"<h1>Title</h1><div class=part><p>{FIRST}<p>{SECOND}</div><div class=part>Ok.</div>",
         f"<div><article>{BODY}</article></div><div class=x7><p>{NOISE}<p>{NOISE}<p>{NOISE}</div>",
+        f"<div>{BODY}<ol class=commentlist>{f'<li><p>{NOISE}' * 9}</ol></div>",
+        f"<div><div id=topbar>{NOISE}</div>{BODY}<div class=adslot>{NOISE}</div></div>",
+        f"<div>{BODY}</div><div id=kommentare>{COMMENTS}</div>",
+        f"<div>{BODY}</div><div><div><h3>20 Comments</h3></div>{COMMENTS}</div>",
+        f"<main>{BODY}<section><h2>Comments</h2>{f'<p>{NOISE}' * 9}</section></main>",
+        f"<article>{BODY}<div><h2>You may also like</h2><p>{NOISE}</div></article>",
+        f"<article>{BODY}<section>{COMMENTS}</section></article>",
+        f"<article><h1>Title</h1><article><p>{FIRST}<p>{SECOND}<p>Ok.</article></article>",
+        f"<div class=commentary>{BODY}</div>",
     ],
-    ids=range(13),
+    ids=range(22),
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page).split("\n\n") == ARTICLE
@@ -46,6 +55,23 @@ def test_a_sibling_that_scores_well_joins_the_best_container():
     assert main_text(page).split("\n\n") == [*ARTICLE, *ARTICLE, THIRD, FIRST]
 
 
+def test_sections_that_wrap_their_paragraphs_are_all_kept():
+    sections = [("One", FIRST), ("Two", SECOND), ("Three", THIRD)]
+    page = "".join(f"<section><h2>{a}</h2><div><p>{b}<p>{b}</div></section>" for a, b in sections)
+    expected = [block for heading, text in sections for block in (heading, text, text)]
+    assert main_text(f"<div><h1>Title</h1>{page}</div>").split("\n\n") == ["Title", *expected]
+
+
+def test_a_table_that_outscores_its_article_stays_a_part_of_it():
+    table = f"<table><thead><tr><th>Head</thead><tbody>{f'<tr><td>{THIRD}' * 20}</table>"
+    assert main_text(f"<div>{BODY}{table}</div>").split("\n\n") == [*ARTICLE, "Head", *[THIRD] * 20]
+
+
+def test_an_authors_own_section_of_comments_stays():
+    page = f"<article>{BODY}<section><h2>Comments</h2><p>{THIRD}</section></article>"
+    assert main_text(page).split("\n\n") == [*ARTICLE, "Comments", THIRD]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
