@@ -3,7 +3,8 @@
 See de Vries, Mamoulis, Nes and Kersten, "Efficient k-NN Search on Vertically Decomposed Data"
 (2002). Vectors are laid out dimension by dimension, and scores grow by one block of dimensions at a
 time. What the remaining dimensions can add is at most the product of the two remaining norms. A
-pair is dropped once even that would not beat the query's k-th best score so far.
+pair is dropped once even that would not beat the query's k-th best score so far. The dimensions
+with the most mass come first, so that the remaining norms shrink as fast as they can.
 
 Queries and rows are both dealt into blocks of bounded size. Each pair of blocks is a tile, which
 returns k rows for each query, and the tiles' results are merged. Nothing is broadcast.
@@ -48,8 +49,21 @@ class Columns:
         values = pc.list_flatten(rows["vector"]).to_numpy().astype(float)
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.floor(scale * values)
         blocks = np.ascontiguousarray(matrix.T).reshape(_DIMENSION_BLOCKS, block_width, len(rows))
-        mass = np.vstack([np.einsum("bdn,bdn->bn", blocks, blocks), np.zeros(len(rows))])
-        return cls(rows["id"].to_numpy(), blocks, np.sqrt(mass[::-1].cumsum(axis=0)[::-1]))
+        return cls._with_norms(rows["id"].to_numpy(), blocks)
+
+    @classmethod
+    def _with_norms(cls, ids: np.ndarray, blocks: np.ndarray) -> "Columns":
+        mass = np.vstack([np.einsum("bdn,bdn->bn", blocks, blocks), np.zeros(len(ids))])
+        return cls(ids, blocks, np.sqrt(mass[::-1].cumsum(axis=0)[::-1]))
+
+    def mass(self) -> np.ndarray:
+        """The sum of squares of each dimension."""
+        return np.einsum("bdn,bdn->bd", self.blocks, self.blocks).ravel()
+
+    def reordered(self, dimensions: np.ndarray) -> "Columns":
+        """The same vectors with their dimensions in this order."""
+        by_dimension = self.blocks.reshape(len(dimensions), len(self))
+        return self._with_norms(self.ids, by_dimension[dimensions].reshape(self.blocks.shape))
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -125,6 +139,8 @@ def top_inner_products(
         with np.errstate(over="ignore", invalid="ignore"):
             asking = Columns.of(tile.filter(tile["asks"]), width, scale)
             stored = Columns.of(tile.filter(pc.invert(tile["asks"])), width, scale)
+            heaviest_first = np.argsort(-asking.mass() * stored.mass())
+            asking, stored = asking.reordered(heaviest_first), stored.reordered(heaviest_first)
             starts = range(0, max(len(asking), 1), _QUERIES_AT_ONCE)
             return pa.concat_tables(
                 _best_rows(asking[start : start + _QUERIES_AT_ONCE], stored, k) for start in starts

@@ -71,6 +71,22 @@ def test_pruned_pairs_are_never_scored_on_their_last_block():
         assert len(vector_search.survivors(rows[:9], rows, needed)[0]) < 0.2 * scores.size
 
 
+def test_heavy_dimensions_first_leave_few_pairs_after_one_block():
+    matrix = np.random.default_rng(0).normal(size=(900, 64)) / np.arange(64, 0, -1)
+    rows = vector_search.Columns.of(pa.table({"id": range(900), "vector": list(matrix)}), 64, 256)
+    ordered = rows.reordered(np.argsort(-rows.mass()))
+    needed = np.sort(np.einsum("bdq,bdn->qn", rows.blocks[:, :, :9], rows.blocks))[:, -5]
+    plain, early = (vector_search.survivors(own[:9], own, needed) for own in (rows, ordered))
+    assert np.array_equal(plain, early)
+
+    def after_one_block(own):
+        own.blocks[1:] = np.nan
+        with np.errstate(invalid="ignore"):
+            return len(vector_search.survivors(own[:9], own, needed)[0])
+
+    assert after_one_block(ordered) < 0.2 * after_one_block(rows)
+
+
 def test_the_sample_matches_the_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
