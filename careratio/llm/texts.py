@@ -34,13 +34,13 @@ def decoded(data: bytes) -> str:
     return data.decode(errors="replace")
 
 
-def portions(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Consecutive texts in lists that end once they reach `PORTION_BYTES`. No text is cut."""
+def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[list[bytes]]:
+    """Consecutive texts in lists that end once they reach `portion_bytes`. No text is cut."""
     portion, size = [], 0
     for text in texts:
         portion.append(text.as_py())
         size += len(portion[-1])
-        if size >= PORTION_BYTES:
+        if size >= portion_bytes:
             yield portion
             portion, size = [], 0
     if portion:

@@ -3,13 +3,16 @@
 Ids are held as binary values of little-endian unsigned 32-bit numbers.
 """
 
-import re
 import string
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,15 +20,20 @@ from careratio.llm.texts import decoded, portions, shorten_batches, utf8
 
 ID_BYTES = 4
 
-# A task remembers the ids of the first so many different words, among which are all the frequent
-# ones, unless they are longer than this.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 48
+# The more text is encoded at once, the more of its words are repeats.
+_BYTES_AT_ONCE = 2**22
+_WORDS_AT_ONCE = 256
+
+# A task remembers the first words that it meets, among which are all the frequent ones, for as long
+# as they and their ids fit in so many bytes.
+_REMEMBERED_BYTES = 20 * 2**20
 
 # Most words are Latin-1 letters, perhaps with punctuation after them.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_MARKS = ",.;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{_MARKS}]*+)")
+_MARKS = string.punctuation
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
+
+EncodeTexts = Callable[[list[bytes]], list[bytes]]
 
 
 def packed_ids(ids: list[int]) -> bytes:
@@ -42,9 +50,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end = packed_ids([end_id])
 
-    def encode(self, data: bytes, known: dict[bytes, bytes]) -> bytes:
-        """The ids of a UTF-8 text and the end id. `known` may remember words from call to call."""
-        return self._ids(data) + self._end
+    def encode(self, data: bytes) -> bytes:
+        """The ids of a UTF-8 text and the end id."""
+        return self.for_task()([data])[0]
+
+    def for_task(self) -> EncodeTexts:
+        """A function that encodes lists of texts, and may remember words from call to call."""
+        return lambda texts: [self._ids(data) + self._end for data in texts]
 
     def _ids(self, data: bytes) -> bytes:
         return packed_ids(self._tokenizer.encode(decoded(data), add_special_tokens=False).ids)
@@ -53,42 +65,79 @@ class Encoder:
 class WordEncoder(Encoder):
     """A faster encoder for tokenizers that drop white space and part letters from punctuation.
 
-    A text's ids are then those of its words, so a frequent word is tokenized only once. A plain
-    word goes straight to the tokenizer's model, past the steps that track offsets and take most of
-    the time. A tokenizer on which that changes the ids of a probe is refused.
+    A text's ids are then those of its words, so a frequent word is tokenized only once. The letters
+    of a plain word go straight to the tokenizer's model, past the normalising and splitting that
+    take most of the time. A tokenizer on which that changes the ids of a probe is refused.
     """
 
     def __init__(self, path: str | Path, end_id: int):
         super().__init__(path, end_id)
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        capitals = string.ascii_uppercase
+        self._ignores_case = capitals.translate(self._spelling) == capitals.lower()
         probe = f"{_LETTERS}{_MARKS} Word's 1. End,".join(string.whitespace).encode()
-        if self._words(probe.split(), {}) != self._ids(probe):
+        if self.encode(probe) != self._ids(probe) + self._end:
             raise ValueError(f"The tokenizer {path} does not treat words independently")
 
-    def encode(self, data: bytes, known: dict[bytes, bytes]) -> bytes:
-        """The same ids as `Encoder` gives."""
-        return self._words(data.split(), known) + self._end
+    def for_task(self) -> EncodeTexts:
+        """The same ids as `Encoder` gives. Only words not met before leave Arrow's arrays."""
+        model = Tokenizer(self._tokenizer.model)
+        stems = _Vocabulary(
+            lambda new: _ids_by_word(model, [stem.translate(self._spelling) for stem in new])
+        )
+        rests = _Vocabulary(partial(_ids_by_word, self._tokenizer))
+
+        def encode(texts: list[bytes]) -> list[bytes]:
+            words = pc.ascii_split_whitespace(pa.array(map(decoded, texts), pa.string()))
+            coded = words.flatten().dictionary_encode()
+            stem, rest = self._parted(coded.dictionary)
+            ids = pc.binary_join_element_wise(stems.ids_of(stem), rests.ids_of(rest), b"")
+            by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+            return [own + self._end for own in pc.binary_join(by_text, b"").to_pylist()]
+
+        return encode
+
+    def _parted(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The letters of each plain word and the rest of it. Any other word is all rest."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stem = pc.if_else(plain, pc.ascii_rtrim(words, _MARKS), "")
+        rest = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words)
+        return pc.ascii_lower(stem) if self._ignores_case else stem, rest
 
     def _as_the_model_sees(self, text: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer else text
         return splitter.pre_tokenize_str(text)[0][0] if splitter else text
 
-    def _words(self, words: Iterable[bytes], known: dict[bytes, bytes]) -> bytes:
-        return b"".join([known.get(word) or self._learn(word, known) for word in words])
 
-    def _learn(self, word: bytes, known: dict[bytes, bytes]) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(decoded(word))
-        if not plain:
-            ids = self._ids(word)
-        elif plain[2]:
-            ids = self._words(map(str.encode, plain.groups()), known)
-        else:
-            found = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
-            ids = packed_ids([token.id for token in found])
-        if len(known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
-            known[word] = ids
-        return ids
+class _Vocabulary:
+    """Words with their ids, which `tokenize` supplies for those that are new."""
+
+    def __init__(self, tokenize: Callable[[list[str]], pa.Array]):
+        self._tokenize = tokenize
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        known = len(self._words)
+        # A dictionary lists words as they first appear, so the known ones keep their places.
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[known:])
+
+
+def _ids_by_word(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    ids, counts = [], [[0]]
+    for some in batched(words, _WORDS_AT_ONCE):
+        found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(packed_ids(found.ids))
+        counts.append(np.bincount(np.array(found.word_ids, int), minlength=len(some)))
+    offsets = ID_BYTES * np.concatenate(counts).cumsum(dtype=np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(ids))]
+    return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 def cut_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
@@ -101,14 +150,13 @@ def cut_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame
     step = capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {}
+        encode = encoder.for_task()
         for batch in batches:
             done = 0
-            for portion in portions(batch["text"]):
-                encoded = (encoder.encode(data, known) for data in portion)
+            for portion in portions(batch["text"], _BYTES_AT_ONCE):
                 pieces = [
                     (row, start, len(ids), ids[start : start + step])
-                    for row, ids in enumerate(encoded, done)
+                    for row, ids in enumerate(encode(portion), done)
                     for start in range(0, len(ids), step)
                 ]
                 rows, *columns = map(pa.array, zip(*pieces))

@@ -28,13 +28,30 @@ def plain_ids():
 
 
 AWKWARD = [" ", "\n", "\x0b", " ", "́", "'s", "Σ", "İ", "<|endoftext|>"]
-FRAGMENTS = st.sampled_from(AWKWARD) | st.text(max_size=4) | st.text("aeZÉñßÿ ,.!?", max_size=9)
+PLAIN = st.text("aeZÉñßÿ ,.!?", max_size=9) | st.text("stA '\")<|>_#", max_size=9)
+FRAGMENTS = st.sampled_from(AWKWARD) | st.text(max_size=4) | PLAIN
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(FRAGMENTS, max_size=12).map("".join))
 def test_word_by_word_gives_the_ids_of_the_whole_text(encoder, plain_ids, text):
-    assert encoder.encode(text.encode(), {}) == tokens.packed_ids(plain_ids(text))
+    assert encoder.encode(text.encode()) == tokens.packed_ids(plain_ids(text))
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, 8000, 10**7])
+def test_remembered_words_change_no_id(encoder, plain_ids, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", remembered_bytes)
+    encode = encoder.for_task()
+    for seed in range(5):
+        texts = ["", prose(seed), " \n", f" {prose(seed + 1).upper()} no.{seed} (病院) "]
+        expected = [tokens.packed_ids(plain_ids(text)) for text in texts]
+        assert encode([text.encode() for text in texts]) == expected
+
+
+def test_malformed_bytes_count_as_replacement_characters(encoder, plain_ids):
+    # The text is deliberately corrupted for the test.
+    expected = plain_ids("a\N{REPLACEMENT CHARACTER}b c")
+    assert encoder.encode(b"a\xffb c") == tokens.packed_ids(expected)
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word():

@@ -33,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, run_query):
 
     encoder = queries.word_encoder()
     pieces = run_query(corpus_pipeline.run, documents=docs).collect()
-    expected = [(doc_id, encoder.encode(row.text.encode(), {})) for doc_id, row in mixed.items()]
+    expected = [(doc_id, encoder.encode(row.text.encode())) for doc_id, row in mixed.items()]
     assert sorted((piece.doc_id, piece.ids) for piece in pieces) == sorted(expected)
 
 
