@@ -111,22 +111,23 @@ def _runs(plan: Plan) -> Iterator[tuple[int, ...]]:
 
 
 def pack(
-    pieces: DataFrame, capacity: int, slim: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    pieces: DataFrame, capacity: int, slim: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Set `sequence_id` and `offset`, both gapless from 0, on pieces from `tokens.cut_documents`.
 
     Repeated pieces and pieces without a `doc_id` are placed like any other. Further columns are
     carried along. If only the layout is wanted, `slim` can digest or drop `ids` before anything is
-    stored. Where `plan_cuts` calls for further cuts, the pieces are computed a second time.
+    stored. The pieces must then be computed a second time where `plan_cuts` calls for further cuts.
     """
-    stored = stage(slim(pieces), "pieces")
+    stored = stage(slim(pieces) if slim else pieces, "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"Every piece must hold from 1 to {capacity} tokens")
     cuts, plan = plan_cuts(histogram, capacity)
     if cuts:
-        stored = stage(slim(_cut_further(pieces, cuts)), "pieces")
+        shorter = slim(_cut_further(pieces, cuts)) if slim else _cut_further(stored, cuts)
+        stored = stage(shorter, "pieces")
 
     rank, run = unused_name(stored, "rank"), unused_name(stored, "run")
     runs = list(_runs(plan))

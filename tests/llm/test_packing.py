@@ -117,6 +117,20 @@ def test_a_flood_of_one_length_is_cut_until_little_is_padded(length):
     assert length * 10**9 > 0.99 * 4096 * (sum(repeats for _, repeats in plan) - 2)
 
 
+def test_further_cuts_do_not_compute_stored_pieces_again(spark, encoder):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = [(number, " ".join("abcdefghijklmnopqrstuvwxyz")) for number in range(400)]
+    pieces = tokens.cut_documents(documents(spark, rows).coalesce(1), encoder, 48)
+    assert packing.pack(pieces.mapInArrow(counted, pieces.schema), 48).count() > len(rows)
+    assert computed.value == len(rows)
+
+
 @pytest.mark.parametrize("copies", [0, 400])
 def test_documents_can_be_read_back_from_the_sequences(spark, encoder, plain_ids, copies):
     rows = [(number, prose(number, number)) for number in range(40)]
