@@ -12,6 +12,7 @@ Everything here is built from DataFrame functions, and the cell table is never c
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,9 @@ from careratio.sources.scratch import checkpoint
 TOLERANCE = 5e-4
 MAX_SWEEPS = 200
 
+# A target counts as missed if its values are off by more than this share of the sample's tokens.
+MAX_MISS = 0.02
+
 _SWEEPS_PER_CHECK = 4
 
 
@@ -81,8 +85,8 @@ def calibrate(
     """Each `cell` with its `count` of rows, its `tokens` and its sampling `probability`.
 
     `docs` has `n_tokens` and a column for each target. The sample is to hold `token_share` of all
-    tokens. Where targets contradict each other the last one prevails. If the fit has not settled
-    after `max_sweeps`, it is returned with a warning.
+    tokens. Where targets contradict each other the last one prevails. A fit that has not settled
+    after `max_sweeps`, or has settled away from a target, is returned with a warning.
     """
     if not 0 < token_share <= 1:
         raise ValueError("The share of tokens to sample must be above 0 and at most 1")
@@ -123,6 +127,8 @@ def calibrate(
         cells = restarted(checkpoint(cells))
         moved = F.expr("zeroifnull(sum(abs(probability - earlier) * try_divide(tokens, budget)))")
         if cells.agg(moved).first()[0] <= tolerance:
+            for name, miss in _missed_targets(cells, targets):
+                warnings.warn(f"The mixture misses its {name} target by {miss:.0%}", stacklevel=2)
             break
     else:
         warnings.warn(f"The mixture has not settled after {max_sweeps} sweeps", stacklevel=2)
@@ -151,6 +157,20 @@ def keep_sampled(
     return drawn.where(sampled).drop(probability, sampled)
 
 
+def _missed_targets(cells: DataFrame, targets: Mapping[str, Target]) -> list[tuple[str, float]]:
+    """The dimensions whose expected tokens are further than `MAX_MISS` from their goals."""
+
+    def gaps(number: int, name: str) -> DataFrame:
+        gap = f"try_divide(abs(max(goal_{number}) - sum(probability * tokens)), max(budget))"
+        # A value without tokens has given its share to the others.
+        by_value = cells.where("tokens > 0").groupBy(F.col("cell")[name])
+        return by_value.agg(F.expr(gap).alias("gap")).select(F.lit(name).alias("dimension"), "gap")
+
+    every = reduce(DataFrame.union, (gaps(*numbered) for numbered in enumerate(targets)))
+    misses = every.groupBy("dimension").agg(F.sum("gap").alias("miss"))
+    return sorted(misses.where(F.col("miss") > MAX_MISS).collect())
+
+
 def _cell(targets: Mapping[str, Target]) -> Column:
     """Inside a struct null equals null, so such cells join like any other."""
     return F.struct(*targets)

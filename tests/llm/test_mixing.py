@@ -35,6 +35,7 @@ def skewed(spark):
     )
 
 
+@pytest.mark.filterwarnings("error:The mixture")
 def test_probabilities_are_those_of_plain_raking_and_the_sample_meets_the_targets(skewed):
     mixed = mixing.mix(skewed, TARGETS, token_share=0.2)
     drawn = F.sum(F.col("n_tokens") * F.col("sampled").cast("int"))
@@ -57,7 +58,7 @@ def test_probabilities_are_those_of_plain_raking_and_the_sample_meets_the_target
 def test_scarce_unnamed_and_empty_values(spark, settings):
     rows = [(1, "big", 900), (2, "big", None), (3, "scarce", 20), (4, None, 80), (5, "hollow", 0)]
     target = Target({"big": 1, "scarce": 1, "hollow": 1, "absent": 5})
-    with configured(spark, settings):
+    with configured(spark, settings), pytest.warns(UserWarning, match="source target by 46%"):
         found = mixing.mix(literal_rows(spark, rows, ROWS), {"source": target}, 0.45).collect()
     assert {row.doc_id: row.probability for row in found} == {1: 0.25, 2: 0.25, 3: 1, 4: 0, 5: 0}
     assert {row.doc_id for row in found if row.sampled} - {1, 2} == {3}
