@@ -84,11 +84,38 @@ def _too_sparse(missing: Column, rows: Column, settings: Settings) -> Column:
     return totals.share(missing, rows).half_even(2) > settings.limits.max_missing_pct
 
 
+def _tallies(raw: DataFrame, settings: Settings, *by: str) -> DataFrame:
+    """What five of the checks count, per value of the cells `by`. Spark drops the unused counts."""
+    ratio, discharges, limits = F.col("_ratio"), F.col("_discharges"), settings.limits
+    rows = raw.withColumns({"_ratio": cells.number(RATIO), "_discharges": cells.number(DISCHARGES)})
+    return rows.groupBy(*(cells.text(name).alias(name) for name in by)).agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(cells.is_missing(name)).alias(f"missing_{name}") for name in RAW),
+        F.count(ratio).alias("ratios"),
+        F.count_if(ratio < limits.min_ratio).alias("below_rows"),
+        F.count_if(ratio > limits.max_ratio).alias("above_rows"),
+        F.min(ratio).alias("min_ratio"),
+        F.max(ratio).alias("max_ratio"),
+        F.count(discharges).alias("discharge_counts"),
+        F.count_if(discharges < 0).alias("negative_rows"),
+        F.min(discharges).alias("min_discharges"),
+        F.max(discharges).alias("max_discharges"),
+        F.sum(discharges).alias("discharges"),
+    )
+
+
+def _total(count: Column | str) -> Column:
+    return F.zeroifnull(F.sum(count))
+
+
 def check_missing_values(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Missing cells per column. They are issues only in a column over the limit."""
-    counts = raw.agg(
-        F.count("*").alias("rows"),
-        *(F.count_if(cells.is_missing(name)).alias(name) for name in RAW),
+    return _missing_values(_tallies(raw, settings), settings)
+
+
+def _missing_values(tallies: DataFrame, settings: Settings) -> DataFrame:
+    counts = tallies.agg(
+        _total("rows").alias("rows"), *(_total(f"missing_{name}").alias(name) for name in RAW)
     )
     missing = F.col("missing_count")
     failed = _too_sparse(missing, F.col("rows"), settings)
@@ -133,7 +160,11 @@ def duplicate_examples(duplicates: DataFrame, limit: int = 5) -> DataFrame:
 
 def check_state_codes(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every state value with its row count, and whether it is a valid code."""
-    states = raw.groupBy(cells.text("state").alias("state")).agg(F.count("*").alias("row_count"))
+    return _state_codes(_tallies(raw, settings, "state"), settings)
+
+
+def _state_codes(tallies: DataFrame, settings: Settings) -> DataFrame:
+    states = tallies.groupBy("state").agg(_total("rows").alias("row_count"))
     return states.withColumn("is_valid", ~invalid_state(settings)).withColumn(
         "issues", F.when(F.col("is_valid"), 0).otherwise(F.col("row_count"))
     )
@@ -141,15 +172,18 @@ def check_state_codes(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
 def check_ratio_range(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """How many ratios lie below and above the limits, and the extremes found."""
-    below = F.count_if(F.col(RATIO) < settings.limits.min_ratio)
-    above = F.count_if(F.col(RATIO) > settings.limits.max_ratio)
-    return raw.select(cells.number(RATIO).alias(RATIO)).agg(
-        F.count(RATIO).alias("parsed_rows"),
+    return _ratio_range(_tallies(raw, settings))
+
+
+def _ratio_range(tallies: DataFrame) -> DataFrame:
+    below, above = _total("below_rows"), _total("above_rows")
+    return tallies.agg(
+        _total("ratios").alias("parsed_rows"),
         below.alias("below_rows"),
         above.alias("above_rows"),
         (below + above).alias("out_of_range_rows"),
-        F.min(RATIO).alias("min_ratio"),
-        F.max(RATIO).alias("max_ratio"),
+        F.min("min_ratio").alias("min_ratio"),
+        F.max("max_ratio").alias("max_ratio"),
         _status(below + above > 0),
     )
 
@@ -186,7 +220,12 @@ def check_ratio_consistency(raw: DataFrame, tolerance: float = 0.001) -> DataFra
 def compare_codes(raw: DataFrame, column: str, expected: Iterable[str]) -> DataFrame:
     """Every code found or expected in a column, as `expected`, `unexpected` or `absent`."""
     found = raw.groupBy(cells.text(column).alias(column)).agg(F.count("*").alias("rows"))
-    listed = literal_rows(raw.sparkSession, zip(expected), {column: "string"})
+    return _compared_codes(found, column, expected)
+
+
+def _compared_codes(tallies: DataFrame, column: str, expected: Iterable[str]) -> DataFrame:
+    found = tallies.select(column, "rows")
+    listed = literal_rows(found.sparkSession, zip(expected), {column: "string"})
     is_listed, is_found = F.bool_or(F.isnull("rows")), F.count("rows") > 0
     finding = F.when(~is_listed, "unexpected").when(is_found, "expected").otherwise("absent")
     return (
@@ -206,25 +245,35 @@ def check_measure_codes(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
 
 def check_facility_ids(raw: DataFrame) -> DataFrame:
     """How many ids are no numbers, and the number and range of the real ones."""
-    ids = raw.select(cells.identifier("facility_id").alias("id"), bad_facility_id().alias("bad"))
+    return _facility_ids(raw.withColumn("count", F.lit(1)))
+
+
+def _facility_ids(counted: DataFrame, *further: Column) -> DataFrame:
+    bad = _total(F.when(F.col("bad"), F.col("count")))
+    ids = counted.withColumns({"id": cells.identifier("facility_id"), "bad": bad_facility_id()})
     return ids.agg(
-        F.count_if("bad").alias("bad_id_rows"),
+        *further,
+        bad.alias("bad_id_rows"),
         F.count_distinct("id").alias("distinct_ids"),
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
-        _status(F.count_if("bad") > 0),
+        _status(bad > 0),
     )
 
 
 def check_discharges(raw: DataFrame) -> DataFrame:
     """How many discharge counts are negative, and the range and mean of all of them."""
-    negative = F.count_if(F.col(DISCHARGES) < 0)
-    return raw.select(cells.number(DISCHARGES).alias(DISCHARGES)).agg(
-        F.count(DISCHARGES).alias("parsed_rows"),
+    return _discharges(_tallies(raw, DEFAULT_SETTINGS))
+
+
+def _discharges(tallies: DataFrame) -> DataFrame:
+    parsed, negative = _total("discharge_counts"), _total("negative_rows")
+    return tallies.agg(
+        parsed.alias("parsed_rows"),
         negative.alias("negative_rows"),
-        F.min(DISCHARGES).alias("min_discharges"),
-        F.max(DISCHARGES).alias("max_discharges"),
-        F.avg(DISCHARGES).alias("avg_discharges"),
+        F.min("min_discharges").alias("min_discharges"),
+        F.max("max_discharges").alias("max_discharges"),
+        F.try_divide(F.sum("discharges"), parsed).alias("avg_discharges"),
         _status(negative > 0),
     )
 
@@ -280,31 +329,43 @@ def findings(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame
     """What the seven checks found, as `check_name`, `status`, `issues` and a map of `figures`.
 
     Three checks have a row for each column, state value or measure code, and the others one row.
+    The release is read twice: once for the two checks on its keys, and once for the other five.
     """
-    keys = raw.groupBy(_row_key()).count().where(F.col("count") > 1)
-    duplicates = keys.agg(F.count("*").alias("keys"), F.zeroifnull(F.sum("count")).alias("rows"))
-    codes, finding = compare_codes(raw, "measure_name", settings.conditions), F.col("finding")
-    checks = {
-        "missing_values": (check_missing_values(raw, settings), F.col("issues")),
-        "duplicate_keys": (duplicates, F.col("rows")),
-        "state_codes": (check_state_codes(raw, settings), F.col("issues")),
-        "ratio_range": (check_ratio_range(raw, settings), F.col("out_of_range_rows")),
-        "measure_codes": (codes, (finding == "unexpected").cast("bigint")),
-        "facility_ids": (check_facility_ids(raw), F.col("bad_id_rows")),
-        "discharges": (check_discharges(raw), F.col("negative_rows")),
-    }
 
-    def listed(check: str, rows: DataFrame, issues: Column) -> DataFrame:
-        names = [name for name in rows.columns if name not in ("status", "issues")]
+    def finding(check: str, issues: str, *names: str, status: Column | None = None) -> Column:
         figures = ", ".join(f"'{name}', string({name})" for name in names)
-        return rows.select(
+        return F.struct(
             F.lit(check).alias("check_name"),
-            _status(finding != "expected", "WARNING") if rows is codes else _status(issues > 0),
-            issues.alias("issues"),
-            F.expr(f"map({figures}) AS figures"),
+            _status(F.col(issues) > 0) if status is None else status,
+            F.col(issues).alias("issues"),
+            F.expr(f"map({figures})").alias("figures"),
         )
 
-    return reduce(DataFrame.union, (listed(check, *result) for check, result in checks.items()))
+    def listed(check: str, rows: DataFrame, issues: str, status: Column | None = None) -> DataFrame:
+        names = [name for name in rows.columns if name not in ("status", "issues")]
+        return rows.select(finding(check, issues, *names, status=status))
+
+    keys = raw.groupBy(_row_key()).count().withColumn("facility_id", F.col("row_key.facility_key"))
+    repeated = F.when(F.col("count") > 1, F.col("count"))
+    by_key = _facility_ids(keys, F.count(repeated).alias("keys"), _total(repeated).alias("rows"))
+    on_keys = F.array(
+        finding("duplicate_keys", "rows", "keys", "rows"),
+        finding("facility_ids", "bad_id_rows", "bad_id_rows", "distinct_ids", "min_id", "max_id"),
+    )
+
+    tallies = checkpoint(_tallies(raw, settings, "state", "measure_name"))
+    codes = _compared_codes(tallies, "measure_name", settings.conditions)
+    codes = codes.withColumn("issues", (F.col("finding") == "unexpected").cast("bigint"))
+    warning = _status(F.col("finding") != "expected", "WARNING")
+    parts = (
+        by_key.select(F.explode(on_keys).alias("finding")),
+        listed("missing_values", _missing_values(tallies, settings), "issues"),
+        listed("state_codes", _state_codes(tallies, settings), "issues"),
+        listed("ratio_range", _ratio_range(tallies), "out_of_range_rows"),
+        listed("measure_codes", codes, "issues", warning),
+        listed("discharges", _discharges(tallies), "negative_rows"),
+    )
+    return reduce(DataFrame.union, parts).select("finding.*")
 
 
 def summarize_findings(found: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

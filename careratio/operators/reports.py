@@ -6,19 +6,28 @@ from pyspark.sql import functions as F
 from careratio.config import HIGH, LOW, MEDIUM
 from careratio.functions import exact, totals
 from careratio.operators import views
+from careratio.operators.features import counted
+from careratio.operators.sizing import Measured
 from careratio.operators.top import TIE_BREAK, ascending, highest
 from careratio.schemas import PENALTY, RATIO
 
 
-def worst_nationally(fact: DataFrame, ranks: int = 10) -> DataFrame:
+def worst_nationally(fact: DataFrame, ranks: int = 10, census: Measured | None = None) -> DataFrame:
     """The rows whose ratio ranks among the highest `ranks`; ties can make them any number.
 
     Only the top ratios are ranked. Their rows are then found in place, however many there are.
+    A `census` with the rows' `count` by ratio saves a scan.
     """
-    rank = F.rank().over(Window.orderBy(F.desc(RATIO))).cast("bigint")
-    top = highest(fact.select(RATIO), RATIO, ranks, ties=()).withColumn("national_rank", rank)
+    higher = F.sum("count").over(Window.orderBy(F.desc(RATIO))) - F.col("count")
+    top = (
+        highest(counted(fact, census).select(RATIO, "count"), RATIO, ranks, ties=())
+        .groupBy(RATIO)
+        .agg(F.sum("count").alias("count"))
+        .select(RATIO, (higher + 1).alias("national_rank"))
+        .where(F.col("national_rank") <= ranks)
+    )
     return (
-        fact.join(F.broadcast(top.distinct()), RATIO)
+        fact.join(F.broadcast(top), RATIO)
         .select(
             "national_rank",
             "facility_id",

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careratio.operators import exposure, reports, views
+from careratio.operators import exposure, features, reports, views
+from careratio.operators.sizing import measure
 from careratio.queries.release import Release
+from careratio.schemas import RATIO
 
 
 def worst_hospitals_nationally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with the ten highest ratios in the nation, ties included."""
-    return reports.worst_nationally(Release(spark, data_dir).priced)
+    clean = Release(spark, data_dir).clean
+    census = measure(clean.groupBy(RATIO).count())
+    return reports.worst_nationally(features.with_penalty(clean, census=census), census=census)
 
 
 def worst_condition_per_state(spark: SparkSession, data_dir: str) -> DataFrame:

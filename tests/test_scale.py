@@ -172,6 +172,12 @@ def test_features_leave_the_rows_unshuffled_while_the_census_is_small(spark, sam
     assert "hashpartitioning" not in above_the_scan
 
 
+def test_counts_that_are_stored_first_leave_one_more_scan(spark, sample_dir):
+    found = quality.findings(Release(spark, sample_dir).raw)
+    for frame in (found, reports.worst_hospitals_nationally(spark, sample_dir)):
+        assert physical_plan(frame).count("FileScan") == 1
+
+
 def kpi_cube_of(spark, data_dir):
     return kpi_cube(Release(spark, data_dir).rated)
 
