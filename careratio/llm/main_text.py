@@ -34,12 +34,26 @@ _PARTS = frozenset({"dd", "li", "tbody", "tfoot", "thead", "tr"})
 
 # Headings that announce what readers wrote, or other articles.
 _ANNEX_HEADING = re.compile(
-    r"""(?:\d+\ (?:comments?|replies|responses?) | (?:readers?'?\ |user\ )comments
-    | comments\ \(\d+\) | leave\ a\ (?:comment|reply) | related\ (?:articles|posts|stories)
-    | you\ (?:may|might)\ also\ like | (?P<ambiguous>comments)):?""",
+    r"""(?:(?P<readers>\d+\ (?:comments?|replies|responses?) | (?:readers?'?\ |user\ )comments
+        | comments\ \(\d+\) | leave\ a\ (?:comment|reply))
+    | related\ (?:articles|posts|stories) | you\ (?:may|might)\ also\ like
+    | (?P<ambiguous>comments)):?""",
     re.IGNORECASE | re.VERBOSE,
 )
 
+# What gives furniture away where no class does: the label of an advert, the words before a link to
+# another article, and the wording of a notice beside the article.
+_ADVERT_LABEL = re.compile(
+    r"\W{0,3}(?:advertisement|sponsored(?: content| links)?|anzeige|publicité|publicidad)\W{0,3}",
+    re.IGNORECASE,
+)
+_TEASER = re.compile(r"(?:read (?:also|more|next)|related|share(?: this| on)?):", re.IGNORECASE)
+_NOTICE = re.compile(
+    r"(?:copyright )?(?:©|\(c\) \d{4})|copyright \d{4}|(?:we use|this (?:web)?site uses) cookies"
+    r"|(?:sign up for|subscribe to) our newsletter",
+    re.IGNORECASE,
+)
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For every row, repeated or not: `page_id`, `url`, `text` and `n_chars`, its code points.
@@ -62,7 +76,7 @@ def main_text(html: str) -> str:
     best = max(elements, key=_score)
     article = _article_around(best)
     container = _widened(article or best, blocks)
-    kept = {container}
+    kept, notices = {container}, _notices(blocks)
     for element in elements:
         if element.parent in kept:
             keep = element.tag not in _LISTS or element.link_density <= 0.5
@@ -70,7 +84,8 @@ def main_text(html: str) -> str:
             # The page itself says where its article ends.
             keep = False
         else:
-            keep = element.parent is container.parent and _belongs(element, container, best)
+            is_sibling = element.parent is container.parent and element not in notices
+            keep = is_sibling and _belongs(element, container, best)
         if keep:
             kept.add(element)
     return "\n\n".join(block.text for block in blocks if block.element in kept)
@@ -82,11 +97,14 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     for block in blocks:
         prose[block.element] += len(block.text) - block.link_chars
     titled = {element for element in elements if element.tag in ("h1", "main")}
+    headed = {element for element in elements if element.tag in HEADINGS}
     for element in reversed(elements[1:]):
         prose[element.parent] += prose[element]
-        if element in titled:
-            titled.add(element.parent)
+        for holders in (titled, headed):
+            if element in holders:
+                holders.add(element.parent)
 
+    signposted = bool(titled) or any(element.tag == "article" for element in elements)
     dropped = _annexes(elements, blocks) - titled
     in_article, in_title = set(), set()
     for element in elements[1:]:
@@ -94,31 +112,52 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
             in_article.add(element)
         if element.tag == "header" and element in in_article or element.parent in in_title:
             in_title.add(element)
-        wraps = element.tag in ("div", "form") and element in titled
+        wraps = element.tag in ("article", "div", "form", "section") and element in titled
+        wraps |= element.may_wrap_page and element in headed and not signposted
         spared = wraps and prose[element] > 0.8 * prose[elements[0]]
         spared |= element.tag == "header" and element in in_title
         if element.parent in dropped or element.is_furniture and not spared:
             dropped.add(element)
     dropped |= {element for element in in_title if element.tag not in HEADINGS}
-    return [block for block in blocks if block.element not in dropped]
+    return [block for block in blocks if block.element not in dropped and not _is_insert(block)]
+
+
+def _is_insert(block: Block) -> bool:
+    """Whether a block is an advert's label or a teaser, which may stand amid an article."""
+    if _TEASER.match(block.text):
+        return block.link_chars > 0.5 * len(block.text)
+    return block.element.tag in ("div", "p") and bool(_ADVERT_LABEL.fullmatch(block.text))
+
+
+def _notices(blocks: list[Block]) -> set[Element]:
+    """The scored elements that hold nothing but a notice."""
+    notices = set()
+    for block in blocks:
+        element = block.element if _NOTICE.match(block.text) else None
+        while element and element.blocks == 1:
+            notices.add(element)
+            element = element.parent
+    return notices
 
 
 def _annexes(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """What follows an article although no class says so.
 
-    That is an element that opens with a heading like "12 comments", and an `article` inside a
-    titled one that has already begun its own paragraphs. Within an `article`, a section that is
-    merely headed "Comments" may be the author's.
+    That is an element that opens with a heading like "12 comments", whatever comes after such a
+    heading in its parent, and an `article` inside a titled one that has already begun its own
+    paragraphs. Within an `article`, a section that is merely headed "Comments" may be the author's.
     """
     article_of = {elements[0]: None}
     for element in elements[1:]:
         article_of[element] = element if element.tag == "article" else article_of[element.parent]
 
-    annexes, opened, titled, begun = set(), {elements[0]}, set(), set()
+    annexes, opened, titled, begun, thread_headings = set(), {elements[0]}, set(), set(), set()
     for block in blocks:
         element, article = block.element, article_of[block.element]
         heading = element.tag in HEADINGS and begun and _ANNEX_HEADING.fullmatch(block.text)
         announces = heading and not (heading["ambiguous"] and article)
+        if announces and heading["readers"]:
+            thread_headings.add(element)
         while element not in opened:
             opened.add(element)
             outer = element.tag == "article" and article_of[element.parent]
@@ -129,6 +168,13 @@ def _annexes(elements: list[Element], blocks: list[Block]) -> set[Element]:
             titled.add(article)
         elif len(block.text) - block.link_chars >= MIN_PARAGRAPH_CHARS:
             begun.add(article)
+
+    finished = set()
+    for element in elements:
+        if element.parent in finished:
+            annexes.add(element)
+        elif element in thread_headings:
+            finished.add(element.parent)
     return annexes
 
 

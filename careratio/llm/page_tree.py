@@ -34,7 +34,7 @@ _ENDED_BY = {
 }
 
 # Words in a class, id or role: those that mark furniture, those that do so unless a word for
-# content stands beside them, and the words for content.
+# content stands beside them, the words for content, and those for what holds a page together.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies disqus footer gdpr masthead modal
@@ -46,6 +46,7 @@ _LAYOUT_WORDS = frozenset(
     toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article blog body content entry main post story text".split())
+_WRAPPER_WORDS = frozenset("container layout wrap wrapper".split())
 
 # Words that are run together in a name, such as `commentlist` or `mainmenu`, and the German, French
 # and Spanish words for comments and adverts.
@@ -58,7 +59,10 @@ _FURNITURE_COMPOUND = re.compile(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S+")
+_STATE_CLASS = re.compile(
+    r"\b(?:category|has|no|tag|with)[-_].|[-_](?:allowed|closed|disabled|enabled|false|open|true)$"
+)
+_SCREEN_READER_CLASSES = frozenset("screen-reader-text sr-only visually-hidden".split())
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
@@ -73,6 +77,7 @@ class Element:
     is_furniture: bool = False
     is_content: bool = False
     is_muted: bool = False
+    may_wrap_page: bool = False
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -99,16 +104,21 @@ def _described(tag: str, parent: Element, attributes: dict[str, str]) -> Element
     anchor = "" if tag in HEADINGS else attributes.get("id", "")
     names = " ".join([classes, anchor, attributes.get("role", "")])
     # A class like `has-sidebar` tells what an element is about, not what it is.
-    words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+    telling = " ".join(name for name in names.split() if not _STATE_CLASS.search(name))
+    words = {word.lower() for word in _NAME_WORD.findall(telling)}
     is_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
     layout = words & _LAYOUT_WORDS
     named = bool(words & _FURNITURE_WORDS or layout - {"header"} or layout and not is_content)
     named |= any(map(_FURNITURE_COMPOUND.fullmatch, words))
     is_furniture = tag in _FURNITURE or named and tag not in ("html", "body", "main")
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+    hidden |= not _SCREEN_READER_CLASSES.isdisjoint(classes.split())
     is_muted = tag in _MUTED or hidden and tag not in ("html", "body")
     is_muted |= is_furniture and tag not in _BLOCKS
-    return Element(tag, parent, classes, is_furniture, is_content, is_muted)
+    wrapper = is_content and bool(words & _WRAPPER_WORDS) and not words & _FURNITURE_WORDS
+    return Element(
+        tag, parent, classes, is_furniture, is_content, is_muted, wrapper or tag == "form"
+    )
 
 
 class _TreeBuilder(HTMLParser):
@@ -117,7 +127,7 @@ class _TreeBuilder(HTMLParser):
         self.elements, self.blocks = [Element("page")], []
         self._current = self.elements[0]
         self._open: list[Element] = []
-        self._open_tags, self._muted = Counter(), 0
+        self._open_tags, self._muted, self._anchor_links = Counter(), 0, False
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def handle_starttag(self, tag, attrs):
@@ -125,6 +135,11 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(self._current.tag)
         if tag == "a":
             self.handle_endtag(tag)
+            self._anchor_links = any(name == "href" for name, _ in attrs) or not attrs
+        if tag == "main":
+            # None of these may hold the main content, so their end tags must have been left out.
+            for unclosed in ("aside", "header", "nav"):
+                self.handle_endtag(unclosed)
         if not self._muted and (tag in _BLOCKS or tag == "br" and self._after_break):
             self.end_block()
         if tag == "br":
@@ -158,7 +173,8 @@ class _TreeBuilder(HTMLParser):
         if not self._muted:
             self._pieces.append(data)
             self._after_break &= data.isspace()
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+            if self._open_tags["a"] and self._anchor_links:
+                self._link_chars += len(data.strip())
 
     def parse_marked_section(self, i, report=1):
         """Skip `<![...` as browsers do, where the base class would raise an error."""

@@ -43,8 +43,18 @@ COMMENTS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 20
         f"<article>{BODY}<section>{COMMENTS}</section></article>",
         f"<article><h1>Title</h1><article><p>{FIRST}<p>{SECOND}<p>Ok.</article></article>",
         f"<div class=commentary>{BODY}</div>",
+        f"<form><div><a href=/>Home</a></div><div>{BODY.replace('h1', 'h2')}</div></form>",
+        f"<div class=content-sidebar-wrap>{BODY.replace('h1', 'h2')}<aside>{NOISE}</aside></div>",
+        f"<div class='post comments-open'>{BODY}</div><div id=comments>{COMMENTS}</div>",
+        f"<article class=sponsored>{BODY}</article><footer>Imprint</footer>",
+        f"<nav><ul><li><a href=/>Home<li><a href=/news>News<main>{BODY}</main>",
+        f"<article><h1>Title</h1><div><a name=top><p>{FIRST}<p>{SECOND}<p>Ok.</div></article>",
+        f"<div>{BODY}<h3>9 comments</h3>{f'<p>{NOISE}' * 9}</div>",
+        f"<div>{BODY}<div>- Advertisement -</div><p>Read more: <a href=/>{NOISE}</a></div>",
+        f"<div><p>We use cookies. {NOISE}</div><div>{BODY}</div><p>© 2026 A Made-up Site",
+        f"<article>{BODY}<span class=sr-only>End of article</span></article>",
     ],
-    ids=range(22),
+    ids=range(32),
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page).split("\n\n") == ARTICLE
@@ -67,6 +77,21 @@ def test_a_table_that_outscores_its_article_stays_a_part_of_it():
     assert main_text(f"<div>{BODY}{table}</div>").split("\n\n") == [*ARTICLE, "Head", *[THIRD] * 20]
 
 
+def test_an_articles_own_notice_and_headings_stay():
+    own = ["Advertisement", THIRD, "Read more: it does you good.", "© 2026 The Author"]
+    page = f"<div>{BODY}<h2>{own[0]}</h2><p>{own[1]}<p>{own[2]}<p>{own[3]}</div>"
+    assert main_text(page).split("\n\n") == [*ARTICLE, *own]
+
+
+@pytest.mark.parametrize("opening", ["form", "div class=sidebar-content-wrapper"])
+def test_long_furniture_beside_a_short_article_is_no_wrapper(opening):
+    assert main_text(f"<article><p>Ok.</article><{opening}><h2>More</h2><p>{NOISE}") == "Ok."
+
+
+def test_a_very_long_class_is_read_in_linear_time():
+    assert main_text(f"<p class={'x-' * 200_000}>Ok.") == "Ok."
+
+
 def test_an_authors_own_section_of_comments_stays():
     page = f"<article>{BODY}<section><h2>Comments</h2><p>{THIRD}</section></article>"
     assert main_text(page).split("\n\n") == [*ARTICLE, "Comments", THIRD]
