@@ -1,8 +1,8 @@
 """Finding and masking personal data in whole texts.
 
 Patterns find what has a fixed form. A skip-chain random field labels every token of every text and
-adds names, addresses, secrets and personal numbers. Nothing is shuffled. A null text is empty and
-has no spans, and repeated rows are treated one by one.
+adds names, addresses, spelt-out mailboxes, secrets and personal numbers. Nothing is shuffled. A
+null text is empty and has no spans, and repeated rows are treated one by one.
 """
 
 from bisect import bisect_left
@@ -18,7 +18,7 @@ from careratio.llm.pii_patterns import Span, pattern_spans
 from careratio.llm.pii_tagger import Tagger
 from careratio.llm.texts import decoded, for_portions
 
-TRAINING_EXAMPLES = 700
+TRAINING_EXAMPLES = 1000
 
 
 @cache

@@ -19,6 +19,10 @@ GIVEN_NAMES = """
     Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 
+# Forms of address, with the point of those that are abbreviated, and the words that end a street.
+HONORIFICS = "Dr. Frau Herr Madame Miss Mme. Monsieur Mr. Mrs. Ms. Prof. Señor Señora Sra.".split()
+STREET_TYPES = "Ave Avenue Blvd Boulevard Drive Lane Rd Road Street".split()
+
 _FUNCTION_WORDS = """
     a and are as at be by for from in is it my of on that the this to was with
     das der die ist mit und von de du en est et la le les el es los que
@@ -26,12 +30,12 @@ _FUNCTION_WORDS = """
 
 # Phrases by what they hold. `{kind:form}` is an entity, and `{:form}` a harmless value.
 _INTRODUCTIONS = (
-    "Mr. {name:surname}|Mrs. {name:surname}|Ms. {name:surname}|Dr. {name:surname}|Dr. {name:person}"
-    "|Mr {name:person}|Prof. {name:person}|Herr {name:surname}|Frau {name:surname}"
-    "|Monsieur {name:surname}|Madame {name:surname}|Señor {name:surname}|Señora {name:surname}"
+    "{:honorific} {name:surname}|" * 10
+    + "{:honorific} {name:person}|{:honorific} {name:known}|Dr. {name:person}|Mr {name:person}"
     "|my name is {name:person}|Name: {name:person}|Dear {name:person},|signed by {name:person}"
     "|patient {name:person}|Sincerely, {name:person}|{name:known}|{name:known}|{name:known}"
     "|{name:known}|{name:known}|{name:known}|contact {name:known}|{name:known} said"
+    "|{name:initialled}|{name:initialled}|{mailbox:email}|write to {mailbox:email}"
 ).split("|")
 _DISCLOSURES = (
     '{:secret_label} = "{secret:key}"|{:secret_label}: {secret:key}|{:secret_label}={secret:key}'
@@ -40,7 +44,14 @@ _DISCLOSURES = (
     '|password = "{secret:password}"|{id:ssn}|SSN {id:ssn}|passport number {id:serial}'
     "|account number {id:serial}|MRN: {id:serial}|{tel:local_phone}|call {tel:local_phone}"
     "|phone: {tel:short_phone}|call {tel:short_phone}|{address:street}|lives at {address:street}"
-    "|address: {address:street}"
+    "|address: {address:street}|{tel:area_phone}|on {tel:area_phone}|{id:device}|IBAN {id:iban}"
+    "|{id:iban}|IBAN {id:spaced_iban}|{id:spaced_iban}|born on {id:date}|DOB: {id:date}"
+    "|date of birth: {id:date}|{mailbox:spelt_email}|{mailbox:bracketed_email}"
+    "|at {mailbox:spelt_email}"
+).split("|")
+_NUMBER_INTRODUCTIONS = (
+    "SSN {id:own_ssn}|SSN is {id:own_ssn}|account number {id:own_number}|MRN: {id:own_number}"
+    "|passport number {id:own_number}"
 ).split("|")
 _HARMLESS = (
     "{:word} {:word}|the {:word} {:word} {:word}|in {:word}|by {:word}|is {:word}|Dear Sir,"
@@ -48,18 +59,26 @@ _HARMLESS = (
     "|page {:number}|{:number} {:word}|{:number} {:word} {:word}|commit {:digest}|{:digest}"
     '|checksum: {:digest}|sha = "{:digest}"|title = "{:word}"|the token|a secret|the password is'
     "|({:number})|({:year}) {:word}|the patient|the name of|the street|call"
-    "|{:word} Street|number {:number}|Note: {:word}"
+    "|{:word} Street|number {:number}|Note: {:word}|San {:given}|St. {:given}|Santa {:given}"
+    "|Saint {:given}|Lake {:given}|{:site}|at {:site}|on {:date}|at {:time}|a dot|[{:number}]"
+    "|Plan {:initial}. {:word}|{:number} {:number} {:number}|{:number}{:initial} {:word}"
 ).split("|")
 
 _SLOT = re.compile(r"\{(\w*):(\w+)\}")
 
 
+def _spelt(email: str, layout: str) -> str:
+    return email.replace(".", layout.format("dot")).replace("@", layout.format("at"))
+
+
 class _Writer:
     """Builds one text about one person, and notes where its entities are."""
 
     def __init__(self, random: Random):
         self.random, self.text, self.spans = random, "", []
-        self.surname = self._word().title()
+        prefix = random.choice([*[""] * 12, "Mc", "O'", f"{self._word().title()}-"])
+        self.surname = prefix + self._word().title()
+        self.ssn = self._digits("999-99-9999")
         self.themes = [self._word() for _ in range(3)]
 
     def _drawn(self, alphabet: str, least: int, most: int | None = None) -> str:
@@ -73,12 +92,22 @@ class _Writer:
 
     def _value(self, form: str) -> str:
         pick, base62 = self.random.choice, string.ascii_letters + string.digits
+        login = re.sub("[^a-z]", "", self.surname.lower())
         forms = {
             "word": lambda: pick([self._word(), *self.themes]).title(),
             "surname": lambda: self.surname,
             "mention": lambda: pick([*[self.surname] * 5, self.surname.upper()]),
             "person": lambda: f"{self._word().title()} {self.surname}",
             "known": lambda: f"{pick(GIVEN_NAMES)} {self.surname}",
+            "honorific": lambda: pick(HONORIFICS),
+            "given": lambda: pick(GIVEN_NAMES),
+            "initial": lambda: pick(string.ascii_uppercase),
+            "initialled": lambda: f"{pick(GIVEN_NAMES)} {self._value('initial')}. {self.surname}",
+            "site": lambda: f"{self._word()}.{pick(['com', 'org', 'net', 'edu'])}",
+            "email": lambda: f"{self._word()}{pick('..._')}{login}@{self._value('site')}",
+            "plain_email": lambda: f"{pick(['', self._word() + '.'])}{login}@{self._value('site')}",
+            "spelt_email": lambda: _spelt(self._value("plain_email"), " {} "),
+            "bracketed_email": lambda: _spelt(self._value("plain_email"), pick([" [{}] ", "({})"])),
             "secret_label": lambda: pick(["token", "TOKEN", "secret", "api_key", "access_token"]),
             "digest": lambda: self._drawn("0123456789abcdef", 32, 64),
             "key": lambda: self._drawn(pick([base62, "0123456789abcdef"]), 20, 64),
@@ -86,14 +115,23 @@ class _Writer:
             "password": lambda: self._word() + self._drawn(string.digits, 1, 4),
             "ssn": lambda: self._digits("999-99-9999"),
             "serial": lambda: self._drawn(string.digits, 6, 18),
+            "own_ssn": lambda: self.ssn,
+            "own_number": lambda: self.ssn.replace("-", ""),
+            "iban": lambda: self._value("spaced_iban").replace(" ", ""),
+            "spaced_iban": lambda: (
+                self._drawn(string.ascii_uppercase, 2)
+                + self._digits("99 9999 9999 9999 9999" + pick(["", " 99", " 9999"]))
+            ),
+            "device": lambda: ":".join(self._drawn("0123456789abcdef", 2) for _ in range(6)),
+            "area_phone": lambda: self._digits("(999) 999-9999"),
             "local_phone": lambda: self._digits(pick(["999-999-9999", "999.999.9999"])),
             "short_phone": lambda: self._digits("999-9999"),
             "number": lambda: self._drawn(string.digits, 1, 4),
             "year": lambda: self._digits("2099"),
-            "date": lambda: self._digits("2099-09-19"),
+            "date": lambda: self._digits(pick(["2099-09-19", "09/19/1999", "19.09.1999"])),
+            "time": lambda: self._digits(pick(["19:39", "19:39:39"])),
             "street": lambda: (
-                f"{self._value('number')} {self._word().title()} "
-                + pick(["Street", "Avenue", "Road", "Lane", "Boulevard"])
+                f"{self._value('number')} {self._word().title()} {pick(STREET_TYPES)}"
             ),
         }
         return forms[form]()
@@ -120,14 +158,18 @@ class _Writer:
 
 
 def invented_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Texts with their entities. Most introduce a person once and then mention them plainly."""
+    """Texts with their entities. Most introduce a person or number once, and repeat it plainly."""
     random, examples = Random(seed), []
     for _ in range(count):
         phrases = ["", "", "", random.choice(_DISCLOSURES), *random.choices(_HARMLESS, k=3)]
+        if random.random() < 0.15:
+            phrases += [random.choice(_NUMBER_INTRODUCTIONS), "{id:own_number}", "{:serial}"]
         if random.random() < 0.8:
             phrases += [random.choice(_INTRODUCTIONS), *["{name:mention}"] * random.randint(-1, 3)]
         writer = _Writer(random)
         for phrase in random.sample(phrases, len(phrases)):
             writer.sentence(phrase)
-        examples.append((writer.text, writer.spans))
+        # Some texts stop at their last entity, as a signature does.
+        end = writer.spans[-1].end if random.random() < 0.15 else None
+        examples.append((writer.text[:end], writer.spans))
     return examples

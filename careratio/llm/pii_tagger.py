@@ -1,11 +1,13 @@
-"""Tagging names, addresses, secrets and personal numbers with a skip-chain random field.
+"""Tagging names, addresses, mailboxes, secrets and personal numbers with a skip-chain random field.
 
 A token has two attributes: the word itself, if it was frequent in training, and its shape. A skip
 edge joins each capitalised or digit-bearing token to its next mention in the same document, which
-may differ in case and inner punctuation. Edges therefore grow in step with the text.
+may differ in case and inner punctuation. A mailbox such as `given.surname` counts as a mention of
+its last part. Edges therefore grow in step with the text.
 
 Agreeing mentions reinforce each other, so enough repetition could make an entity of any word. A
-word therefore gets its skip edges only if the chain alone suspects at least one of its mentions.
+word therefore gets its skip edges only if the chain alone suspects at least one of its mentions, and
+a run that has one word three times in a row is no entity.
 """
 
 import re
@@ -19,17 +21,41 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 from careratio.llm import skip_chain
-from careratio.llm.pii_examples import GIVEN_NAMES
+from careratio.llm.pii_examples import GIVEN_NAMES, HONORIFICS, STREET_TYPES
 from careratio.llm.pii_patterns import Span
 
 # How likely a token must be an entity of some kind to be suspected, and to be tagged.
 MIN_SUSPICION = 0.4
 MIN_BELIEF = 0.7
 
-_TOKEN = re.compile(r"\w+(?:[-./+]\w+)*+|[^ \t]")
-_INNER_PUNCTUATION = re.compile(r"[-./+_]")
+# Punctuation stays inside a token, as do the apostrophe of a surname like O'Neill and the colons
+# between the hexadecimal parts of a device's address.
+_TOKEN = re.compile(
+    r"""\w+ (?: [-./+]\w+ | ['’](?<=\b[DO].)[A-Z]\w+
+        | :(?<=[0-9A-Fa-f]:):?[0-9A-Fa-f]{1,4}(?![-\w]) )*+
+    | [^ \t]""",
+    re.VERBOSE,
+)
+_INNER_PUNCTUATION = re.compile(r"[-./+_:'’]")
+_STUTTER = re.compile(r"\b([^\W\d]++)(?:\s+\1\b){2}")
+
+# Shapes that a token has if all of it matches.
+_SHAPES = re.compile(
+    r"""(?P<initial>[A-Z])
+    | (?P<Title>(?:Ma?c|D[aei]|L[ae])[A-Z][a-z]+)
+    | (?P<dotted>[a-z]+(?:[._][a-z]+){1,2})
+    | (?P<device>[0-9A-Fa-f]{1,4}(?:(?::[0-9A-Fa-f]{1,4}){5,7}|(?=.*::)(?::[0-9A-Fa-f]{0,4}){3,7}))
+    | (?P<bank_account>[A-Z]{2}[0-9]{2}[0-9A-Z]{4}[0-9]{7}[0-9A-Z]{0,19})
+    | (?P<bank_prefix>[A-Z]{2}[0-9]{2})
+    | (?P<number>[0-9]{1,4}[A-D])""",
+    re.VERBOSE,
+)
 _KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "sk-", "sk_live_", "xoxb-", "xoxp-")
-_GIVEN_NAMES = frozenset(GIVEN_NAMES)
+_WORD_CLASSES = {
+    **dict.fromkeys(GIVEN_NAMES, "<given name>"),
+    **dict.fromkeys(STREET_TYPES, "<street type>"),
+    **{honorific.rstrip("."): "<honorific>" for honorific in HONORIFICS},
+}
 _BOUNDARY = [""] * skip_chain.REACH
 _CHAIN_SWEEPS = 3
 _MIN_EXAMPLES = 4
@@ -41,9 +67,11 @@ _DESCRIPTION = np.dtype([("word", "<u4"), ("shape", "<u4"), ("mention", "<u8")])
 
 def shape(token: str) -> str:
     """The class of tokens that look like this one."""
-    if token.isalpha():
-        if token in _GIVEN_NAMES:
-            return "<given name>"
+    if known := _SHAPES.fullmatch(token):
+        return f"<{known.lastgroup}>"
+    if token.isalpha() or token.istitle() and re.sub("[-'’]", "", token).isalpha():
+        if token in _WORD_CLASSES:
+            return _WORD_CLASSES[token]
         return "<Title>" if token.istitle() else "<UPPER>" if token.isupper() else "<lower>"
     if len(token) >= 18 and token.startswith(_KEY_PREFIXES):
         return "<prefixed key>"
@@ -82,7 +110,8 @@ class _Descriptions(dict):
     def __missing__(self, token: str) -> bytes:
         word, form = _attributes(token)
         linked = len(token) > 1 and form not in ("<lower>", "<number>")
-        bare = _INNER_PUNCTUATION.sub("", token).lower()
+        parts = _INNER_PUNCTUATION.split(token.lower())
+        bare = parts[-1] if form == "<dotted>" else "".join(parts)
         mention = xxh64_intdigest(bare.encode()) if linked else 0
         if len(self) >= _REMEMBERED_TOKENS:
             self.clear()
@@ -149,7 +178,7 @@ class Tagger:
             if label:
                 tokens = [token for _, token in run]
                 spans.append(Span(self.kinds[label], tokens[0].start(), tokens[-1].end()))
-        return spans
+        return [span for span in spans if not _STUTTER.search(text, span.start, span.end)]
 
 
 def _graph(described: np.ndarray, starts: Sequence[int], linked: Sequence[int]) -> skip_chain.Graph:

@@ -85,6 +85,19 @@ def test_a_cue_at_one_mention_reaches_distant_and_similar_ones():
     assert masked(f"We met Dr. Okonkwo there. {later}").count("[NAME]") == 3
 
 
+@pytest.mark.parametrize(
+    ("cue", "mention", "placeholder"),
+    [
+        ("Write to ada.rahimi@example.org.", "Rahimi", "[NAME]"),
+        ("SSN 000-12-3456.", "000123456", "[ID]"),
+    ],
+)
+def test_a_mailbox_or_a_cued_number_gives_its_other_spellings_away(cue, mention, placeholder):
+    later = f"{prose(1, 500)}. We asked for {mention} in vain."
+    assert masked(later) == later
+    assert masked(f"{cue} {later}").endswith(later.replace(mention, placeholder))
+
+
 def test_nothing_passes_from_one_document_to_the_next():
     texts = ["We met Dr. Okonkwo", "Okonkwo left. We thanked Dr.", "Okonkwo", "", "John Okonkwo"]
     tagger = pii.default_tagger()
@@ -99,6 +112,16 @@ def test_nothing_passes_from_one_document_to_the_next():
         ("Her SSN is 000-12-3456, call 202-555-0143.", "Her SSN is [ID], call [TEL]."),
         (f'Set token = "{"0a1b" * 10}" first.', 'Set token = "[SECRET]" first.'),
         ("Dial +1 202-555-0143 now.", "Dial [PHONE] now."),
+        ("Mr. O'Brien met Ms. McDonald. O'Brien left.", "Mr. [NAME] met Ms. [NAME]. [NAME] left."),
+        ("Yesterday Dr. Okafor saw the patient.", "Yesterday Dr. [NAME] saw the patient."),
+        ("John F. Varga spoke, and then Varga left.", "[NAME] spoke, and then [NAME] left."),
+        ("Ring (202) 555-0134. Born on 12/03/1985.", "Ring [TEL]. Born on [ID]."),
+        ("Pay to DE00 1234 5678 9012 3456 78, please.", "Pay to [ID], please."),
+        ("The host 2001:db8::8a2e:370:7334 has 00:1A:2B:3C:4D:5E.", "The host [ID] has [ID]."),
+        ("Ship it to 12B Elm Road, by air.", "Ship it to [ADDRESS], by air."),
+        ("Contact bob [at] example [dot] com.", "Contact [MAILBOX]."),
+        ("St. Louis and San Antonio played at 10:30:15 on 12/03/1985.", None),
+        (f"It went {'at ' * 30}and {'A ' * 30}and {'Te ' * 30}on.", None),
         (f"See commit {'0a1b' * 10} of version 3.5 from 2020-01-02.", None),
         ("The United Nations met in Paris. Paris is old, and Paris is large. " * 9, None),
     ],
