@@ -14,7 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careratio.llm.texts import decoded, for_each, utf8
@@ -79,6 +79,22 @@ class Model:
     embeddings: np.ndarray
     output: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights as a Parquet table of two rows, at a path that does not exist yet."""
+        layers = {"embeddings": self.embeddings, "output": self.output}
+        rows = [(name, layer.shape[1], layer.tobytes()) for name, layer in layers.items()]
+        table = spark.createDataFrame(rows, "layer string, dimensions int, weights binary")
+        table.coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Model":
+        """The model that was saved at a path."""
+        layers = {
+            row.layer: np.frombuffer(row.weights, np.float32).reshape(-1, row.dimensions)
+            for row in spark.read.parquet(path).take(2)
+        }
+        return cls(**layers)
+
 
 def descend(texts: list[bytes], labels: list[int], training: Training) -> Model:
     """Fit a model text by text, with a learning rate that falls evenly to zero."""
@@ -147,9 +163,18 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     A null text is empty, and an empty text is scored by its one feature, its end.
     """
+    return docs.select("doc_id", _probability(docs.sparkSession, model).alias("score"))
+
+
+def keep_good(docs: DataFrame, model: Model, min_score: float) -> DataFrame:
+    """The rows whose `score` is at least `min_score`, unchanged."""
+    return docs.where(_probability(docs.sparkSession, model) >= min_score)
+
+
+def _probability(spark: SparkSession, model: Model) -> Column:
     hash_bits = len(model.embeddings).bit_length() - 1
     # The output layer is linear, so it may be applied to the table instead of to each mean.
-    table = docs.sparkSession.sparkContext.broadcast(model.output @ model.embeddings.T)
+    table = spark.sparkContext.broadcast(model.output @ model.embeddings.T)
 
     def probability(data: bytes) -> float:
         logits, count = np.zeros(2), 0
@@ -158,4 +183,4 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             count += len(rows)
         return float(_softmax(logits / count)[1])
 
-    return docs.select("doc_id", for_each(probability, "text", "double").alias("score"))
+    return for_each(probability, "text", "double")

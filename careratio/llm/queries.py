@@ -80,6 +80,14 @@ def with_mixture_columns(docs: DataFrame) -> DataFrame:
     )
 
 
+def draw_mixture(docs: DataFrame, token_share: float = TOKEN_SHARE) -> DataFrame:
+    """The rows that are drawn for the production mixture, unchanged."""
+    # The row travels as one value, so that none of its columns clashes with the mixture's.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", "text")
+    profiled = stage(with_mixture_columns(rows).drop("text"), "profiled")
+    return mixing.keep_sampled(profiled, MIXTURE, token_share).select("row.*")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of the patterns'."""
 
