@@ -4,11 +4,15 @@ Each stage takes (spark, docs, sf_dir) and works on everything that the stage be
 but the last return the columns that they were given. A stage handles odd rows as its operator does.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careratio.llm import mixing, packing, pii, quality_rules, queries, simhash, tokens
+from careratio.llm import packing, pii, quality_rules, queries, simhash, tokens
 from careratio.llm.frames import stage
+from careratio.llm.runs import run_stages
+from careratio.session import build_session
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +32,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the production mixture of sources, languages and topics."""
-    # The row travels as one value, so that none of its columns clashes with the mixture's.
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", "text")
-    profiled = stage(queries.with_mixture_columns(rows).drop("text"), "profiled")
-    return mixing.keep_sampled(profiled, queries.MIXTURE, queries.TOKEN_SHARE).select("row.*")
+    return queries.draw_mixture(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +59,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Like `run`, but save the stages under `target`, resume after a stop, and return a report."""
+    return run_stages(queries.table(spark, sf_dir, "documents"), STAGES, sf_dir, target)
+
+
+def main() -> None:
+    """Build a corpus from the command line, and show what each stage kept."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="where the stages are saved; the same one resumes a run")
+    options = parser.parse_args()
+    build(build_session(), options.folder, options.target).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
