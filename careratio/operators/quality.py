@@ -353,12 +353,18 @@ def findings(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame
         finding("facility_ids", "bad_id_rows", "bad_id_rows", "distinct_ids", "min_id", "max_id"),
     )
 
-    tallies = checkpoint(_tallies(raw, settings, "state", "measure_name"))
+    # Both scans belong to one job, so that they run side by side.
+    scanned = checkpoint(
+        _tallies(raw, settings, "state", "measure_name").unionByName(
+            by_key.select(on_keys.alias("on_keys")), allowMissingColumns=True
+        )
+    )
+    tallies = scanned.where(F.isnull("on_keys"))
     codes = _compared_codes(tallies, "measure_name", settings.conditions)
     codes = codes.withColumn("issues", (F.col("finding") == "unexpected").cast("bigint"))
     warning = _status(F.col("finding") != "expected", "WARNING")
     parts = (
-        by_key.select(F.explode(on_keys).alias("finding")),
+        scanned.select(F.explode("on_keys").alias("finding")),
         listed("missing_values", _missing_values(tallies, settings), "issues"),
         listed("state_codes", _state_codes(tallies, settings), "issues"),
         listed("ratio_range", _ratio_range(tallies), "out_of_range_rows"),

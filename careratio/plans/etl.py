@@ -46,16 +46,26 @@ def load_rows(
     spark = raw.sparkSession
     with staging_area(spark) as staging:
         cleaned = store(clean(raw, settings.conditions), f"{staging}/clean")
-        featured = features(cleaned, settings.policy)
-        *_, warehouse = run_together(
+        _, warehouse = run_together(
             spark,
             lambda: write_csv(cleaned, f"{target}/{CLEAN_CSV}"),
-            lambda: write_csv(featured, f"{target}/{FEATURES_CSV}"),
-            lambda: _load_warehouse(cleaned, featured, target, database),
+            lambda: _load_features(cleaned, target, settings, database),
         )
     return warehouse
 
 
+def _load_features(
+    cleaned: DataFrame, target: str, settings: Settings, database: str | None
+) -> Warehouse:
+    featured = features(cleaned, settings.policy)
+    _, warehouse = run_together(
+        cleaned.sparkSession,
+        lambda: write_csv(featured, f"{target}/{FEATURES_CSV}"),
+        lambda: _load_warehouse(cleaned, featured, target, database),
+    )
+    return warehouse
+
+
 def _load_warehouse(
     cleaned: DataFrame, featured: DataFrame, target: str, database: str | None
 ) -> Warehouse:
