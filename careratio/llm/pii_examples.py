@@ -19,8 +19,10 @@ GIVEN_NAMES = """
     Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 
-# Forms of address, with the point of those that are abbreviated, and the words that end a street.
-HONORIFICS = "Dr. Frau Herr Madame Miss Mme. Monsieur Mr. Mrs. Ms. Prof. Señor Señora Sra.".split()
+# Forms of address, and the words that end the name of a street.
+HONORIFICS = """
+    Dr. Frau Herr Madame Miss Mme. Monsieur Mr. Mrs. Ms. Prof. Señor Señora Sra.
+""".split()
 STREET_TYPES = "Ave Avenue Blvd Boulevard Drive Lane Rd Road Street".split()
 
 _FUNCTION_WORDS = """

@@ -6,8 +6,8 @@ may differ in case and inner punctuation. A mailbox such as `given.surname` coun
 its last part. Edges therefore grow in step with the text.
 
 Agreeing mentions reinforce each other, so enough repetition could make an entity of any word. A
-word therefore gets its skip edges only if the chain alone suspects at least one of its mentions, and
-a run that has one word three times in a row is no entity.
+word therefore gets its skip edges only if the chain alone suspects at least one of its mentions.
+A run that has one word three times in a row is no entity.
 """
 
 import re
@@ -31,8 +31,8 @@ MIN_BELIEF = 0.7
 # Punctuation stays inside a token, as do the apostrophe of a surname like O'Neill and the colons
 # between the hexadecimal parts of a device's address.
 _TOKEN = re.compile(
-    r"""\w+ (?: [-./+]\w+ | ['’](?<=\b[DO].)[A-Z]\w+
-        | :(?<=[0-9A-Fa-f]:):?[0-9A-Fa-f]{1,4}(?![-\w]) )*+
+    r"""[0-9A-Fa-f]{1,4}+ (?: ::?[0-9A-Fa-f]{1,4}\b ){2,}+
+    | \w+ (?: [-./+]\w+ | ['’](?<=\b[DO].)[A-Z]\w+ )*+
     | [^ \t]""",
     re.VERBOSE,
 )

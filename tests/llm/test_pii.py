@@ -61,6 +61,11 @@ def test_long_runs_are_scanned_in_linear_time():
     assert pattern_spans("a" * 10**6 + "@ " + "1" * 10**6 + " " + "9" * 9000 + ".1.1.1") == []
 
 
+def test_very_long_tokens_are_tagged_in_linear_time():
+    texts = [part * 100_000 for part in ("a.", "ab:", "O'Ab-", "A")]
+    assert len(pii.default_tagger().tag(texts)) == len(texts)
+
+
 def test_the_query_counts_and_digests_the_pattern_spans(spark, run_query):
     rows = [
         (1, "😀 a@b.c_d@e.f at 10.0.0.255, not 10.0.0.256; +1 (202) 555-0100; 4111 1111 1111 1111"),
@@ -116,6 +121,7 @@ def test_nothing_passes_from_one_document_to_the_next():
         ("Yesterday Dr. Okafor saw the patient.", "Yesterday Dr. [NAME] saw the patient."),
         ("John F. Varga spoke, and then Varga left.", "[NAME] spoke, and then [NAME] left."),
         ("Ring (202) 555-0134. Born on 12/03/1985.", "Ring [TEL]. Born on [ID]."),
+        ("Her file says DOB:12/03/1985.", "Her file says DOB:[ID]."),
         ("Pay to DE00 1234 5678 9012 3456 78, please.", "Pay to [ID], please."),
         ("The host 2001:db8::8a2e:370:7334 has 00:1A:2B:3C:4D:5E.", "The host [ID] has [ID]."),
         ("Ship it to 12B Elm Road, by air.", "Ship it to [ADDRESS], by air."),
