@@ -31,7 +31,8 @@ def load_release(
 
     A record with too many fields stops the load before anything is replaced.
     """
-    return load_rows(read_release(spark, source), target, settings, database)
+    with staging_area(spark) as staging:
+        return load_rows(read_release(spark, source, staging), target, settings, database)
 
 
 def load_rows(

@@ -57,7 +57,7 @@ class Refresh:
             @cache
             def raw() -> DataFrame:
                 """The source, parsed once for the three stages that make passes over it."""
-                return store(read_release(self.spark, self.source), f"{staging}/raw")
+                return store(read_release(self.spark, self.source, staging), f"{staging}/raw")
 
             stages = self._stages(raw)
             if stop_after is not None:

@@ -27,6 +27,13 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
+def field_count(record: Column) -> Column:
+    """The number of a record's `fields`. One without quotes is not taken apart for this."""
+    # The place of an added last field, which is several times quicker to find than to split.
+    added = F.find_in_set(F.lit('"'), F.concat(record, F.lit(',"')))
+    return F.when(record.contains('"'), F.size(fields(record))).otherwise(added - 1)
+
+
 def unquoted(field: Column) -> Column:
     """The cell that a field stands for."""
     inner = F.substring(field, 2, F.length(field) - 2)

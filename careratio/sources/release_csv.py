@@ -4,6 +4,9 @@ Spark's CSV reader can split a file or keep line breaks in cells, but not both,
 fields. Here files are split as plain lines. A first pass checks their headers and looks for lines
 that end inside quotes. If there is none, each line is a record. Otherwise the few lines that make
 up a record together are found from the quotes before them, and only those are shuffled.
+
+That takes a Parquet copy of the lines, which fixes their numbers. It goes to the caller's `staging`
+folder, which must last as long as the records are read, or else stays in the shared folder.
 """
 
 import csv
@@ -20,43 +23,50 @@ from careratio.operators.running import max_before, min_after, sum_before, with_
 from careratio.operators.sizing import Measured, measure
 from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
 from careratio.sources import csv_text
-from careratio.sources.scratch import checkpoint
+from careratio.sources.scratch import checkpoint, new_folder, working_copy
 
 ACCEPTED, TOO_MANY_FIELDS = "accepted", "too_many_fields"
 
+_END_STATES = ("from_outside", "from_inside")
+
 
 def normalize_name(header: str) -> str:
     """A header such as ` Facility Name ` as `facility_name`."""
     return header.strip().lower().replace(" ", "_")
 
 
-def read_release(spark: SparkSession, path: str) -> DataFrame:
+def read_release(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
     """The twelve raw text columns, with missing cells and those that a short record lacks as null.
 
     A record with more fields than the header fails whatever reads it. `screen_release` sets such
     records apart instead.
     """
-    names, records = read_records(spark, path)
+    names, records = read_records(spark, path, staging)
     fields = F.col("fields")
     refusal = F.concat(F.lit("A record has more fields than the header: "), "record")
     fitting = F.when(F.size(fields) <= len(names), fields).otherwise(F.raise_error(refusal))
     return _with_cells(records.withColumn("fields", once(fitting)), names).select(*RAW)
 
 
-def screen_release(spark: SparkSession, path: str) -> DataFrame:
-    """Every record's `status` and `field_count`, with its cells or else its `record_text`."""
-    names, records = read_records(spark, path)
-    fits = F.size("fields") <= len(names)
-    judged = records.select(
+def screen_release(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    """Every record's `status` and `field_count`, with its cells or else its `record_text`.
+
+    A filter on the status applies before records are taken apart into cells.
+    """
+    names, records = read_records(spark, path, staging)
+    fits = F.col("field_count") <= len(names)
+    judged = records.withColumn("field_count", csv_text.field_count(F.col("record"))).select(
         F.when(fits, ACCEPTED).otherwise(TOO_MANY_FIELDS).alias("status"),
-        F.size("fields").cast("bigint").alias("field_count"),
+        F.col("field_count").cast("bigint"),
         F.when(fits, F.col("fields")).alias("fields"),
         F.when(~fits, F.col("record")).alias("record_text"),
     )
     return _with_cells(judged, names).select("status", "field_count", *RAW, "record_text")
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+def read_records(
+    spark: SparkSession, path: str, staging: str | None = None
+) -> tuple[list[str], DataFrame]:
     """The column names of a file, or of files with one header, and each `record` with its `fields`.
 
     Lines end in LF or CRLF. A quote that is never closed is an error.
@@ -67,8 +77,8 @@ def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("number"),
     )
-    text = _without_line_end(F.col("line"))
-    leads = (F.col("split") == 0) & (text != "")
+    line, leads = F.col("line"), F.col("leads")
+    lines, text = _with_marks(lines), _without_line_end(line)
     first = lines.where(leads).select(text).first()
     header = first[0].removeprefix(BYTE_ORDER_MARK) if first else ""
     names = [normalize_name(name) for name in next(csv.reader([header]))]
@@ -77,19 +87,44 @@ def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
 
     is_header = text.isin(header, BYTE_ORDER_MARK + header)
     lead, headed = (F.min(F.when(test, F.col("number"))) for test in (leads, leads & is_header))
-    tangled = F.bool_or(csv_text.ends_in_quotes(F.col("line"))) | (F.count_if(is_header) > 1)
+    tangled = F.bool_or(F.col("from_outside") == 1) | (F.count_if(is_header) > 1)
     by_file = lines.groupBy("file").agg(lead.eqNullSafe(headed).alias("fits"), tangled.alias("odd"))
     misfits, tangles = by_file.agg(F.count_if(~F.col("fits")), F.count_if("odd")).first()
     if misfits:
         raise ValueError(f"The header does not conform to the others in {misfits} files of {path}")
 
-    joined = _joined_lines(lines) if tangles else lines.where(~is_header)
+    if tangles:
+        joined = _joined_lines(working_copy(lines, new_folder(spark, "lines", staging)))
+    else:
+        joined = lines.where(~is_header)
     records = joined.select(text.alias("record")).where("record <> ''")
     return names, records.withColumn("fields", once(csv_text.fields(F.col("record"))))
 
 
+def _with_marks(lines: DataFrame) -> DataFrame:
+    """Add all that it takes to find records, so that the text of stored lines can stay unread.
+
+    A line `leads` if it may be its file's header. One with a quote has `from_outside` and
+    `from_inside`: 1 if it ends inside a quoted field when begun there, else 0.
+    """
+    line = F.col("line")
+
+    def ends_inside(text: Column) -> Column:
+        return F.when(line.contains('"'), csv_text.ends_in_quotes(text).cast("int"))
+
+    return lines.withColumns(
+        {
+            "leads": (F.col("split") == 0) & ~line.isin("", "\r"),
+            "from_outside": ends_inside(line),
+            "from_inside": ends_inside(F.concat(F.lit('"'), line)),
+        }
+    )
+
+
 def _without_line_end(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # Cutting bytes is a plain copy, where cutting characters would walk the line twice.
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def _with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -102,27 +137,26 @@ def _with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    """The lines after each file's header, with those of one record joined into one `line`."""
-    lines, part, place = checkpoint(lines), ["file", "split"], ["file", "number"]
-    header = (F.col("split") == 0) & (_without_line_end(F.col("line")) != "")
+    """The stored lines after each file's header, with those of a record joined into one `line`."""
+    part, place = ["file", "split"], ["file", "number"]
     splits = lines.groupBy(*part).agg(
         F.count("*").alias("size"),
         F.min("number").alias("first"),
-        F.min(F.when(header, F.col("number"))).alias("header"),
+        F.min(F.when(F.col("leads"), F.col("number"))).alias("header"),
     )
     splits = measure(splits, ["file"])
     starts = with_running(splits, F.col("split"), earlier=sum_before("size"))
     numbered = (
         join_lookup(lines, splits.bounding(starts), part)
         .where("NOT number <=> header")
-        .selectExpr("file", "number - first + earlier AS number", "line")
+        .selectExpr("file", "number - first + earlier AS number", "line", *_END_STATES)
     )
     members = _record_members(numbered)
     in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
     joined = join_lookup(numbered, members, place, "inner").groupBy("file", "record")
     joined = joined.agg(F.array_join(in_order, "\n").alias("line"))
     single = join_lookup(numbered, members, place, "left_anti")
-    return single.select("line").union(joined.select("line"))
+    return single.select("line").union(checkpoint(joined.select("line")))
 
 
 def _record_members(lines: DataFrame) -> Measured:
@@ -132,13 +166,8 @@ def _record_members(lines: DataFrame) -> Measured:
     wherever it began, or swaps the state, or keeps it. So the state at any line follows from the
     last fixed one and the number of swaps since.
     """
-    number, line = F.col("number"), F.col("line")
-    quoting = lines.where(line.contains('"')).select(
-        "file",
-        "number",
-        csv_text.ends_in_quotes(line).cast("int").alias("from_outside"),
-        csv_text.ends_in_quotes(F.concat(F.lit('"'), line)).cast("int").alias("from_inside"),
-    )
+    number = F.col("number")
+    quoting = lines.where("from_outside IS NOT NULL").drop("line")
     quoting = measure(quoting, ["file"])
     swaps = sum_before(F.expr("int(from_outside > from_inside)"))
     counted = with_running(quoting, number, swaps=swaps, following=min_after(number))

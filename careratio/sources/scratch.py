@@ -10,6 +10,9 @@ from careratio.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Spark sizes tasks by bytes and files, so large well-packed files would make few, uneven tasks.
+_WORKING_FILE_ROWS = 100_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
@@ -30,9 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/careratio/{purpose}-{uuid.uuid4().hex[:12]}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that no other run uses, in `parent` or else in the shared folder."""
+    parent = parent or f"{shared_folder(spark)}/careratio"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def staging_area(spark: SparkSession) -> AbstractContextManager[str]:
@@ -46,7 +50,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
+def store(frame: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Replace the Parquet table at `path` with a frame, and return the table as stored."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def working_copy(frame: DataFrame, path: str) -> DataFrame:
+    """Store rows that only the running job reads again, packed more tightly than its outputs."""
+    return store(frame, path, compression="zstd", maxRecordsPerFile=_WORKING_FILE_ROWS)

@@ -13,7 +13,7 @@ from careratio.plans import audits
 from careratio.queries.loading import load_fact_to_database
 from careratio.queries.release import Release
 from careratio.schemas import RAW, REQUIRED_RAW_COLUMNS
-from careratio.sources import csv_files, files, folder, landed, release_csv, scratch
+from careratio.sources import csv_files, csv_text, files, folder, landed, release_csv, scratch
 from careratio.sources.batches import AppendTable, LoadError, SnapshotTable, SortedLog, UpsertTable
 from careratio.sources.jdbc import JDBC_URL, Database
 from careratio.sources.literals import literal_rows
@@ -109,6 +109,26 @@ def test_a_record_with_too_many_fields_is_refused_or_set_aside(spark, tmp_path,
     ]
 
 
+def test_refused_records_are_found_without_taking_the_others_apart(spark, tmp_path):
+    source = write_release(tmp_path, '"A\nB",1', "ELM" + "," * 12, end="\r\n")
+    refused = release_csv.screen_release(spark, source).where("status <> 'accepted'")
+    plan = physical_plan(refused)
+    assert "Generate" in plan and "Filter" not in plan.partition("Generate")[0]
+    assert tuples(refused.select("field_count")) == [(13,)]
+
+
+def test_records_of_several_lines_are_joined_once_for_all_readers(spark, tmp_path):
+    raw = release_csv.read_release(spark, write_release(tmp_path, '"A\nB",1', "C,2"))
+    assert "collect_list" not in physical_plan(raw)
+    assert sorted(tuples(raw.select("facility_name"))) == [("A\nB",), ("C",)]
+
+
+def test_fields_are_counted_as_they_are_split(spark):
+    counts = {"a": 1, ",": 2, "病,院,,": 4, '"a,b",c': 2, '5" pipe,"': 2, '"a"",\n",,': 3, " ,\r": 2}
+    records = literal_rows(spark, zip(counts), {"record": "string"})
+    assert dict(records.select("*", csv_text.field_count(F.col("record"))).collect()) == counts
+
+
 def test_a_landing_folder_includes_its_empty_files(spark, tmp_path):
     for name, content in {"a.csv": b"x\xff", "empty.csv": b"", "_SUCCESS": b""}.items():
         (tmp_path / name).write_bytes(content)
