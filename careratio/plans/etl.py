@@ -12,7 +12,7 @@ from careratio.plans.together import run_together
 from careratio.sources.batches import LoadError
 from careratio.sources.csv_files import write_csv
 from careratio.sources.release_csv import read_release
-from careratio.sources.scratch import staging_area, store
+from careratio.sources.scratch import staging_area, working_copy
 from careratio.sources.warehouse import FACT_TABLE, Warehouse
 
 CLEAN_CSV, FEATURES_CSV, WAREHOUSE = "clean_readmissions", "readmission_features", "warehouse"
@@ -46,10 +46,10 @@ def load_rows(
     """
     spark = raw.sparkSession
     with staging_area(spark) as staging:
-        cleaned = store(clean(raw, settings.conditions), f"{staging}/clean")
+        cleaned = working_copy(clean(raw, settings.conditions), f"{staging}/clean")
         _, warehouse = run_together(
             spark,
-            lambda: write_csv(cleaned, f"{target}/{CLEAN_CSV}"),
+            lambda: write_csv(cleaned, f"{target}/{CLEAN_CSV}", bulk=True),
             lambda: _load_features(cleaned, target, settings, database),
         )
     return warehouse
@@ -61,7 +61,7 @@ def _load_features(
     featured = features(cleaned, settings.policy)
     _, warehouse = run_together(
         cleaned.sparkSession,
-        lambda: write_csv(featured, f"{target}/{FEATURES_CSV}"),
+        lambda: write_csv(featured, f"{target}/{FEATURES_CSV}", bulk=True),
         lambda: _load_warehouse(cleaned, featured, target, database),
     )
     return warehouse

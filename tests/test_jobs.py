@@ -1,7 +1,10 @@
 """Batch jobs: what they save, and how they behave when rerun, stopped or broken."""
 
 import csv
+import gzip
+import io
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -43,6 +46,20 @@ def loaded(spark, awkward_dir, tmp_path_factory):
     return str(folder)
 
 
+def assert_gzipped_csv(folder, columns, row_count):
+    """Check a data set's part files with nothing but standard tools."""
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in Path(folder).glob("part-*")]
+    parts = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+    assert {tuple(header) for header, *_ in parts} == {tuple(columns)}
+    assert sum(len(records) for _, *records in parts) == row_count
+
+
+def test_both_stages_of_the_load_are_compressed(spark, loaded):
+    rows = etl.open_warehouse(spark, loaded).read(FACT_TABLE).count()
+    assert_gzipped_csv(f"{loaded}/{etl.CLEAN_CSV}", CLEAN, rows)
+    assert_gzipped_csv(f"{loaded}/{etl.FEATURES_CSV}", FEATURES, rows)
+
+
 def test_the_load_saves_both_stages_and_the_star_schema(spark, awkward_dir, loaded):
     warehouse = etl.open_warehouse(spark, loaded)
     outputs = {

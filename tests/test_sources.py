@@ -35,6 +35,18 @@ def test_every_cell_survives_csv(spark, tmp_path):
     assert_same_rows(tuples(csv_files.store_csv(frame, str(tmp_path))), tuples(frame))
 
 
+@pytest.mark.parametrize(
+    ("settings", "suffix"), [({}, ".gz"), ({csv_files.CSV_COMPRESSION: "none"}, ".csv")]
+)
+def test_bulk_csv_is_compressed_unless_the_session_says_not(spark, tmp_path, settings, suffix):
+    cells = ["", None, " padded ", 'a "quote"', "a,b", "a\nb", "a\r\nb", "\\", "naïve 病院"]
+    frame = literal_rows(spark, zip(cells, reversed(cells)), {"a": "string", "b": "string"})
+    with configured(spark, settings):
+        stored = csv_files.store_csv(frame, str(tmp_path), bulk=True)
+    assert {part.suffix for part in tmp_path.glob("part-*")} == {suffix}
+    assert_same_rows(tuples(stored), tuples(frame))
+
+
 def test_a_source_file_is_read_by_header_name(spark, tmp_path):
     names = REQUIRED_RAW_COLUMNS[::-1]
     header = ",".join(f'" {name.replace("_", " ").title()} "' for name in names)
