@@ -17,17 +17,21 @@ from careratio.sources.csv_files import read_csv, read_text_csv, write_csv
 
 
 class Extract(NamedTuple):
-    """The view that an extract copies, its columns, and the one that its control total sums."""
+    """The view that an extract copies, its columns, and the one that its control total sums.
+
+    A `bulk` extract has a record for every fact row.
+    """
 
     view: str
     schema: schemas.Schema
     penalty: str
+    bulk: bool = False
 
 
 EXTRACTS = {
-    "hospital_kpis": Extract(warehouse.KPI_VIEW, schemas.KPIS, "penalty_cost"),
+    "hospital_kpis": Extract(warehouse.KPI_VIEW, schemas.KPIS, "penalty_cost", bulk=True),
     "hospital_recommendations": Extract(
-        warehouse.RECOMMENDATION_VIEW, schemas.RECOMMENDATIONS, "penalty_cost"
+        warehouse.RECOMMENDATION_VIEW, schemas.RECOMMENDATIONS, "penalty_cost", bulk=True
     ),
     "national_summary": Extract(
         warehouse.NATIONAL_VIEW, schemas.NATIONAL_SUMMARY, "total_penalty_usd"
@@ -47,7 +51,10 @@ def export_extracts(fact: DataFrame, folder: str, settings: Settings = DEFAULT_S
         "national_summary": views.national_summary(fact),
         "state_scorecard": views.state_scorecard(fact),
     }
-    writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in contents.items())
+    writes = (
+        partial(write_csv, rows, f"{folder}/{name}", EXTRACTS[name].bulk)
+        for name, rows in contents.items()
+    )
     run_together(fact.sparkSession, *writes)
 
 

@@ -15,7 +15,7 @@ from careratio.plans import audits, etl, extracts, insights, publish
 from careratio.sources import files
 from careratio.sources.csv_files import read_text_csv
 from careratio.sources.release_csv import read_release
-from careratio.sources.scratch import staging_area, store
+from careratio.sources.scratch import staging_area, working_copy
 from careratio.sources.warehouse import FACT_TABLE, Warehouse
 
 # Folders under the target, beside those of the load.
@@ -57,7 +57,8 @@ class Refresh:
             @cache
             def raw() -> DataFrame:
                 """The source, parsed once for the three stages that make passes over it."""
-                return store(read_release(self.spark, self.source, staging), f"{staging}/raw")
+                parsed = read_release(self.spark, self.source, staging)
+                return working_copy(parsed, f"{staging}/raw")
 
             stages = self._stages(raw)
             if stop_after is not None:

@@ -60,6 +60,14 @@ def test_both_stages_of_the_load_are_compressed(spark, loaded):
     assert_gzipped_csv(f"{loaded}/{etl.FEATURES_CSV}", FEATURES, rows)
 
 
+def test_only_the_extracts_with_a_record_per_fact_row_are_compressed(spark, loaded):
+    rows = etl.open_warehouse(spark, loaded).read(FACT_TABLE).count()
+    for name in ("hospital_kpis", "hospital_recommendations"):
+        assert_gzipped_csv(f"{loaded}/extracts/{name}", extracts.EXTRACTS[name].schema, rows)
+    plain = {part.parent.name for part in Path(loaded).glob("extracts/*/part-*.csv")}
+    assert plain == {"national_summary", "state_scorecard"}
+
+
 def test_the_load_saves_both_stages_and_the_star_schema(spark, awkward_dir, loaded):
     warehouse = etl.open_warehouse(spark, loaded)
     outputs = {
