@@ -65,7 +65,8 @@ def _multiplied(twins: DataFrame) -> DataFrame:
     product = dealt(twins.drop(*_KPIS, _ACTION), "part").repartition(product_tasks(twins), *cell)
     for factor in (_KPIS, [_ACTION]):
         copies = twins.select(*KEY, every_part("part").alias("part"), *factor)
-        product = product.join(copies, cell)
+        # Broadcasting the dealt side would leave the product to the few tasks that hold the copies.
+        product = product.join(copies.hint("merge"), cell)
     return product.drop("part")
 
 
